@@ -25,16 +25,20 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
 
 
 def past_cursor(
-    batch: DataFrame, key: str, cursor: str, high_water: int, boundary_keys: DataFrame
+    batch: DataFrame, cursor: str, high_water: Column, boundary_keys: DataFrame
 ) -> DataFrame:
-    """The rows above the high-water mark, and those on it whose key is not stored there yet.
+    """Drop the rows below the high-water mark, and those on it whose key is stored there already.
 
     Cursors count whole seconds. Taking only later rows would lose changes made within the last
-    loaded second, and taking all rows on it would load that second twice.
+    loaded second, and taking all rows on it would load that second twice. The columns of
+    ``boundary_keys`` are the key.
     """
-    seen = boundary_keys.toDF("_seen_key")
-    repeated = (F.col(key) == F.col("_seen_key")) & (F.col(cursor) == high_water)
-    return batch.where(F.col(cursor) >= high_water).join(seen, repeated, "left_anti")
+    seen = boundary_keys.toDF(*(f"_seen_{name}" for name in boundary_keys.columns))
+    repeated = [F.col(name) == F.col(f"_seen_{name}") for name in boundary_keys.columns]
+    not_below = (F.col(cursor) >= high_water) | high_water.isNull() | F.col(cursor).isNull()
+    return batch.where(not_below).join(
+        seen, [*repeated, F.col(cursor) == high_water], "left_anti"
+    )
 
 
 def rows_with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -71,14 +71,14 @@ def typed_layout(table: str, item_type: DataType) -> Layout:
     return layout
 
 
-def lineage_columns(load_id: Column, key: str, position: Sequence[str]) -> list[Column]:
+def lineage_columns(load_id: Column, key: Column, position: Sequence[str]) -> list[Column]:
     """The lineage of root rows, given columns that tell apart the rows of one load.
 
     A row id spells out where the row came from. That makes it unique without hashing, and equal
     whenever Spark computes it, so parents and children still match after a task is retried.
     """
     row_id = F.concat_ws("/", load_id, *(F.col(name).cast("string") for name in position))
-    return [F.col(key).alias(ROOT_ID), load_id.alias(LOAD_ID), row_id.alias(ROW_ID)]
+    return [key.alias(ROOT_ID), load_id.alias(LOAD_ID), row_id.alias(ROW_ID)]
 
 
 def split_tables(rows: DataFrame, layout: Layout) -> dict[str, DataFrame]:
@@ -88,15 +88,22 @@ def split_tables(rows: DataFrame, layout: Layout) -> dict[str, DataFrame]:
     """
     tables: dict[str, DataFrame] = {}
 
-    def add(items: DataFrame, table: Layout, kept: Sequence[str]) -> None:
+    def add(items: DataFrame, table: Layout, kept: dict[str, str]) -> None:
         if table.table in tables:
             raise LayoutError(f"Two lists both give the table {table.table!r}.")
-        flat = items.selectExpr(*table.columns.values(), *kept)
+        flat = items.selectExpr(*table.columns.values(), *kept.values())
         tables[table.table] = flat.toDF(*table.columns, *kept)
         for name, expression, child in table.children:
-            add(_list_items(items, name, expression), child, CHILD_LINEAGE)
-
-    add(rows, layout, [name for name in rows.columns if name not in ("item", ROOT_ID)])
+            child_items = items.selectExpr(
+                ROOT_ID,
+                LOAD_ID,
+                f"{kept[ROW_ID]} AS {PARENT_ROW_ID}",
+                f"posexplode({expression}) AS ({LIST_IDX}, item)",
+            )
+            row_id = f"concat_ws('/', {PARENT_ROW_ID}, {text_literal(name)}, string({LIST_IDX}))"
+            add(child_items, child, {column: column for column in CHILD_LINEAGE} | {ROW_ID: row_id})
+
+    add(rows, layout, {name: name for name in rows.columns if name not in ("item", ROOT_ID)})
     return tables
 
 
@@ -104,7 +111,8 @@ def split_typed(
     records: DataFrame, table: str, load_id: Column, key: str, position: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Split a DataFrame with struct and array columns into its root and child tables."""
-    rows = records.select(F.struct("*").alias("item"), *lineage_columns(load_id, key, position))
+    lineage = lineage_columns(load_id, F.col(key), position)
+    rows = records.select(F.struct("*").alias("item"), *lineage)
     return split_tables(rows, typed_layout(table, records.schema))
 
 
@@ -127,14 +135,3 @@ def _typed_leaves(
             yield from _typed_leaves(member.dataType, (*keys, member.name))
     else:
         yield keys, data_type
-
-
-def _list_items(parents: DataFrame, name: str, expression: str) -> DataFrame:
-    items = parents.selectExpr(
-        ROOT_ID,
-        LOAD_ID,
-        f"{ROW_ID} AS {PARENT_ROW_ID}",
-        f"posexplode({expression}) AS ({LIST_IDX}, item)",
-    )
-    row_id = f"concat_ws('/', {PARENT_ROW_ID}, {text_literal(name)}, string({LIST_IDX}))"
-    return items.selectExpr("*", f"{row_id} AS {ROW_ID}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealwright.functions import variant
@@ -38,26 +38,35 @@ class Leaf(NamedTuple):
     first_from: int
     occurrences: int
 
+    @classmethod
+    def of(cls, row: Row) -> Leaf:
+        return cls(tuple(row.path), row.kind, row.first_from, row.occurrences)
 
-def collect_leaves(records: DataFrame) -> list[Leaf]:
-    """The leaves of a variant column ``record``. Their number follows the schema, not the data."""
+
+def collect_leaves(
+    records: DataFrame, by: Sequence[str] = (), aggregates: Sequence[Column] = ()
+) -> list[Row]:
+    """A row with the fields of each `Leaf` of the variant column ``record``, per group.
+
+    Their number follows the records' schema, not their amount. Null records have a null kind.
+    """
     depth = FIRST_DEPTH
     while True:
-        rows = _count_leaves(records, [], depth).limit(MAX_LEAVES + 1).collect()
+        rows = _count_leaves(records, depth, by, aggregates).limit(MAX_LEAVES + 1).collect()
         if len(rows) > MAX_LEAVES:
             raise LayoutError(f"The records have more than {MAX_LEAVES} different fields.")
         if not any(row.goes_deeper for row in rows):
-            return [Leaf(tuple(r.path), r.kind, r.first_from, r.occurrences) for r in rows]
+            return rows
         depth *= 2
 
 
 def infer_columns(records: DataFrame) -> DataFrame:
     """The tables and columns that each entity's records call for, with a type that holds them."""
     depth = FIRST_DEPTH
-    leaves = materialize(_count_leaves(records, ["entity"], depth))
+    leaves = materialize(_count_leaves(records, depth, ["entity"]))
     while not leaves.where("goes_deeper").isEmpty():
         depth *= 2
-        leaves = materialize(_count_leaves(records, ["entity"], depth))
+        leaves = materialize(_count_leaves(records, depth, ["entity"]))
 
     def all_are(*kinds: str) -> Column:
         return F.every(F.col("kind").isin(*kinds))
@@ -95,15 +104,18 @@ def field_drift(records: DataFrame) -> DataFrame:
     )
 
 
-def _count_leaves(records: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
+def _count_leaves(
+    records: DataFrame, depth: int, by: Sequence[str], aggregates: Sequence[Column] = ()
+) -> DataFrame:
     """Open ``depth`` levels of every record in one stage and count what is found there."""
     members = records.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
-    nodes = records.selectExpr(*by, "record AS node", "0 AS steps", "0 AS first_from")
+    carried = [name for name in records.columns if name != "record"]
+    nodes = records.selectExpr(*carried, "record AS node", "0 AS steps", "0 AS first_from")
     keys: list[str] = []
     for level in range(1, depth + 1):
         # A leaf has no members, so it passes through the remaining levels as it is.
         nodes = nodes.lateralJoin(members).selectExpr(
-            *by,
+            *carried,
             *keys,
             f"key AS key_{level}",
             "coalesce(value, node) AS node",
@@ -111,16 +123,15 @@ def _count_leaves(records: DataFrame, by: Sequence[str], depth: int) -> DataFram
             f"if(pos > 0, {level}, first_from) AS first_from",
         )
         keys.append(f"key_{level}")
-    counted = nodes.groupBy(
-        *by, *keys, "steps", "first_from", F.expr(variant.kind("node")).alias("kind")
-    ).count()
-    return counted.selectExpr(
-        *by,
-        f"slice(array({', '.join(keys)}), 1, steps) AS path",
-        "kind",
-        "first_from",
-        "count AS occurrences",
-        f"steps = {depth} AND kind IN ('object', 'list') AS goes_deeper",
+    kind = F.expr(variant.kind("node")).alias("kind")
+    return (
+        nodes.groupBy(*by, *keys, "steps", "first_from", kind)
+        .agg(F.count("*").alias("occurrences"), *aggregates)
+        .selectExpr(
+            f"* EXCEPT ({', '.join(keys)}, steps)",
+            f"slice(array({', '.join(keys)}), 1, steps) AS path",
+            f"steps = {depth} AND kind IN ('object', 'list') AS goes_deeper",
+        )
     )
 
 

@@ -29,7 +29,7 @@ def accepted_rows(dataset: Dataset, batch: DataFrame, key: str) -> DataFrame:
     if dataset.high_water is None:
         return batch
     boundary = dataset.boundary_rows().select(key)
-    return past_cursor(batch, key, dataset.cursor, dataset.high_water, boundary)
+    return past_cursor(batch, dataset.cursor, F.lit(dataset.high_water), boundary)
 
 
 def append_batch(dataset: Dataset, batch: DataFrame, key: str) -> Dataset:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.plans.models import STAGING_VIEWS, TABLE_MODELS
@@ -32,7 +32,7 @@ _REFLECTION = {"CallMethodViaReflection", "TryReflect"}
 
 
 class StatementRefused(PermissionError):
-    """The statement is no plain query, or reaches beyond the published models."""
+    """The statement is no valid query, or reaches beyond the published models."""
 
 
 class Dashboard:
@@ -52,9 +52,12 @@ class Dashboard:
             if self._spark.catalog.tableExists(qualified(namespace, name))
         ]
         if not published:
-            raise LookupError("No model has been published yet.")
+            raise StatementRefused("No model has been published yet.")
         query = f"WITH {', '.join(published)} (\n{statement}\n)"
-        result = self._spark.sql(query, dict(parameters or {}))
+        try:
+            result = self._spark.sql(query, dict(parameters or {}))
+        except AnalysisException as error:
+            raise StatementRefused(error.getMessage()) from None
         self._require_published_sources(result._jdf.queryExecution().analyzed())
         return result
 
@@ -82,7 +85,8 @@ class Dashboard:
                 self._require_published_sources(source)
 
     def _require_published(self, table: JavaObject) -> None:
-        if (table.database(), table.identifier().table()) not in self._models:
+        name = table.identifier()
+        if name.database().isEmpty() or (name.database().get(), name.table()) not in self._models:
             raise StatementRefused(f"{table.qualifiedName()} is not a published model.")
 
 

@@ -1,7 +1,8 @@
 """Load a landed poll into the raw layer.
 
-A load judges every attempt, takes each entity's first sound one and writes the records that the
-entity's cursor accepts. One commit then publishes the tables, their cursors and the run log rows.
+A load reads the responses twice: once to judge every attempt and learn the records' shape, and
+once to write each entity's first sound attempt. One commit then publishes the tables, their
+cursors and the run log rows.
 """
 
 from __future__ import annotations
@@ -9,21 +10,22 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import functions as F
-
 from dealwright.entities import ENTITIES, Entity, WriteRule
 from dealwright.operators.nested import LayoutError
-from dealwright.plans.raw_tables import Written, empty_dataset, stored_dataset, write_records
-from dealwright.session import in_parallel
+from dealwright.plans import raw_tables
+from dealwright.plans.inspection import Delivery, inspect_poll
+from dealwright.plans.raw_tables import Target, empty_dataset, stored_dataset
+from dealwright.session import side_by_side
 from dealwright.sinks.dataset import Dataset
 from dealwright.sinks.run_log import FAILED, SUCCESS, LogEntry, run_log, with_entries
 from dealwright.sinks.warehouse import Warehouse
-from dealwright.sources import pages
 from dealwright.sources.landing import Poll
+from dealwright.sources.pages import attempt_records
 
 logger = logging.getLogger(__name__)
 
@@ -36,51 +38,16 @@ class BrokenDelivery(LoadFailed):
     """The landed responses are at fault, so loading the same poll again cannot help."""
 
 
-@dataclass
-class Delivery:
-    """An entity's attempts in one poll, up to the first sound one."""
-
-    errors: list[str] = field(default_factory=list)
-    sound_attempt: int | None = None
-
-    @property
-    def is_broken(self) -> bool:
-        """An entity without any response has nothing to load, which is no failure."""
-        return bool(self.errors) and self.sound_attempt is None
-
-
-@dataclass
-class PreparedLoad:
-    """A poll whose files are written but not yet published."""
-
-    poll_no: int
-    datasets: list[Dataset] = field(default_factory=list)
-    row_counts: dict[str, int] = field(default_factory=dict)
-    log_entries: list[LogEntry] = field(default_factory=list)
-    failure: LoadFailed | None = None
-
-    def publish(self, warehouse: Warehouse, run_id: str, **progress: Any) -> dict[str, int]:
-        """Commit, then raise the failure if there is one, or return the rows loaded per table."""
-        last_polls = dict(warehouse.progress.get("last_polls", {}))
-        for name in (dataset.name for dataset in self.datasets):
-            last_polls[name] = max(self.poll_no, last_polls.get(name, self.poll_no))
-        log = with_entries(run_log(warehouse), run_id, self.log_entries)
-        warehouse.commit(*self.datasets, log, last_polls=last_polls, **progress)
-        if self.failure:
-            raise self.failure
-        return {table: rows for table, rows in sorted(self.row_counts.items()) if rows}
-
-
 def load_entity(
     warehouse: Warehouse, poll: Poll, entity: Entity, run_id: str = "", full_refresh: bool = False
 ) -> int:
     """Load one entity and return the number of records that its cursor accepted.
 
-    A full refresh discards the entity's tables and cursor, but only once the poll has a sound
+    A full refresh discards the entity's tables and cursor, but only if the poll has a sound
     attempt to put in their place.
     """
-    prepared = prepare_load(warehouse, poll, [entity], full_refresh=full_refresh)
-    return prepared.publish(warehouse, run_id).get(entity.name, 0)
+    prepared = prepare_load(warehouse, poll, [entity], run_id, full_refresh)
+    return prepared.publish(warehouse).get(entity.name, 0)
 
 
 def load_all(
@@ -95,100 +62,154 @@ def load_all(
     A full refresh leaves exactly what loading the poll into an empty destination would, and the
     run log.
     """
-    prepared = prepare_load(warehouse, poll, entities, full_refresh=full_refresh, as_a_whole=True)
-    return prepared.publish(warehouse, run_id)
+    prepared = prepare_load(warehouse, poll, entities, run_id, full_refresh, as_a_whole=True)
+    return prepared.publish(warehouse)
+
+
+def has_loaded(warehouse: Warehouse, entities: Sequence[Entity], poll_no: int) -> bool:
+    """Whether all the entities were loaded from this poll or a later one."""
+    last_polls = warehouse.progress.get("last_polls", {})
+    return all(e.name in last_polls and last_polls[e.name] >= poll_no for e in entities)
+
+
+@dataclass(frozen=True)
+class PreparedLoad:
+    """A poll whose files are written but not yet published.
+
+    Attributes:
+        row_counts: The accepted rows per table, before repeated keys were reduced to one.
+    """
+
+    poll_no: int
+    datasets: Sequence[Dataset]
+    log: Dataset
+    row_counts: dict[str, int]
+    failure: LoadFailed | None
+
+    def publish(self, warehouse: Warehouse, **progress: Any) -> dict[str, int]:
+        """Commit, then raise the failure if there is one, or else return the row counts."""
+        last_polls = dict(warehouse.progress.get("last_polls", {}))
+        for name in (dataset.name for dataset in self.datasets):
+            last_polls[name] = max(self.poll_no, last_polls.get(name, self.poll_no))
+        warehouse.commit(*self.datasets, self.log, last_polls=last_polls, **progress)
+        logger.info("Poll %d loaded these rows: %s", self.poll_no, self.row_counts)
+        if self.failure:
+            raise self.failure
+        return self.row_counts
 
 
 def prepare_load(
     warehouse: Warehouse,
     poll: Poll,
     entities: Sequence[Entity],
-    *,
+    run_id: str = "",
     full_refresh: bool = False,
+    *,
     as_a_whole: bool = False,
     max_attempts: int | None = None,
 ) -> PreparedLoad:
     """Write the files for a poll's entities.
 
     The first entity that fails ends the load. The entities before it are kept, unless the poll
-    is to be loaded ``as_a_whole``. All attempts are judged before anything is written, so the
-    entities that will be kept are written side by side.
+    is to be loaded ``as_a_whole``. Broken attempts are known before anything is written, so the
+    entities that will be kept are written side by side, and the log along with them.
     """
-    deliveries = judge_deliveries(poll, entities, max_attempts)
-    stop = next((at for at, e in enumerate(entities) if deliveries[e.name].is_broken), None)
-    if stop is not None:
-        entities = entities[stop if as_a_whole else 0 : stop + 1]
-    load_ids = {entity.name: _new_load_id() for entity in entities}
-
-    def write(entity: Entity) -> Written | LoadFailed:
-        delivery = deliveries[entity.name]
+    targets = [_target(warehouse, entity, full_refresh) for entity in entities]
+    try:
+        deliveries = inspect_poll(poll, targets, max_attempts)
+    except Exception as error:
+        loads = [_EntityLoad(poll, targets[0], Delivery())]
+        loads[0].fail(error)
+    else:
+        loads = []
+        for target, delivery in zip(targets, deliveries):
+            if delivery.sound_attempt is None and not (full_refresh and as_a_whole):
+                target = Target(target.entity, stored_dataset(warehouse, target.entity))
+            if not full_refresh and _was_appended(warehouse, target.entity, poll):
+                delivery.leaves.clear()
+            loads.append(_EntityLoad(poll, target, delivery))
+
+    def write_log() -> Dataset:
+        kept, tried = _outcome(loads, as_a_whole)
+        entries = [entry for load in tried for entry in load.log_entries(load in kept)]
+        return with_entries(run_log(warehouse), run_id, entries)
+
+    planned, _ = _outcome(loads, as_a_whole)
+    log, *_ = side_by_side(warehouse.spark, [write_log, *(load.write for load in planned)])
+    kept, tried = _outcome(loads, as_a_whole)
+    if kept != planned:
+        log = write_log()
+    counts = sorted(count for load in kept for count in load.row_counts.items() if count[1])
+    datasets = [load.dataset for load in kept]
+    return PreparedLoad(poll.number, datasets, log, dict(counts), tried[-1].failure)
+
+
+class _EntityLoad:
+    """One entity's share of a load. It keeps an error as its `failure` instead of raising it."""
+
+    def __init__(self, poll: Poll, target: Target, delivery: Delivery):
+        self._poll, self._target, self._delivery = poll, target, delivery
+        self._name = target.entity.name
+        self._load_id = f"{int(time.time())}-{uuid.uuid4().hex[:10]}"
+        self._errors = list(delivery.errors)
+        self.dataset = target.dataset
+        self.row_counts: dict[str, int] = {}
+        self.failure: LoadFailed | None = None
         if delivery.is_broken:
-            return BrokenDelivery(f"{entity.name}, poll {poll.number}: {delivery.errors[-1]}")
-        attempt = delivery.sound_attempt
-        afresh = full_refresh and (as_a_whole or attempt is not None)
-        dataset = (empty_dataset if afresh else stored_dataset)(warehouse, entity)
-        if attempt is None or (not afresh and _was_appended(warehouse.progress, entity, poll)):
-            return Written(dataset, {entity.name: 0})
+            self.failure = BrokenDelivery(self._last_error())
+        with self._keeping_errors():
+            self._layout, self.row_counts = raw_tables.lay_out(target, delivery.leaves)
+
+    def write(self) -> None:
+        responses, target, delivery = self._poll.responses, self._target, self._delivery
+        if delivery.leaves:
+            with self._keeping_errors():
+                records = attempt_records(responses, target.entity, delivery.sound_attempt)
+                self.dataset = raw_tables.write_records(
+                    target, records, self._layout, delivery.high_water, self._load_id
+                )
+
+    def fail(self, cause: Exception) -> None:
+        self._errors.append(f"{type(cause).__name__}: {cause}")
+        kind = BrokenDelivery if isinstance(cause, LayoutError) else LoadFailed
+        self.failure = kind(self._last_error())
+        self.failure.__cause__ = cause
+
+    def log_entries(self, is_kept: bool) -> list[LogEntry]:
+        entries = [LogEntry(self._name, FAILED, error=error) for error in self._errors]
+        if is_kept:
+            accepted = self.row_counts[self._name]
+            entries.append(LogEntry(self._name, SUCCESS, accepted, self._load_id))
+        return entries
+
+    @contextmanager
+    def _keeping_errors(self) -> Iterator[None]:
         try:
-            records = pages.attempt_records(poll.responses, entity, attempt)
-            return write_records(dataset, entity, records, load_ids[entity.name])
+            yield
         except Exception as error:
-            delivery.errors.append(f"attempt {attempt}: {type(error).__name__}: {error}")
-            return _failure(entity, poll, error)
-
-    prepared = PreparedLoad(poll.number)
-    for entity, outcome in zip(entities, in_parallel(warehouse.spark, write, entities)):
-        name = entity.name
-        prepared.log_entries += [LogEntry(name, FAILED, error=e) for e in deliveries[name].errors]
-        if isinstance(outcome, LoadFailed):
-            prepared.failure = outcome
-            break
-        accepted = outcome.row_counts[name]
-        logger.info("Poll %d: accepted %d records of %s", poll.number, accepted, name)
-        prepared.log_entries.append(LogEntry(name, SUCCESS, accepted, load_ids[name]))
-        prepared.datasets.append(outcome.dataset)
-        prepared.row_counts |= outcome.row_counts
-
-    if prepared.failure and as_a_whole:
-        failures = [entry for entry in prepared.log_entries if entry.status == FAILED]
-        return PreparedLoad(poll.number, log_entries=failures, failure=prepared.failure)
-    return prepared
-
-
-def judge_deliveries(
-    poll: Poll, entities: Sequence[Entity], max_attempts: int | None = None
-) -> dict[str, Delivery]:
-    """Judge the responses of all entities in one job, which returns one row per attempt."""
-    deliveries = {entity.name: Delivery() for entity in entities}
-    wanted = poll.responses.where(F.col("entity").isin(*deliveries))
-    attempts = pages.attempt_faults(pages.judge_responses(wanted, entities)).collect()
-    for attempt in sorted(attempts, key=lambda row: row.attempt):
-        delivery = deliveries[attempt.entity]
-        if delivery.sound_attempt is not None or len(delivery.errors) == max_attempts:
-            continue
-        if attempt.broken_responses:
-            delivery.errors.append(
-                f"attempt {attempt.attempt}: {attempt.broken_responses} broken response(s), first"
-                f" {attempt.first_broken.response_id} ({attempt.first_broken.verdict})"
-            )
-        else:
-            delivery.sound_attempt = attempt.attempt
-    return deliveries
-
-
-def _was_appended(progress: Mapping[str, Any], entity: Entity, poll: Poll) -> bool:
-    """Appending without a cursor is the one rule under which a repeated poll would double rows."""
-    last_poll = progress.get("last_polls", {}).get(entity.name)
-    unguarded = entity.write_rule is WriteRule.APPEND and not (entity.cursor and entity.incremental)
-    return unguarded and last_poll is not None and poll.number <= last_poll
+            self.fail(error)
 
+    def _last_error(self) -> str:
+        return f"{self._name}, poll {self._poll.number}: {self._errors[-1]}"
 
-def _failure(entity: Entity, poll: Poll, cause: Exception) -> LoadFailed:
-    kind = BrokenDelivery if isinstance(cause, LayoutError) else LoadFailed
-    failure = kind(f"{entity.name}, poll {poll.number}: {cause}")
-    failure.__cause__ = cause
-    return failure
 
+def _outcome(
+    loads: list[_EntityLoad], as_a_whole: bool
+) -> tuple[list[_EntityLoad], list[_EntityLoad]]:
+    """The loads that are kept, and those that count as tried: all up to the first failure."""
+    for at, load in enumerate(loads):
+        if load.failure:
+            return [] if as_a_whole else loads[:at], loads[: at + 1]
+    return loads, loads
 
-def _new_load_id() -> str:
-    return f"{int(time.time())}-{uuid.uuid4().hex[:10]}"
+
+def _target(warehouse: Warehouse, entity: Entity, full_refresh: bool) -> Target:
+    if full_refresh or entity.write_rule is WriteRule.REPLACE:
+        return Target(entity, empty_dataset(warehouse, entity))
+    return Target(entity, stored_dataset(warehouse, entity))
+
+
+def _was_appended(warehouse: Warehouse, entity: Entity, poll: Poll) -> bool:
+    """Appending without a cursor is the one rule under which a repeated poll would double rows."""
+    unguarded = entity.write_rule is WriteRule.APPEND and not (entity.cursor and entity.incremental)
+    return unguarded and has_loaded(warehouse, [entity], poll.number)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwright.functions import crm
@@ -139,10 +139,14 @@ def mart_leads_by_stage(fact: DataFrame, managers: DataFrame, stages: DataFrame)
     )
 
 
+def created_month() -> Column:
+    """The first instant of the UTC month in which a staged deal was created."""
+    return utc_midnight(utc_month(F.unix_seconds("created_at"))).alias("created_month")
+
+
 def monthly_counts(fact: DataFrame) -> DataFrame:
-    """Deals per UTC month of creation. A month without deals has no row."""
-    month = utc_midnight(utc_month(F.unix_seconds("created_at")))
-    return fact.groupBy(month.alias("created_month")).agg(F.count("*").alias("lead_count"))
+    """Deals per month of creation. A month without deals has no row."""
+    return fact.groupBy(created_month()).agg(F.count("*").alias("lead_count"))
 
 
 def mart_leads_monthly(fact: DataFrame) -> DataFrame:
@@ -184,9 +188,13 @@ def with_inputs(names: Iterable[str]) -> set[str]:
     return needed
 
 
-def define_models(raw_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All eight models as lazy DataFrames over the raw tables, neither stored nor checked."""
-    models = {view.name: view.over(raw_tables[view.raw_table]) for view in STAGING_VIEWS}
+def define_models(
+    read_raw: Callable[[str], DataFrame], names: Iterable[str] = MODEL_NAMES
+) -> dict[str, DataFrame]:
+    """Models and their inputs as lazy DataFrames over raw tables, neither stored nor checked."""
+    needed = with_inputs(names)
+    models = {v.name: v.over(read_raw(v.raw_table)) for v in STAGING_VIEWS if v.name in needed}
     for model in TABLE_MODELS:
-        models[model.name] = model.over(models)
+        if model.name in needed:
+            models[model.name] = model.over(models)
     return models

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,41 +54,49 @@ EXPECTATIONS = {
 }
 
 
-def check_results(models: Mapping[str, DataFrame], names: Iterable[str]) -> DataFrame:
-    """One row per check of the named models, with its number of ``failures``."""
-    results = union_all(result for name in names for result in measurements(models, name))
+def check_results(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check of the given models, with its number of ``failures``."""
+    results = union_all(measurements(models, name) for name in models)
     return results.select("model", "column_name", "check_name", "failures")
 
 
-def measurements(models: Mapping[str, DataFrame], name: str) -> Iterator[DataFrame]:
-    """The aggregations that evaluate one model's checks.
+def measurements(models: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One model's `check_results`, each beside the model's ``row_count``.
 
-    All its null checks share one scan, whose rows also carry the model's ``row_count``.
+    The null and uniqueness checks share one scan: rows are counted per key, and those counts are
+    summed up. The checks that involve a second model are subqueries.
     """
     expected, rows = EXPECTATIONS[name], models[name]
-
-    def result(offences: DataFrame, column: str, check: str, failures: str) -> DataFrame:
-        return offences.selectExpr(
-            f"'{name}' AS model",
-            f"'{column}' AS column_name",
-            f"'{check}' AS check_name",
-            f"{failures} AS failures",
-        )
-
     required = [column for column in (expected.key, *expected.required) if column]
-    yield (
-        rows.selectExpr("count(*) AS row_count", *(f"count_if({c} IS NULL) {c}" for c in required))
-        .unpivot("row_count", required, "column_name", "failures")
-        .withColumns({"model": F.lit(name), "check_name": F.lit("not_null")})
+    per_key = rows.groupBy(*filter(None, [expected.key, *expected.key_within])).agg(
+        F.count("*").alias("copies"),
+        *(F.expr(f"count_if({column} IS NULL) AS null_{column}") for column in required),
     )
+    failures = {(c, "not_null"): F.expr(f"coalesce(sum(null_{c}), 0)") for c in required}
     if expected.key:
-        repeated = checks.repeated_keys(rows, expected.key, expected.key_within)
-        yield result(repeated, expected.key, "unique", "count(*)")
+        repeated = f"count_if(copies > 1 AND {expected.key} IS NOT NULL)"
+        failures[expected.key, "unique"] = F.expr(repeated)
+    summed = per_key.agg(
+        F.expr("coalesce(sum(copies), 0) AS row_count"),
+        *(count.alias(f"{column}_{check}") for (column, check), count in failures.items()),
+    )
+    evaluated = list(failures)
+
     if expected.parent:
         column, parent = expected.parent
         orphaned = checks.orphans(rows.groupBy(column).count(), column, models[parent], column)
-        yield result(orphaned, column, "relationships", "coalesce(sum(count), 0)")
+        orphaned_rows = orphaned.selectExpr("coalesce(sum(count), 0)").scalar()
+        summed = summed.withColumn(f"{column}_relationships", orphaned_rows)
+        evaluated.append((column, "relationships"))
     if expected.adds_up_to:
         column, fact = expected.adds_up_to
-        mismatch = checks.count_mismatch(rows, column, models[fact])
-        yield result(mismatch, column, "count_preserved", "count(*)")
+        mismatches = checks.count_mismatch(rows, column, models[fact]).selectExpr("count(*)")
+        summed = summed.withColumn(f"{column}_count_preserved", mismatches.scalar())
+        evaluated.append((column, "count_preserved"))
+
+    cells = ", ".join(f"'{column}', '{check}', {column}_{check}" for column, check in evaluated)
+    return summed.selectExpr(
+        f"'{name}' AS model",
+        f"stack({len(evaluated)}, {cells}) AS (column_name, check_name, failures)",
+        "row_count",
+    )

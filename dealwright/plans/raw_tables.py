@@ -1,8 +1,9 @@
-"""Write one sound attempt of one entity into its raw tables."""
+"""How an entity's records become rows of its raw tables."""
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from dealwright.functions.variant import quoted
 from dealwright.operators import nested
 from dealwright.operators.evolution import evolved_layout
 from dealwright.operators.incremental import latest_per_key, past_cursor
-from dealwright.operators.shapes import collect_leaves
+from dealwright.operators.nested import Layout
+from dealwright.operators.shapes import Leaf, collect_leaves
 from dealwright.session import cached, local_table, union_all
 from dealwright.sinks.dataset import PART, Dataset
 from dealwright.sinks.warehouse import Warehouse
@@ -36,11 +38,11 @@ _TYPES = {
 }
 
 
-class Written(NamedTuple):
-    """An unpublished version, and the rows per table before repeated keys were reduced to one."""
+class Target(NamedTuple):
+    """An entity, and the version of its dataset that a load builds on."""
 
+    entity: Entity
     dataset: Dataset
-    row_counts: dict[str, int]
 
 
 def empty_dataset(warehouse: Warehouse, entity: Entity) -> Dataset:
@@ -52,7 +54,9 @@ def empty_dataset(warehouse: Warehouse, entity: Entity) -> Dataset:
 
 def stored_dataset(warehouse: Warehouse, entity: Entity) -> Dataset:
     """An entity's published dataset. A new destination has no cursor, so it is backfilled."""
-    return warehouse.datasets.get(entity.name) or empty_dataset(warehouse, entity)
+    if entity.name in warehouse.datasets:
+        return warehouse.datasets[entity.name].widened(declared_schemas(entity))
+    return empty_dataset(warehouse, entity)
 
 
 def declared_schemas(entity: Entity) -> dict[str, T.StructType]:
@@ -69,52 +73,57 @@ def declared_schemas(entity: Entity) -> dict[str, T.StructType]:
     }
 
 
-def accepted_records(dataset: Dataset, entity: Entity, records: DataFrame) -> DataFrame:
-    """The records of `pages.attempt_records` that a dataset's cursor lets through."""
-    if dataset.high_water is None or not entity.incremental:
+def accepted_records(records: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """The unpacked records, of any of the targets, that their own target's cursor lets through."""
+    marks, boundaries = [], []
+    for entity, dataset in targets:
+        if entity.incremental and dataset.high_water is not None:
+            name = F.lit(entity.name).alias("entity")
+            marks += [name, F.lit(dataset.high_water)]
+            record_id = F.col(quoted(entity.key)).cast("string").alias("record_id")
+            boundaries.append(dataset.boundary_rows().select(name, record_id))
+    if not marks:
         return records
-    boundary = dataset.boundary_rows().select(quoted(entity.key))
-    return past_cursor(records, "record_id", "cursor_value", dataset.high_water, boundary)
-
-
-def write_records(dataset: Dataset, entity: Entity, records: DataFrame, load_id: str) -> Written:
-    """Apply the records of `pages.attempt_records` by the entity's cursor and write rule."""
-    if entity.write_rule is WriteRule.REPLACE:
-        dataset = dataset.emptied()
-    dataset = dataset.widened(declared_schemas(entity))
-    with ExitStack() as held:
-        kept = held.enter_context(cached(accepted_records(dataset, entity, records)))
-        layout, row_counts = _layout(kept, entity, dataset.schemas)
-        if not row_counts[entity.name]:
-            return Written(dataset, row_counts)
-        if entity.write_rule is WriteRule.MERGE:
-            delivery = ["cursor_value", "response_id", "list_idx"]
-            kept = held.enter_context(cached(latest_per_key(kept, ["record_id"], delivery)))
-        return Written(dataset.write(_split(kept, layout, load_id)), row_counts)
+    high_water = F.try_element_at(F.create_map(*marks), "entity")
+    return past_cursor(records, "cursor_value", high_water, union_all(boundaries))
+
+
+def lay_out(target: Target, leaves: Sequence[Leaf]) -> tuple[Layout, dict[str, int]]:
+    """The tables for records with these leaves, and how many rows they hold for each."""
+    entity, dataset = target
+    return evolved_layout(entity.name, leaves, dataset.schemas, entity.converted, LINEAGE)
+
+
+def write_records(
+    target: Target, records: DataFrame, layout: Layout, high_water: int | None, load_id: str
+) -> Dataset:
+    """Write an attempt's accepted records; under the merge rule only each key's newest one."""
+    kept = accepted_records(records, [target])
+    if target.entity.write_rule is WriteRule.MERGE:
+        kept = latest_per_key(kept, ["record_id"], ["cursor_value", "response_id", "list_idx"])
+    rows = _with_lineage(kept, target.entity, load_id)
+    with cached(rows) if layout.children else nullcontext():
+        return target.dataset.write(nested.split_tables(rows, layout), high_water)
 
 
 def as_tables(records: DataFrame, entity: Entity) -> dict[str, DataFrame]:
-    """Any records of an entity as its root and child tables, without storing them."""
+    """Any unpacked records of an entity as its root and child tables, without storing them."""
     declared = declared_schemas(entity)
-    tables = _split(records, _layout(records, entity, declared)[0], load_id="unstored")
+    leaves = [Leaf.of(row) for row in collect_leaves(records)]
+    layout, _ = evolved_layout(entity.name, leaves, declared, entity.converted, LINEAGE)
+    tables = nested.split_tables(_with_lineage(records, entity, "unstored"), layout)
     for table, schema in declared.items():
         always_there = local_table(records.sparkSession, [], schema)
         tables[table] = union_all([always_there, tables.get(table, always_there)])
     return tables
 
 
-def _layout(
-    records: DataFrame, entity: Entity, stored: dict[str, T.StructType]
-) -> tuple[nested.Layout, dict[str, int]]:
-    return evolved_layout(entity.name, collect_leaves(records), stored, entity.converted, LINEAGE)
-
-
-def _split(records: DataFrame, layout: nested.Layout, load_id: str) -> dict[str, DataFrame]:
-    rows = records.select(
+def _with_lineage(records: DataFrame, entity: Entity, load_id: str) -> DataFrame:
+    key = F.col("record_id").cast(entity.key_type)
+    return records.select(
         F.col("record").alias("item"),
         F.col("poll_no").alias(POLL_NO),
         F.col("response_id").alias(RESPONSE_ID),
         F.col("list_idx").alias(nested.LIST_IDX),
-        *nested.lineage_columns(F.lit(load_id), "record_id", ["response_id", "list_idx"]),
+        *nested.lineage_columns(F.lit(load_id), key, ["response_id", "list_idx"]),
     )
-    return nested.split_tables(rows, layout)

@@ -86,7 +86,7 @@ def run_poll(
     """
     if full_refresh or not _is_loaded(warehouse, poll.number):
         load = prepare_load(
-            warehouse, poll, entities, full_refresh=full_refresh, max_attempts=MAX_ATTEMPTS
+            warehouse, poll, entities, run_id, full_refresh, max_attempts=MAX_ATTEMPTS
         )
         progress = {}
         if load.failure is None:
@@ -94,7 +94,7 @@ def run_poll(
         elif isinstance(load.failure, BrokenDelivery):
             progress = {"loaded_poll": poll.number}
         try:
-            load.publish(warehouse, run_id, **progress)
+            load.publish(warehouse, **progress)
         except BrokenDelivery as error:
             logger.error("Run %s stopped: %s", run_id, error)
             return RunResult(poll.number, stopped_by=str(error))

@@ -11,6 +11,7 @@ from dealwright.plans import batches
 from dealwright.queries import scratch
 from dealwright.session import scratch_folder, union_all
 from dealwright.sinks.sorted_files import write_sorted
+from dealwright.sinks.warehouse import Warehouse
 from dealwright.sources.tables import read_table, read_table_or_empty, read_tables
 
 # What the results of an upsert show of each deal.
@@ -47,14 +48,26 @@ def cursor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.cursor_verdicts(leads, versions, "id", "updated_at").drop("poll_no")
 
 
-def write_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored deals after upserting every poll's changes."""
+def merged_leads(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A destination with the exported deals, into which every poll's changes were upserted."""
     leads, changes = read_tables(spark, data_dir, "crm_leads", "lead_changes")
     warehouse = scratch.new_warehouse(spark)
     target = warehouse.dataset("leads", ["id"], "updated_at").widened({"leads": changes.schema})
     warehouse.commit(target.write(leads))
     for _, batch in batches.by_poll(changes):
         warehouse.commit(batches.merge_batch(warehouse.dataset("leads"), batch, ["seq"]))
+    return warehouse
+
+
+def write_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored deals after upserting every poll's changes."""
+    return merged_leads(spark, data_dir).read("leads").select(*MERGED_LEAD)
+
+
+def compact_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same deals after the maintenance job has folded their loads together."""
+    warehouse = merged_leads(spark, data_dir)
+    warehouse.compact()
     return warehouse.read("leads").select(*MERGED_LEAD)
 
 

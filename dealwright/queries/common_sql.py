@@ -64,18 +64,18 @@ def judged_records(responses: str) -> str:
         FROM (SELECT response_id, poll_no, entity, attempt, cursor_path, unnest(list) AS r,
                      CAST(generate_subscripts(list, 1) - 1 AS int) AS list_idx
               FROM listed)),
+    faults AS (
+        SELECT entity, response_id, bool_or(record_id IS NULL) AS bad_id,
+               bool_or(cursor_path IS NOT NULL AND cursor_value IS NULL) AS bad_cursor
+        FROM unpacked GROUP BY ALL),
     judged AS MATERIALIZED (
         SELECT response_id, poll_no, entity, attempt, len(list) AS listed_records,
                CASE WHEN json_type(page) IS DISTINCT FROM 'OBJECT' OR list IS NULL THEN 'malformed'
-                    WHEN response_id IN (SELECT response_id FROM unpacked WHERE record_id IS NULL)
-                        THEN 'bad_id'
-                    WHEN response_id IN (SELECT response_id FROM unpacked
-                                         WHERE cursor_path IS NOT NULL AND cursor_value IS NULL)
-                        THEN 'bad_cursor'
+                    WHEN bad_id THEN 'bad_id' WHEN bad_cursor THEN 'bad_cursor'
                     WHEN len(list) = 0 THEN 'empty' ELSE 'ok' END AS verdict
-        FROM listed),
+        FROM listed LEFT JOIN faults USING (entity, response_id)),
     records AS MATERIALIZED (
-        FROM unpacked SEMI JOIN (FROM judged WHERE verdict = 'ok') USING (response_id))"""
+        FROM unpacked SEMI JOIN (FROM judged WHERE verdict = 'ok') USING (entity, response_id))"""
 
 
 def accepted_records(responses: str, condition: str = "true") -> str:
@@ -122,7 +122,8 @@ def nodes_of(records: str) -> str:
     nodes AS (
         SELECT poll_no, tree.type AS json_kind, tree.value AS json_value,
                tree.fullkey = '$' OR tree.fullkey LIKE '%]' AS is_row,
-               replace(replace(tree.fullkey[2:], '"', ''), '.', '__') AS path,
+               replace(replace(replace(tree.fullkey[2:], '][', '].value['), '"', ''), '.', '__')
+                   AS path,
                entity || regexp_replace(regexp_replace(path, '[^\]]*$', ''), '\[\d+\]', '', 'g')
                    AS table_name,
                coalesce(nullif(regexp_extract(path, '[^\]]*$')[3:], ''), 'value') AS column_name

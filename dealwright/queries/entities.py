@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 
 from dealwright import entities
 from dealwright.entities import Entity, WriteRule
-from dealwright.functions.variant import quoted
+from dealwright.functions.variant import quoted, text_literal
 from dealwright.operators.evolution import values_of_type
 from dealwright.operators.nested import LIST_IDX, ROOT_ID, with_list
-from dealwright.plans.loading import BrokenDelivery, load_entity
+from dealwright.plans.loading import BrokenDelivery, load_entity, prepare_load
 from dealwright.plans.raw_tables import LINEAGE, POLL_NO, RESPONSE_ID, stored_dataset
 from dealwright.queries import scratch
 from dealwright.session import in_parallel, union_all
 from dealwright.sinks.dataset import Dataset
+from dealwright.sources.pages import of_entities
 from dealwright.sources.tables import read_table
 
 
 def replayed(responses: DataFrame, entity: Entity) -> Dataset:
     """An entity's tables after loading every poll that has a sound attempt for it."""
     warehouse = scratch.new_warehouse(responses.sparkSession)
-    for poll in scratch.landed_polls(scratch.of_entities(responses, [entity])):
+    for poll in scratch.landed_polls(of_entities(responses, [entity])):
         with suppress(BrokenDelivery):
             load_entity(warehouse, poll, entity, scratch.run_id(poll.number))
     return stored_dataset(warehouse, entity)
@@ -168,29 +169,28 @@ def load_any_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the tables and columns that came of it, with their types, rows and non-null values.
     """
-    responses = scratch.all_responses(spark, data_dir)
-
-    def discovered(entity: Entity) -> DataFrame:
-        stored = replayed(responses, dataclasses.replace(entity, declared={}, converted=()))
-        return union_all(_column_counts(stored, table) for table in stored.schemas)
-
-    return union_all(in_parallel(spark, discovered, entities.ENTITIES))
+    warehouse = scratch.new_warehouse(spark)
+    bare = [dataclasses.replace(entity, declared={}, converted=()) for entity in entities.ENTITIES]
+    for poll in scratch.landed_polls(scratch.all_responses(spark, data_dir)):
+        with suppress(BrokenDelivery):
+            prepare_load(warehouse, poll, bare, scratch.run_id(poll.number)).publish(warehouse)
+    datasets = [stored_dataset(warehouse, entity) for entity in bare]
+    tables = [(dataset, table) for dataset in datasets for table in dataset.schemas]
+    cells = union_all(in_parallel(spark, lambda pair: _cells(*pair), tables))
+    return cells.groupBy("entity", "table_name", "column_name", "data_type").agg(
+        F.count("*").alias("row_count"), F.count_if("is_set").alias("value_count")
+    )
 
 
-def _column_counts(stored: Dataset, table: str) -> DataFrame:
+def _cells(stored: Dataset, table: str) -> DataFrame:
+    """One row per stored row and source column, saying whether it has a value."""
     rows = stored.read(table)
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(quoted(name)).alias("value_count"),
-        )
+    cells = [
+        f"{text_literal(name)}, '{data_type}', {quoted(name)} IS NOT NULL"
         for name, data_type in rows.dtypes
     ]
-    labels = [F.lit(stored.name).alias("entity"), F.lit(table).alias("table_name")]
-    return (
-        rows.agg(F.array(*columns).alias("columns"))
-        .select(*labels, F.inline("columns"))
-        .where(~F.col("column_name").isin(*LINEAGE))
-    )
+    return rows.selectExpr(
+        f"{text_literal(stored.name)} AS entity",
+        f"{text_literal(table)} AS table_name",
+        f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, data_type, is_set)",
+    ).where(~F.col("column_name").isin(*LINEAGE))

@@ -1,6 +1,7 @@
 """DuckDB statements of the results in `dealwright.queries.entities`."""
 
 from dealwright.queries.common_sql import (
+    ALL_RESPONSES,
     NEWEST_FIRST,
     PRICE,
     accepted_records,
@@ -8,6 +9,7 @@ from dealwright.queries.common_sql import (
     fields,
     integer,
     items,
+    nodes_of,
     text,
 )
 
@@ -104,3 +106,16 @@ EVERY_DELIVERED_LEAD = f"""
            CASE WHEN price IS NULL THEN {text("r", ".price")} END AS price__v_text,
            {fields(integer, "labor_cost")}
     FROM delivered"""
+
+# How many values each field must have left in its column and that column's siblings.
+VALUES_PER_FIELD = f"""
+    WITH {accepted_records(ALL_RESPONSES, "stop IS NULL OR place < stop")},
+    kept AS (
+        FROM accepted
+        QUALIFY CASE entity WHEN 'events' THEN true
+                     WHEN 'account' THEN poll_no = max(poll_no) OVER (PARTITION BY entity)
+                     ELSE row_number() OVER (PARTITION BY entity, record_id {NEWEST_FIRST}) = 1
+                END),
+    {nodes_of("kept")}
+    SELECT table_name, column_name, count(*) AS value_count
+    FROM nodes WHERE json_kind NOT IN ('NULL', 'OBJECT', 'ARRAY') GROUP BY ALL"""

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from dealwright.entities import COMPANIES, CONTACTS, ENTITIES, EVENTS, LEADS, Entity
 from dealwright.operators.nested import ROOT_ID
 from dealwright.plans import loading, scheduled
+from dealwright.plans.inspection import inspect_poll
 from dealwright.plans.loading import BrokenDelivery
-from dealwright.plans.raw_tables import stored_dataset
+from dealwright.plans.raw_tables import Target, stored_dataset
 from dealwright.queries import scratch
 from dealwright.queries.entities import replayed
 from dealwright.reports import monitoring
-from dealwright.session import local_table, union_all
+from dealwright.session import in_parallel, local_table, union_all
+from dealwright.sinks.dataset import Dataset
 from dealwright.sinks.run_log import RUN_LOG, import_history, run_log
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.sources.landing import Poll
-from dealwright.sources.pages import attempt_records
+from dealwright.sources.pages import attempt_records, of_entities
 from dealwright.sources.tables import read_table
 
 _STAGE_REPORT = "manager_name string, stage_name string, stage_sort bigint, lead_count bigint"
@@ -57,8 +59,8 @@ def audit_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     last_old_id = run_log(warehouse).high_water or 0
     for poll in scratch.landed_polls(scratch.all_responses(spark, data_dir)):
         with suppress(BrokenDelivery):
-            prepared = loading.prepare_load(warehouse, poll, ENTITIES)
-            prepared.publish(warehouse, scratch.run_id(poll.number))
+            prepared = loading.prepare_load(warehouse, poll, ENTITIES, scratch.run_id(poll.number))
+            prepared.publish(warehouse)
     return warehouse.read(RUN_LOG).where(F.col("id") > last_old_id).drop("logged_at")
 
 
@@ -68,19 +70,19 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Every load is abandoned once, with its files written but not published, and then run again
     from what the destination holds. The last poll is finally delivered a second time.
     """
-    entities, warehouse = [LEADS, EVENTS], scratch.new_warehouse(spark)
-    pages = scratch.of_entities(read_table(spark, data_dir, "api_pages"), entities)
-    polls = scratch.landed_polls(pages)
-    for poll in polls:
-        for entity in entities:
-            loading.prepare_load(warehouse, poll, [entity])
-            warehouse = Warehouse(spark, warehouse.folder.path)
-            _load_if_sound(warehouse, poll, entity)
-    for poll in polls[-1:]:
-        for entity in entities:
-            _load_if_sound(warehouse, poll, entity)
-
-    leads, events = (stored_dataset(warehouse, entity) for entity in entities)
+    entities = [LEADS, EVENTS]
+    polls = scratch.landed_polls(of_entities(read_table(spark, data_dir, "api_pages"), entities))
+
+    def drill(entity: Entity) -> Dataset:
+        destination = scratch.new_warehouse(spark).folder.path
+        for poll in polls:
+            loading.prepare_load(Warehouse(spark, destination), poll, [entity])
+            _load_if_sound(Warehouse(spark, destination), poll, entity)
+        for poll in polls[-1:]:
+            _load_if_sound(Warehouse(spark, destination), poll, entity)
+        return stored_dataset(Warehouse(spark, destination), entity)
+
+    leads, events = in_parallel(spark, drill, entities)
     deals = leads.read().selectExpr("id", "updated_at AS cursor_value")
     tags = leads.read("leads___embedded__tags").selectExpr(f"{ROOT_ID} AS id")
     stored = {
@@ -150,11 +152,12 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "api_pages")
     last_number = pages.agg(F.max("poll_no")).first()[0] or 0
     last = Poll(last_number, pages.where(F.col("poll_no") == last_number))
-    attempt = loading.judge_deliveries(last, [LEADS])[LEADS.name].sound_attempt
-    listed = attempt_records(last.responses, LEADS, attempt).selectExpr(
+    stored = replayed(pages, LEADS)
+    (delivery,) = inspect_poll(last, [Target(LEADS, stored)])
+    listed = attempt_records(last.responses, LEADS, delivery.sound_attempt).selectExpr(
         "record_id AS id", "cursor_value AS updated_at"
     )
-    return monitoring.incremental_drift(replayed(pages, LEADS).read(), listed)
+    return monitoring.incremental_drift(stored.read(), listed)
 
 
 def _load_if_sound(
@@ -167,6 +170,6 @@ def _load_if_sound(
 def _first_and_last_poll(responses: DataFrame, entities: Sequence[Entity]) -> list[Poll]:
     """Land the entities' part of an archive's lowest and highest poll, which may be nothing."""
     numbers = [n or 0 for n in responses.agg(F.min("poll_no"), F.max("poll_no")).first()]
-    wanted = scratch.of_entities(responses, entities).where(F.col("poll_no").isin(numbers))
+    wanted = of_entities(responses, entities).where(F.col("poll_no").isin(numbers))
     landed = {poll.number: poll for poll in scratch.landed_polls(wanted)}
     return [landed.get(number) or Poll(number, responses.limit(0)) for number in numbers]

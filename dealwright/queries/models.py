@@ -47,10 +47,9 @@ WON_AMOUNT_SHARES = """
 """
 
 
-def lazy_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The eight models over the exports, neither stored nor checked."""
-    raw = {table: read_table(spark, data_dir, export) for table, export in _RAW_EXPORTS.items()}
-    return models.define_models(raw)
+def lazy_models(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Some models and their inputs over the exports, neither stored nor checked."""
+    return models.define_models(lambda raw: read_table(spark, data_dir, _RAW_EXPORTS[raw]), names)
 
 
 def stg_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,7 @@ def mart_leads_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leads_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live deal with its manager and stage."""
-    star = lazy_models(spark, data_dir)
+    star = lazy_models(spark, data_dir, "fct_leads", "dim_managers", "dim_stages")
     return models.leads_enriched(star["fct_leads"], star["dim_managers"], star["dim_stages"])
 
 

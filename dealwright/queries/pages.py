@@ -49,7 +49,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered task as a flat row."""
-    responses = scratch.of_entities(read_table(spark, data_dir, "api_pages"), [TASKS])
+    responses = pages.of_entities(read_table(spark, data_dir, "api_pages"), [TASKS])
     tasks = as_tables(pages.sound_records(responses, [TASKS]), TASKS)[TASKS.name]
     return tasks.select(
         tasks[RESPONSE_ID].alias("response_id"),

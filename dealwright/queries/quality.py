@@ -16,12 +16,12 @@ from dealwright.sources.tables import read_table, read_tables
 
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the 32 checks, with no model skipped."""
-    return quality.check_results(lazy_models(spark, data_dir), models.MODEL_NAMES)
+    return quality.check_results(lazy_models(spark, data_dir, *models.MODEL_NAMES))
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required values that the fact's rows lack."""
-    fact = models.fct_leads(models.STG_LEADS.over(read_table(spark, data_dir, "crm_leads")))
+    fact = lazy_models(spark, data_dir, "fct_leads")["fct_leads"]
     expected = quality.EXPECTATIONS["fct_leads"]
     return checks.null_values(fact, "lead_id", [expected.key, *expected.required])
 
@@ -56,7 +56,7 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_count_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the stage report, and the variant that forgets to match stages by funnel too."""
-    built = lazy_models(spark, data_dir)
+    built = lazy_models(spark, data_dir, "mart_leads_by_stage")
     counts = models.lead_counts_by_key(built["fct_leads"])
     variants = {
         "both_keys": built["mart_leads_by_stage"],

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dealwright.entities import Entity
 from dealwright.session import scratch_folder, union_all
 from dealwright.sinks.catalog import Namespaces
 from dealwright.sinks.warehouse import Warehouse
@@ -33,10 +30,6 @@ def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(read_tables(spark, data_dir, "api_snapshots", "api_pages"))
 
 
-def of_entities(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    return responses.where(F.col("entity").isin(*(entity.name for entity in entities)))
-
-
 def landed_polls(responses: DataFrame) -> list[Poll]:
     """Land archived responses as JSON files and return the polls read from those, ascending."""
     landing = new_landing(responses.sparkSession)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealwright.functions.times import SECONDS_PER_DAY
 from dealwright.queries import scratch
 from dealwright.queries.changes import MERGED_LEAD
 from dealwright.session import local_table, scratch_folder
@@ -17,6 +18,9 @@ from dealwright.streaming import leads as lead_stream
 from dealwright.streaming.marts import watch_landing
 from dealwright.streaming.runner import replay_archive
 
+GRACE_SECONDS = 7 * SECONDS_PER_DAY
+
+_EVENT = ["id", "type", "entity_type", "entity_id", "created_at", "poll_no"]
 _MONTHLY_REPORT = "created_month timestamp, lead_count bigint, cumulative_count bigint"
 
 
@@ -43,9 +47,18 @@ def stream_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed events, each once and without the late ones."""
     warehouse = _streamed_events(read_table(spark, data_dir, "crm_events"))
-    return warehouse.read(event_stream.EVENTS).select(
-        "id", "type", "entity_type", "entity_id", "created_at", "poll_no"
+    return warehouse.read(event_stream.EVENTS).select(*_EVENT)
+
+
+def stream_append_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed events, each once, including those that came less than a week late."""
+    events = read_table(spark, data_dir, "crm_events")
+    table = scratch_folder(spark, "events")
+    replay_archive(
+        events,
+        lambda stream, folder: event_stream.append_with_grace(stream, table, folder, GRACE_SECONDS),
     )
+    return spark.read.schema(events.schema).parquet(table).select(*_EVENT)
 
 
 def stream_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:

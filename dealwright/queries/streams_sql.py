@@ -32,6 +32,12 @@ _KEPT = f"""
 EVENTS_KEPT_ONCE = f"""
     WITH {_KEPT} SELECT id, type, entity_type, entity_id, created_at, poll_no FROM kept"""
 
+EVENTS_KEPT_WITHIN_A_WEEK = f"""
+    WITH {EVENTS_WITH_CURSOR}
+    SELECT id, type, entity_type, entity_id, created_at, poll_no
+    FROM with_cursor WHERE cursor_value IS NULL OR cursor_value - created_at < 7 * 86400
+    QUALIFY row_number() OVER (PARTITION BY id, created_at ORDER BY poll_no) = 1"""
+
 EVENTS_PER_WINDOW = f"""
     WITH {_KEPT}
     SELECT time_bucket(INTERVAL 15 MINUTE, {instant("created_at")}) AS window_start, type,

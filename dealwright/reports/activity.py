@@ -42,12 +42,13 @@ def message_reply_time(events: DataFrame) -> DataFrame:
 def calls_by_owner_at_time(events: DataFrame, leads: DataFrame) -> DataFrame:
     """Calls and their seconds per month and the manager who held the deal at that moment."""
     is_handover = "from_manager_id IS NOT NULL AND to_manager_id IS NOT NULL"
-    order = ["created_at", "event_id"]
+    # A handover takes effect before the calls of its own second.
+    order = ["created_at", "is_call", "event_id"]
     timeline = (
         lead_events(events)
         .where(f"is_call OR ({is_handover})")
         .withColumnRenamed("to_manager_id", "owner")
-        .select("lead_id", *order, "is_call", "call_seconds", "from_manager_id", "owner")
+        .select("lead_id", *order, "call_seconds", "from_manager_id", "owner")
     )
     per_deal = materialize(
         carry_forward(timeline, "lead_id", order, "owner")

@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -96,14 +96,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions at the same time, in the caller's job group."""
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark actions side by side, in the caller's job group."""
-    items = list(items)
-    if len(items) < 2:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Wrapped once per item: threads must not share one copy of the local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+    """Apply one action to several items `side_by_side`."""
+    return side_by_side(spark, [partial(action, item) for item in items])

@@ -29,6 +29,9 @@ PART = "_part"
 # A keyed dataset folds its newest parts into one when it has more than this many.
 MAX_PARTS = 16
 
+# Up to this size, a batch that is laid out by day takes longer to open its files than to fill them.
+SMALL_BATCH_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Part:
@@ -89,13 +92,16 @@ class Dataset:
             folders = [f"{folder}/{self.day_column}={day}" for folder in folders]
         return self._scan(self.name, folders).where(F.col(quoted(self.cursor)) == mark)
 
-    def write(self, tables: Mapping[str, DataFrame] | DataFrame) -> Dataset:
+    def write(
+        self, tables: Mapping[str, DataFrame] | DataFrame, high_water: int | None = None
+    ) -> Dataset:
         """Add a batch: the root table alone, or it and its child tables by name.
 
-        With a key this is an upsert, and the batch must hold each key once.
+        With a key this is an upsert, and the batch must hold each key once. Passing the batch's
+        greatest cursor value, if it is known, saves reading it back.
         """
         tables = {self.name: tables} if isinstance(tables, DataFrame) else dict(tables)
-        written = self._add_part(tables, after=self.parts)
+        written = self._add_part(tables, high_water, after=self.parts)
         return written.compacted() if self.key and len(written.parts) > MAX_PARTS else written
 
     def emptied(self) -> Dataset:
@@ -132,7 +138,7 @@ class Dataset:
             newer_size += self.parts[at].size
         folded = dataclasses.replace(self, parts=self.parts[start:])
         tables = {table: folded.read(table) for table in self.schemas if folded.parts_of(table)}
-        return self._add_part(tables, after=self.parts[:start])
+        return self._add_part(tables, folded.high_water, after=self.parts[:start])
 
     def parts_of(self, table: str) -> list[Part]:
         return [part for part in self.parts if table in part.tables]
@@ -153,19 +159,23 @@ class Dataset:
         ]
         return " AND ".join([*same_key, f"stored.{PART} < later.{PART}"])
 
-    def _add_part(self, tables: dict[str, DataFrame], after: Sequence[Part]) -> Dataset:
+    def _add_part(
+        self, tables: dict[str, DataFrame], high_water: int | None, after: Sequence[Part]
+    ) -> Dataset:
         if self.day_column:
-            day = utc_day(F.col(quoted(self.cursor)))
-            tables[self.name] = tables[self.name].withColumn(self.day_column, day)
+            tables[self.name], high_water = self._arranged_by_day(tables[self.name])
         wider = self.widened({table: rows.schema for table, rows in tables.items()})
         number = int(self.parts[-1].id.partition("-")[0]) + 1 if self.parts else 1
         part = Part(f"{number:08d}-{uuid.uuid4().hex[:12]}", list(tables), 0, None)
-        in_parallel(self.folder.spark, lambda table: self._save(table, tables[table], part), tables)
 
+        def save(table: str) -> None:
+            by_day = self.day_column if table == self.name else None
+            path = f"{self.folder.path}/{self.part_folder(table, part)}"
+            tables[table].write.parquet(path, partitionBy=by_day)
+
+        in_parallel(self.folder.spark, save, tables)
         root_folder = self.part_folder(self.name, part)
-        high_water = None
-        if self.cursor:
-            # Taken from the files, so the cursor can never be ahead of what was written.
+        if self.cursor and high_water is None:
             written = wider._scan(self.name, [root_folder])
             high_water = written.agg(F.max(quoted(self.cursor))).first()[0]
             if high_water is None:
@@ -173,12 +183,16 @@ class Dataset:
         part = dataclasses.replace(part, size=self.folder.size(root_folder), high_water=high_water)
         return dataclasses.replace(wider, parts=(*after, part))
 
-    def _save(self, table: str, rows: DataFrame, part: Part) -> None:
-        writer = rows.write
-        if self.day_column and table == self.name:
-            # Gives each day few files, and still spreads a very large day over several tasks.
-            writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
-        writer.parquet(f"{self.folder.path}/{self.part_folder(table, part)}")
+    def _arranged_by_day(self, rows: DataFrame) -> tuple[DataFrame, int | None]:
+        """The rows with their day, shuffled so that a day gets few files, and their high water."""
+        cursor = F.col(quoted(self.cursor))
+        count, high_water = rows.agg(F.count("*"), F.max(cursor)).first()
+        dated = rows.withColumn(self.day_column, utc_day(cursor))
+        if count <= SMALL_BATCH_ROWS:
+            tasks = self.folder.spark.sparkContext.defaultParallelism
+            return dated.repartition(tasks, self.day_column), high_water
+        # Rebalancing sizes the tasks by bytes, and so spreads a very large day over several.
+        return dated.hint("rebalance", self.day_column), high_water
 
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         spark, root = self.folder.spark, self.folder.path

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.session import local_table
@@ -31,11 +31,6 @@ class LogEntry(NamedTuple):
     error: str = ""
 
 
-def shortened_error() -> Column:
-    """The ``error`` column cut to the length that the log keeps."""
-    return F.substring("error", 1, MAX_ERROR_CHARS)
-
-
 def run_log(warehouse: Warehouse) -> Dataset:
     """The destination's log. Its high-water mark is the greatest id in it."""
     return warehouse.dataset(RUN_LOG, cursor="id")
@@ -45,11 +40,10 @@ def with_entries(log: Dataset, run_id: str, entries: Sequence[LogEntry]) -> Data
     """The log with entries appended, numbered on from its greatest id and stamped with the time."""
     first_id = (log.high_water or 0) + 1
     rows = [(number, run_id, *entry) for number, entry in enumerate(entries, first_id)]
-    return log.write(
-        local_table(log.folder.spark, rows, _ENTRY_SCHEMA).withColumns(
-            {"error": shortened_error(), "logged_at": F.current_timestamp()}
-        )
+    stamped = local_table(log.folder.spark, rows, _ENTRY_SCHEMA).withColumns(
+        {"error": F.substring("error", 1, MAX_ERROR_CHARS), "logged_at": F.current_timestamp()}
     )
+    return log.write(stamped, high_water=rows[-1][0])
 
 
 def import_history(warehouse: Warehouse, history: DataFrame) -> None:

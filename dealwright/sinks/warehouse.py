@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dealwright.files import Folder
+from dealwright.session import in_parallel
 from dealwright.sinks.dataset import PART, Dataset, Part
 
 DEFAULT_LEASE = timedelta(hours=2)
@@ -31,6 +32,10 @@ class DestinationBusy(RuntimeError):
     """Another run holds the destination, or has published since this one read it."""
 
 
+class NoSuchTable(LookupError):
+    """The destination has never had a table of that name."""
+
+
 class Warehouse:
     """A destination as of its latest commit.
 
@@ -70,7 +75,7 @@ class Warehouse:
         for dataset in self.datasets.values():
             if table in dataset.schemas:
                 return dataset
-        raise LookupError(f"{self.folder.path} has no table {table!r}.")
+        raise NoSuchTable(f"{self.folder.path} has no table {table!r}.")
 
     def read(self, table: str) -> DataFrame:
         """The current rows of any table. The DataFrame is not affected by later commits."""
@@ -110,6 +115,10 @@ class Warehouse:
             with suppress(DestinationBusy):
                 self.commit(lease=None)
 
+    def compact(self) -> None:
+        """Fold the small parts of every dataset together. No row changes."""
+        self.commit(*in_parallel(self.spark, Dataset.compacted, self.datasets.values()))
+
     def unused_folders(self) -> list[str]:
         """The parts that are replaced or were never published, for the owner's retention job."""
         used = {

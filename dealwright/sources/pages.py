@@ -14,8 +14,9 @@ from dealwright.session import materialize
 
 ATTEMPT = ["poll_no", "entity", "attempt"]
 NEXT_LINK = ("_links", "next", "href")
+SOUND_VERDICTS = ("ok", "empty")
 
-_SOUND = "verdict IN ('ok', 'empty')"
+_RECORDS_IF_SOUND = "if(verdict = 'ok', records, array())"
 
 # An entity that nobody declared is taken to follow the API's convention: its records lie under
 # its own name in `_embedded`, with an integer id and an update time.
@@ -47,38 +48,25 @@ def judge_responses(responses: DataFrame, entities: Sequence[Entity]) -> DataFra
     return _with_records(responses, entities).selectExpr("*", f"{verdict} AS verdict")
 
 
+def of_entities(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    return responses.where(F.col("entity").isin(*(entity.name for entity in entities)))
+
+
 def sound_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """One row per record of every sound response, with its id as text and its cursor value."""
-    records = judge_responses(responses, entities).selectExpr(
-        *ATTEMPT, "response_id", f"posexplode(if({_SOUND}, records, NULL)) AS (list_idx, record)"
-    )
-    return records.selectExpr(
-        "*",
-        f"{_by_entity(entities, lambda e: _field(e.key, 'string'))} AS record_id",
-        f"{_by_entity(entities, lambda e: _field(e.cursor, 'bigint'))} AS cursor_value",
-    )
+    """One row per ``record`` of every sound response, with its id as text and its cursor value."""
+    return _unpack(judge_responses(responses, entities), _RECORDS_IF_SOUND, entities)
 
 
-def attempt_records(responses: DataFrame, entity: Entity, attempt: int | None) -> DataFrame:
-    """The records of a sound attempt, if there is one, with their typed key and cursor."""
-    chosen = responses.where((F.col("entity") == entity.name) & (F.col("attempt") == attempt))
-    records = _parsed(chosen).selectExpr(
-        "poll_no", "response_id", f"posexplode({_records(entity)}) AS (list_idx, record)"
-    )
-    return records.selectExpr(
-        "*",
-        f"{_field(entity.key, entity.key_type)} AS record_id",
-        f"{_field(entity.cursor, 'bigint')} AS cursor_value",
-    )
+def records_and_verdicts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """The `sound_records`, and for every response one row without a record."""
+    with_marker = f"array_append({_RECORDS_IF_SOUND}, CAST(NULL AS variant))"
+    return _unpack(judge_responses(responses, entities), with_marker, entities)
 
 
-def attempt_faults(judged: DataFrame) -> DataFrame:
-    """Per attempt, how many responses are broken and which is the first of them."""
-    broken = ~F.expr(_SOUND)
-    return judged.groupBy(*ATTEMPT).agg(
-        F.count_if(broken).alias("broken_responses"),
-        F.min(F.when(broken, F.struct("response_id", "verdict"))).alias("first_broken"),
-    )
+def attempt_records(responses: DataFrame, entity: Entity, attempt: int | None) -> DataFrame:
+    """Like `sound_records` for one attempt, which is known to be sound and is not judged again."""
+    chosen = responses.where((F.col("entity") == entity.name) & (F.col("attempt") == attempt))
+    return _unpack(_parsed(chosen), _records(entity), [entity])
 
 
 def validation_report(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
@@ -93,10 +81,9 @@ def validation_report(responses: DataFrame, entities: Sequence[Entity]) -> DataF
     )
     # One backfill attempt can hold most responses. Joined as a stored table, the short list of
     # attempts is broadcast by its size, and the large attempt is never brought together.
-    faults = materialize(attempt_faults(verdicts))
-    return verdicts.join(faults, ATTEMPT).selectExpr(
-        "response_id", "verdict", "record_count", "broken_responses = 0 AS attempt_sound"
-    )
+    all_sound = F.every(F.col("verdict").isin(*SOUND_VERDICTS)).alias("attempt_sound")
+    attempts = materialize(verdicts.groupBy(*ATTEMPT).agg(all_sound))
+    return verdicts.join(attempts, ATTEMPT).drop(*ATTEMPT)
 
 
 def next_links(responses: DataFrame) -> DataFrame:
@@ -129,6 +116,15 @@ def _with_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame
     )
 
 
+def _unpack(pages: DataFrame, records: str, entities: Sequence[Entity]) -> DataFrame:
+    unpacked = pages.selectExpr("*", f"posexplode({records}) AS (list_idx, record)")
+    return unpacked.selectExpr(
+        *(name for name in unpacked.columns if name not in ("page", "is_object", "records")),
+        f"{_by_entity(entities, lambda e: _field(e.key, 'string'))} AS record_id",
+        f"{_by_entity(entities, lambda e: _field(e.cursor, 'bigint'))} AS cursor_value",
+    )
+
+
 def _record_list(entity: Entity) -> tuple[str, variant.Path]:
     """The value and path at which an entity's record list lies."""
     path = (*variant.DOCUMENT, *entity.record_path)
@@ -152,5 +148,7 @@ def _by_entity(entities: Sequence[Entity], expression: Callable[[Entity], str])
     names = defaultdict(list)
     for entity in entities:
         names[expression(entity)].append(variant.text_literal(entity.name))
+    otherwise = expression(_CONVENTION)
+    names.pop(otherwise, None)
     cases = [f"WHEN entity IN ({', '.join(group)}) THEN {sql}" for sql, group in names.items()]
-    return f"CASE {' '.join(cases)} ELSE {expression(_CONVENTION)} END"
+    return f"CASE {' '.join(cases)} ELSE {otherwise} END" if cases else otherwise

@@ -1,8 +1,9 @@
 """Store each streamed event once, and keep summaries of the stored events current.
 
-An event is late if it is older than the cursor, the greatest time stored. Spark's watermark is
-not used for this: it takes effect a batch later, and forgets an id once its time has passed,
-although the source may send the id again with another time.
+An event is late if it is older than the cursor, the greatest time stored. Spark's watermark cannot
+stand in for that cursor: it may take effect a batch later, and it forgets an id once its time has
+passed, although the source may send the id again with another time. Where neither matters,
+`append_with_grace` uses it.
 """
 
 from __future__ import annotations
@@ -135,3 +136,21 @@ def apply_events(warehouse: Warehouse, batch: DataFrame, summaries: Sequence[Sum
             return table.write(summary.update(new, table.read(), cursor))
 
         warehouse.commit(*in_parallel(warehouse.spark, write, [None, *summaries]))
+
+
+def append_with_grace(
+    events: DataFrame, path: str, checkpoint: str, grace_seconds: int, every: str | None = None
+) -> StreamingQuery:
+    """Start appending events to a plain Parquet folder, keeping those that are only a little late.
+
+    This is for sources whose events keep their time but do not arrive in order. An event is
+    dropped if it is the grace period or more behind the earlier batches, or came before with the
+    same id and time. Spark's state store remembers events for just that period, so neither state
+    nor work grows with the history.
+    """
+    once = (
+        events.withColumn("event_time", F.timestamp_seconds("created_at"))
+        .withWatermark("event_time", f"{grace_seconds} seconds")
+        .dropDuplicates(["id", "event_time"])
+    )
+    return runner.scheduled(once.writeStream.format("parquet"), checkpoint, every).start(path)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.functions import crm
 from dealwright.operators.incremental import latest_per_key, rows_with_keys_of
-from dealwright.session import cached, in_parallel, union_all
+from dealwright.session import cached, side_by_side, union_all
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.streaming import runner
 
@@ -64,7 +64,7 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
                 replaced = stored.join(newer.select("id"), "id", "left_semi")
                 terms = [counts.read(), _contributions(newer, 1), _contributions(replaced, -1)]
                 writes.append(lambda: counts.replace(_summed(terms)))
-            warehouse.commit(*in_parallel(warehouse.spark, lambda write: write(), writes))
+            warehouse.commit(*side_by_side(warehouse.spark, writes))
 
 
 def _contributions(leads: DataFrame, each: int) -> DataFrame:

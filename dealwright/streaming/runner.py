@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dealwright.files import Folder
 from dealwright.session import scratch_folder
@@ -18,17 +18,18 @@ from dealwright.sources.landing import release_by_poll
 REFRESH_INTERVAL = "15 minutes"
 
 
+def scheduled(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataStreamWriter:
+    """Run one batch at a time: at an interval, or without one until nothing is left."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
 def start(
     stream: DataFrame, apply_batch: Callable[[DataFrame], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Apply one batch at a time: at an interval, or without one until nothing is left."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    """Start handing a stream's batches to a function, as `scheduled`."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+    return scheduled(writer, checkpoint, every).start()
 
 
 def replay_archive(rows: DataFrame, drain: Callable[[DataFrame, str], StreamingQuery]) -> None:
