@@ -7,6 +7,7 @@ import importlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from dealwright.entities import ENTITIES, Entity, WriteRule
 from dealwright.plans import build, loading, scheduled
 from dealwright.plans.dashboard import Dashboard, StatementRefused
+from dealwright.plans.export import export
 from dealwright.plans.loading import BrokenDelivery, LoadFailed
 from dealwright.session import build_session
 from dealwright.sinks.catalog import Namespaces
 from dealwright.sinks.jdbc import JDBC_SETTINGS, Database, DeliveryFailed
 from dealwright.sinks.warehouse import DEFAULT_LEASE, DestinationBusy, NoSuchTable, Warehouse
 from dealwright.sources.landing import Landing, Poll
+from dealwright.sources.tables import SCHEMAS
+from dealwright.streaming.events import ACTIVITY_WINDOWS, MANAGER_SESSIONS, append_events
+from dealwright.streaming.leads import upsert_changes
 from dealwright.streaming.marts import watch_landing
 from dealwright.streaming.runner import REFRESH_INTERVAL
 
@@ -105,8 +110,21 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Do what run does as a stream on the landing folder."""
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.destination)
     checkpoint = f"{warehouse.folder.path}/checkpoints/landing"
-    every = None if args.drain else args.every
-    query = watch_landing(landing, warehouse, checkpoint, args.namespaces, ENTITIES, every)
+    query = watch_landing(landing, warehouse, checkpoint, args.namespaces, ENTITIES, args.every)
+    query.awaitTermination()
+    return True
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Apply Parquet files of deal changes or events as they arrive, and keep their summaries."""
+    warehouse = Warehouse(spark, args.destination)
+    checkpoint = f"{warehouse.folder.path}/checkpoints/{args.feed}"
+    records = spark.readStream.schema(SCHEMAS[args.feed]).parquet(args.inbox)
+    if args.feed == "lead_changes":
+        query = upsert_changes(records, warehouse, checkpoint, args.every)
+    else:
+        summaries = [ACTIVITY_WINDOWS, MANAGER_SESSIONS]
+        query = append_events(records, warehouse, checkpoint, summaries, args.every)
     query.awaitTermination()
     return True
 
@@ -126,11 +144,19 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Write the loaded records as the Parquet exports that the query command reads."""
+    print(*export(Warehouse(spark, args.destination), args.folder), sep="\n")
+    return True
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Fold every table's small loads together, and list the folders that are no longer used."""
     warehouse = Warehouse(spark, args.destination)
     with warehouse.exclusive(args.run_id, args.lease):
         warehouse.compact()
+        with suppress(NoSuchTable):
+            build.name_raw_tables(warehouse, args.namespaces)
         print(*warehouse.unused_folders(), sep="\n")
     return True
 
@@ -228,6 +254,10 @@ _OPTIONS = {
         default=Namespaces(),
         help="an ending for raw_data, staging and marts",
     ),
+    "--every": dict(default=REFRESH_INTERVAL, help="the interval between batches"),
+    "--drain": dict(
+        dest="every", action="store_const", const=None, help="stop once nothing is left to do"
+    ),
     "--output": dict(help="write the result to this new Parquet folder"),
     "--show": dict(type=int, default=50, help="how many rows to print without --output"),
 }
@@ -262,15 +292,19 @@ def _parser() -> argparse.ArgumentParser:
 
     add("build", _build, *writing, "--namespace-suffix")
 
-    watch = add("watch", _watch, "--landing", "--destination", "--namespace-suffix")
-    watch.add_argument("--every", default=REFRESH_INTERVAL, help="the interval between batches")
-    watch.add_argument("--drain", action="store_true", help="stop once nothing is left to load")
+    streaming = ("--destination", "--every", "--drain")
+    add("watch", _watch, "--landing", *streaming, "--namespace-suffix")
+
+    stream = add("stream", _stream, *streaming)
+    stream.add_argument("feed", choices=["lead_changes", "crm_events"])
+    stream.add_argument("--inbox", required=True, help="the folder that the files arrive in")
 
     sql = add("sql", _sql, "--destination", "--namespace-suffix", "--output", "--show")
     sql.add_argument("statement")
 
     add("deliver", _deliver, "--destination")
-    add("compact", _compact, *writing)
+    add("compact", _compact, *writing, "--namespace-suffix")
+    add("export", _export, "--destination").add_argument("folder", help="where to write")
 
     query = add("query", _query, "--output", "--show")
     query.add_argument("name", help="module and function, such as reports.manager_scorecard")

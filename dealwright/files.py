@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A JVM class by its full name; walking there package by package searches every jar."""
+    return getattr(spark.sparkContext._jvm, name)
+
+
 class Folder:
     """A folder on HDFS, an object store or local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()

@@ -49,9 +49,9 @@ def comparable_name(name: Column) -> Column:
     A name that consists of such words alone keeps them.
     """
     undotted = F.regexp_replace(latinized(name), r"[.'\p{M}]", "")
-    words = F.split(undotted, r"[^\p{L}\p{N}]+")
-    telling = F.filter(words, lambda word: ~word.isin(*LEGAL_FORMS, *GENERIC_WORDS))
-    return F.coalesce(F.nullif(F.array_join(telling, ""), F.lit("")), F.array_join(words, ""))
+    filler, other = "|".join([*LEGAL_FORMS, *GENERIC_WORDS]), r"[^\p{L}\p{N}]"
+    telling = F.regexp_replace(undotted, rf"(?U)\b(?:{filler})\b|{other}", "")
+    return F.coalesce(F.nullif(telling, F.lit("")), F.regexp_replace(undotted, other, ""))
 
 
 def one_edit_signatures(spelling: Column) -> Column:

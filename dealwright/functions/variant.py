@@ -20,10 +20,10 @@ DOCUMENT = (0,)
 # JSON lets an object repeat a key. Without this setting Spark rejects that; with it the last wins.
 ALLOW_REPEATED_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
 
-# The first letters of Spark's names for scalar variant types, and the kind that each stands for.
+# The first letters of Spark's names for variant types, and the kind that each stands for.
 _KIND_BY_PREFIX = (
     "map('STR', 'string', 'BIG', 'bigint', 'VOI', 'null', 'BOO', 'boolean',"
-    " 'DEC', 'double', 'DOU', 'double')"
+    " 'DEC', 'double', 'DOU', 'double', 'OBJ', 'object', 'ARR', 'list')"
 )
 _END_MARK = "end of document"
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
@@ -85,16 +85,19 @@ def kind(value: str, path: Path = ()) -> str:
 
     Only a number without fraction or exponent that fits 64 bits is a 'bigint'.
     """
-    return (
-        f"CASE WHEN {is_object(value, path)} THEN 'object'"
-        f" WHEN {get(value, path, 'array<struct<>>')} IS NOT NULL THEN 'list'"
-        f" ELSE {_KIND_BY_PREFIX}[left(schema_of_variant({get(value, path)}), 3)] END"
-    )
+    return f"{_KIND_BY_PREFIX}[left(schema_of_variant({get(value, path)}), 3)]"
+
+
+def is_kind(value: str, path: Path, scalar_kind: str) -> str:
+    """Whether JSON itself gives the value at a path this kind. Never null."""
+    if scalar_kind == "double":
+        return f"({kind(value, path)} <=> 'double')"
+    return f"(schema_of_variant({get(value, path)}) <=> '{scalar_kind.upper()}')"
 
 
 def exactly(value: str, path: Path, scalar_kind: str) -> str:
-    """The scalar at a path if JSON itself gives it that kind, else null."""
-    return f"if({kind(value, path)} = '{scalar_kind}', {get(value, path, scalar_kind)}, NULL)"
+    """The scalar at a path if it `is_kind`, else null."""
+    return f"if({is_kind(value, path, scalar_kind)}, {get(value, path, scalar_kind)}, NULL)"
 
 
 def digits_as_bigint(text: str) -> str:

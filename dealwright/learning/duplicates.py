@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwright.functions import crm
@@ -20,9 +20,7 @@ MIN_LETTERS_FOR_TYPOS = 6
 def contact_clusters(contacts: DataFrame) -> DataFrame:
     """Each live contact's cluster: everyone reached through shared phone numbers or addresses."""
     live = contacts.where(crm.is_live()).withColumnRenamed("id", "node")
-    links = linked_by_shared_keys(
-        materialize(live.select("node", F.explode(_contact_keys()).alias("key")))
-    )
+    links = linked_by_shared_keys(materialize(_contact_keys(live)))
     members = with_group_aggregate(links, "root", "node", (F.count("*") + 1).alias("size"))
     roots = links.groupBy("root").count().selectExpr("root AS node", "root", "count + 1 AS size")
     return live.join(members.unionByName(roots), "node", "left").selectExpr(
@@ -79,11 +77,16 @@ def similar_companies(companies: DataFrame) -> DataFrame:
     )
 
 
-def _contact_keys() -> Column:
+def _contact_keys(contacts: DataFrame) -> DataFrame:
     """Phone keys are all digits and e-mail keys hold an '@', so the two kinds cannot collide."""
-    phones = F.transform(crm.field_values("PHONE"), lambda v: F.regexp_replace(v, "[^0-9]", ""))
-    addresses = F.transform(crm.field_values("EMAIL"), lambda v: F.lower(F.trim(v)))
-    return F.array_union(
-        F.filter(phones, lambda digits: F.length(digits) >= MIN_PHONE_DIGITS),
-        F.filter(addresses, lambda address: address.contains("@")),
+    values = (
+        contacts.select("node", F.inline("custom_fields_values"))
+        .where(F.col("field_code").isin("PHONE", "EMAIL"))
+        .select("node", "field_code", F.explode("values.value").alias("value"))
+    )
+    is_phone, digits = F.col("field_code") == "PHONE", F.regexp_replace("value", "[^0-9]", "")
+    usable = F.when(is_phone, F.length(digits) >= MIN_PHONE_DIGITS)
+    key = F.when(is_phone, digits).otherwise(F.lower(F.trim("value")))
+    return values.where(usable.otherwise(F.col("value").contains("@"))).select(
+        "node", key.alias("key")
     )

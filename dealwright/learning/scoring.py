@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.functions import crm
+from dealwright.session import materialize
 
 TRAIN_BEFORE = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -29,11 +30,13 @@ def score_leads(leads: DataFrame, train_before: datetime = TRAIN_BEFORE) -> Data
     The other closed deals are held out as 'test', and the rest are 'open'.
     """
     is_early = F.col("created_at") < int(train_before.timestamp())
-    described = leads.where(crm.is_live()).select(
-        F.col("id").alias("lead_id"),
-        F.when(crm.is_open(), "open").when(is_early, "train").otherwise("test").alias("split"),
-        crm.is_won().cast("double").alias("label"),
-        _attributes().alias("attributes"),
+    described = materialize(
+        leads.where(crm.is_live()).select(
+            F.col("id").alias("lead_id"),
+            F.when(crm.is_open(), "open").when(is_early, "train").otherwise("test").alias("split"),
+            crm.is_won().cast("double").alias("label"),
+            _attributes().alias("attributes"),
+        )
     )
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="attributes")
     featured = hashing.setOutputCol("features").transform(described)

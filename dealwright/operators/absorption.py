@@ -70,7 +70,7 @@ def _solve_directly(states: DataFrame, moves: DataFrame) -> DataFrame:
 def _iterate(states: DataFrame, moves: DataFrame) -> DataFrame:
     """Close in on the chances from below and above, one step of the walk per pass."""
     weighed = with_group_aggregate(moves, "source", "target", F.sum("weight").alias("total"))
-    shares = materialize(weighed.selectExpr("source", "target AS number", "weight / total AS share"))
+    shares = materialize(weighed.selectExpr("source", "target number", "weight / total share"))
     goals = states.where("is_goal").selectExpr("number", "1D AS low", "1D AS high")
     undecided = _can_reach(goals.select("number"), shares).join(goals, "number", "left_anti")
     bounds = materialize(goals.union(undecided.selectExpr("number", "0D", "1D")))

@@ -60,12 +60,12 @@ def evolved_layout(
 
 
 def values_of_type(table: DataFrame, name: str, data_type: str) -> Column:
-    """The values of one type that were stored for an undeclared field, wherever they went.
+    """The values of one type that were stored for a field, wherever they went.
 
     That is the field's column or its sibling. It is null if no such value ever arrived.
     """
     types = dict(table.dtypes)
-    for candidate in (name, name + SIBLING_SUFFIX[data_type]):
+    for candidate in (name, *(name + suffix for suffix in SIBLING_SUFFIX.values())):
         if types.get(candidate) == data_type:
             return F.col(variant.quoted(candidate))
     if (types.get(name), data_type) == ("double", "bigint"):

@@ -1,6 +1,6 @@
 """Load a landed poll into the raw layer.
 
-A load reads the responses twice: once to judge every attempt and learn the records' shape, and
+A load reads the responses twice: once to validate every attempt and learn the records' shape, and
 once to write each entity's first sound attempt. One commit then publishes the tables, their
 cursors and the run log rows.
 """
@@ -114,20 +114,12 @@ def prepare_load(
     is to be loaded ``as_a_whole``. Broken attempts are known before anything is written, so the
     entities that will be kept are written side by side, and the log along with them.
     """
-    targets = [_target(warehouse, entity, full_refresh) for entity in entities]
     try:
-        deliveries = inspect_poll(poll, targets, max_attempts)
+        loads = _entity_loads(warehouse, poll, entities, full_refresh, as_a_whole, max_attempts)
     except Exception as error:
-        loads = [_EntityLoad(poll, targets[0], Delivery())]
+        first = Target(entities[0], empty_dataset(warehouse, entities[0]))
+        loads = [_EntityLoad(poll, first, Delivery())]
         loads[0].fail(error)
-    else:
-        loads = []
-        for target, delivery in zip(targets, deliveries):
-            if delivery.sound_attempt is None and not (full_refresh and as_a_whole):
-                target = Target(target.entity, stored_dataset(warehouse, target.entity))
-            if not full_refresh and _was_appended(warehouse, target.entity, poll):
-                delivery.leaves.clear()
-            loads.append(_EntityLoad(poll, target, delivery))
 
     def write_log() -> Dataset:
         kept, tried = _outcome(loads, as_a_whole)
@@ -203,10 +195,27 @@ def _outcome(
     return loads, loads
 
 
-def _target(warehouse: Warehouse, entity: Entity, full_refresh: bool) -> Target:
-    if full_refresh or entity.write_rule is WriteRule.REPLACE:
-        return Target(entity, empty_dataset(warehouse, entity))
-    return Target(entity, stored_dataset(warehouse, entity))
+def _entity_loads(
+    warehouse: Warehouse,
+    poll: Poll,
+    entities: Sequence[Entity],
+    full_refresh: bool,
+    as_a_whole: bool,
+    max_attempts: int | None,
+) -> list[_EntityLoad]:
+    def target(entity: Entity, afresh: bool) -> Target:
+        return Target(entity, (empty_dataset if afresh else stored_dataset)(warehouse, entity))
+
+    targets = [target(e, full_refresh or e.write_rule is WriteRule.REPLACE) for e in entities]
+    loads = []
+    for onto, delivery in zip(targets, inspect_poll(poll, targets, max_attempts)):
+        # Only a refresh of everything discards a table that the poll has nothing for.
+        if delivery.sound_attempt is None and not (full_refresh and as_a_whole):
+            onto = target(onto.entity, afresh=False)
+        if not full_refresh and _was_appended(warehouse, onto.entity, poll):
+            delivery.leaves.clear()
+        loads.append(_EntityLoad(poll, onto, delivery))
+    return loads
 
 
 def _was_appended(warehouse: Warehouse, entity: Entity, poll: Poll) -> bool:

@@ -54,9 +54,11 @@ def empty_dataset(warehouse: Warehouse, entity: Entity) -> Dataset:
 
 def stored_dataset(warehouse: Warehouse, entity: Entity) -> Dataset:
     """An entity's published dataset. A new destination has no cursor, so it is backfilled."""
-    if entity.name in warehouse.datasets:
-        return warehouse.datasets[entity.name].widened(declared_schemas(entity))
-    return empty_dataset(warehouse, entity)
+    declared = empty_dataset(warehouse, entity)
+    stored = warehouse.datasets.get(entity.name, declared)
+    if (list(stored.key), stored.cursor) != (declared.key, declared.cursor):
+        raise ValueError(f"{entity.name} was stored by another rule, and needs a full refresh.")
+    return stored.widened(declared.schemas)
 
 
 def declared_schemas(entity: Entity) -> dict[str, T.StructType]:

@@ -134,7 +134,9 @@ def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "lead_changes")
     load_id = F.format_string("poll_%d", "poll_no")
     tables = nested.split_typed(changes, "leads", load_id, "id", ["seq"])
-    origins = tables["leads"].selectExpr(f"{nested.ROW_ID} {nested.PARENT_ROW_ID}", "seq", "poll_no")
+    origins = tables["leads"].selectExpr(
+        f"{nested.ROW_ID} AS {nested.PARENT_ROW_ID}", "seq", "poll_no"
+    )
     roots = tables["leads"].withColumnRenamed("id", nested.ROOT_ID)
     tags = tables[_TAGS].join(origins, nested.PARENT_ROW_ID)
     labelled = [

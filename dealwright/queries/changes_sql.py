@@ -28,13 +28,15 @@ CURSOR_VERDICTS = f"""
                (SELECT max(updated_at) FROM versions v WHERE coalesce(v.poll_no < c.poll_no, true))
                    AS cursor_value,
                EXISTS (FROM versions v WHERE coalesce(v.poll_no < c.poll_no, true)
-                                         AND v.id = c.id AND v.updated_at = c.updated_at) AS was_seen
+                                         AND v.id = c.id AND v.updated_at = c.updated_at)
+                   AS was_seen
         FROM lead_changes c)"""
 
 _MERGED = f"""
     {LEAD_VERSIONS},
     merged AS (
-        FROM versions WHERE seq IS NULL OR seq IN (SELECT seq FROM ({CURSOR_VERDICTS}) WHERE accepted)
+        FROM versions
+        WHERE seq IS NULL OR seq IN (SELECT seq FROM ({CURSOR_VERDICTS}) WHERE accepted)
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, seq DESC) = 1)"""
 
 MERGED_LEADS = f"WITH {_MERGED} SELECT {MERGED_LEAD} FROM merged"
@@ -51,8 +53,8 @@ APPENDED_EVENTS = f"""
            CAST({instant("created_at")} AS date) AS event_day
     FROM with_cursor
     QUALIFY cursor_value IS NULL OR created_at > cursor_value
-         OR (created_at = cursor_value AND poll_no = min(poll_no) OVER (PARTITION BY id, created_at))
-"""
+         OR (created_at = cursor_value
+             AND poll_no = min(poll_no) OVER (PARTITION BY id, created_at))"""
 
 CHANGES_IN_CURSOR_ORDER = """
     SELECT seq, id, updated_at, row_number() OVER (ORDER BY updated_at, id, seq) AS position

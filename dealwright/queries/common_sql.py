@@ -39,13 +39,14 @@ PRICE = f"""coalesce({integer("r", ".price")},
 ALL_RESPONSES = "(FROM api_snapshots UNION ALL BY NAME FROM api_pages)"
 
 
-def judged_records(responses: str) -> str:
-    """``judged``: each response's verdict. ``records``: each record ``r`` of the sound ones."""
+def validated_records(responses: str) -> str:
+    """``validated``: each response's verdict. ``records``: each record ``r`` of the sound ones."""
     return f"""
     parsed AS MATERIALIZED (
         SELECT response_id, poll_no, entity, attempt, url,
                CASE WHEN json_valid(body) THEN CAST(body AS json) END AS page,
-               '$._embedded.' || regexp_replace(entity, '.*_custom_fields', 'custom_fields') AS path,
+               '$._embedded.' || regexp_replace(entity, '.*_custom_fields', 'custom_fields')
+                   AS path,
                CASE WHEN entity = 'events' THEN '$.created_at'
                     WHEN entity IN ('leads', 'contacts', 'companies', 'tasks') THEN '$.updated_at'
                END AS cursor_path
@@ -68,14 +69,15 @@ def judged_records(responses: str) -> str:
         SELECT entity, response_id, bool_or(record_id IS NULL) AS bad_id,
                bool_or(cursor_path IS NOT NULL AND cursor_value IS NULL) AS bad_cursor
         FROM unpacked GROUP BY ALL),
-    judged AS MATERIALIZED (
+    validated AS MATERIALIZED (
         SELECT response_id, poll_no, entity, attempt, len(list) AS listed_records,
                CASE WHEN json_type(page) IS DISTINCT FROM 'OBJECT' OR list IS NULL THEN 'malformed'
                     WHEN bad_id THEN 'bad_id' WHEN bad_cursor THEN 'bad_cursor'
                     WHEN len(list) = 0 THEN 'empty' ELSE 'ok' END AS verdict
         FROM listed LEFT JOIN faults USING (entity, response_id)),
     records AS MATERIALIZED (
-        FROM unpacked SEMI JOIN (FROM judged WHERE verdict = 'ok') USING (entity, response_id))"""
+        FROM unpacked
+        SEMI JOIN (FROM validated WHERE verdict = 'ok') USING (entity, response_id))"""
 
 
 def accepted_records(responses: str, condition: str = "true") -> str:
@@ -85,7 +87,7 @@ def accepted_records(responses: str, condition: str = "true") -> str:
     The condition can use ``place``, the entity's place in the load order, and ``stop``, that of
     the poll's first entity without a sound attempt.
     """
-    return f"""{judged_records(responses)},
+    return f"""{validated_records(responses)},
     load_order AS (
         SELECT unnest(names) AS entity, generate_subscripts(names, 1) AS place
         FROM (SELECT ['account', 'users', 'pipelines', 'leads_custom_fields',
@@ -93,7 +95,7 @@ def accepted_records(responses: str, condition: str = "true") -> str:
                       'companies', 'tasks', 'events'] AS names)),
     attempts AS (
         SELECT poll_no, entity, attempt, bool_and(verdict IN ('ok', 'empty')) AS sound
-        FROM judged GROUP BY ALL),
+        FROM validated GROUP BY ALL),
     chosen AS (
         SELECT poll_no, entity, place, min(attempt) FILTER (sound) AS attempt
         FROM attempts JOIN load_order USING (entity) GROUP BY ALL),

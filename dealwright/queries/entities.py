@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from dealwright import entities
 from dealwright.entities import Entity, WriteRule
+from dealwright.functions import crm
 from dealwright.functions.variant import quoted, text_literal
 from dealwright.operators.evolution import values_of_type
-from dealwright.operators.nested import LIST_IDX, ROOT_ID, with_list
+from dealwright.operators.nested import LIST_IDX, ROOT_ID
+from dealwright.plans.export import read_records
 from dealwright.plans.loading import BrokenDelivery, load_entity, prepare_load
 from dealwright.plans.raw_tables import LINEAGE, POLL_NO, RESPONSE_ID, stored_dataset
 from dealwright.queries import scratch
@@ -39,12 +41,16 @@ def load_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged managers, with the names of their roles and groups."""
-    stored = replayed(read_table(spark, data_dir, "api_snapshots"), entities.USERS)
-    users = stored.read()
-    for kind in ("role", "group"):
-        children = stored.read(f"users___embedded__{kind}s")
-        users = with_list(users, children, F.col("name"), f"{kind}_names")
-    return users.select("id", "name", "email", "rights__is_active", "role_names", "group_names")
+    users = read_records(
+        replayed(read_table(spark, data_dir, "api_snapshots"), entities.USERS),
+        """id bigint, name string, email string, rights__is_active boolean,
+        _embedded struct<roles array<struct<name string>>, groups array<struct<name string>>>""",
+    )
+    return users.selectExpr(
+        "* EXCEPT (_embedded)",
+        "_embedded.roles.name AS role_names",
+        "_embedded.groups.name AS group_names",
+    )
 
 
 def load_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,78 +72,58 @@ def load_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "api_snapshots")
 
     def definitions(entity: Entity) -> DataFrame:
-        stored = replayed(snapshots, entity)
-        choices = stored.read(f"{entity.name}__enums")
-        return with_list(stored.read(), choices, F.col("value"), "enum_values").select(
-            F.lit(entity.name).alias("table_name"), "id", "name", "code", "type", "enum_values"
-        )
+        return read_records(
+            replayed(snapshots, entity),
+            "id bigint, name string, code string, type string, enums array<struct<value string>>",
+        ).selectExpr(f"'{entity.name}' table_name", "* EXCEPT (enums)", "enums.value enum_values")
 
     return union_all(in_parallel(spark, definitions, entities.CUSTOM_FIELDS))
 
 
 def load_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals after a backfill and its increments, with their tag ids."""
-    stored = replayed(read_table(spark, data_dir, "api_pages"), entities.LEADS)
-    tags = stored.read("leads___embedded__tags")
-    return with_list(stored.read(), tags, F.col("id"), "tag_ids").select(
-        "id",
-        "name",
-        "price",
-        "responsible_user_id",
-        "pipeline_id",
-        "status_id",
-        "created_at",
-        "updated_at",
-        "is_deleted",
-        "tag_ids",
+    leads = read_records(
+        replayed(read_table(spark, data_dir, "api_pages"), entities.LEADS),
+        """id bigint, name string, price bigint, responsible_user_id bigint, pipeline_id bigint,
+        status_id bigint, created_at bigint, updated_at bigint, is_deleted boolean,
+        _embedded struct<tags array<struct<id bigint>>>""",
     )
+    return leads.selectExpr("* EXCEPT (_embedded)", "_embedded.tags.id AS tag_ids")
 
 
 def load_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted contacts, with their phone numbers and company ids."""
-    stored = replayed(read_table(spark, data_dir, "api_pages"), entities.CONTACTS)
-    fields = stored.read("contacts__custom_fields_values").where("field_code = 'PHONE'")
-    values = stored.read("contacts__custom_fields_values__values").where("value IS NOT NULL")
-    phone_fields = with_list(fields, values, F.col("value"), "numbers")
-    contacts = with_list(stored.read(), phone_fields, F.col("numbers"), "phones")
-    companies = stored.read("contacts___embedded__companies")
-    return (
-        with_list(contacts, companies, F.col("id"), "company_ids")
-        .withColumn("phones", F.flatten("phones"))
-        .select(
-            "id", "name", "responsible_user_id", "updated_at", "is_deleted", "phones", "company_ids"
-        )
+    contacts = read_records(
+        replayed(read_table(spark, data_dir, "api_pages"), entities.CONTACTS),
+        """id bigint, name string, responsible_user_id bigint, updated_at bigint,
+        is_deleted boolean, _embedded struct<companies array<struct<id bigint>>>,
+        custom_fields_values array<struct<field_code string, values array<struct<value string>>>>
+        """,
     )
+    return contacts.withColumns(
+        {"phones": crm.field_values("PHONE"), "company_ids": F.col("_embedded.companies.id")}
+    ).drop("custom_fields_values", "_embedded")
 
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted companies, with the ids of their custom fields."""
-    stored = replayed(read_table(spark, data_dir, "api_pages"), entities.COMPANIES)
-    fields = stored.read("companies__custom_fields_values")
-    return with_list(stored.read(), fields, F.col("field_id"), "field_ids").select(
-        "id", "name", "responsible_user_id", "created_at", "updated_at", "is_deleted", "field_ids"
+    companies = read_records(
+        replayed(read_table(spark, data_dir, "api_pages"), entities.COMPANIES),
+        """id bigint, name string, responsible_user_id bigint, created_at bigint, updated_at bigint,
+        is_deleted boolean, custom_fields_values array<struct<field_id bigint>>""",
+    )
+    return companies.selectExpr(
+        "* EXCEPT (custom_fields_values)", "custom_fields_values.field_id AS field_ids"
     )
 
 
 def load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted tasks, with their watchers: a list that nobody declared."""
-    stored = replayed(read_table(spark, data_dir, "api_pages"), entities.TASKS)
-    if "tasks__watcher_ids" in stored.schemas:
-        watchers = stored.read("tasks__watcher_ids")
-        watcher = values_of_type(watchers, "value", "bigint")
-        tasks = with_list(stored.read(), watchers, watcher, "watcher_ids")
-    else:
-        tasks = stored.read().withColumn("watcher_ids", F.array().cast("array<bigint>"))
-    return tasks.select(
-        "id",
-        "entity_type",
-        "entity_id",
-        "responsible_user_id",
-        "is_completed",
-        "complete_till",
-        "updated_at",
-        "result__text",
-        "watcher_ids",
+    return read_records(
+        replayed(read_table(spark, data_dir, "api_pages"), entities.TASKS),
+        """id bigint, entity_type string, entity_id bigint, responsible_user_id bigint,
+        is_completed boolean, complete_till bigint, updated_at bigint, result__text string,
+        watcher_ids array<bigint>""",
     )
 
 

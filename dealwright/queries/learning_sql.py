@@ -33,7 +33,8 @@ COMPANY_COUNTS = f"""
 FLAT_MEAN_FORECAST = f"""
     WITH {LIVE_LEADS},
     dated AS (
-        SELECT pipeline_id, CAST({instant("created_at")} AS date) AS day, max(day) OVER () - 28 AS start
+        SELECT pipeline_id, CAST({instant("created_at")} AS date) AS day,
+               max(day) OVER () - 28 AS start
         FROM live WHERE pipeline_id IS NOT NULL AND created_at IS NOT NULL),
     grid AS (
         SELECT pipeline_id, start + CAST(unnest(range(28)) AS int) AS day,

@@ -148,7 +148,7 @@ def backfill_new_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deals that incremental loading has wrong, judged by the last poll's full listing."""
+    """The deals that incremental loading has wrong, going by the last poll's full listing."""
     pages = read_table(spark, data_dir, "api_pages")
     last_number = pages.agg(F.max("poll_no")).first()[0] or 0
     last = Poll(last_number, pages.where(F.col("poll_no") == last_number))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,13 +10,7 @@ from pyspark.sql.types import StructType
 from dealwright.plans import build, models
 from dealwright.plans.dashboard import Dashboard
 from dealwright.queries import scratch
-from dealwright.session import (
-    local_table,
-    materialize,
-    runs_in_one_process,
-    scratch_folder,
-    union_all,
-)
+from dealwright.session import local_table, materialize, runs_in_one_process, union_all
 from dealwright.sinks import catalog
 from dealwright.sinks.catalog import Namespaces
 from dealwright.sinks.jdbc import JDBC_SETTINGS, Database
@@ -149,6 +143,5 @@ def _database(spark: SparkSession) -> Database:
         return database
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
-    log_file = f"{urlparse(scratch_folder(spark, 'database')).path}/derby.log"
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", log_file)
-    return Database("jdbc:derby:memory:dealwright;create=true", "marts")
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
+    return Database("jdbc:derby:memory:dealwright;create=true", scratch.new_namespaces().marts)

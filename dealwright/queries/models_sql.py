@@ -98,7 +98,8 @@ GATED_BUILD_OUTCOMES = f"""
                       AS skipped
         FROM outcomes JOIN sizes USING (model) LEFT JOIN ancestry USING (model))
     SELECT model,
-           CASE WHEN skipped THEN 'skipped' WHEN failed > 0 THEN 'failed' ELSE 'passed' END AS status,
+           CASE WHEN skipped THEN 'skipped' WHEN failed > 0 THEN 'failed' ELSE 'passed' END
+               AS status,
            CASE WHEN NOT skipped THEN failed END AS failed_checks,
            CASE WHEN NOT skipped THEN size END AS row_count
     FROM gates"""

@@ -1,8 +1,15 @@
 """DuckDB statements of the results in `dealwright.queries.pages`."""
 
-from dealwright.queries.common_sql import boolean, fields, integer, judged_records, nodes_of, text
+from dealwright.queries.common_sql import (
+    boolean,
+    fields,
+    integer,
+    nodes_of,
+    text,
+    validated_records,
+)
 
-_PAGES = judged_records("api_pages")
+_PAGES = validated_records("api_pages")
 
 PAGE_RECORDS = f"""
     WITH {_PAGES} SELECT response_id, list_idx, entity, record_id, cursor_value FROM records"""
@@ -13,7 +20,7 @@ RESPONSE_VERDICTS = f"""
            CAST(CASE WHEN verdict != 'malformed' THEN listed_records END AS int) AS record_count,
            bool_and(verdict IN ('ok', 'empty')) OVER (PARTITION BY poll_no, entity, attempt)
                AS attempt_sound
-    FROM judged"""
+    FROM validated"""
 
 NEXT_LINKS = f"""
     WITH {_PAGES}

@@ -58,7 +58,8 @@ FIELD_FILL_RATES = """
     used AS (
         SELECT entity_type, field.field_id,
                count(DISTINCT id) FILTER (
-                   len(list_filter(field['values'], lambda v: trim(v.value, ' ') != '')) > 0) AS filled
+                   len(list_filter(field['values'], lambda v: trim(v.value, ' ') != '')) > 0
+               ) AS filled
         FROM (SELECT entity_type, id, unnest(custom_fields_values) AS field FROM records)
         WHERE field.field_id IS NOT NULL GROUP BY ALL),
     defined AS (
@@ -67,9 +68,11 @@ FIELD_FILL_RATES = """
     totals AS (SELECT entity_type, count(*) AS total FROM records GROUP BY ALL)
     SELECT entity_type, field_id, name AS field_name, coalesce(is_defined, false) AS is_defined,
            coalesce(filled, 0) AS filled_records, coalesce(filled, 0) / total AS fill_rate
-    FROM defined FULL JOIN used USING (entity_type, field_id) LEFT JOIN totals USING (entity_type)"""
+    FROM defined FULL JOIN used USING (entity_type, field_id)
+    LEFT JOIN totals USING (entity_type)"""
 
-_LOG = "log AS (SELECT * REPLACE (make_timestamp(epoch_us(logged_at)) AS logged_at) FROM etl_run_log)"
+_LOG = """
+    log AS (SELECT * REPLACE (make_timestamp(epoch_us(logged_at)) AS logged_at) FROM etl_run_log)"""
 
 DAILY_LOAD_HEALTH = f"""
     WITH {_LOG}

@@ -39,9 +39,8 @@ FILLED_MONTHLY_SERIES = f"""
         SELECT responsible_user_id AS manager_id, {month("created_at")} AS month, count(*) AS leads
         FROM live WHERE created_at IS NOT NULL GROUP BY ALL),
     grid AS (
-        SELECT manager_id,
-               unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM counts))
-                   AS created_month
+        SELECT manager_id, unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH)
+                                   FROM counts)) AS created_month
         FROM (SELECT DISTINCT manager_id FROM counts))
     SELECT g.manager_id, created_month, coalesce(leads, 0) AS lead_count,
            CAST(sum(lead_count) OVER in_order AS bigint) AS cumulative_count,
@@ -62,8 +61,8 @@ WIDE_CUSTOM_FIELDS = f"""
     WITH {LIVE_LEADS}
     SELECT id AS lead_id, {values_of("SOURCE")}[1] AS source, {values_of("REGION")}[1] AS region,
            {values_of("PRODUCTS")} AS products,
-           try_cast(regexp_extract({values_of("QUANTITY")}[1], '^ *([0-9]{{1,18}}) *$', 1) AS bigint)
-               AS quantity
+           try_cast(regexp_extract({values_of("QUANTITY")}[1], '^ *([0-9]{{1,18}}) *$', 1)
+                    AS bigint) AS quantity
     FROM live"""
 
 TAG_OUTCOMES = f"""
@@ -108,7 +107,8 @@ FUNNEL_REACH = f"""
         UNION SELECT lead_id, source.pipeline_id, source.status_id FROM lead_events
         UNION SELECT lead_id, target.pipeline_id, target.status_id FROM lead_events),
     counted AS (
-        FROM visits JOIN stages USING (pipeline_id, status_id) SEMI JOIN live USING (id, pipeline_id)),
+        FROM visits JOIN stages USING (pipeline_id, status_id)
+        SEMI JOIN live USING (id, pipeline_id)),
     reach AS (
         SELECT *, (SELECT count(DISTINCT id) FROM counted c
                    WHERE c.pipeline_id = s.pipeline_id AND c.stage_sort >= s.stage_sort)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealwright.entities import COMPANIES, CONTACTS, EVENTS, LEADS, TASKS, Entity
 from dealwright.functions import crm

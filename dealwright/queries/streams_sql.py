@@ -48,7 +48,8 @@ WORKING_SESSIONS = f"""
     WITH {_KEPT},
     gaps AS (
         SELECT created_by AS manager_id, created_at,
-               created_at - lag(created_at) OVER (PARTITION BY created_by ORDER BY created_at) AS gap
+               created_at - lag(created_at) OVER (PARTITION BY created_by ORDER BY created_at)
+                   AS gap
         FROM kept WHERE created_by != 0)
     SELECT manager_id, {instant("min(created_at)")} AS started_at,
            {instant("max(created_at)")} AS ended_at, count(*) AS event_count
@@ -72,7 +73,8 @@ LAST_PUBLISHED_MONTHLY_REPORT = f"""
                {fields(integer, "responsible_user_id", "pipeline_id", "status_id", "created_at")}
         FROM stored WHERE entity = 'leads' AND NOT {boolean("r", ".is_deleted")}),
     managers AS (
-        SELECT build, {integer("r", ".id")} AS responsible_user_id FROM stored WHERE entity = 'users'),
+        SELECT build, {integer("r", ".id")} AS responsible_user_id
+        FROM stored WHERE entity = 'users'),
     gated AS (
         SELECT build FROM deals
         WHERE pipeline_id IS NULL OR status_id IS NULL OR created_at IS NULL

@@ -55,7 +55,8 @@ def funnel_conversion(leads: DataFrame, statuses: DataFrame, events: DataFrame)
         ~crm.is_lost() & F.col("stage_sort").isNotNull()
     )
     stored = leads.where(crm.is_live()).selectExpr("id AS lead_id", *crm.STAGE, "true AS is_stored")
-    logged = stage_changes(events).select("lead_id", F.inline(F.array(_stage("from"), _stage("to"))))
+    both_sides = F.array(_stage("from"), _stage("to"))
+    logged = stage_changes(events).select("lead_id", F.inline(both_sides))
 
     # A deal's stored row marks which funnel it counts for, which spares a join on the deal.
     furthest = (

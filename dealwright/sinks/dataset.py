@@ -129,13 +129,13 @@ class Dataset:
         An older part joins in only once the newer ones add up to half its size, so a large
         backfill is not rewritten for the sake of a few small batches.
         """
-        if len(self.parts) < 2:
-            return self
-        start, newer_size = len(self.parts) - 2, 0
+        start, newer_size = None, 0
         for at in reversed(range(len(self.parts))):
-            if 2 * newer_size >= self.parts[at].size:
-                start = min(start, at)
+            if newer_size and 2 * newer_size >= self.parts[at].size:
+                start = at
             newer_size += self.parts[at].size
+        if start is None:
+            return self
         folded = dataclasses.replace(self, parts=self.parts[start:])
         tables = {table: folded.read(table) for table in self.schemas if folded.parts_of(table)}
         return self._add_part(tables, folded.high_water, after=self.parts[:start])

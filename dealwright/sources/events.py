@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +14,58 @@ _STAGE_CHANGE = "type = 'lead_status_changed'"
 _HANDOVER = "type = 'entity_responsible_changed'"
 _CALL = "type IN ('incoming_call', 'outgoing_call')"
 
-# The JSON values that reports use: the events that carry each, and the column it is in.
-_VALUES = {
-    "old_stage": (_STAGE_CHANGE, "value_before"),
-    "new_stage": (_STAGE_CHANGE, "value_after"),
-    "old_manager": (_HANDOVER, "value_before"),
-    "new_manager": (_HANDOVER, "value_after"),
-    "call": (_CALL, "value_after"),
-}
 
+@dataclass(frozen=True)
+class _Value:
+    """A JSON value like ``[{"call":{"duration":60}}]``, and the integers to take from it.
+
+    Attributes:
+        carriers: SQL for the events that have it.
+        column: The column that it is in.
+        member: The key in its first item.
+        integers: For each key under that one, the name of the resulting column.
+    """
+
+    carriers: str
+    column: str
+    member: str
+    integers: Mapping[str, str]
+
+    @property
+    def name(self) -> str:
+        return f"{self.column}_{self.member}"
 
-def _integer(value: str, *keys: str) -> str:
-    """An integer in a value's first item; null unless the value is valid JSON that has one."""
-    number = variant.exactly(value, (*variant.DOCUMENT, 0, *keys), "bigint")
-    return f"if({variant.is_valid(value)}, {number}, NULL)"
+    @property
+    def usual_spelling(self) -> str:
+        """A pattern for the compact form that nearly all values have, which needs no parser."""
+        fields = ",".join(f'"{key}":(0|[1-9][0-9]{{0,17}})' for key in self.integers)
+        return variant.text_literal(rf'\A\[\{{"{self.member}":\{{{fields}\}}\}}\]\z')
 
+    def parsed_if_unusual(self) -> str:
+        unusual = f"{self.carriers} AND {self.column} NOT RLIKE {self.usual_spelling}"
+        return f"if({unusual}, {variant.parse(self.column)}, NULL) AS {self.name}"
+
+    def columns(self) -> Iterator[tuple[str, str]]:
+        """Each integer's name and SQL; null unless the value is valid JSON that has it."""
+        for group, (key, name) in enumerate(self.integers.items(), 1):
+            parsed = variant.exactly(self.name, (*variant.DOCUMENT, 0, self.member, key), "bigint")
+            matched = f"regexp_extract({self.column}, {self.usual_spelling}, {group})"
+            sql = f"""CASE WHEN {variant.is_valid(self.name)} THEN {parsed}
+                           WHEN {self.carriers} THEN try_cast({matched} AS bigint) END"""
+            yield name, sql
+
+
+def _stage(side: str) -> dict[str, str]:
+    return {"id": f"{side}_status_id", "pipeline_id": f"{side}_pipeline_id"}
+
+
+_VALUES = (
+    _Value(_STAGE_CHANGE, "value_before", "lead_status", _stage("from")),
+    _Value(_STAGE_CHANGE, "value_after", "lead_status", _stage("to")),
+    _Value(_HANDOVER, "value_before", "responsible_user", {"id": "from_manager_id"}),
+    _Value(_HANDOVER, "value_after", "responsible_user", {"id": "to_manager_id"}),
+    _Value(_CALL, "value_after", "call", {"duration": "call_seconds"}),
+)
 
 _COLUMNS = {
     "created_at": "created_at",
@@ -34,13 +74,7 @@ _COLUMNS = {
     "is_call": _CALL,
     "is_message": "type = 'incoming_chat_message'",
     "is_reply": "type IN ('outgoing_chat_message', 'outgoing_call')",
-    "from_pipeline_id": _integer("old_stage", "lead_status", "pipeline_id"),
-    "from_status_id": _integer("old_stage", "lead_status", "id"),
-    "to_pipeline_id": _integer("new_stage", "lead_status", "pipeline_id"),
-    "to_status_id": _integer("new_stage", "lead_status", "id"),
-    "from_manager_id": _integer("old_manager", "responsible_user", "id"),
-    "to_manager_id": _integer("new_manager", "responsible_user", "id"),
-    "call_seconds": _integer("call", "call", "duration"),
+    **{name: sql for value in _VALUES for name, sql in value.columns()},
 }
 
 
@@ -52,13 +86,7 @@ def distinct_events(deliveries: DataFrame) -> DataFrame:
     columns that a report does not use, along with their parsing.
     """
     deliveries.sparkSession.conf.set(*variant.ALLOW_REPEATED_KEYS)
-    parsed = deliveries.selectExpr(
-        "*",
-        *(
-            f"if({carriers}, {variant.parse(column)}, NULL) AS {name}"
-            for name, (carriers, column) in _VALUES.items()
-        ),
-    )
+    parsed = deliveries.selectExpr("*", *(value.parsed_if_unusual() for value in _VALUES))
     typed = parsed.selectExpr(
         "id AS event_id", "poll_no", *(f"{sql} AS {name}" for name, sql in _COLUMNS.items())
     )

@@ -1,4 +1,4 @@
-"""From response bodies to records: parse each page, judge it and unpack its record list."""
+"""From response bodies to records: parse each page, validate it and unpack its record list."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ _RECORDS_IF_SOUND = "if(verdict = 'ok', records, array())"
 _CONVENTION = Entity("", ("_embedded",), WriteRule.MERGE, cursor="updated_at")
 
 
-def judge_responses(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+def with_verdicts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Add each response's ``records`` and a ``verdict``.
 
     The verdict is the first that applies of 'malformed' (no JSON object, or a record list that
@@ -33,7 +33,7 @@ def judge_responses(responses: DataFrame, entities: Sequence[Entity]) -> DataFra
     def lacks(field: str | None, kind: str) -> str:
         if field is None:
             return "false"
-        return f"exists(records, record -> NOT {variant.kind('record', [field])} <=> '{kind}')"
+        return f"exists(records, record -> NOT {variant.is_kind('record', [field], kind)})"
 
     def is_present(entity: Entity) -> str:
         return f"{variant.get(*_record_list(entity), 'string')} IS NOT NULL"
@@ -54,17 +54,17 @@ def of_entities(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
 
 def sound_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """One row per ``record`` of every sound response, with its id as text and its cursor value."""
-    return _unpack(judge_responses(responses, entities), _RECORDS_IF_SOUND, entities)
+    return _unpack(with_verdicts(responses, entities), _RECORDS_IF_SOUND, entities)
 
 
 def records_and_verdicts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The `sound_records`, and for every response one row without a record."""
     with_marker = f"array_append({_RECORDS_IF_SOUND}, CAST(NULL AS variant))"
-    return _unpack(judge_responses(responses, entities), with_marker, entities)
+    return _unpack(with_verdicts(responses, entities), with_marker, entities)
 
 
 def attempt_records(responses: DataFrame, entity: Entity, attempt: int | None) -> DataFrame:
-    """Like `sound_records` for one attempt, which is known to be sound and is not judged again."""
+    """Like `sound_records` for one attempt, which is known to be sound and not checked again."""
     chosen = responses.where((F.col("entity") == entity.name) & (F.col("attempt") == attempt))
     return _unpack(_parsed(chosen), _records(entity), [entity])
 
@@ -72,7 +72,7 @@ def attempt_records(responses: DataFrame, entity: Entity, attempt: int | None) -
 def validation_report(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Each response's verdict and record count, and whether its whole attempt is sound."""
     verdicts = materialize(
-        judge_responses(responses, entities).selectExpr(
+        with_verdicts(responses, entities).selectExpr(
             *ATTEMPT,
             "response_id",
             "verdict",

@@ -22,7 +22,7 @@ from dealwright.sinks.dataset import Dataset
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.streaming import runner
 
-EVENTS = "events"
+EVENTS = "event_records"
 WINDOW_SECONDS = 900
 SESSION_GAP_SECONDS = 1800
 

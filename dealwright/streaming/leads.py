@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.functions import crm
 from dealwright.operators.incremental import latest_per_key, rows_with_keys_of
-from dealwright.session import cached, side_by_side, union_all
+from dealwright.session import cached, local_table, side_by_side, union_all
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.streaming import runner
 
-LEADS = "leads"
+LEADS = "lead_records"
 STAGE_COUNTS = "lead_stage_counts"
 
 # Of two versions of a deal the greater counts. A row stored before the stream has no `seq`.
@@ -37,6 +37,9 @@ def upsert_changes(
     changes: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Start applying a stream of whole deal records, in whatever order they come."""
+    if LEADS not in warehouse.datasets:
+        store_leads(warehouse, local_table(warehouse.spark, [], changes.schema))
+        count_stages(warehouse)
     return runner.start(changes, lambda batch: apply_changes(warehouse, batch), checkpoint, every)
 
 

@@ -167,7 +167,9 @@ class _Maker(random.Random):
             "responsible_user": {"id": number(*MANAGERS)},
             "call": {"duration": number(0, 60)},
         }
-        whole = json.dumps([item])
+        member = self.choice(["lead_status", *item])
+        compact = json.dumps([{member: item[member]}], separators=(",", ":"))
+        whole = self.choice([json.dumps([item]), compact])
         return self.maybe(*[whole] * 12, whole[:-1], whole + "]", json.dumps(item), "[]", "[null]")
 
     def events(self):

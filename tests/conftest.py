@@ -17,6 +17,7 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     # The tests run thousands of tiny jobs, for which warming up costs more than running.
     "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }

@@ -18,7 +18,9 @@ def ask_duckdb(data_dir: Path | str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement with the exports of a folder as views."""
     connection = duckdb.connect()
     for table in SCHEMAS:
-        connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        path = Path(data_dir, f"{table}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {table} AS FROM '{files}'")
     return connection.sql(statement)
 
 

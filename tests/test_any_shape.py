@@ -13,6 +13,7 @@ from dealwright.operators import shapes
 from dealwright.operators.nested import LayoutError, split_typed
 from dealwright.plans.loading import BrokenDelivery, load_all, load_entity
 from dealwright.plans.raw_tables import LINEAGE
+from dealwright.session import in_parallel
 from dealwright.sinks.warehouse import Warehouse
 from tests.fetcher import Fetcher
 from tests.helpers import rows_of
@@ -46,10 +47,12 @@ def cells_in(value, table, place, keys=()):
 
 def cells_stored(dataset):
     """The same from the stored tables, finding each row's positions through its parents."""
+    tables = list(dataset.schemas)
+    contents = in_parallel(dataset.folder.spark, lambda name: dataset.read(name).collect(), tables)
     rows = {
         row["_row_id"]: (table, row.asDict())
-        for table in dataset.schemas
-        for row in dataset.read(table).collect()
+        for table, content in zip(tables, contents)
+        for row in content
     }
 
     def place_of(row):

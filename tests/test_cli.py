@@ -5,6 +5,7 @@ import pytest
 
 from dealwright.cli import main
 from dealwright.sinks.jdbc import Database
+from dealwright.sources.tables import read_table
 from tests.fetcher import CUT_OFF_BODY
 from tests.helpers import rows_of
 from tests.small_account import CLEAN_DEALS, CLEAN_POLL, CLEAN_STAGE_REPORT, FAULTY_DEALS
@@ -18,7 +19,7 @@ def call(spark, fetcher, warehouse, capsys):
         arguments = [command, *options, "--destination", warehouse.folder.path]
         if command in ("run", "load", "load-all", "watch"):
             arguments += ["--landing", fetcher.landing.path]
-        if command in ("run", "build", "watch", "sql"):
+        if command in ("run", "build", "watch", "sql", "compact"):
             # New namespaces each time, as in a new process without a lasting catalog.
             arguments += ["--namespace-suffix", f"_{uuid.uuid4().hex}"]
         code = main(arguments, session)
@@ -98,6 +99,16 @@ def test_watch_works_off_a_backlog_poll_by_poll(call, fetcher, warehouse):
     assert call("run") == (0, [])
 
 
+@pytest.mark.parametrize(
+    ("feed", "summary"), [("lead_changes", "lead_stage_counts"), ("crm_events", "manager_sessions")]
+)
+def test_stream_drains_an_inbox(spark, call, warehouse, sample_data, tmp_path, feed, summary):
+    inbox = str(tmp_path / "inbox")
+    read_table(spark, str(sample_data / "sf0.001"), feed).write.parquet(inbox)
+    assert call("stream", feed, "--inbox", inbox, "--drain")[0] == 0
+    assert not warehouse.read(summary).isEmpty()
+
+
 def test_query_runs_a_report_over_exports(spark, sample_data, capsys):
     data = ["--data", str(sample_data / "sf0.001")]
     assert main(["query", "reports.manager_scorecard", *data], spark) == 0

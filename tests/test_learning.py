@@ -83,5 +83,5 @@ def test_scores_do_not_depend_on_how_held_out_deals_ended(spark, sample_data):
         "* EXCEPT (status_id, closed_at, updated_at)",
         f"if({held_out}, 285 - status_id, status_id) AS status_id",
     )
-    scores, after = (rows_of(score_leads(t), "lead_id", "win_probability") for t in (leads, flipped))
-    assert dict(after) == pytest.approx(dict(scores))
+    before, after = (dict(rows_of(score_leads(t).drop("split"))) for t in (leads, flipped))
+    assert after == pytest.approx(before)

@@ -1,5 +1,6 @@
 """The loader's rules, one at a time, on responses that are made up for each test."""
 
+import dataclasses
 import json
 
 import pytest
@@ -186,3 +187,15 @@ def test_two_paths_with_one_name_fail_the_load(warehouse, fetcher):
     with pytest.raises(BrokenDelivery, match="a__b"):
         load_entity(warehouse, poll, LEADS)
     assert logged(warehouse) == [("leads", "failed", None)]
+
+
+def test_changed_write_rule_needs_a_full_refresh(warehouse, fetcher):
+    poll = fetcher.land(leads=[lead(1, 1), lead(1, 1)])
+    appending = dataclasses.replace(LEADS, write_rule=WriteRule.APPEND)
+    load_entity(warehouse, poll, LEADS)
+    with pytest.raises(LoadFailed, match="full refresh"):
+        load_entity(warehouse, poll, appending)
+    load_entity(warehouse, poll, appending, full_refresh=True)
+
+    assert warehouse.read("leads").count() == 2
+    assert [status for _, status, _ in logged(warehouse)] == ["success", "failed", "success"]

@@ -9,12 +9,8 @@ import pytest
 from dealwright.queries import (
     changes,
     changes_sql,
-    entities,
-    entities_sql,
     learning,
     learning_sql,
-    loads,
-    loads_sql,
     quality,
     quality_sql,
     reports,
@@ -43,26 +39,6 @@ def area_under_curve(scores: pd.Series, won: pd.Series) -> float:
     return (scores.rank()[won].sum() - wins * (wins + 1) / 2) / (wins * losses)
 
 
-def test_audit_has_one_row_per_attempt(spark, data):
-    log = loads.audit_run_log(spark, data)
-    assert_matches_sql(log, data, loads_sql.LOGGED_ATTEMPTS)
-    rows = log.collect()
-    load_ids = [row.load_id for row in rows if row.status == "success"]
-    assert len(set(load_ids) - {""}) == len(load_ids)
-    assert all((row.error == "") == (row.load_id != "") for row in rows)
-
-
-def test_undeclared_entities_keep_every_value(spark, data):
-    columns = entities.load_any_entity(spark, data)
-    per_field = (
-        columns.selectExpr("table_name", "split(column_name, '__v_')[0] field", "value_count")
-        .groupBy("table_name", "field")
-        .sum()
-        .toDF("table_name", "column_name", "value_count")
-    )
-    assert_matches_sql(per_field.where("value_count > 0"), data, entities_sql.VALUES_PER_FIELD)
-
-
 def test_lineage_ties_children_to_their_root_and_rows_to_their_load(spark, data):
     stamped = changes.stamp_lineage(spark, data)
     assert_matches_sql(stamped, data, changes_sql.CHANGE_AND_TAG_ROWS)
@@ -125,9 +101,9 @@ def test_column_profile_counts_exactly_and_estimates_closely(spark, data):
 
 
 def test_scores_beat_the_source_alone_on_held_out_deals(spark, data):
-    scores = learning.lead_win_scoring(spark, data)
-    assert_matches_sql(scores, data, f"SELECT lead_id, split FROM ({learning_sql.SOURCE_WIN_RATES})")
-    scored = scores.toPandas().merge(ask_duckdb(data, learning_sql.SOURCE_WIN_RATES).df())
+    scores, by_source = learning.lead_win_scoring(spark, data), learning_sql.SOURCE_WIN_RATES
+    assert_matches_sql(scores, data, f"SELECT lead_id, split FROM ({by_source})")
+    scored = scores.toPandas().merge(ask_duckdb(data, by_source).df())
     assert scored.win_probability.between(0, 1).all()
     if data.endswith("sf0.1"):
         held_out = scored[scored.split == "test"]

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state must return exactly that, on three kinds of data."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -30,6 +31,8 @@ from dealwright.sources.tables import SCHEMAS
 from tests.awkward_exports import write_awkward_exports, write_export
 from tests.helpers import as_multiset, ask_duckdb
 
+DATA = ["sample", "awkward", "empty"]
+
 STATEMENTS = {
     loads.scheduled_run: loads_sql.STAGE_REPORT_AFTER_EACH_RUN,
     loads.load_all: loads_sql.ROWS_LOADED_PER_POLL,
@@ -153,7 +156,28 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("data", DATA)
+@pytest.mark.parametrize("query", [loads.audit_run_log])
+def test_audit_has_one_row_per_attempt(query, data, folders, results):
+    _, rows = results[query, data].result()
+    expected = ask_duckdb(folders[data], loads_sql.LOGGED_ATTEMPTS).fetchall()
+    assert as_multiset(row[:5] for row in rows) == as_multiset(expected)
+    load_ids = [row.load_id for row in rows if row.status == "success"]
+    assert len(set(load_ids) - {""}) == len(load_ids)
+    assert all((row.error == "") == (row.load_id != "") for row in rows)
+
+
+@pytest.mark.parametrize("data", DATA)
+@pytest.mark.parametrize("query", [entities.load_any_entity])
+def test_undeclared_entities_keep_every_value(query, data, folders, results):
+    values = Counter()
+    for row in results[query, data].result()[1]:
+        values[row.table_name, row.column_name.split("__v_")[0]] += row.value_count
+    expected = ask_duckdb(folders[data], entities_sql.VALUES_PER_FIELD).fetchall()
+    assert +values == {(table, column): count for table, column, count in expected}
+
+
+@pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(query, data, folders, results):
     columns, rows = results[query, data].result()
