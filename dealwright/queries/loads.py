@@ -155,7 +155,7 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = replayed(pages, LEADS)
     (delivery,) = inspect_poll(last, [Target(LEADS, stored)])
     listed = attempt_records(last.responses, LEADS, delivery.sound_attempt).selectExpr(
-        "record_id AS id", "cursor_value AS updated_at"
+        "bigint(record_id) AS id", "cursor_value AS updated_at"
     )
     return monitoring.incremental_drift(stored.read(), listed)
 

@@ -24,7 +24,8 @@ from dealwright.functions.variant import quoted
 from dealwright.operators.nested import ROOT_ID, LayoutError
 from dealwright.session import in_parallel, local_table
 
-PART = "_part"
+# The partition column. A Hive metastore cannot filter on names that start with an underscore.
+PART = "stored_part"
 
 # A keyed dataset folds its newest parts into one when it has more than this many.
 MAX_PARTS = 16

@@ -1,6 +1,6 @@
 """The destination: datasets and job progress, published together by numbered commit files.
 
-    <destination>/data/<dataset>/<table>/_part=<id>/*.parquet
+    <destination>/data/<dataset>/<table>/stored_part=<id>/*.parquet
     <destination>/commits/<number>.json
 
 A commit file lists the parts that make up every dataset. Files that no commit lists are never

@@ -10,7 +10,8 @@ CUT_OFF_BODY = '{"_embedded": {"leads": [{"id": 1, "upda'
 
 
 def page(entity: str, *records) -> str:
-    return json.dumps({"_embedded": {entity: records}})
+    key = "custom_fields" if entity.endswith("_custom_fields") else entity
+    return json.dumps({"_embedded": {key: records}})
 
 
 class Fetcher:
