@@ -95,9 +95,10 @@ def is_kind(value: str, path: Path, scalar_kind: str) -> str:
     return f"(schema_of_variant({get(value, path)}) <=> '{scalar_kind.upper()}')"
 
 
-def exactly(value: str, path: Path, scalar_kind: str) -> str:
-    """The scalar at a path if it `is_kind`, else null."""
-    return f"if({is_kind(value, path, scalar_kind)}, {get(value, path, scalar_kind)}, NULL)"
+def exactly(value: str, path: Path, scalar_kind: str, as_type: str | None = None) -> str:
+    """The scalar at a path if it `is_kind`, else null; in its own type unless another is given."""
+    scalar = get(value, path, as_type or scalar_kind)
+    return f"if({is_kind(value, path, scalar_kind)}, {scalar}, NULL)"
 
 
 def digits_as_bigint(text: str) -> str:

@@ -121,28 +121,34 @@ def _scalar_columns(
     for keys, values in sorted(fields.items()):
         name = names.claim(path_name(keys))
         data_type = stored_types.get(name) or _most_frequent_kind(values)
+        converts = f"{table}.{name}" in converted
         sources = defaultdict(list)
         for path, kind in sorted({(leaf.path, leaf.kind) for leaf in values}):
-            # Where the batch holds a single kind, the cast needs no test of the kind.
-            read = variant.get if kinds_at[path] <= {kind, "null"} else variant.exactly
-            value = read("item", path, kind)
-            for suffix, sql in _route(value, kind, data_type, f"{table}.{name}" in converted):
+            is_only_kind = kinds_at[path] <= {kind, "null"}
+            for suffix, sql in _route(path, kind, is_only_kind, data_type, converts).items():
                 sources[suffix].append(sql)
         for suffix, expressions in sources.items():
             layout.add_column(names.claim(name + suffix), f"coalesce({', '.join(expressions)})")
     return layout
 
 
-def _route(value: str, kind: str, data_type: str, converts: bool) -> list[tuple[str, str]]:
-    """Where values of one kind go: the suffix of each column and what it takes of them."""
-    if kind == data_type:
-        return [("", value)]
-    if (kind, data_type) == ("bigint", "double") or (converts and data_type == "string"):
-        return [("", f"CAST({value} AS {data_type})")]
+def _route(
+    path: Keys, kind: str, is_only_kind: bool, data_type: str, converts: bool
+) -> dict[str, str]:
+    """Where the values of one kind at a path go: SQL for each column, by its name's suffix."""
+
+    def read(as_type: str) -> str:
+        if is_only_kind:
+            return variant.get("item", path, as_type)
+        return variant.exactly("item", path, kind, as_type)
+
+    widens = (kind, data_type) == ("bigint", "double")
+    if kind == data_type or widens or (converts and data_type == "string"):
+        return {"": read(data_type)}
     if converts and (kind, data_type) == ("string", "bigint"):
-        number = variant.digits_as_bigint(value)
-        return [("", number), (SIBLING_SUFFIX[kind], f"if({number} IS NULL, {value}, NULL)")]
-    return [(SIBLING_SUFFIX[kind], value)]
+        number = variant.digits_as_bigint(read(kind))
+        return {"": number, SIBLING_SUFFIX[kind]: f"if({number} IS NULL, {read(kind)}, NULL)"}
+    return {SIBLING_SUFFIX[kind]: read(kind)}
 
 
 def _kinds_by_path(leaves: Sequence[Leaf]) -> dict[tuple, set[str]]:

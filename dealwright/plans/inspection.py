@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from dealwright.sources import pages
 from dealwright.sources.landing import Poll
 
 
-@dataclass
+@dataclass(frozen=True)
 class Delivery:
     """What a poll holds for one entity.
 
@@ -27,12 +27,14 @@ class Delivery:
         sound_attempt: The number of the first sound attempt, if there is one.
         leaves: The shape of that attempt's records, as far as the cursor accepts them.
         high_water: The greatest cursor value among those records.
+        first_response_id: The first response that holds one of them.
     """
 
-    errors: list[str] = field(default_factory=list)
+    errors: Sequence[str] = ()
     sound_attempt: int | None = None
-    leaves: list[Leaf] = field(default_factory=list)
+    leaves: Sequence[Leaf] = ()
     high_water: int | None = None
+    first_response_id: int | None = None
 
     @property
     def is_broken(self) -> bool:
@@ -88,9 +90,14 @@ def _delivery(attempts: Sequence[tuple[int, list[Row]]]) -> Delivery:
     for attempt, rows in attempts:
         broken = [row for row in rows if row.verdict not in pages.SOUND_VERDICTS]
         if not broken:
-            leaves = [Leaf.of(row) for row in rows if row.kind is not None]
-            newest = max((row.newest for row in rows if row.newest is not None), default=None)
-            return Delivery(errors, attempt, leaves, newest)
+            accepted = [row for row in rows if row.kind is not None]
+            return Delivery(
+                errors,
+                attempt,
+                [Leaf.of(row) for row in accepted],
+                max((row.newest for row in accepted if row.newest is not None), default=None),
+                min((row.response_id for row in accepted), default=None),
+            )
         first = min(broken, key=lambda row: row.response_id or 0)
         errors.append(
             f"attempt {attempt}: {sum(row.occurrences for row in broken)} broken response(s),"

@@ -10,13 +10,13 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Any, NamedTuple
 
 from dealwright.entities import ENTITIES, Entity, WriteRule
-from dealwright.operators.nested import LayoutError
+from dealwright.operators.nested import Layout, LayoutError
 from dealwright.plans import raw_tables
 from dealwright.plans.inspection import Delivery, inspect_poll
 from dealwright.plans.raw_tables import Target, empty_dataset, stored_dataset
@@ -115,87 +115,95 @@ def prepare_load(
     entities that will be kept are written side by side, and the log along with them.
     """
     try:
-        loads = _entity_loads(warehouse, poll, entities, full_refresh, as_a_whole, max_attempts)
+        planned = _plan(warehouse, poll, entities, full_refresh, as_a_whole, max_attempts)
     except Exception as error:
+        # Without knowing what the poll holds, not even its first entity can be loaded.
         first = Target(entities[0], empty_dataset(warehouse, entities[0]))
-        loads = [_EntityLoad(poll, first, Delivery())]
-        loads[0].fail(error)
+        planned = [_EntityLoad(poll, first, Delivery()).failed_by(error)]
 
-    def write_log() -> Dataset:
-        kept, tried = _outcome(loads, as_a_whole)
-        entries = [entry for load in tried for entry in load.log_entries(load in kept)]
-        return with_entries(run_log(warehouse), run_id, entries)
+    def write_log(outcome: _Outcome) -> Dataset:
+        return with_entries(run_log(warehouse), run_id, outcome.log_entries)
 
-    planned, _ = _outcome(loads, as_a_whole)
-    log, *_ = side_by_side(warehouse.spark, [write_log, *(load.write for load in planned)])
-    kept, tried = _outcome(loads, as_a_whole)
-    if kept != planned:
-        log = write_log()
-    counts = sorted(count for load in kept for count in load.row_counts.items() if count[1])
-    datasets = [load.dataset for load in kept]
-    return PreparedLoad(poll.number, datasets, log, dict(counts), tried[-1].failure)
+    expected = _outcome(planned, as_a_whole)
+    writes = [partial(write_log, expected), *(load.written for load in expected.kept)]
+    log, *written = side_by_side(warehouse.spark, writes)
+    actual = _outcome([*written, *planned[len(written) :]], as_a_whole)
+    if actual.log_entries != expected.log_entries:
+        log = write_log(actual)
 
+    counts = sorted(count for load in actual.kept for count in load.row_counts.items() if count[1])
+    datasets = [load.target.dataset for load in actual.kept]
+    return PreparedLoad(poll.number, datasets, log, dict(counts), actual.failure)
 
+
+@dataclass(frozen=True)
 class _EntityLoad:
-    """One entity's share of a load. It keeps an error as its `failure` instead of raising it."""
-
-    def __init__(self, poll: Poll, target: Target, delivery: Delivery):
-        self._poll, self._target, self._delivery = poll, target, delivery
-        self._name = target.entity.name
-        self._load_id = f"{int(time.time())}-{uuid.uuid4().hex[:10]}"
-        self._errors = list(delivery.errors)
-        self.dataset = target.dataset
-        self.row_counts: dict[str, int] = {}
-        self.failure: LoadFailed | None = None
-        if delivery.is_broken:
-            self.failure = BrokenDelivery(self._last_error())
-        with self._keeping_errors():
-            self._layout, self.row_counts = raw_tables.lay_out(target, delivery.leaves)
-
-    def write(self) -> None:
-        responses, target, delivery = self._poll.responses, self._target, self._delivery
-        if delivery.leaves:
-            with self._keeping_errors():
-                records = attempt_records(responses, target.entity, delivery.sound_attempt)
-                self.dataset = raw_tables.write_records(
-                    target, records, self._layout, delivery.high_water, self._load_id
-                )
-
-    def fail(self, cause: Exception) -> None:
-        self._errors.append(f"{type(cause).__name__}: {cause}")
-        kind = BrokenDelivery if isinstance(cause, LayoutError) else LoadFailed
-        self.failure = kind(self._last_error())
-        self.failure.__cause__ = cause
-
-    def log_entries(self, is_kept: bool) -> list[LogEntry]:
-        entries = [LogEntry(self._name, FAILED, error=error) for error in self._errors]
-        if is_kept:
-            accepted = self.row_counts[self._name]
-            entries.append(LogEntry(self._name, SUCCESS, accepted, self._load_id))
-        return entries
-
-    @contextmanager
-    def _keeping_errors(self) -> Iterator[None]:
+    """One entity's share of a load. Its steps return an error as the `failure`, for the log."""
+
+    poll: Poll
+    target: Target
+    delivery: Delivery
+    load_id: str = field(default_factory=lambda: f"{int(time.time())}-{uuid.uuid4().hex[:10]}")
+    layout: Layout | None = None
+    row_counts: Mapping[str, int] = field(default_factory=dict)
+    failure: LoadFailed | None = None
+
+    def laid_out(self) -> _EntityLoad:
+        if self.delivery.is_broken:
+            return self._failed(BrokenDelivery, self.delivery.errors)
         try:
-            yield
+            layout, row_counts = raw_tables.lay_out(self.target, self.delivery.leaves)
+        except LayoutError as error:
+            return self.failed_by(error)
+        return replace(self, layout=layout, row_counts=row_counts)
+
+    def written(self) -> _EntityLoad:
+        entity, delivery = self.target.entity, self.delivery
+        if not delivery.leaves:
+            return self
+        try:
+            # Pages come oldest first, so of a full listing only the last ones are parsed again.
+            responses = self.poll.responses.where(f"response_id >= {delivery.first_response_id}")
+            records = attempt_records(responses, entity, delivery.sound_attempt)
+            dataset = raw_tables.write_records(
+                self.target, records, self.layout, delivery.high_water, self.load_id
+            )
         except Exception as error:
-            self.fail(error)
+            return self.failed_by(error)
+        return replace(self, target=Target(entity, dataset))
 
-    def _last_error(self) -> str:
-        return f"{self._name}, poll {self._poll.number}: {self._errors[-1]}"
+    def failed_by(self, cause: Exception) -> _EntityLoad:
+        kind = BrokenDelivery if isinstance(cause, LayoutError) else LoadFailed
+        failed = self._failed(kind, [*self.delivery.errors, f"{type(cause).__name__}: {cause}"])
+        failed.failure.__cause__ = cause
+        return failed
+
+    def _failed(self, kind: type[LoadFailed], errors: Sequence[str]) -> _EntityLoad:
+        failure = kind(f"{self.target.entity.name}, poll {self.poll.number}: {errors[-1]}")
+        return replace(self, delivery=replace(self.delivery, errors=errors), failure=failure)
+
+
+class _Outcome(NamedTuple):
+    kept: Sequence[_EntityLoad]
+    log_entries: Sequence[LogEntry]
+    failure: LoadFailed | None
 
 
-def _outcome(
-    loads: list[_EntityLoad], as_a_whole: bool
-) -> tuple[list[_EntityLoad], list[_EntityLoad]]:
-    """The loads that are kept, and those that count as tried: all up to the first failure."""
+def _outcome(loads: Sequence[_EntityLoad], as_a_whole: bool) -> _Outcome:
+    """Go through the entities in load order, as far as the first failure."""
+    entries = []
     for at, load in enumerate(loads):
+        name = load.target.entity.name
+        entries += [LogEntry(name, FAILED, error=error) for error in load.delivery.errors]
+        if load.failure and as_a_whole:
+            return _Outcome([], [e for e in entries if e.status == FAILED], load.failure)
         if load.failure:
-            return [] if as_a_whole else loads[:at], loads[: at + 1]
-    return loads, loads
+            return _Outcome(loads[:at], entries, load.failure)
+        entries.append(LogEntry(name, SUCCESS, load.row_counts[name], load.load_id))
+    return _Outcome(loads, entries, None)
 
 
-def _entity_loads(
+def _plan(
     warehouse: Warehouse,
     poll: Poll,
     entities: Sequence[Entity],
@@ -213,8 +221,8 @@ def _entity_loads(
         if delivery.sound_attempt is None and not (full_refresh and as_a_whole):
             onto = target(onto.entity, afresh=False)
         if not full_refresh and _was_appended(warehouse, onto.entity, poll):
-            delivery.leaves.clear()
-        loads.append(_EntityLoad(poll, onto, delivery))
+            delivery = replace(delivery, leaves=())
+        loads.append(_EntityLoad(poll, onto, delivery).laid_out())
     return loads
 
 

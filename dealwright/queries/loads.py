@@ -67,7 +67,7 @@ def audit_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows per record after a restart drill.
 
-    Every load is abandoned once, with its files written but not published, and then run again
+    Every load is stopped once, with its files written but not published, and then run again
     from what the destination holds. The last poll is finally delivered a second time.
     """
     entities = [LEADS, EVENTS]
@@ -76,7 +76,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def drill(entity: Entity) -> Dataset:
         destination = scratch.new_warehouse(spark).folder.path
         for poll in polls:
-            loading.prepare_load(Warehouse(spark, destination), poll, [entity])
+            with suppress(InterruptedError):
+                _load_if_sound(_StoppingWarehouse(spark, destination), poll, entity)
             _load_if_sound(Warehouse(spark, destination), poll, entity)
         for poll in polls[-1:]:
             _load_if_sound(Warehouse(spark, destination), poll, entity)
@@ -160,6 +161,13 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.incremental_drift(stored.read(), listed)
 
 
+class _StoppingWarehouse(Warehouse):
+    """Ends a load at its most delicate moment: all files are written, and none is published."""
+
+    def commit(self, *datasets: Dataset, **progress: object) -> None:
+        raise InterruptedError("stopped by the restart drill")
+
+
 def _load_if_sound(
     warehouse: Warehouse, poll: Poll, entity: Entity, full_refresh: bool = False
 ) -> None:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from dealwright.functions import crm
 from dealwright.functions.times import SECONDS_PER_DAY, utc_month
 from dealwright.operators.ordered import carry_forward
-from dealwright.operators.sketches import distinct_sketch
 from dealwright.reports.sales import won_amount
 from dealwright.session import materialize, union_all
 from dealwright.sources.events import distinct_events, lead_events
 
 NEGLECTED_AFTER_SECONDS = 30 * SECONDS_PER_DAY
 
+# The standard error of the estimates of active deals, which repeats and row order do not change.
+ACTIVE_LEADS_ERROR = 0.02
+
 
 def message_reply_time(events: DataFrame) -> DataFrame:
     """Each incoming message on a deal, with the first outgoing message or call from then on."""
@@ -174,14 +176,12 @@ def company_overview(
 
 def active_leads(events: DataFrame) -> DataFrame:
     """Estimated distinct deals with activity per month and type; a null type covers the month."""
-    sketches = (
-        events.where("entity_type = 'lead' AND entity_id IS NOT NULL AND type IS NOT NULL")
-        .groupBy(utc_month(F.col("created_at")).alias("event_month"), "type")
-        .agg(distinct_sketch(F.col("entity_id")).alias("sketch"))
-    )
+    on_deals = events.where("entity_type = 'lead' AND entity_id IS NOT NULL AND type IS NOT NULL")
     levels = [["event_month", "type"], ["event_month"]]
-    return sketches.groupingSets(levels, "event_month", "type").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_leads")
+    return (
+        on_deals.withColumn("event_month", utc_month(F.col("created_at")))
+        .groupingSets(levels, "event_month", "type")
+        .agg(F.approx_count_distinct("entity_id", ACTIVE_LEADS_ERROR).alias("active_leads"))
     )
 
 

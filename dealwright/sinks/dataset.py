@@ -55,7 +55,7 @@ class Dataset:
         folder: The destination's folder.
         name: The root table's name.
         key: The columns by which a written row replaces the stored one, along with all its
-            child rows. Without a key, writes only append.
+            child rows. Only a key of several columns may hold nulls. Without one, writes append.
         cursor: The integer column whose greatest stored value is the `high_water` mark.
         day_column: If set, root rows are laid out in one folder per UTC day of the cursor.
     """
@@ -154,8 +154,9 @@ class Dataset:
     def replaced_condition(self, table: str) -> str:
         """SQL that is true if the root row ``later`` replaces the table's row ``stored``."""
         owner = self.key if table == self.name else [ROOT_ID]
+        equals = "=" if len(self.key) == 1 else "<=>"
         same_key = [
-            f"stored.{quoted(ours)} <=> later.{quoted(theirs)}"
+            f"stored.{quoted(ours)} {equals} later.{quoted(theirs)}"
             for ours, theirs in zip(owner, self.key, strict=True)
         ]
         return " AND ".join([*same_key, f"stored.{PART} < later.{PART}"])

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from dealwright.files import java_class
 from dealwright.session import in_parallel
 
 # The prefix of the Spark settings that name a database.
@@ -119,12 +120,11 @@ class Database:
             return [row.getLong(at + 1) for at in range(row.getMetaData().getColumnCount())]
 
     def _connection(self, spark: SparkSession) -> closing[JavaObject]:
-        """Connect the way Spark's own tasks do, which also finds classes added with ``--jars``."""
-        jvm = spark.sparkContext._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": "-"})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return closing(dialect.createConnectionFactory(options).apply(-1))
+        properties = java_class(spark, "java.util.Properties")()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        manager = java_class(spark, "java.sql.DriverManager")
+        return closing(manager.getConnection(self.url, properties))
 
 
 @contextmanager

@@ -4,7 +4,7 @@
 
 Each line holds ``response_id``, ``url``, ``fetched_at`` and the untouched ``body``. A poll's
 folder must appear complete: write it under a name that starts with an underscore, then rename it.
-A line that cannot be read has no body, which spoils its attempt like any other broken response.
+A line that cannot be read, or has no id, spoils its attempt like any other broken response.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ def with_verdicts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame
         return f"{variant.get(*_record_list(entity), 'string')} IS NOT NULL"
 
     verdict = f"""CASE
-        WHEN NOT is_object THEN 'malformed'
+        WHEN NOT is_object OR response_id IS NULL OR attempt IS NULL THEN 'malformed'
         WHEN records IS NULL AND {_by_entity(entities, is_present)} THEN 'malformed'
         WHEN {_by_entity(entities, lambda e: lacks(e.key, e.key_type))} THEN 'bad_id'
         WHEN {_by_entity(entities, lambda e: lacks(e.cursor, "bigint"))} THEN 'bad_cursor'

@@ -9,7 +9,9 @@ passed, although the source may send the id again with another time. Where neith
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dealwright.operators.incremental import first_per_key, rows_with_keys_of
-from dealwright.session import cached, in_parallel
+from dealwright.session import cached, side_by_side
 from dealwright.sinks.dataset import Dataset
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.streaming import runner
@@ -94,14 +96,18 @@ MANAGER_SESSIONS = Summary(
 def create_tables(
     warehouse: Warehouse, event_schema: StructType, summaries: Sequence[Summary] = ()
 ) -> None:
-    """Publish the tables that are missing, empty, so that readers find them before any batch."""
-    schemas = [(warehouse.dataset(EVENTS, cursor="created_at"), event_schema)]
+    """Publish the tables that are missing. A new summary starts from the events already stored."""
+    events = warehouse.dataset(EVENTS, cursor="created_at").widened({EVENTS: event_schema})
+    created = [] if EVENTS in warehouse.datasets else [events]
     for summary in summaries:
-        dataset = warehouse.dataset(summary.table, summary.key)
-        schemas.append((dataset, StructType.fromDDL(summary.schema)))
-    missing = [d.widened({d.name: schema}) for d, schema in schemas if not d.schemas]
-    if missing:
-        warehouse.commit(*missing)
+        if summary.table not in warehouse.datasets:
+            schemas = {summary.table: StructType.fromDDL(summary.schema)}
+            table = warehouse.dataset(summary.table, summary.key).widened(schemas)
+            if events.parts:
+                table = table.write(summary.update(events.read(), table.read(), F.lit(0)))
+            created.append(table)
+    if created:
+        warehouse.commit(*created)
 
 
 def append_events(
@@ -124,18 +130,20 @@ def apply_events(warehouse: Warehouse, batch: DataFrame, summaries: Sequence[Sum
     stored = warehouse.datasets[EVENTS]
     cursor = F.lit(stored.high_water).cast("bigint")
     in_time = batch.where(cursor.isNull() | (F.col("created_at") >= cursor))
-    with cached(first_per_key(in_time, ["id"], [F.asc("poll_no")])) as once:
-        new = once
-        if stored.parts:
-            new = once.join(rows_with_keys_of(stored.read(), once, "id"), "id", "left_anti")
+    new = first_per_key(in_time, ["id"], [F.asc("poll_no")])
 
-        def write(summary: Summary | None) -> Dataset:
-            if summary is None:
-                return stored.write(new)
-            table = warehouse.datasets[summary.table]
-            return table.write(summary.update(new, table.read(), cursor))
+    def updated(summary: Summary) -> Dataset:
+        table = warehouse.datasets[summary.table]
+        return table.write(summary.update(new, table.read(), cursor))
 
-        warehouse.commit(*in_parallel(warehouse.spark, write, [None, *summaries]))
+    with ExitStack() as held:
+        if stored.parts or summaries:
+            held.enter_context(cached(new))
+        if stored.parts:
+            repeats = rows_with_keys_of(stored.read().select("id"), new, "id")
+            new = new.join(held.enter_context(cached(repeats)), "id", "left_anti")
+        writes = [partial(stored.write, new), *(partial(updated, each) for each in summaries)]
+        warehouse.commit(*side_by_side(warehouse.spark, writes))
 
 
 def append_with_grace(

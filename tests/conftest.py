@@ -15,8 +15,14 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Not UTC, so that any result which depends on the session's zone fails its test.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
-    # The tests run thousands of tiny jobs, for which warming up costs more than running.
-    "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # The tests run thousands of tiny jobs, for which setting up costs more than running.
+    "spark.driver.defaultJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+        " -XX:MetaspaceSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.compress": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",

@@ -82,9 +82,10 @@ def test_broken_attempt_is_logged_and_none_of_its_records_is_stored(warehouse, f
     assert loaded.logged_at is not None
 
 
-def test_unreadable_line_in_a_landed_file_spoils_its_attempt(warehouse, fetcher):
+@pytest.mark.parametrize("line", ['{"response_id": 2,', '{"body": "{}"}'])
+def test_unreadable_line_in_a_landed_file_spoils_its_attempt(warehouse, fetcher, line):
     fetcher.land(leads=[lead(1, 100)])
-    (fetcher.folder / "poll_no=1/entity=leads/attempt=1/more.json").write_text('{"response_id": 2,')
+    (fetcher.folder / "poll_no=1/entity=leads/attempt=1/more.json").write_text(line)
     with pytest.raises(BrokenDelivery, match="malformed"):
         load_entity(warehouse, fetcher.landing.poll(1), LEADS)
     assert logged(warehouse) == [("leads", "failed", None)]
@@ -199,3 +200,11 @@ def test_changed_write_rule_needs_a_full_refresh(warehouse, fetcher):
 
     assert warehouse.read("leads").count() == 2
     assert [status for _, status, _ in logged(warehouse)] == ["success", "failed", "success"]
+
+
+def test_custom_field_values_of_every_type_become_text(warehouse, fetcher):
+    values = [{"value": value} for value in ("x", 12, 10**22, 0.25, False, None)]
+    contact = lead(1, 1, custom_fields_values=[{"values": values}])
+    load_entity(warehouse, fetcher.land(contacts=[contact]), CONTACTS)
+    stored = rows_of(warehouse.read("contacts__custom_fields_values__values"), "_list_idx", "value")
+    assert [value for _, value in stored] == ["x", "12", str(10**22), "0.25", "false", None]

@@ -16,7 +16,8 @@ from dealwright.queries import (
     reports,
     reports_sql,
 )
-from dealwright.sources.tables import SCHEMAS
+from dealwright.reports import activity
+from dealwright.sources.tables import SCHEMAS, read_table
 from tests.awkward_exports import write_awkward_exports, write_export
 from tests.helpers import ask_duckdb, assert_matches_sql, rows_of
 
@@ -70,6 +71,10 @@ def test_active_lead_estimates_are_close(spark, data):
     exact = {r[:2]: r[2] for r in ask_duckdb(data, reports_sql.EXACT_ACTIVE_LEADS).fetchall()}
     assert estimates == pytest.approx(exact, rel=0.05)
 
+    events = read_table(spark, data, "crm_events")
+    repeated = activity.active_leads(events.union(events).repartition(3))
+    assert {row[:2]: row[2] for row in rows_of(repeated)} == estimates
+
 
 def test_sales_cycle_quantiles_have_nearly_the_right_rank(spark, data):
     cycles = {r[:2]: r[2] for r in ask_duckdb(data, reports_sql.SORTED_SALES_CYCLES).fetchall()}

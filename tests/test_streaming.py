@@ -100,3 +100,13 @@ def test_stream_on_an_interval_keeps_running(spark, warehouse, tmp_path):
             assert rows_of(warehouse.read(leads.LEADS), "id", "seq") == [(1, seq)]
     finally:
         query.stop()
+
+
+def test_summary_that_is_added_later_covers_the_stored_events(spark, warehouse):
+    first, second = (local_table(spark, [(n, 60, "call", 1, 1)], EVENT) for n in "ab")
+    events.create_tables(warehouse, first.schema)
+    events.apply_events(warehouse, first)
+    events.create_tables(warehouse, first.schema, SUMMARIES)
+    events.apply_events(warehouse, second, SUMMARIES)
+    assert rows_of(warehouse.read(events.ACTIVITY_WINDOWS.table)) == [(at(0), "call", 2)]
+    assert rows_of(warehouse.read(events.MANAGER_SESSIONS.table)) == [(1, at(60), at(60), 2)]
