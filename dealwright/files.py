@@ -35,8 +35,8 @@ class Folder:
         found = self._fs.globStatus(self._at(pattern))
         return self._name(found[-1]) if found else None
 
-    def size(self, name: str) -> int:
-        """The bytes stored under a name."""
+    def size(self, name: str = "") -> int:
+        """The bytes stored under a name, or under the path itself."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:

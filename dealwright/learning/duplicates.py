@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealwright.functions import crm
 from dealwright.functions.names import comparable_name, one_edit_signatures
 from dealwright.operators.components import linked_by_shared_keys
-from dealwright.operators.salted import with_group_aggregate
+from dealwright.operators.salted import salted_join, with_group_aggregate
 from dealwright.session import materialize
 
 MIN_PHONE_DIGITS = 7
@@ -45,7 +45,7 @@ def similar_companies(companies: DataFrame) -> DataFrame:
 
     # From here on the work is per distinct spelling, however many companies share one.
     first = F.min(F.struct("id", "name", "spelling")).alias("first")
-    spellings = materialize(named.groupBy("spelling").agg(first))
+    spellings = materialize(named.groupBy("spelling").agg(first, F.count("*").alias("companies")))
     signed = spellings.where(F.length("spelling") >= MIN_LETTERS_FOR_TYPOS).select(
         "first.id", F.explode(one_edit_signatures(F.col("spelling"))).alias("signature")
     )
@@ -58,14 +58,15 @@ def similar_companies(companies: DataFrame) -> DataFrame:
         .agg(F.min("neighbour").alias("neighbour"))
     )
     originals = materialize(
-        spellings.select("spelling", "first.id")
+        spellings.select("spelling", "first.id", "companies")
         .join(earliest_neighbour, "id", "left")
+        .where("companies > 1 OR neighbour IS NOT NULL")
         .selectExpr("spelling", "coalesce(neighbour, id) AS id")
         .join(spellings.selectExpr("first.id", "first AS original"), "id")
         .drop("id")
     )
     return (
-        named.join(originals, "spelling")
+        salted_join(named, originals, "spelling", member="id")
         .where("original.id < id")
         .selectExpr(
             "id AS company_id",

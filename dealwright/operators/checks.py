@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealwright.operators.salted import salted_join
+
 
 def null_values(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
     """A row's key and a ``column_name`` for each required value that it lacks."""
@@ -24,13 +26,16 @@ def repeated_keys(rows: DataFrame, column: str, within: Sequence[str] = ()) -> D
     )
 
 
-def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
-    """The rows whose non-null foreign key has no parent.
+def orphans(rows: DataFrame, key: str, column: str, parent_keys: DataFrame) -> DataFrame:
+    """The rows whose non-null foreign key is not among a single column of parent keys."""
+    pointing = rows.where(F.col(column).isNotNull())
+    return salted_join(pointing, parent_keys.toDF(column), column, member=key, how="left_anti")
+
 
-    The parents are not aggregated first, so that adaptive execution can split a hot foreign key.
-    """
-    parent_keys = parents.select(F.col(parent_key).alias(column))
-    return rows.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
+def missing_parents(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    """The foreign keys of the `orphans`, with their ``occurrences``; cheaper than listing those."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    return counts.toDF(column, "occurrences").join(parent_keys.toDF(column), column, "left_anti")
 
 
 def totals(report: DataFrame, count_column: str, fact: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealwright.session import materialize, union_all
+from dealwright.session import broadcast_if_small, materialize, union_all
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -24,21 +25,47 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def past_cursor(
-    batch: DataFrame, cursor: str, high_water: Column, boundary_keys: DataFrame
-) -> DataFrame:
-    """Drop the rows below the high-water mark, and those on it whose key is stored there already.
+@dataclass(frozen=True)
+class Cursor:
+    """Decides which rows of a batch are new to a stored table.
 
     Cursors count whole seconds. Taking only later rows would lose changes made within the last
-    loaded second, and taking all rows on it would load that second twice. The columns of
-    ``boundary_keys`` are the key.
+    loaded second, and taking all rows on it would load that second twice. So rows below the mark
+    are dropped, and those on it whose key is stored there already.
+
+    Attributes:
+        column: The batch's cursor column.
+        high_water: The greatest value stored. Without one, every row is new.
+        boundary_keys: The keys stored with that value, named like the batch's key columns.
     """
-    seen = boundary_keys.toDF(*(f"_seen_{name}" for name in boundary_keys.columns))
-    repeated = [F.col(name) == F.col(f"_seen_{name}") for name in boundary_keys.columns]
-    not_below = (F.col(cursor) >= high_water) | high_water.isNull() | F.col(cursor).isNull()
-    return batch.where(not_below).join(
-        seen, [*repeated, F.col(cursor) == high_water], "left_anti"
-    )
+
+    column: str
+    high_water: Column | None = None
+    boundary_keys: DataFrame | None = None
+
+    def accepted(self, batch: DataFrame) -> DataFrame:
+        return self._unseen(self._not_late(batch))
+
+    def newest_accepted(self, batch: DataFrame, key: str, delivery: Sequence[str]) -> DataFrame:
+        """Each key's newest accepted row; the last by ``delivery`` wins a tie.
+
+        Reducing before the boundary check gives the same rows, and spares that join a hot key.
+        """
+        return self._unseen(latest_per_key(self._not_late(batch), [key], [self.column, *delivery]))
+
+    def _not_late(self, batch: DataFrame) -> DataFrame:
+        if self.high_water is None:
+            return batch
+        value = F.col(self.column)
+        return batch.where((value >= self.high_water) | self.high_water.isNull() | value.isNull())
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        if self.high_water is None:
+            return batch
+        key = self.boundary_keys.columns
+        seen = broadcast_if_small(self.boundary_keys.toDF(*(f"_seen_{name}" for name in key)))
+        same_key = [F.col(name) == F.col(f"_seen_{name}") for name in key]
+        return batch.join(seen, [*same_key, F.col(self.column) == self.high_water], "left_anti")
 
 
 def rows_with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -66,13 +93,12 @@ def cursors_by_poll(rows: DataFrame, cursor: str) -> DataFrame:
     # This window sees one row per poll.
     earlier = Window.orderBy("poll_no").rowsBetween(Window.unboundedPreceding, -1)
     newest = rows.groupBy("poll_no").agg(F.max(cursor).alias("newest"))
-    return materialize(
-        newest.select("poll_no", F.max("newest").over(earlier).alias("cursor_value"))
-    )
+    cursors = newest.select("poll_no", F.max("newest").over(earlier).alias("cursor_value"))
+    return broadcast_if_small(materialize(cursors))
 
 
 def cursor_verdicts(stored: DataFrame, changes: DataFrame, key: str, cursor: str) -> DataFrame:
-    """Explain `past_cursor` for the changes of any number of polls, without loading them.
+    """Explain what a `Cursor` does with the changes of many polls, without loading them.
 
     Adds ``cursor_value``, ``accepted`` and a ``verdict``: 'new', 'late', 'boundary_seen' or
     'boundary_new'.
@@ -97,7 +123,7 @@ def cursor_verdicts(stored: DataFrame, changes: DataFrame, key: str, cursor: str
     )
     return (
         changes.join(cursors, "poll_no")
-        .join(sightings, [key, cursor], "left")
+        .join(broadcast_if_small(sightings), [key, cursor], "left")
         .select(*changes.columns, "cursor_value", verdict.alias("verdict"))
         .withColumn("accepted", F.col("verdict").isin("new", "boundary_new"))
     )

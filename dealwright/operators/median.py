@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealwright.session import materialize
+from dealwright.session import broadcast_if_small, materialize
 
 # Values are first counted in bands this wide. Two years in seconds make about 8,000 bands.
 BAND_WIDTH = 8192
@@ -38,7 +38,7 @@ def exact_medians(histogram: DataFrame, group: Sequence[str], value: str, weight
     )
     in_band = Window.partitionBy(*group, "band").orderBy("value")
     return (
-        banded.join(middle_bands, [*group, "band"])
+        banded.join(broadcast_if_small(middle_bands), [*group, "band"])
         .withColumn("through", F.col("before_band") + F.sum("weight").over(in_band))
         .where(holds_a_middle_rank)
         .groupBy(*group)

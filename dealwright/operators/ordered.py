@@ -1,8 +1,8 @@
 """Window functions along a key's rows, for keys too large for one task.
 
 A plain window sends all rows of a key to one task. Here the rows are first cut into slices of
-about equal size that follow the order, and windows run within a slice. Only the first and last
-row of each slice meet in a window over the whole key, to hand values across the cuts.
+about equal size that follow the order, and windows run within a slice. Only a key's first and last
+row in each slice meet in a window over the whole key, to hand values across the cuts.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ def with_previous(rows: DataFrame, key: str, order: Order, value: str, name: str
 
     Pass a descending order to get the next row's instead. The order must have no ties in a key.
     """
-    in_slice, across_cuts = _windows(key, order)
-    local = _sliced(rows, key, order).withColumn(name, F.lag(value).over(in_slice))
+    sliced, in_slice = _cut_into_slices(rows, key, order)
+    local = sliced.withColumn(name, F.lag(value).over(in_slice))
+    gathered, across_cuts = _gather_edges(local, key, order)
     handed_over = F.when(F.col("_first"), F.lag(value).over(across_cuts)).otherwise(F.col(name))
-    return local.select(*rows.columns, handed_over.alias(name))
+    return gathered.select(*rows.columns, handed_over.alias(name))
 
 
 def carry_forward(rows: DataFrame, key: str, order: Order, value: str) -> DataFrame:
@@ -31,29 +32,32 @@ def carry_forward(rows: DataFrame, key: str, order: Order, value: str) -> DataFr
 
     Over a union of two tables this is an as-of join. The order must have no ties in a key.
     """
-    in_slice, across_cuts = _windows(key, order)
-    filled = _sliced(rows, key, order)
-    # Up to each slice's last row, from there to the first rows of later slices, and on from them.
-    for window in (in_slice, across_cuts, in_slice):
+
+    def filled(partly_filled: DataFrame, window: WindowSpec) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        filled = filled.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-    return filled.select(*rows.columns)
-
-
-def _windows(key: str, order: Order) -> tuple[WindowSpec, WindowSpec]:
-    inner_slice = F.when(~(F.col("_first") | F.col("_last")), F.col("_slice"))
-    return (
-        Window.partitionBy(key, "_slice").orderBy(*order),
-        Window.partitionBy(key, inner_slice).orderBy(*order),
-    )
-
-
-def _sliced(rows: DataFrame, key: str, order: Order) -> DataFrame:
-    in_slice, _ = _windows(key, order)
-    sliced = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
-    return sliced.withColumns(
-        {
-            "_first": F.lag("_slice").over(in_slice).isNull(),
-            "_last": F.lead("_slice").over(in_slice).isNull(),
-        }
-    )
+        return partly_filled.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+
+    # Up to each slice's last row, from there to the first rows of later slices, and on from them.
+    sliced, in_slice = _cut_into_slices(rows, key, order)
+    at_edges = filled(*_gather_edges(filled(sliced, in_slice), key, order))
+    return filled(_sent_to(at_edges, "_slice"), in_slice).select(*rows.columns)
+
+
+def _cut_into_slices(rows: DataFrame, key: str, order: Order) -> tuple[DataFrame, WindowSpec]:
+    numbered = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice", key).orderBy(*order)
+    is_first, is_last = (shift("_slice").over(in_slice).isNull() for shift in (F.lag, F.lead))
+    marks = {"_first": is_first, "_edge": is_first | is_last}
+    return _sent_to(numbered, "_slice").withColumns(marks), in_slice
+
+
+def _gather_edges(sliced: DataFrame, key: str, order: Order) -> tuple[DataFrame, WindowSpec]:
+    task = F.when(F.col("_edge"), F.hash(key)).otherwise(F.col("_slice"))
+    across_cuts = Window.partitionBy("_task", "_edge", key).orderBy(*order)
+    return _sent_to(sliced.withColumn("_task", task), "_task"), across_cuts
+
+
+def _sent_to(rows: DataFrame, task: str) -> DataFrame:
+    """Partition by a number itself. Hashing it would give some tasks several slices, some none."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, task)

@@ -1,4 +1,8 @@
-"""Give each row an aggregate of its group without bringing the group together."""
+"""Give each row something about its group without bringing the group together.
+
+Rows are salted by a ``member`` column that varies within a group. A group's value is copied only to
+the salts that the group uses, so a hot group is spread out and a small one is not multiplied.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +14,24 @@ SALTS = 1024
 
 
 def with_group_aggregate(rows: DataFrame, key: str, member: str, aggregate: Column) -> DataFrame:
-    """Add an aliased aggregate over the rows that share a non-null key.
-
-    Rows are salted by ``member``, a column that varies within a group. The aggregate is copied
-    only to the salts that its group uses, so a hot group is spread out and a small one costs
-    nothing extra.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(member), F.lit(SALTS)))
+    """Add an aliased aggregate over the rows that share a non-null key."""
+    salted = _salted(rows, member)
     per_salt = (
         salted.groupBy(key)
         .agg(aggregate, F.collect_set("_salt").alias("_salt"))
         .withColumn("_salt", F.explode("_salt"))
     )
     return salted.join(per_salt, [key, "_salt"]).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, member: str, how: str = "inner"
+) -> DataFrame:
+    """An 'inner', 'left_semi' or 'left_anti' join in which a key's rows never meet in one task."""
+    salted = _salted(rows, member)
+    per_salt = salted.select(key, "_salt").distinct().join(lookup, key, how)
+    return salted.join(per_salt, [key, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, member: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(member), F.lit(SALTS)))

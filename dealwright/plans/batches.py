@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwright.operators.incremental import latest_per_key, past_cursor
+from dealwright.operators.incremental import Cursor
 from dealwright.operators.nested import split_typed
 from dealwright.session import cached
 from dealwright.sinks.dataset import Dataset
@@ -24,17 +24,15 @@ def by_poll(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield number, rows.where(F.col("poll_no") == number)
 
 
-def accepted_rows(dataset: Dataset, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch that the dataset's cursor lets through."""
+def cursor_of(dataset: Dataset, key: str) -> Cursor:
     if dataset.high_water is None:
-        return batch
-    boundary = dataset.boundary_rows().select(key)
-    return past_cursor(batch, dataset.cursor, F.lit(dataset.high_water), boundary)
+        return Cursor(dataset.cursor)
+    return Cursor(dataset.cursor, F.lit(dataset.high_water), dataset.boundary_keys(key))
 
 
 def append_batch(dataset: Dataset, batch: DataFrame, key: str) -> Dataset:
     """Insert the accepted rows. The key only tells re-sent rows on the cursor from new ones."""
-    return dataset.write(accepted_rows(dataset, batch, key))
+    return dataset.write(cursor_of(dataset, key).accepted(batch))
 
 
 def merge_batch(dataset: Dataset, batch: DataFrame, delivery: Sequence[str]) -> Dataset:
@@ -58,4 +56,4 @@ def write_with_children(dataset: Dataset, records: DataFrame, load_id: str) -> D
 
 def _winners(dataset: Dataset, batch: DataFrame, delivery: Sequence[str]) -> DataFrame:
     (key,) = dataset.key
-    return latest_per_key(accepted_rows(dataset, batch, key), [key], [dataset.cursor, *delivery])
+    return cursor_of(dataset, key).newest_accepted(batch, key, delivery)

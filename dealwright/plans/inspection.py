@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from dealwright.entities import Entity
 from dealwright.operators.incremental import cursor_verdicts
 from dealwright.operators.shapes import Leaf, collect_leaves
-from dealwright.plans.raw_tables import Target, accepted_records
-from dealwright.session import materialize
+from dealwright.plans.raw_tables import Target, cursor_of
+from dealwright.session import broadcast_if_small, materialize
 from dealwright.sources import pages
 from dealwright.sources.landing import Poll
 
@@ -48,7 +48,7 @@ def inspect_poll(
     """The delivery for each target. What comes back from Spark is a row per attempt and field."""
     entities = [target.entity for target in targets]
     responses = pages.of_entities(poll.responses, entities)
-    accepted = accepted_records(pages.records_and_verdicts(responses, entities), targets)
+    accepted = cursor_of(targets).accepted(pages.records_and_verdicts(responses, entities))
     extremes = [F.min("response_id").alias("response_id"), F.max("cursor_value").alias("newest")]
     findings: dict[str, dict[int, list[Row]]] = defaultdict(lambda: defaultdict(list))
     for row in collect_leaves(accepted, ["entity", "attempt", "verdict"], extremes):
@@ -73,7 +73,7 @@ def preview_loads(responses: DataFrame, entity: Entity) -> DataFrame:
     )
     records = (
         delivered.where(F.col("record_id").isNotNull())
-        .join(first_sound, ["poll_no", "attempt"])
+        .join(broadcast_if_small(first_sound), ["poll_no", "attempt"])
         .select(
             "poll_no",
             "response_id",

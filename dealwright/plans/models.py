@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions import crm
 from dealwright.functions.times import utc_midnight, utc_month
+from dealwright.session import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -102,13 +103,13 @@ def dim_stages(staged_statuses: DataFrame) -> DataFrame:
 
 def with_manager(rows: DataFrame, managers: DataFrame) -> DataFrame:
     """Add ``manager_name``; rows without a named manager stay and get the unknown label."""
-    named = rows.join(managers.select("manager_id", "manager_name"), "manager_id", "left")
-    return named.withColumn("manager_name", crm.manager_label())
+    names = broadcast_if_small(managers.select("manager_id", "manager_name"))
+    return rows.join(names, "manager_id", "left").withColumn("manager_name", crm.manager_label())
 
 
 def with_stage(rows: DataFrame, stages: DataFrame) -> DataFrame:
     """Add the stage's columns, which are null where the row's funnel has no such stage."""
-    return rows.join(stages, crm.STAGE, "left")
+    return rows.join(broadcast_if_small(stages), crm.STAGE, "left")
 
 
 def leads_enriched(fact: DataFrame, managers: DataFrame, stages: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ def measurements(models: Mapping[str, DataFrame], name: str) -> DataFrame:
 
     if expected.parent:
         column, parent = expected.parent
-        orphaned = checks.orphans(rows.groupBy(column).count(), column, models[parent], column)
-        orphaned_rows = orphaned.selectExpr("coalesce(sum(count), 0)").scalar()
+        missing = checks.missing_parents(rows, column, models[parent].select(column))
+        orphaned_rows = missing.selectExpr("coalesce(sum(occurrences), 0)").scalar()
         summed = summed.withColumn(f"{column}_relationships", orphaned_rows)
         evaluated.append((column, "relationships"))
     if expected.adds_up_to:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealwright.entities import Entity, WriteRule
-from dealwright.functions.variant import quoted
+from dealwright.functions.variant import quoted, text_literal
 from dealwright.operators import nested
 from dealwright.operators.evolution import evolved_layout
-from dealwright.operators.incremental import latest_per_key, past_cursor
+from dealwright.operators.incremental import Cursor
 from dealwright.operators.nested import Layout
 from dealwright.operators.shapes import Leaf, collect_leaves
 from dealwright.session import cached, local_table, union_all
@@ -75,19 +75,20 @@ def declared_schemas(entity: Entity) -> dict[str, T.StructType]:
     }
 
 
-def accepted_records(records: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    """The unpacked records, of any of the targets, that their own target's cursor lets through."""
+def cursor_of(targets: Sequence[Target]) -> Cursor:
+    """One cursor for the unpacked records of several entities, each with its own mark."""
     marks, boundaries = [], []
     for entity, dataset in targets:
         if entity.incremental and dataset.high_water is not None:
-            name = F.lit(entity.name).alias("entity")
-            marks += [name, F.lit(dataset.high_water)]
-            record_id = F.col(quoted(entity.key)).cast("string").alias("record_id")
-            boundaries.append(dataset.boundary_rows().select(name, record_id))
+            name = text_literal(entity.name)
+            marks.append(f"WHEN {name} THEN {dataset.high_water}L")
+            record_id = f"string({quoted(entity.key)}) AS record_id"
+            boundary = dataset.boundary_keys(entity.key)
+            boundaries.append(boundary.selectExpr(f"{name} AS entity", record_id))
     if not marks:
-        return records
-    high_water = F.try_element_at(F.create_map(*marks), "entity")
-    return past_cursor(records, "cursor_value", high_water, union_all(boundaries))
+        return Cursor("cursor_value")
+    high_water = F.expr(f"CASE entity {' '.join(marks)} END")
+    return Cursor("cursor_value", high_water, union_all(boundaries))
 
 
 def lay_out(target: Target, leaves: Sequence[Leaf]) -> tuple[Layout, dict[str, int]]:
@@ -100,9 +101,11 @@ def write_records(
     target: Target, records: DataFrame, layout: Layout, high_water: int | None, load_id: str
 ) -> Dataset:
     """Write an attempt's accepted records; under the merge rule only each key's newest one."""
-    kept = accepted_records(records, [target])
+    cursor = cursor_of([target])
     if target.entity.write_rule is WriteRule.MERGE:
-        kept = latest_per_key(kept, ["record_id"], ["cursor_value", "response_id", "list_idx"])
+        kept = cursor.newest_accepted(records, "record_id", ["response_id", "list_idx"])
+    else:
+        kept = cursor.accepted(records)
     rows = _with_lineage(kept, target.entity, load_id)
     with cached(rows) if layout.children else nullcontext():
         return target.dataset.write(nested.split_tables(rows, layout), high_water)

@@ -47,7 +47,7 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         "task_lead": (tasks.where("entity_type = 'leads'"), "entity_id", leads),
     }
     return union_all(
-        checks.orphans(children, column, parents, "id").selectExpr(
+        checks.orphans(children, "id", column, parents.select("id")).selectExpr(
             f"'{relation}' AS relation", "id AS child_id", f"{column} AS missing_id"
         )
         for relation, (children, column, parents) in relations.items()

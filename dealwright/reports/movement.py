@@ -10,7 +10,7 @@ from dealwright.functions.times import months_from_to, utc_month
 from dealwright.operators.absorption import goal_chances
 from dealwright.operators.median import exact_medians
 from dealwright.operators.ordered import carry_forward, with_previous
-from dealwright.session import materialize, union_all
+from dealwright.session import broadcast_if_small, materialize, union_all
 from dealwright.sources.events import moves, stage_changes
 
 _STEP = ["from_pipeline_id", "from_status_id", "to_pipeline_id", "to_status_id"]
@@ -61,7 +61,7 @@ def funnel_conversion(leads: DataFrame, statuses: DataFrame, events: DataFrame)
     # A deal's stored row marks which funnel it counts for, which spares a join on the deal.
     furthest = (
         union_all([stored, logged])
-        .join(stages, crm.STAGE, "left")
+        .join(broadcast_if_small(stages), crm.STAGE, "left")
         .groupBy("lead_id", "pipeline_id")
         .agg(F.max("stage_sort").alias("stage_sort"), F.bool_or("is_stored").alias("is_stored"))
         .where("is_stored")

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
+MAX_BROADCAST_BYTES = 8 * 2**20
+MAX_BROADCAST_FILES = 256
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -60,14 +64,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared scratch table.
 
-    This cuts the lineage and survives the loss of any executor. Spark also learns the true
-    size, so a later join broadcasts the table only if it is under the broadcast threshold.
+    This cuts the lineage and survives the loss of any executor. It also makes the true size
+    known, for Spark's choice of join and for `broadcast_if_small`.
     """
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table, or a choice of its rows and columns, comes from few, small files."""
+    files = table.inputFiles()
+    if not 0 < len(files) <= MAX_BROADCAST_FILES:
+        return False
+    sizes = (Folder(table.sparkSession, unquote(file)).size() for file in files)
+    return sum(sizes) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it `is_small`.
+
+    A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
+    """
+    return F.broadcast(table) if is_small(table) else table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for a block of work. Lost partitions are recomputed from their source."""

@@ -22,7 +22,7 @@ from dealwright.files import Folder
 from dealwright.functions.times import SECONDS_PER_DAY, utc_day
 from dealwright.functions.variant import quoted
 from dealwright.operators.nested import ROOT_ID, LayoutError
-from dealwright.session import in_parallel, local_table
+from dealwright.session import in_parallel, is_small, local_table, materialize
 
 # The partition column. A Hive metastore cannot filter on names that start with an underscore.
 PART = "stored_part"
@@ -84,14 +84,20 @@ class Dataset:
             )
         return rows.drop(PART)
 
-    def boundary_rows(self) -> DataFrame:
-        """The root rows on the high-water mark, from only the folders that can hold one."""
+    def boundary_keys(self, key: str) -> DataFrame:
+        """The keys on the high-water mark, from only the folders that can hold one.
+
+        They are usually a handful. Those of large folders are set aside first, so that their
+        true size is known and a batch need not be shuffled to meet them.
+        """
         mark = self.high_water
         folders = [self.part_folder(self.name, p) for p in self.parts if p.high_water == mark]
         if self.day_column:
             day = date(1970, 1, 1) + timedelta(days=mark // SECONDS_PER_DAY)
             folders = [f"{folder}/{self.day_column}={day}" for folder in folders]
-        return self._scan(self.name, folders).where(F.col(quoted(self.cursor)) == mark)
+        on_the_mark = self._scan(self.name, folders).where(f"{quoted(self.cursor)} = {mark}")
+        keys = on_the_mark.select(quoted(key))
+        return keys if is_small(keys) else materialize(keys.distinct())
 
     def write(
         self, tables: Mapping[str, DataFrame] | DataFrame, high_water: int | None = None

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealwright.session import materialize
+from dealwright.session import broadcast_if_small, materialize
 
 
 def write_sorted(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
@@ -28,5 +28,5 @@ def write_sorted(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     earlier = Window.orderBy("first", "_file").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("rows").over(earlier), F.lit(0))
     offsets = materialize(files.select("_file", rows_before.alias("_rows_before")))
-    position = F.col("_rows_before") + F.col("_row") + 1
-    return placed.join(offsets, "_file").select(*rows.columns, position.alias("position"))
+    position = (F.col("_rows_before") + F.col("_row") + 1).alias("position")
+    return placed.join(broadcast_if_small(offsets), "_file").select(*rows.columns, position)

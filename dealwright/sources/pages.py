@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealwright.entities import Entity, WriteRule
 from dealwright.functions import variant
-from dealwright.session import materialize
+from dealwright.session import broadcast_if_small, materialize
 
 ATTEMPT = ["poll_no", "entity", "attempt"]
 NEXT_LINK = ("_links", "next", "href")
@@ -79,11 +79,10 @@ def validation_report(responses: DataFrame, entities: Sequence[Entity]) -> DataF
             "if(verdict = 'malformed', NULL, coalesce(array_size(records), 0)) AS record_count",
         )
     )
-    # One backfill attempt can hold most responses. Joined as a stored table, the short list of
-    # attempts is broadcast by its size, and the large attempt is never brought together.
+    # Not a window: one backfill attempt can hold most of the responses.
     all_sound = F.every(F.col("verdict").isin(*SOUND_VERDICTS)).alias("attempt_sound")
     attempts = materialize(verdicts.groupBy(*ATTEMPT).agg(all_sound))
-    return verdicts.join(attempts, ATTEMPT).drop(*ATTEMPT)
+    return verdicts.join(broadcast_if_small(attempts), ATTEMPT).drop(*ATTEMPT)
 
 
 def next_links(responses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dealwright.operators.absorption import goal_chances
 from dealwright.operators.components import linked_by_shared_keys
 from dealwright.operators.median import BAND_WIDTH, exact_medians
 from dealwright.operators.ordered import carry_forward, with_previous
-from dealwright.operators.salted import with_group_aggregate
+from dealwright.operators.salted import salted_join, with_group_aggregate
 from dealwright.operators.sketches import heavy_hitters
 from dealwright.session import local_table
 from tests.helpers import rows_of
@@ -50,9 +50,10 @@ def test_previous_and_carried_values_cross_the_slices(unshrunk, timeline, backwa
 def test_one_key_does_not_end_up_in_one_task(unshrunk):
     unshrunk.conf.set("spark.sql.shuffle.partitions", "32")
     rows = unshrunk.range(20_000).selectExpr("least(id, 0) AS key", "id AS at", "id AS value")
-    assert largest_share(with_previous(rows, "key", ["at"], "value", "before")) < 0.2
-    assert largest_share(carry_forward(rows, "key", ["at"], "value")) < 0.2
-    assert largest_share(with_group_aggregate(rows, "key", "at", F.max("at").alias("last"))) < 0.2
+    assert largest_share(with_previous(rows, "key", ["at"], "value", "before")) < 0.08
+    assert largest_share(carry_forward(rows, "key", ["at"], "value")) < 0.08
+    assert largest_share(with_group_aggregate(rows, "key", "at", F.max("at").alias("last"))) < 0.08
+    assert largest_share(salted_join(rows, unshrunk.range(5).toDF("key"), "key", "at")) < 0.08
 
 
 def test_medians_are_exact(unshrunk):

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from dealwright import session
 from dealwright.operators.incremental import latest_per_key
-from dealwright.plans.batches import accepted_rows
+from dealwright.plans.batches import cursor_of
 from dealwright.queries import changes, models, pages, quality, reports
 from dealwright.session import materialize, scratch_folder
+from dealwright.sinks.warehouse import Warehouse
 from dealwright.sources.tables import read_table
 from tests.helpers import physical_plan, rows_of
 
@@ -32,7 +34,8 @@ def data(sample_data):
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_product_python_worker_or_forced_broadcast(unshrunk, data, capsys, query):
+def test_no_product_python_or_unchecked_broadcast(unshrunk, data, capsys, monkeypatch, query):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 0)
     plan = physical_plan(query(unshrunk, data), capsys)
     for operator in ("Cartesian", "NestedLoop", "Python", "Broadcast"):
         assert operator not in plan
@@ -66,7 +69,7 @@ def test_cursor_reaches_both_scans_and_skips_the_backfill(spark, warehouse, data
     leads = read_table(spark, data, "crm_leads")
     later = leads.limit(1).withColumn("updated_at", F.lit(2**31))
     stored = warehouse.dataset("leads", ["id"], "updated_at").write(leads).write(later)
-    accepted = accepted_rows(stored, read_table(spark, data, "lead_changes"), "id")
+    accepted = cursor_of(stored, "id").accepted(read_table(spark, data, "lead_changes"))
 
     plan = physical_plan(accepted, capsys)
     assert f"GreaterThanOrEqual(updated_at,{2**31})" in plan
@@ -75,12 +78,25 @@ def test_cursor_reaches_both_scans_and_skips_the_backfill(spark, warehouse, data
     assert "Exchange hashpartitioning" not in physical_plan(stored.read(), capsys)
 
 
+@pytest.mark.parametrize(("on_the_mark", "join"), [(2, "BroadcastHash"), (40_000, "SortMerge")])
+def test_boundary_keys_of_a_large_table_are_broadcast_only_if_few(
+    unshrunk, tmp_path, capsys, monkeypatch, on_the_mark, join
+):
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 10_000)
+    rows = unshrunk.range(50_000).selectExpr("id", f"if(id < {on_the_mark}, 9L, 1L) AS at")
+    stored = Warehouse(unshrunk, str(tmp_path)).dataset("t", ["id"], "at").write(rows)
+    accepted = cursor_of(stored, "id").accepted(rows.withColumn("at", F.lit(9)))
+
+    assert f"{join}Join" in physical_plan(accepted, capsys)
+    assert accepted.count() == 50_000 - on_the_mark
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert scratch_folder(session, "test").startswith(f"file:{tmp_path}/")
-    assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
+    other = spark.newSession()
+    other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    other.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert scratch_folder(other, "test").startswith(f"file:{tmp_path}/")
+    assert all(str(tmp_path) in path for path in materialize(other.range(3)).inputFiles())
 
 
 def test_missing_table_has_no_cursor(spark, tmp_path):

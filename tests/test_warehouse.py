@@ -84,7 +84,7 @@ def test_appends_are_laid_out_by_day(spark, warehouse, tmp_path, monkeypatch, sm
     days = [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 1), date(1970, 1, 2)]
     assert rows_of(events.read(), "id", "day") == list(zip("abcd", days))
     assert {path.parent.name for path in files_in(tmp_path)} == {f"day={day}" for day in days}
-    assert len(events.boundary_rows().inputFiles()) == 1
+    assert len(events.boundary_keys("id").inputFiles()) == 1
     assert rows_of(events.compacted().read()) == rows_of(events.read())
 
 
