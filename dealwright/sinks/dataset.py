@@ -27,8 +27,10 @@ from dealwright.session import in_parallel, is_small, local_table, materialize
 # The partition column. A Hive metastore cannot filter on names that start with an underscore.
 PART = "stored_part"
 
-# A keyed dataset folds its newest parts into one when it has more than this many.
-MAX_PARTS = 16
+# A dataset folds its newest parts into one when it has more than this many. Reading a keyed one
+# joins against its parts, while appended parts only lengthen the listing and the commit file.
+MAX_KEYED_PARTS = 16
+MAX_APPENDED_PARTS = 256
 
 # Up to this size, a batch that is laid out by day takes longer to open its files than to fill them.
 SMALL_BATCH_ROWS = 200_000
@@ -109,7 +111,10 @@ class Dataset:
         """
         tables = {self.name: tables} if isinstance(tables, DataFrame) else dict(tables)
         written = self._add_part(tables, high_water, after=self.parts)
-        return written.compacted() if self.key and len(written.parts) > MAX_PARTS else written
+        # A table laid out by day is an archive, whose files move only when `compacted` is called.
+        most_parts = MAX_KEYED_PARTS if self.key else MAX_APPENDED_PARTS
+        is_fragmented = len(written.parts) > most_parts and not self.day_column
+        return written.compacted() if is_fragmented else written
 
     def emptied(self) -> Dataset:
         """The same dataset without rows, tables or cursor."""

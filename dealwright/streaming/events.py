@@ -8,8 +8,8 @@ passed, although the source may send the id again with another time. Where neith
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -117,7 +117,10 @@ def append_events(
     summaries: Sequence[Summary] = (),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start storing a stream of events, without repeats and late ones."""
+    """Start storing a stream of events, without repeats and late ones.
+
+    Summaries can be added at a restart. One that is left out misses that run's events.
+    """
     create_tables(warehouse, events.schema, summaries)
     return runner.start(
         events, lambda batch: apply_events(warehouse, batch, summaries), checkpoint, every
@@ -130,22 +133,28 @@ def apply_events(warehouse: Warehouse, batch: DataFrame, summaries: Sequence[Sum
     stored = warehouse.datasets[EVENTS]
     cursor = F.lit(stored.high_water).cast("bigint")
     in_time = batch.where(cursor.isNull() | (F.col("created_at") >= cursor))
-    new = first_per_key(in_time, ["id"], [F.asc("poll_no")])
 
-    def updated(summary: Summary) -> Dataset:
+    def updated(summary: Summary, new: DataFrame) -> Dataset:
         table = warehouse.datasets[summary.table]
         return table.write(summary.update(new, table.read(), cursor))
 
-    with ExitStack() as held:
-        if stored.parts or summaries:
-            held.enter_context(cached(new))
-        if stored.parts:
-            repeats = rows_with_keys_of(stored.read().select("id"), new, "id")
-            new = new.join(held.enter_context(cached(repeats)), "id", "left_anti")
-        writes = [partial(stored.write, new), *(partial(updated, each) for each in summaries)]
+    with _unstored(in_time, stored, is_shared=bool(summaries)) as new:
+        writes = [partial(stored.write, new), *(partial(updated, each, new) for each in summaries)]
         warehouse.commit(*side_by_side(warehouse.spark, writes))
 
 
+@contextmanager
+def _unstored(events: DataFrame, stored: Dataset, is_shared: bool) -> Iterator[DataFrame]:
+    """Each event once, unless its id is stored. What is read more than once is cached."""
+    once = first_per_key(events, ["id"], [F.asc("poll_no")])
+    if stored.parts:
+        with cached(once), cached(rows_with_keys_of(stored.read().select("id"), once, "id")) as old:
+            yield once.join(old, "id", "left_anti")
+    else:
+        with cached(once) if is_shared else nullcontext():
+            yield once
+
+
 def append_with_grace(
     events: DataFrame, path: str, checkpoint: str, grace_seconds: int, every: str | None = None
 ) -> StreamingQuery:

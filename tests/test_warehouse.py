@@ -20,7 +20,7 @@ def files_in(folder: Path) -> dict[Path, bytes]:
 
 
 def test_upserts_and_compactions_agree_with_a_dictionary(spark, warehouse, namespaces, monkeypatch):
-    monkeypatch.setattr(dataset_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(dataset_module, "MAX_KEYED_PARTS", 3)
     chance, expected = random.Random(4), {}
     for version in range(9):
         batch = {n: [version] * chance.randrange(3) for n in chance.sample(range(12), 4)}
@@ -47,6 +47,7 @@ def test_small_upserts_and_their_compaction_leave_a_large_table_alone(spark, war
         change = local_table(spark, [(number, "new")], backfill.schema)
         warehouse.commit(warehouse.dataset("t").write(change))
     warehouse.compact()
+    warehouse.compact()
 
     assert before.items() <= files_in(tmp_path).items()
     assert warehouse.dataset("t").parts[:-1] == (first_part,)
@@ -55,6 +56,16 @@ def test_small_upserts_and_their_compaction_leave_a_large_table_alone(spark, war
     assert rows_of(warehouse.read("t").where("text = 'new'"), "id") == [(7,), (8,)]
 
 
+def test_many_appends_keep_all_rows_and_their_cursor_in_few_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(dataset_module, "MAX_APPENDED_PARTS", 2)
+    log = warehouse.dataset("log", cursor="id")
+    for number in (1, 2, 2, 5, 3):
+        log = log.write(local_table(spark, [(number,)], "id bigint"))
+        assert len(log.parts) <= 2
+    assert rows_of(log.read()) == [(1,), (2,), (2,), (3,), (5,)]
+    assert (log.high_water, rows_of(log.boundary_keys("id"))) == (5, [(5,)])
+
+
 def test_failed_write_leaves_the_table_readable(spark, warehouse):
     warehouse.commit(warehouse.dataset("t", ["id"]).write(spark.range(3)))
     failing = spark.range(100).selectExpr("if(id = 99, raise_error('stopped'), id) AS id")
