@@ -20,7 +20,16 @@ def linked_by_shared_keys(memberships: DataFrame) -> DataFrame:
     holders of a key are each linked to the smallest of them, never to one another.
     """
     anchored = with_group_aggregate(memberships, "key", "node", F.min("node").alias("root"))
-    links = materialize(anchored.where("node > root").select("node", "root").distinct())
+    return connected_components(anchored)
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Group the values that are connected by chains of pairs of ``node`` and ``root``.
+
+    Returns ``node`` and ``root``, its group's smallest node, for all nodes but the roots.
+    """
+    ordered = pairs.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
+    links = materialize(ordered.where("node > root").distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links

@@ -27,7 +27,7 @@ def with_group_aggregate(rows: DataFrame, key: str, member: str, aggregate: Colu
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, member: str, how: str = "inner"
 ) -> DataFrame:
-    """An 'inner', 'left_semi' or 'left_anti' join in which a key's rows never meet in one task."""
+    """An inner or any left join on a non-null key, whose rows never meet in one task."""
     salted = _salted(rows, member)
     per_salt = salted.select(key, "_salt").distinct().join(lookup, key, how)
     return salted.join(per_salt, [key, "_salt"]).drop("_salt")
