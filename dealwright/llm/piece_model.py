@@ -34,9 +34,8 @@ class PieceModel:
         }
         self.model_type = _settings(model[TRAINER]).get(MODEL_TYPE, UNIGRAM)
         normalizer = _settings(model[NORMALIZER])
-        self.drops_first_mark = any(
-            normalizer.get(setting, 1) for setting in (ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES)
-        )
+        self.adds_first_mark = bool(normalizer.get(ADD_DUMMY_PREFIX, 1))
+        self.trims_blanks = bool(normalizer.get(REMOVE_EXTRA_WHITESPACES, 1))
 
         if self.model_type not in (UNIGRAM, BPE):
             raise ValueError(f"{model_file} is neither a unigram nor a BPE model.")

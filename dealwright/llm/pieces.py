@@ -191,7 +191,8 @@ class Decoder:
             spelled[byte_id] = bytes([byte])
         self.spelled = pa.array(spelled, pa.binary())
         self.unknown_id = model.unknown_id
-        self.dropped_start = MARK if model.drops_first_mark else ""
+        self.first_mark = MARK * model.adds_first_mark
+        self.trimmed = MARK * model.trims_blanks
 
     def decode(self, id_lists: pa.ListArray) -> list[list[str]]:
         ids = id_lists.flatten().fill_null(self.unknown_id).to_numpy()
@@ -199,4 +200,5 @@ class Decoder:
         offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
         joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, self.spelled.take(ids)), b"")
         marked = (text.decode(errors="replace") for text in joined.to_pylist())
-        return [[text.removeprefix(self.dropped_start).replace(MARK, " ") for text in marked]]
+        trimmed = (text.removeprefix(self.first_mark).lstrip(self.trimmed) for text in marked)
+        return [[text.replace(MARK, " ") for text in trimmed]]
