@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealwright.functions import variant
-from dealwright.operators.nested import SCALAR_ITEM, SEPARATOR, LayoutError
+from dealwright.operators.nested import SCALAR_ITEM, SEPARATOR
 from dealwright.session import materialize
 
 # Records are walked this many levels deep at first, and twice as deep until that is enough.
 FIRST_DEPTH = 5
 
-# More distinct leaves than this means that objects use data as their keys, which no table holds.
-MAX_LEAVES = 100_000
-
 # What the drift report calls each kind of value.
 _JSON_KINDS = {"bigint": "number", "double": "number", "string": "text"}
 
@@ -44,17 +41,19 @@ class Leaf(NamedTuple):
 
 
 def collect_leaves(
-    records: DataFrame, by: Sequence[str] = (), aggregates: Sequence[Column] = ()
+    records: DataFrame,
+    by: Sequence[str] = (),
+    aggregates: Sequence[Column] = (),
+    choose: Callable[[DataFrame], DataFrame] = lambda leaves: leaves,
 ) -> list[Row]:
     """A row with the fields of each `Leaf` of the variant column ``record``, per group.
 
     Their number follows the records' schema, not their amount. Null records have a null kind.
+    ``choose`` can leave out rows before they are collected.
     """
     depth = FIRST_DEPTH
     while True:
-        rows = _count_leaves(records, depth, by, aggregates).limit(MAX_LEAVES + 1).collect()
-        if len(rows) > MAX_LEAVES:
-            raise LayoutError(f"The records have more than {MAX_LEAVES} different fields.")
+        rows = choose(_count_leaves(records, depth, by, aggregates)).collect()
         if not any(row.goes_deeper for row in rows):
             return rows
         depth *= 2

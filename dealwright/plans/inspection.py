@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from dealwright.entities import Entity
@@ -45,13 +45,16 @@ class Delivery:
 def inspect_poll(
     poll: Poll, targets: Sequence[Target], max_attempts: int | None = None
 ) -> list[Delivery]:
-    """The delivery for each target. What comes back from Spark is a row per attempt and field."""
+    """The delivery for each target.
+
+    Spark returns a row per attempt and verdict, and one per field of each first sound attempt.
+    """
     entities = [target.entity for target in targets]
     responses = pages.of_entities(poll.responses, entities)
     accepted = cursor_of(targets).accepted(pages.records_and_verdicts(responses, entities))
     extremes = [F.min("response_id").alias("response_id"), F.max("cursor_value").alias("newest")]
     findings: dict[str, dict[int, list[Row]]] = defaultdict(lambda: defaultdict(list))
-    for row in collect_leaves(accepted, ["entity", "attempt", "verdict"], extremes):
+    for row in collect_leaves(accepted, ["entity", "attempt", "verdict"], extremes, _needed):
         findings[row.entity][row.attempt].append(row)
     return [_delivery(sorted(findings[e.name].items())[:max_attempts]) for e in entities]
 
@@ -85,6 +88,18 @@ def preview_loads(responses: DataFrame, entity: Entity) -> DataFrame:
     return cursor_verdicts(records.limit(0), records, entity.key, entity.cursor)
 
 
+def _needed(leaves: DataFrame) -> DataFrame:
+    """The verdicts, which have no kind, and the leaves of each entity's first sound attempt."""
+    in_entity = Window.partitionBy("entity")
+    in_attempt = in_entity.orderBy("attempt").rangeBetween(Window.currentRow, Window.currentRow)
+    is_sound = F.every(F.col("verdict").isin(*pages.SOUND_VERDICTS)).over(in_attempt)
+    return (
+        leaves.withColumn("sound_attempt", F.when(is_sound, F.col("attempt")))
+        .withColumn("sound_attempt", F.min("sound_attempt").over(in_entity))
+        .where("kind IS NULL OR attempt = sound_attempt")
+    )
+
+
 def _delivery(attempts: Sequence[tuple[int, list[Row]]]) -> Delivery:
     errors = []
     for attempt, rows in attempts:

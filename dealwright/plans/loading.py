@@ -20,7 +20,7 @@ from dealwright.operators.nested import Layout, LayoutError
 from dealwright.plans import raw_tables
 from dealwright.plans.inspection import Delivery, inspect_poll
 from dealwright.plans.raw_tables import Target, empty_dataset, stored_dataset
-from dealwright.session import side_by_side
+from dealwright.session import in_parallel, side_by_side
 from dealwright.sinks.dataset import Dataset
 from dealwright.sinks.run_log import FAILED, SUCCESS, LogEntry, run_log, with_entries
 from dealwright.sinks.warehouse import Warehouse
@@ -35,7 +35,7 @@ class LoadFailed(RuntimeError):
 
 
 class BrokenDelivery(LoadFailed):
-    """The landed responses are at fault, so loading the same poll again cannot help."""
+    """Every attempt has a broken response, so loading the same poll again cannot help."""
 
 
 def load_entity(
@@ -114,12 +114,20 @@ def prepare_load(
     is to be loaded ``as_a_whole``. Broken attempts are known before anything is written, so the
     entities that will be kept are written side by side, and the log along with them.
     """
+    plan = partial(_plan, warehouse, poll, full_refresh, as_a_whole, max_attempts)
+
+    def plan_apart(entity: Entity) -> _EntityLoad:
+        try:
+            return plan([entity])[0]
+        except Exception as error:
+            target = Target(entity, empty_dataset(warehouse, entity))
+            return _EntityLoad(poll, target, Delivery()).failed_by(error)
+
     try:
-        planned = _plan(warehouse, poll, entities, full_refresh, as_a_whole, max_attempts)
-    except Exception as error:
-        # Without knowing what the poll holds, not even its first entity can be loaded.
-        first = Target(entities[0], empty_dataset(warehouse, entities[0]))
-        planned = [_EntityLoad(poll, first, Delivery()).failed_by(error)]
+        planned = plan(entities)
+    except Exception:
+        # One pass inspects all entities, so only separate ones can tell whose error it was.
+        planned = in_parallel(warehouse.spark, plan_apart, entities)
 
     def write_log(outcome: _Outcome) -> Dataset:
         return with_entries(run_log(warehouse), run_id, outcome.log_entries)
@@ -173,8 +181,8 @@ class _EntityLoad:
         return replace(self, target=Target(entity, dataset))
 
     def failed_by(self, cause: Exception) -> _EntityLoad:
-        kind = BrokenDelivery if isinstance(cause, LayoutError) else LoadFailed
-        failed = self._failed(kind, [*self.delivery.errors, f"{type(cause).__name__}: {cause}"])
+        errors = [*self.delivery.errors, f"{type(cause).__name__}: {cause}"]
+        failed = self._failed(LoadFailed, errors)
         failed.failure.__cause__ = cause
         return failed
 
@@ -206,10 +214,10 @@ def _outcome(loads: Sequence[_EntityLoad], as_a_whole: bool) -> _Outcome:
 def _plan(
     warehouse: Warehouse,
     poll: Poll,
-    entities: Sequence[Entity],
     full_refresh: bool,
     as_a_whole: bool,
     max_attempts: int | None,
+    entities: Sequence[Entity],
 ) -> list[_EntityLoad]:
     def target(entity: Entity, afresh: bool) -> Target:
         return Target(entity, (empty_dataset if afresh else stored_dataset)(warehouse, entity))

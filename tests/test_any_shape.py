@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dealwright.entities import Entity, WriteRule
 from dealwright.operators import shapes
 from dealwright.operators.nested import LayoutError, split_typed
-from dealwright.plans.loading import BrokenDelivery, load_all, load_entity
+from dealwright.plans.loading import load_all, load_entity
 from dealwright.plans.raw_tables import LINEAGE
 from dealwright.session import in_parallel
 from dealwright.sinks.warehouse import Warehouse
@@ -127,13 +127,6 @@ def test_repeated_json_key_keeps_its_last_value(warehouse, fetcher):
     assert rows_of(warehouse.read("things"), "x") == [(2,)]
 
 
-def test_objects_keyed_by_data_are_refused(warehouse, fetcher, monkeypatch):
-    monkeypatch.setattr(shapes, "MAX_LEAVES", 20)
-    records = [{"id": n, "seen_by": {f"user{n}": True}} for n in range(30)]
-    with pytest.raises(BrokenDelivery, match="more than 20"):
-        load_entity(warehouse, fetcher.land(things=records), THINGS)
-
-
 @pytest.mark.parametrize("value", ["1", "array(1)"])
 def test_typed_records_with_two_paths_of_one_name_are_refused(spark, value):
     records = spark.range(1).selectExpr("id", f"named_struct('b', {value}) a", f"{value} a__b")

@@ -185,7 +185,7 @@ def test_appending_without_a_cursor_takes_each_poll_once(warehouse, fetcher):
 
 def test_two_paths_with_one_name_fail_the_load(warehouse, fetcher):
     poll = fetcher.land(leads=[lead(1, 1, a={"b": 1}), lead(2, 1, a__b=2)])
-    with pytest.raises(BrokenDelivery, match="a__b"):
+    with pytest.raises(LoadFailed, match="a__b"):
         load_entity(warehouse, poll, LEADS)
     assert logged(warehouse) == [("leads", "failed", None)]
 
@@ -208,3 +208,21 @@ def test_custom_field_values_of_every_type_become_text(warehouse, fetcher):
     load_entity(warehouse, fetcher.land(contacts=[contact]), CONTACTS)
     stored = rows_of(warehouse.read("contacts__custom_fields_values__values"), "_list_idx", "value")
     assert [value for _, value in stored] == ["x", "12", str(10**22), "0.25", "false", None]
+
+
+def test_shape_of_a_broken_attempt_does_not_matter(warehouse, fetcher):
+    sprawling = lead(1, 1, **{f"key{n}": n for n in range(100_001)})
+    poll = fetcher.land_attempts(
+        users=[[page("users", {"id": 1})]],
+        tasks=[[page("tasks", sprawling), CUT_OFF_BODY], [page("tasks", lead(2, 1))]],
+    )
+    assert load_all(warehouse, poll, [ACCOUNT, USERS, TASKS]) == {"tasks": 1, "users": 1}
+    assert logged(warehouse)[2:] == [("tasks", "failed", None), ("tasks", "success", 1)]
+
+
+def test_error_while_planning_is_charged_to_its_own_entity(warehouse, fetcher):
+    poll = fetcher.land(users=[{"id": 1}], leads=[lead(1, 1)])
+    load_entity(warehouse, poll, dataclasses.replace(LEADS, write_rule=WriteRule.APPEND))
+    with pytest.raises(LoadFailed, match="^leads"):
+        prepare_load(warehouse, poll, [USERS, LEADS, TASKS]).publish(warehouse)
+    assert logged(warehouse)[1:] == [("users", "success", 1), ("leads", "failed", None)]

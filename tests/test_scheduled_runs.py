@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from dealwright.plans import build, scheduled
-from dealwright.plans.loading import load_all
+from dealwright.plans.loading import LoadFailed, load_all
 from dealwright.plans.quality import check_results
 from dealwright.sinks.run_log import RUN_LOG
 from dealwright.sinks.warehouse import DestinationBusy
@@ -126,3 +126,14 @@ def test_full_refresh_rebuilds_from_the_newest_poll_alone(run, fetcher, warehous
 def test_run_does_not_start_while_another_is_at_work(run, warehouse):
     with warehouse.exclusive("another"), pytest.raises(DestinationBusy):
         run()
+
+
+def test_layout_error_keeps_earlier_entities_and_leaves_the_poll_due(run, fetcher, warehouse):
+    clashing = {"id": 1, "updated_at": 1, "a": {"b": 1}, "a__b": 2}
+    fetcher.land(**CLEAN_POLL | {"leads": [clashing]})
+    with pytest.raises(LoadFailed, match="^leads"):
+        run()
+
+    assert warehouse.read("users").count() == 3
+    assert rows_of(warehouse.read(RUN_LOG).where("status = 'failed'"), "table_name") == [("leads",)]
+    assert scheduled.is_due(warehouse, 1)
