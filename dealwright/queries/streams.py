@@ -51,7 +51,7 @@ def stream_append_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_append_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed events, each once, including those that came less than a week late."""
+    """The streamed events, once per id and time, including those less than a week late."""
     events = read_table(spark, data_dir, "crm_events")
     table = scratch_folder(spark, "events")
     replay_archive(

@@ -1,9 +1,9 @@
 """Store each streamed event once, and keep summaries of the stored events current.
 
-An event is late if it is older than the cursor, the greatest time stored. Spark's watermark cannot
-stand in for that cursor: it may take effect a batch later, and it forgets an id once its time has
-passed, although the source may send the id again with another time. Where neither matters,
-`append_with_grace` uses it.
+An event is late if it is older than the cursor, the greatest time in any earlier batch. Spark's
+watermark cannot stand in for that cursor: it may take effect a batch later, and it forgets an id
+once its time has passed, although the source may send the id again with another time. Where neither
+matters, `append_with_grace` uses it.
 """
 
 from __future__ import annotations
@@ -128,19 +128,23 @@ def append_events(
 
 
 def apply_events(warehouse: Warehouse, batch: DataFrame, summaries: Sequence[Summary] = ()) -> None:
-    """Append a batch's new events and update the summaries by them, in one commit."""
+    """Append a batch's new events, update the summaries and move the cursor, in one commit."""
     warehouse.refresh()
     stored = warehouse.datasets[EVENTS]
-    cursor = F.lit(stored.high_water).cast("bigint")
+    cursor = F.lit(warehouse.progress.get("event_cursor", stored.high_water)).cast("bigint")
     in_time = batch.where(cursor.isNull() | (F.col("created_at") >= cursor))
 
     def updated(summary: Summary, new: DataFrame) -> Dataset:
         table = warehouse.datasets[summary.table]
         return table.write(summary.update(new, table.read(), cursor))
 
+    def next_cursor() -> int | None:
+        return batch.agg(F.greatest(F.max("created_at"), cursor)).first()[0]
+
     with _unstored(in_time, stored, is_shared=bool(summaries)) as new:
         writes = [partial(stored.write, new), *(partial(updated, each, new) for each in summaries)]
-        warehouse.commit(*side_by_side(warehouse.spark, writes))
+        *written, moved_cursor = side_by_side(warehouse.spark, [*writes, next_cursor])
+        warehouse.commit(*written, event_cursor=moved_cursor)
 
 
 @contextmanager

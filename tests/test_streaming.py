@@ -54,9 +54,9 @@ def test_stream_that_dies_neither_loses_nor_doubles(spark, warehouse, tmp_path,
 
     commit = Warehouse.commit
 
-    def dying_commit(self, *datasets):
+    def dying_commit(self, *datasets, **progress):
         if dies == "after its commit":
-            commit(self, *datasets)
+            commit(self, *datasets, **progress)
         raise ConnectionError("lost the cluster")
 
     drain(("a", 0, "call", 1, 1), ("b", 1800, "call", 1, 1), ("b", 1800, "call", 1, 1))
@@ -110,3 +110,16 @@ def test_summary_that_is_added_later_covers_the_stored_events(spark, warehouse):
     events.apply_events(warehouse, second, SUMMARIES)
     assert rows_of(warehouse.read(events.ACTIVITY_WINDOWS.table)) == [(at(0), "call", 2)]
     assert rows_of(warehouse.read(events.MANAGER_SESSIONS.table)) == [(1, at(60), at(60), 2)]
+
+
+def test_resent_event_with_a_later_time_moves_the_cursor(spark, warehouse):
+    rows = [("a", 100, "call", 1, 1), ("a", 9000, "call", 1, 2), ("b", 5000, "call", 1, 3)]
+    batches = [local_table(spark, [row], EVENT) for row in rows]
+    events.create_tables(warehouse, batches[0].schema, SUMMARIES)
+    for batch in (*batches[:2], *batches[1:]):
+        events.apply_events(Warehouse(spark, warehouse.folder.path), batch, SUMMARIES)
+
+    warehouse.refresh()
+    assert rows_of(warehouse.read(events.EVENTS)) == rows[:1]
+    assert rows_of(warehouse.read(events.ACTIVITY_WINDOWS.table)) == [(at(0), "call", 1)]
+    assert rows_of(warehouse.read(events.MANAGER_SESSIONS.table)) == [(1, at(100), at(100), 1)]
