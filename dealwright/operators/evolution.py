@@ -53,6 +53,8 @@ def evolved_layout(
         layout = _scalar_columns(name, own, stored.get(name, StructType()), converted, reserved)
         for keys, items in sorted(_leaves_by_list(own).items()):
             child = lay_out(table_names.claim(name + SEPARATOR + path_name(keys)), items)
+            layout.origins[child.table] = [name, *keys]
+            layout.origins |= child.origins
             layout.children.append((path_name(keys), variant.items("item", keys), child))
         return layout
 
@@ -68,9 +70,6 @@ def values_of_type(table: DataFrame, name: str, data_type: str) -> Column:
     for candidate in (name, *(name + suffix for suffix in SIBLING_SUFFIX.values())):
         if types.get(candidate) == data_type:
             return F.col(variant.quoted(candidate))
-    if (types.get(name), data_type) == ("double", "bigint"):
-        number = F.col(variant.quoted(name))
-        return F.when(number % 1 == 0, number.try_cast("bigint"))
     return F.lit(None).cast(data_type)
 
 
@@ -128,7 +127,10 @@ def _scalar_columns(
             for suffix, sql in _route(path, kind, is_only_kind, data_type, converts).items():
                 sources[suffix].append(sql)
         for suffix, expressions in sources.items():
-            layout.add_column(names.claim(name + suffix), f"coalesce({', '.join(expressions)})")
+            column = names.claim(name + suffix)
+            layout.add_column(column, f"coalesce({', '.join(expressions)})")
+            if SEPARATOR in column:
+                layout.origins[f"{table}.{column}"] = list(keys)
     return layout
 
 
@@ -142,8 +144,7 @@ def _route(
             return variant.get("item", path, as_type)
         return variant.exactly("item", path, kind, as_type)
 
-    widens = (kind, data_type) == ("bigint", "double")
-    if kind == data_type or widens or (converts and data_type == "string"):
+    if kind == data_type or (converts and data_type == "string"):
         return {"": read(data_type)}
     if converts and (kind, data_type) == ("string", "bigint"):
         number = variant.digits_as_bigint(read(kind))

@@ -40,11 +40,13 @@ class Layout:
         table: The table's name.
         columns: The expression of each column.
         children: For each list, its name, its expression and the layout of its items.
+        origins: The keys behind each joined name here or below, which other keys could also give.
     """
 
     table: str
     columns: dict[str, str] = field(default_factory=dict)
     children: list[tuple[str, str, Layout]] = field(default_factory=list)
+    origins: dict[str, list[str]] = field(default_factory=dict)
 
     def add_column(self, name: str, expression: str) -> None:
         if name in self.columns:

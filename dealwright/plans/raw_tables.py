@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from dealwright.functions.variant import quoted, text_literal
 from dealwright.operators import nested
 from dealwright.operators.evolution import evolved_layout
 from dealwright.operators.incremental import Cursor
-from dealwright.operators.nested import Layout
+from dealwright.operators.nested import Layout, LayoutError
 from dealwright.operators.shapes import Leaf, collect_leaves
 from dealwright.session import cached, local_table, union_all
 from dealwright.sinks.dataset import PART, Dataset
@@ -94,7 +95,11 @@ def cursor_of(targets: Sequence[Target]) -> Cursor:
 def lay_out(target: Target, leaves: Sequence[Leaf]) -> tuple[Layout, dict[str, int]]:
     """The tables for records with these leaves, and how many rows they hold for each."""
     entity, dataset = target
-    return evolved_layout(entity.name, leaves, dataset.schemas, entity.converted, LINEAGE)
+    layout, counts = evolved_layout(entity.name, leaves, dataset.schemas, entity.converted, LINEAGE)
+    for name, keys in layout.origins.items():
+        if (stored := dataset.origins.get(name, keys)) != keys:
+            raise LayoutError(f"{name} holds the field {stored}, and {keys} gives that name too.")
+    return layout, counts
 
 
 def write_records(
@@ -107,8 +112,9 @@ def write_records(
     else:
         kept = cursor.accepted(records)
     rows = _with_lineage(kept, target.entity, load_id)
+    dataset = replace(target.dataset, origins={**target.dataset.origins, **layout.origins})
     with cached(rows) if layout.children else nullcontext():
-        return target.dataset.write(nested.split_tables(rows, layout), high_water)
+        return dataset.write(nested.split_tables(rows, layout), high_water)
 
 
 def as_tables(records: DataFrame, entity: Entity) -> dict[str, DataFrame]:

@@ -60,6 +60,7 @@ class Dataset:
             child rows. Only a key of several columns may hold nulls. Without one, writes append.
         cursor: The integer column whose greatest stored value is the `high_water` mark.
         day_column: If set, root rows are laid out in one folder per UTC day of the cursor.
+        origins: For the loader, which source field each joined table or column name stands for.
     """
 
     folder: Folder
@@ -69,6 +70,7 @@ class Dataset:
     day_column: str | None = None
     schemas: Mapping[str, StructType] = field(default_factory=dict)
     parts: Sequence[Part] = ()
+    origins: Mapping[str, list[str]] = field(default_factory=dict)
 
     @property
     def high_water(self) -> int | None:
@@ -118,7 +120,7 @@ class Dataset:
 
     def emptied(self) -> Dataset:
         """The same dataset without rows, tables or cursor."""
-        return dataclasses.replace(self, schemas={}, parts=())
+        return dataclasses.replace(self, schemas={}, parts=(), origins={})
 
     def replace(self, tables: Mapping[str, DataFrame] | DataFrame) -> Dataset:
         """Make a batch the whole content."""

@@ -139,6 +139,7 @@ def _to_json(dataset: Dataset) -> dict[str, Any]:
         "day_column": dataset.day_column,
         "schemas": {table: schema.jsonValue() for table, schema in dataset.schemas.items()},
         "parts": [dataclasses.asdict(part) for part in dataset.parts],
+        "origins": dataset.origins,
     }
 
 

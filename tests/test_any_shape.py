@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from dealwright.entities import Entity, WriteRule
 from dealwright.operators import shapes
+from dealwright.operators.evolution import values_of_type
 from dealwright.operators.nested import LayoutError, split_typed
-from dealwright.plans.loading import load_all, load_entity
+from dealwright.plans.loading import LoadFailed, load_all, load_entity
 from dealwright.plans.raw_tables import LINEAGE
 from dealwright.session import in_parallel
 from dealwright.sinks.warehouse import Warehouse
@@ -20,7 +21,7 @@ from tests.helpers import rows_of
 
 THINGS = Entity("things", ("_embedded", "things"), WriteRule.MERGE)
 
-SCALARS = st.sampled_from([None, True, False, 0, -7, 2**40, 0.5, "", "7", "текст"])
+SCALARS = st.sampled_from([None, True, False, 0, -7, 2**53 + 1, 0.5, 7.0, "", "7", "текст"])
 KEYS = st.sampled_from(["a", "b", "value", "a.b", "it's \"x\"", "ключ", "`${x}`"])
 VALUES = st.recursive(
     SCALARS,
@@ -42,7 +43,7 @@ def cells_in(value, table, place, keys=()):
         for at, item in enumerate(value):
             yield from cells_in(item, f"{table}__{name}", (*place, at))
     elif value is not None:
-        yield table, place, name, (isinstance(value, bool), value)
+        yield table, place, name, (type(value), value)
 
 
 def cells_stored(dataset):
@@ -65,7 +66,7 @@ def cells_stored(dataset):
         for column, value in row.items():
             if value is not None and column not in LINEAGE:
                 name = column.split("__v_")[0]
-                yield table, place_of(row), name, (isinstance(value, bool), value)
+                yield table, place_of(row), name, (type(value), value)
 
 
 @settings(
@@ -132,3 +133,22 @@ def test_typed_records_with_two_paths_of_one_name_are_refused(spark, value):
     records = spark.range(1).selectExpr("id", f"named_struct('b', {value}) a", f"{value} a__b")
     with pytest.raises(LayoutError, match="a__b"):
         split_typed(records, "things", F.lit("load"), "id", ["id"])
+
+
+def test_integers_stay_whole_in_a_field_that_began_with_fractions(warehouse, fetcher):
+    def integers():
+        stored = warehouse.read("things")
+        return rows_of(stored.select("id", values_of_type(stored, "x", "bigint")))
+
+    load_entity(warehouse, fetcher.land(things=[{"id": 1, "x": 7.0}]), THINGS)
+    assert integers() == [(1, None)]
+    load_entity(warehouse, fetcher.land(things=[{"id": 2, "x": 2**53 + 1}]), THINGS)
+    assert integers() == [(1, None), (2, 2**53 + 1)]
+
+
+@pytest.mark.parametrize("value", [1, [1]])
+def test_two_paths_of_one_name_are_refused_across_loads(spark, warehouse, fetcher, value):
+    load_entity(warehouse, fetcher.land(things=[{"id": 1, "a": {"b": value}}]), THINGS)
+    reopened = Warehouse(spark, warehouse.folder.path)
+    with pytest.raises(LoadFailed, match="a__b"):
+        load_entity(reopened, fetcher.land(things=[{"id": 2, "a__b": value}]), THINGS)
