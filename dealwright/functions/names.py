@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # The Russian alphabet and the further letters of Uzbek, with their usual Latin spellings.
@@ -16,12 +17,18 @@ CYRILLIC_TO_LATIN = dict(
     """.split()
 )
 
-# Legal forms, and words that only say that something is a business. Both are in Latin spelling.
+# Latin spellings that stand for one sound in different transliterations, and the one that is kept.
+SAME_SOUND = {"kh": "h", "x": "h", "zh": "j", "q": "k"}
+
+# Legal forms in Latin spelling, and the filler words that go with them.
 LEGAL_FORMS = """
-    ag ao bv co corp corporation gmbh inc incorporated ip jsc limited llc llp ltd mchj oao ooo pao
-    plc sa too zao
+    ag and ao bv co company corp corporation gmbh inc incorporated ip jsc limited llc llp ltd mchj
+    oao ooo pao plc sa the too zao
 """.split()
-GENERIC_WORDS = "and company group holding holdings the trading works".split()
+
+# Words that many businesses share. They tell names apart, but say little when names agree in them.
+GENERIC_WORDS = "group holding holdings international savdo service servis trading works".split()
+GENERIC_WEIGHT = 0.25
 
 # Latin letters with accents, and the plain letter under each.
 _UNACCENTED = {
@@ -43,39 +50,66 @@ def latinized(text: Column) -> Column:
     return F.translate(result, "".join(single_letters), "".join(single_letters.values()))
 
 
-def comparable_name(name: Column) -> Column:
-    """A name's letters and digits in Latin script, without legal forms and generic words.
+def comparable_name(name: Column, without: Sequence[str] = LEGAL_FORMS) -> Column:
+    """A name's letters and digits in one Latin spelling, without legal forms or other words.
 
     A name that consists of such words alone keeps them.
     """
     undotted = F.regexp_replace(latinized(name), r"[.'\p{M}]", "")
-    filler, other = "|".join([*LEGAL_FORMS, *GENERIC_WORDS]), r"[^\p{L}\p{N}]"
+    filler, other = "|".join(without), r"[^\p{L}\p{N}]"
     telling = F.regexp_replace(undotted, rf"(?U)\b(?:{filler})\b|{other}", "")
-    return F.coalesce(F.nullif(telling, F.lit("")), F.regexp_replace(undotted, other, ""))
+    spelling = F.coalesce(F.nullif(telling, F.lit("")), F.regexp_replace(undotted, other, ""))
+    for variant, kept in SAME_SOUND.items():
+        spelling = F.replace(spelling, F.lit(variant), F.lit(kept))
+    return spelling
+
 
+def name_weight(name: Column) -> Column:
+    """The length of a `comparable_name`, in which generic words count less."""
+    own = F.length(comparable_name(name, [*LEGAL_FORMS, *GENERIC_WORDS]))
+    return own + GENERIC_WEIGHT * (F.length(comparable_name(name)) - own)
 
-def one_edit_signatures(spelling: Column) -> Column:
-    """Signatures of a non-empty `comparable_name`, shared exactly by names one edit away.
+
+def one_edit_signatures(spellings: DataFrame) -> DataFrame:
+    """For each ``id``, every ``signature`` of its ``spelling``; those one edit away share one.
 
     An edit inserts, drops or changes a letter, or swaps two neighbours. ``cat`` gives ``c*t``,
     which it shares with ``cut``; ``ca*t``, shared with ``cart``; and ``<act``, shared with
-    ``act``. Digits are never edited: shop 12 is not a typo of shop 13. Signatures are digests,
-    so that long names cost no more to shuffle per letter than short ones.
+    ``act``. Digits are never edited: shop 12 is not a typo of shop 13. The text on either side of
+    the edit is a running hash of its letters and their distances from that end, so each letter of
+    a name costs the same however long the name is.
     """
-
-    def around(at: Column, filler: Column, skipped: int) -> Column:
-        before, after = F.left(spelling, at), F.substr(spelling, at + skipped + 1)
-        return F.unhex(F.md5(F.concat(before, filler, after)))
-
-    def at_position(at: Column) -> Column:
-        first, second = (F.substr(spelling, at + step, F.lit(1)) for step in (1, 2))
-        either_order = F.concat(F.lit("<"), F.least(first, second), F.greatest(first, second))
-        is_letter, is_next_letter = (char.rlike(r"\p{L}") for char in (first, second))
-        return F.array(
-            around(at, F.lit("*"), 0),
-            F.when(is_letter, around(at, F.lit("*"), 1)),
-            F.when(is_letter & is_next_letter, around(at, either_order, 2)),
-        )
-
-    positions = F.sequence(F.lit(0), F.length(spelling))
-    return F.array_compact(F.flatten(F.transform(positions, at_position)))
+    letters = spellings.select(
+        "id",
+        F.length("spelling").alias("size"),
+        F.posexplode(F.array_append(F.split("spelling", ""), "")).alias("at", "letter"),
+    )
+    in_order = Window.partitionBy("id").orderBy("at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    letter, following = F.col("letter"), F.col("following")
+
+    def from_the_end(char: Column, ahead: int = 0) -> Column:
+        return F.xxhash64(char, F.col("size") - F.col("at") - ahead)
+
+    def combined(hashes: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(F.bit_xor(hashes).over(rows), F.lit(0))
+
+    own = from_the_end(letter)
+    sides = letters.withColumns(
+        {
+            "before": combined(F.xxhash64(letter, "at"), earlier),
+            "from_here": combined(own, every).bitwiseXOR(combined(own, earlier)),
+            "following": F.lead(letter).over(in_order),
+        }
+    )
+    after_one = F.col("from_here").bitwiseXOR(own)
+    after_two = after_one.bitwiseXOR(from_the_end(following, ahead=1))
+    either_order = F.concat(F.lit("<"), F.least(letter, following), F.greatest(letter, following))
+    is_letter, is_next_letter = (char.rlike(r"\p{L}") for char in (letter, following))
+    signatures = F.array(
+        F.xxhash64("before", F.lit("*"), "from_here"),
+        F.when(is_letter, F.xxhash64("before", F.lit("*"), after_one)),
+        F.when(is_letter & is_next_letter, F.xxhash64("before", either_order, after_two)),
+    )
+    return sides.select("id", F.explode(F.array_compact(signatures)).alias("signature"))

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwright.functions import crm
-from dealwright.functions.names import comparable_name, one_edit_signatures
+from dealwright.functions.names import comparable_name, name_weight, one_edit_signatures
 from dealwright.operators.components import linked_by_shared_keys
 from dealwright.operators.salted import salted_join, with_group_aggregate
 from dealwright.session import materialize
 
 MIN_PHONE_DIGITS = 7
 
-# Among names shorter than this, one letter's difference is more often another name than a typo.
-MIN_LETTERS_FOR_TYPOS = 6
-
 
 def contact_clusters(contacts: DataFrame) -> DataFrame:
     """Each live contact's cluster: everyone reached through shared phone numbers or addresses."""
@@ -36,6 +33,9 @@ def similar_companies(companies: DataFrame) -> DataFrame:
     Two companies match if their `comparable_name` is equal ('same_name'), or one inserted,
     dropped, changed or swapped letter apart ('typo'). Earlier means a smaller id. Matches are
     not chained, so a series of small differences cannot tie unrelated names together.
+
+    ``similarity`` is 1 for the same name. A typo lowers it by one letter's share of the
+    `name_weight`, so it is low for short names, which often differ by a letter without being alike.
     """
     named = materialize(
         companies.where(crm.is_live()).select(
@@ -46,9 +46,7 @@ def similar_companies(companies: DataFrame) -> DataFrame:
     # From here on the work is per distinct spelling, however many companies share one.
     first = F.min(F.struct("id", "name", "spelling")).alias("first")
     spellings = materialize(named.groupBy("spelling").agg(first, F.count("*").alias("companies")))
-    signed = spellings.where(F.length("spelling") >= MIN_LETTERS_FOR_TYPOS).select(
-        "first.id", F.explode(one_edit_signatures(F.col("spelling"))).alias("signature")
-    )
+    signed = one_edit_signatures(spellings.select("first.id", "spelling"))
     # Spellings that share a signature differ in one place, so there are at most as many of them
     # as there are letters.
     earliest_neighbour = (
@@ -68,12 +66,14 @@ def similar_companies(companies: DataFrame) -> DataFrame:
     return (
         salted_join(named, originals, "spelling", member="id")
         .where("original.id < id")
+        .withColumn("weight", F.greatest(*map(name_weight, map(F.col, ("name", "original.name")))))
         .selectExpr(
             "id AS company_id",
             "name",
             "original.id AS original_id",
             "original.name AS original_name",
             "if(original.spelling = spelling, 'same_name', 'typo') AS match_kind",
+            "if(original.spelling = spelling, 1D, 1 - 1 / weight) AS similarity",
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwright.functions import crm
@@ -11,13 +11,9 @@ from dealwright.session import materialize
 
 TEST_DAYS = 28
 
-# How many whole weeks of history are used, and after how many a week counts half as much.
-HISTORY_WEEKS = 26
+# After this many weeks, a week of history counts half as much.
 HALF_LIFE_WEEKS = 3
 
-# An import is not demand: a day counts at most this many times the funnel's median active day.
-MAX_DAY_TO_MEDIAN = 5
-
 
 def backtest_lead_volume(leads: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Forecast the last complete days from the days before them, beside the actual counts."""
@@ -41,31 +37,43 @@ def backtest_lead_volume(leads: DataFrame, test_days: int = TEST_DAYS) -> DataFr
 def forecast_days(daily: DataFrame, first_day: Column, days: int) -> DataFrame:
     """A ``forecast_count`` per funnel and day, learned from the ``leads`` of earlier days only.
 
-    A funnel's level is an exponentially weighted mean of its weekly totals. It is divided among
-    the weekdays in the proportions seen over all funnels, which small funnels could not show alone.
+    A funnel's level is an exponentially weighted median of all its weekly totals. It is divided
+    among the weekdays by their median shares of a week over all funnels, which small funnels could
+    not show alone. Medians keep an import or an outage from being taken for demand.
     """
     age = F.datediff(first_day, "day") - 1
     history = daily.where(F.col("day") < first_day).withColumn("week", F.floor(age / 7))
-    is_recent = F.col("week") < HISTORY_WEEKS
-    funnels = history.groupBy("pipeline_id").agg(
-        F.least(F.max("week") + 1, F.lit(HISTORY_WEEKS)).alias("weeks"),
-        F.median(F.when(is_recent, F.col("leads"))).alias("usual"),
-    )
-    demand = F.when(is_recent, F.least("leads", F.col("usual") * MAX_DAY_TO_MEDIAN)).otherwise(0)
-    history = history.join(funnels, "pipeline_id").withColumn("demand", demand)
-
-    # Weeks without deals have no rows, so the sum of all weights comes from the geometric series.
-    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
-    all_weights = (1 - F.pow(decay, "weeks")) / (1 - decay)
-    levels = history.groupBy("pipeline_id", "weeks").agg(
-        (F.sum(F.col("demand") * F.pow(decay, "week")) / all_weights).alias("per_week")
-    )
-    on_weekdays = [F.sum(F.when(F.weekday("day") == day, F.col("demand"))) for day in range(7)]
-    rhythm = history.agg(F.array(*(F.try_divide(part, F.sum("demand")) for part in on_weekdays)))
-    share = F.coalesce(F.get("rhythm", F.weekday("forecast_day")), F.lit(0.0))
+    levels, rhythm = _weekly_levels(history), _weekday_weights(history)
+    all_weekdays = F.aggregate("rhythm", F.lit(0.0), lambda total, weight: total + weight)
+    share = F.try_divide(F.get("rhythm", F.weekday("forecast_day")), all_weekdays)
+    share = F.coalesce(share, F.lit(1 / 7))
     return (
         levels.withColumn("rhythm", rhythm.scalar())
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("forecast_day", F.date_add(first_day, "ahead"))
         .select("pipeline_id", "forecast_day", (F.col("per_week") * share).alias("forecast_count"))
     )
+
+
+def _weekly_levels(history: DataFrame) -> DataFrame:
+    """Per funnel, the greatest weekly total that weeks with half of all weight reach."""
+    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
+    funnel = Window.partitionBy("pipeline_id")
+    # Weeks without deals have no rows, so the sum of all weights comes from the geometric series.
+    all_weight = (1 - F.pow(decay, F.max("week").over(funnel) + 1)) / (1 - decay)
+    reaching = F.sum(F.pow(decay, "week")).over(funnel.orderBy(F.desc("leads")))
+    return (
+        history.groupBy("pipeline_id", "week")
+        .agg(F.sum("leads").alias("leads"))
+        .withColumn("reached", F.when(2 * reaching >= all_weight, F.col("leads")).otherwise(0))
+        .groupBy("pipeline_id")
+        .agg(F.max("reached").alias("per_week"))
+    )
+
+
+def _weekday_weights(history: DataFrame) -> DataFrame:
+    """One row with the median share of a week's deals that each weekday has, Monday first."""
+    on_weekdays = [F.when(F.weekday("day") == day, F.col("leads")).otherwise(0) for day in range(7)]
+    shares = F.array(*(F.try_divide(F.sum(part), F.sum("leads")) for part in on_weekdays))
+    weeks = history.groupBy("week").agg(shares.alias("shares"))
+    return weeks.agg(F.array(*(F.median(F.col("shares")[day]) for day in range(7))))

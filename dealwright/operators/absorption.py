@@ -1,92 +1,53 @@
-"""The chance that a random walk over weighted steps ends in a goal state."""
+"""The chance that a random walk over weighted steps ends in a goal state.
 
-from __future__ import annotations
+The table of steps is squared again and again, so that after n passes a row stands for 2^n steps.
+Even a walk that circles for millions of steps therefore needs only a few dozen passes.
+"""
 
-from collections import defaultdict
+from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.operators.salted import with_group_aggregate
-from dealwright.session import local_table, materialize
+from dealwright.session import broadcast_if_small, materialize
 
-# Chains up to this size are solved as one linear system: a matrix of at most 8 MB.
-MAX_DIRECT_STATES = 1000
+# Once a pass raises no chance by more than this fraction, all further passes together cannot.
+TOLERANCE = 1e-12
 
-# Larger chains are iterated until the chances are known to within this much.
-TOLERANCE = 1e-10
 
-
-def goal_chances(
-    states: DataFrame, steps: DataFrame, max_direct_states: int = MAX_DIRECT_STATES
-) -> DataFrame:
+def goal_chances(states: DataFrame, steps: DataFrame) -> DataFrame:
     """Add to each state the ``chance`` that a walk from it ends in a goal.
 
     Args:
-        states: One row per ``state``, of any type, with a boolean ``is_goal``.
+        states: One row per non-null ``state``, of any type, with a boolean ``is_goal``.
         steps: One row per ``source`` and ``target`` state, with a positive ``weight``. A walk
             ends where no step leads on, so goals must have none.
     """
-    numbered = materialize(states.withColumn("number", F.monotonically_increasing_id()))
     # A step to the same state only delays the walk and changes nothing about where it ends.
     moves = steps.where("source != target")
-    for end in ("source", "target"):
-        numbers = numbered.selectExpr(f"state AS {end}", "number")
-        moves = moves.join(numbers, end).drop(end).withColumnRenamed("number", end)
-    solve = _solve_directly if numbered.count() <= max_direct_states else _iterate
-    chances = solve(numbered.select("number", "is_goal"), moves)
-    return numbered.join(chances, "number", "left").select(
-        *states.columns, F.coalesce("chance", F.lit(0.0)).alias("chance")
-    )
-
-
-def _solve_directly(states: DataFrame, moves: DataFrame) -> DataFrame:
-    goals = [row.number for row in states.where("is_goal").collect()]
-    rows = moves.select("source", "target", "weight").collect()
-    sources_of, weight_out = defaultdict(list), defaultdict(int)
-    for source, target, weight in rows:
-        sources_of[target].append(source)
-        weight_out[source] += weight
-
-    # Keeping only the states that can reach a goal also keeps the system regular.
-    index = {goal: at for at, goal in enumerate(goals)}
-    pending = list(goals)
-    while pending:
-        for source in sources_of[pending.pop()]:
-            if source not in index:
-                index[source] = len(index)
-                pending.append(source)
-
-    system = np.eye(len(index))
-    for source, target, weight in rows:
-        if target in index:
-            system[index[source], index[target]] -= weight / weight_out[source]
-    is_goal = (np.arange(len(index)) < len(goals)).astype(float)
-    chances = np.linalg.solve(system, is_goal).clip(0, 1).tolist()
-    return local_table(states.sparkSession, zip(index, chances), "number bigint, chance double")
-
-
-def _iterate(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Close in on the chances from below and above, one step of the walk per pass."""
     weighed = with_group_aggregate(moves, "source", "target", F.sum("weight").alias("total"))
-    shares = materialize(weighed.selectExpr("source", "target number", "weight / total share"))
-    goals = states.where("is_goal").selectExpr("number", "1D AS low", "1D AS high")
-    undecided = _can_reach(goals.select("number"), shares).join(goals, "number", "left_anti")
-    bounds = materialize(goals.union(undecided.selectExpr("number", "0D", "1D")))
-    while not bounds.where(F.col("high") - F.col("low") > TOLERANCE).isEmpty():
-        stepped = (
-            shares.join(bounds, "number")
-            .groupBy("source")
-            .agg(F.expr("sum(share * low)"), F.expr("sum(share * high)"))
-        )
-        bounds = materialize(goals.union(stepped))
-    return bounds.selectExpr("number", "least((low + high) / 2, 1D) AS chance")
-
-
-def _can_reach(goals: DataFrame, shares: DataFrame) -> DataFrame:
-    reached, known = goals, 0
-    while (count := reached.count()) > known:
-        sources = shares.join(reached, "number", "left_semi").select("source")
-        reached, known = materialize(reached.union(sources).distinct()), count
-    return reached
+    # A walk without a target has arrived in a goal.
+    goals = states.where("is_goal").selectExpr("state", "NULL", "1D")
+    single_steps = weighed.selectExpr("source", "target", "weight / total AS chance")
+    walks = materialize(single_steps.union(goals))
+    while True:
+        walks = materialize(_twice_as_long(walks))
+        if walks.where(f"target IS NULL AND gain > {TOLERANCE} * chance").isEmpty():
+            break
+    arrived = walks.where("target IS NULL").selectExpr("source state", "least(chance, 1D) chance")
+    return states.join(arrived, "state", "left").fillna({"chance": 0.0})
+
+
+def _twice_as_long(walks: DataFrame) -> DataFrame:
+    """Follow each walk with another. ``gain`` is the part of a chance that is new in this pass."""
+    onward = walks.selectExpr("source AS target", "target AS next_target", "chance AS next_chance")
+    continued = walks.join(broadcast_if_small(onward), "target").selectExpr(
+        "source", "next_target AS target", "0D AS settled", "chance * next_chance AS gain"
+    )
+    arrived = walks.where("target IS NULL").selectExpr("source", "target", "chance", "0D")
+    return (
+        continued.union(arrived)
+        .groupBy("source", "target")
+        .agg(F.expr("sum(settled + gain) AS chance"), F.expr("sum(gain) AS gain"))
+    )

@@ -1,12 +1,13 @@
 """The learning jobs on small made-up inputs whose right answer is known."""
 
 import random
+import string
 from datetime import UTC, date, datetime, timedelta
 
 import duckdb
 import pytest
 
-from dealwright.learning.duplicates import MIN_LETTERS_FOR_TYPOS, similar_companies
+from dealwright.learning.duplicates import similar_companies
 from dealwright.learning.forecast import backtest_lead_volume
 from dealwright.learning.scoring import score_leads
 from dealwright.session import local_table
@@ -14,10 +15,10 @@ from dealwright.sources.tables import read_table
 from tests.helpers import rows_of
 
 
-def matches_among(spark, names):
+def matches_among(spark, names, detail="match_kind"):
     rows = [(number, name, False) for number, name in enumerate(names)]
     companies = local_table(spark, rows, "id bigint, name string, is_deleted boolean")
-    return rows_of(similar_companies(companies), "company_id", "original_id", "match_kind")
+    return rows_of(similar_companies(companies), "company_id", "original_id", detail)
 
 
 def test_names_match_across_typos_legal_forms_and_scripts(spark):
@@ -33,7 +34,7 @@ def test_names_match_across_typos_legal_forms_and_scripts(spark):
         ("Bakery 13", None),
         ("Bakery 123", None),
         ("ABC Ltd", None),
-        ("ABD Ltd", None),
+        ("ABD Ltd", (10, "typo")),
         ("Trading Company", None),
         ("Holding Group", None),
         ("trading company", (12, "same_name")),
@@ -41,8 +42,15 @@ def test_names_match_across_typos_legal_forms_and_scripts(spark):
         (None, None),
         ("?", None),
         ("", None),
-        ("very long " * 500, None),
-        ("very long " * 499 + "very lung", (19, "typo")),
+        ("very long " * 20_000, None),
+        ("very long " * 19_999 + "very lung", (19, "typo")),
+        ("Orion Trading LLC", None),
+        ("Oriom Trading LLC", (21, "typo")),
+        ("Orion Tradng", (21, "typo")),
+        ("Orion Holding Ltd", None),
+        ("Orion Works", None),
+        ("Xorazm Savdo", None),
+        ("Хоразм Савдо", (26, "same_name")),
     ]
     expected = [(at, *match) for at, (_, match) in enumerate(names_and_matches) if match]
     assert matches_among(spark, [name for name, _ in names_and_matches]) == expected
@@ -50,17 +58,38 @@ def test_names_match_across_typos_legal_forms_and_scripts(spark):
 
 def test_matches_are_those_of_comparing_every_pair(unshrunk):
     chance = random.Random(6)
-    names = ["".join(chance.choices("kmn", k=chance.randint(5, 8))) for _ in range(400)]
-    every_pair = f"""
+    names = ["".join(chance.choices("kmn", k=chance.randint(1, 8))) for _ in range(400)]
+    every_pair = """
         WITH named AS (SELECT unnest($names) AS name, generate_subscripts($names, 1) - 1 AS id)
         SELECT b.id, min(a.id) FROM named a JOIN named b ON a.id < b.id
-        WHERE a.name = b.name OR (damerau_levenshtein(a.name, b.name) = 1
-            AND least(length(a.name), length(b.name)) >= {MIN_LETTERS_FOR_TYPOS})
+        WHERE a.name = b.name OR damerau_levenshtein(a.name, b.name) = 1
         GROUP BY b.id ORDER BY b.id"""
     expected = duckdb.execute(every_pair, {"names": names}).fetchall()
     assert [match[:2] for match in matches_among(unshrunk, names)] == expected
 
 
+def test_planted_duplicates_are_found_with_95_percent_precision_and_recall(spark):
+    chance = random.Random(7)
+
+    def invented(size):
+        return "".join(chance.choices(string.ascii_lowercase, k=size)).title()
+
+    def entered_again(name):
+        at = chance.randrange(5)
+        typos = [name[:at] + name[at + 1 :], name[:at] + "e" + name[at:], name.upper()]
+        return chance.choice(["{}", "OOO {}", "{} GmbH"]).format(chance.choice(typos))
+
+    # Sister companies share a stem, and abbreviations are often one letter apart by chance.
+    stems = [invented(chance.randint(6, 12)) for _ in range(300)]
+    firms = [f"{stem} {kind}" for stem in stems for kind in ("Bakery", "Holding", "Motors 24")]
+    names = [*firms, *dict.fromkeys(invented(3) for _ in range(300))]
+    planted = set(enumerate(chance.sample(range(len(firms)), 200), len(names)))
+    names += [entered_again(firms[original]) for _, original in sorted(planted)]
+
+    found = {match[:2] for match in matches_among(spark, names, "similarity") if match[2] >= 0.8}
+    assert len(found & planted) >= 0.95 * max(len(found), len(planted))
+
+
 def test_forecast_learns_the_week_and_neither_an_import_nor_the_test_period(spark):
     first, last = date(2025, 1, 6), date(2025, 4, 28)
     usual = [10, 8, 8, 8, 6, 2, 0]

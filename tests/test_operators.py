@@ -92,8 +92,18 @@ def test_components_follow_long_chains_and_hot_keys(unshrunk):
     assert rows_of(links, "node", "root") == sorted(p for p in roots.items() if p[0] != p[1])
 
 
-@pytest.mark.parametrize("max_direct_states", [100, 0], ids=["solved", "iterated"])
-def test_walk_with_loops_traps_and_dead_ends(spark, max_direct_states):
+def test_walk_that_circles_for_long(spark):
+    states = [(name, name == "won") for name in ("a", "b", "won", "lost")]
+    steps = [("a", "b", 100), ("b", "a", 100), ("a", "lost", 1), ("b", "won", 1)]
+    chances = goal_chances(
+        local_table(spark, states, "state string, is_goal boolean"),
+        local_table(spark, steps, "source string, target string, weight bigint"),
+    )
+    expected = {"a": 100 / 201, "b": 101 / 201, "won": 1, "lost": 0}
+    assert dict(rows_of(chances, "state", "chance")) == pytest.approx(expected, abs=1e-11)
+
+
+def test_walk_with_loops_traps_and_dead_ends(spark):
     weights = {
         "a": {"a": 10**9, "b": 1, "won": 500, "lost": 499},
         "b": {"a": 1, "trap": 98, "won": 1},
@@ -106,7 +116,6 @@ def test_walk_with_loops_traps_and_dead_ends(spark, max_direct_states):
     chances = goal_chances(
         local_table(spark, [(n, n == "won") for n in names], "state string, is_goal boolean"),
         local_table(spark, steps, "source string, target string, weight bigint"),
-        max_direct_states,
     )
     from_a = (0.5 + 0.001 * 0.01) / (1 - 0.001 * 0.01)
     expected = dict.fromkeys(names, 0) | {"won": 1, "a": from_a, "b": 0.01 * from_a + 0.01}
