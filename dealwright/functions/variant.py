@@ -8,6 +8,7 @@ hundreds of them and Spark takes a whole select list of text in a single call.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 Path = Sequence[str | int]
@@ -25,7 +26,8 @@ _KIND_BY_PREFIX = (
     "map('STR', 'string', 'BIG', 'bigint', 'VOI', 'null', 'BOO', 'boolean',"
     " 'DEC', 'double', 'DOU', 'double', 'OBJ', 'object', 'ARR', 'list')"
 )
-_END_MARK = "end of document"
+# Random, so that no text can end in the mark by itself.
+_END_MARK = uuid.uuid4().hex
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 
 

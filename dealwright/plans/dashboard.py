@@ -57,7 +57,7 @@ class Dashboard:
         try:
             result = self._spark.sql(query, dict(parameters or {}))
         except AnalysisException as error:
-            raise StatementRefused(error.getMessage()) from None
+            raise StatementRefused(_without_new_names(error, statement)) from None
         self._require_published_sources(result._jdf.queryExecution().analyzed())
         return result
 
@@ -90,6 +90,12 @@ class Dashboard:
             raise StatementRefused(f"{table.qualifiedName()} is not a published model.")
 
 
+def _without_new_names(error: AnalysisException, statement: str) -> str:
+    """An error's kind and the statement's own words in it. Spark's hints may name raw columns."""
+    details = (value.replace("`", "").strip('"') for value in error.getMessageParameters().values())
+    return ": ".join([str(error.getCondition()), *(d for d in details if d and d in statement)])
+
+
 def _reflects(expression: JavaObject) -> bool:
     return expression.nodeName() in _REFLECTION or any(map(_reflects, _each(expression.children())))
 

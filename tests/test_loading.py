@@ -226,3 +226,9 @@ def test_error_while_planning_is_charged_to_its_own_entity(warehouse, fetcher):
     with pytest.raises(LoadFailed, match="^leads"):
         prepare_load(warehouse, poll, [USERS, LEADS, TASKS]).publish(warehouse)
     assert logged(warehouse)[1:] == [("users", "success", 1), ("leads", "failed", None)]
+
+
+def test_body_cannot_close_the_list_that_it_is_parsed_in(warehouse, fetcher):
+    body = page("leads", lead(1, 1)) + ',"end of document"]<html>'
+    with pytest.raises(BrokenDelivery, match="malformed"):
+        load_entity(warehouse, fetcher.land_attempts(leads=[[body]]), LEADS)
