@@ -68,8 +68,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
         lease=args.lease,
     )
     for result in results:
-        print(f"poll {result.poll_no}: {result.stopped_by or 'loaded'}")
-        _print_models(result.models)
+        _print_run(result)
     _warn_of_full_listings(Warehouse(spark, args.destination))
     return all(result.succeeded for result in results)
 
@@ -110,9 +109,16 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Do what run does as a stream on the landing folder."""
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.destination)
     checkpoint = f"{warehouse.folder.path}/checkpoints/landing"
-    query = watch_landing(landing, warehouse, checkpoint, args.namespaces, ENTITIES, args.every)
-    query.awaitTermination()
-    return True
+    succeeded = True
+
+    def report(result: scheduled.RunResult) -> None:
+        nonlocal succeeded
+        succeeded &= result.succeeded
+        _print_run(result)
+
+    settings = args.namespaces, ENTITIES, args.every, args.lease
+    watch_landing(landing, warehouse, checkpoint, *settings, report).awaitTermination()
+    return succeeded
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -177,9 +183,9 @@ def _load_polls(
     entities: Sequence[Entity],
     load: Callable[[Warehouse, Poll], dict[str, int]],
 ) -> bool:
-    """Load the chosen poll or all new ones. A sound poll makes up for broken ones before it."""
+    """Load the chosen poll or all new ones. A broken poll is a failure, but later ones load."""
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.destination)
-    landed, up_to_date = landing.poll_numbers(), True
+    landed, succeeded = landing.poll_numbers(), True
     if args.poll is not None and args.poll not in landed:
         raise UsageError(f"Poll {args.poll} has not landed in {landing.path}.")
     with warehouse.exclusive(args.run_id, args.lease):
@@ -191,13 +197,13 @@ def _load_polls(
             numbers = [n for n in landed if not loading.has_loaded(warehouse, entities, n)]
         for number in numbers:
             try:
-                summary, up_to_date = load(warehouse, landing.poll(number)), True
+                summary = load(warehouse, landing.poll(number))
             except BrokenDelivery as error:
                 logger.error("%s", error)
-                summary, up_to_date = {}, False
+                summary, succeeded = {}, False
             for table, rows in summary.items():
                 print(f"poll {number}  {table:<48} {rows:>12,}")
-    return up_to_date
+    return succeeded
 
 
 def _entity(args: argparse.Namespace) -> Entity:
@@ -216,6 +222,11 @@ def _warn_of_full_listings(warehouse: Warehouse) -> None:
         logger.warning("The account's API filter is off, so every poll lists all records again.")
 
 
+def _print_run(result: scheduled.RunResult) -> None:
+    print(f"poll {result.poll_no}: {result.stopped_by or 'loaded'}")
+    _print_models(result.models)
+
+
 def _print_models(results: Sequence[build.ModelResult]) -> None:
     for model, status, failed_checks, rows in results:
         figures = "" if rows is None else f"{rows:>14,} rows, {failed_checks} failed checks"
@@ -241,12 +252,12 @@ _OPTIONS = {
     "--destination": dict(required=True, help="the folder of the stored tables"),
     "--poll": dict(type=int, help="load just this poll"),
     "--full-refresh": dict(action="store_true", help="reload from the newest poll alone"),
-    "--run-id": dict(help="names the run in the log; a run that died restarts under its own id"),
+    "--run-id": dict(help="names the run in the log"),
     "--lease-minutes": dict(
         dest="lease",
         type=lambda minutes: timedelta(minutes=float(minutes)),
         default=DEFAULT_LEASE,
-        help="how long other runs stay out if this one dies; must exceed its duration",
+        help="how long other runs stay out if this one dies",
     ),
     "--namespace-suffix": dict(
         dest="namespaces",
@@ -293,7 +304,7 @@ def _parser() -> argparse.ArgumentParser:
     add("build", _build, *writing, "--namespace-suffix")
 
     streaming = ("--destination", "--every", "--drain")
-    add("watch", _watch, "--landing", *streaming, "--namespace-suffix")
+    add("watch", _watch, "--landing", *streaming, "--lease-minutes", "--namespace-suffix")
 
     stream = add("stream", _stream, *streaming)
     stream.add_argument("feed", choices=["lead_changes", "crm_events"])

@@ -1,7 +1,7 @@
 """The destination: datasets and job progress, published together by numbered commit files.
 
     <destination>/data/<dataset>/<table>/stored_part=<id>/*.parquet
-    <destination>/commits/<number>.json
+    <destination>/commits/<thousands>/<number>.json
 
 A commit file lists the parts that make up every dataset. Files that no commit lists are never
 read, so a job can stop at any moment without leaving half a load, and rows, child rows, cursors
@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
+import threading
 import time
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import timedelta
@@ -25,7 +28,14 @@ from dealwright.files import Folder
 from dealwright.session import in_parallel
 from dealwright.sinks.dataset import PART, Dataset, Part
 
-DEFAULT_LEASE = timedelta(hours=2)
+logger = logging.getLogger(__name__)
+
+# How long a run that died keeps others out. A live run renews its lease several times per term.
+DEFAULT_LEASE = timedelta(minutes=10)
+RENEWALS_PER_LEASE = 4
+MIN_RENEWAL_SECONDS = 1
+
+COMMITS_PER_FOLDER = 1000
 
 
 class DestinationBusy(RuntimeError):
@@ -50,15 +60,21 @@ class Warehouse:
         self.datasets: dict[str, Dataset] = {}
         self.progress: dict[str, Any] = {}
         self._version = 0
+        self._lease_token: str | None = None
+        self._lock = threading.Lock()
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the latest commit."""
-        if latest := self.folder.last_matching("commits/*.json"):
-            state = json.loads(self.folder.read_text(latest))
-            self.datasets = {d["name"]: _from_json(self.folder, d) for d in state["datasets"]}
-            self.progress = state["progress"]
-            self._version = state["version"]
+        with self._lock:
+            # A stopped commit can leave the newest folder empty. Early destinations had no folders.
+            folders = [*reversed(self._commit_folders()), "commits"]
+            found = (self.folder.last_matching(f"{folder}/*.json") for folder in folders)
+            if latest := next(filter(None, found), None):
+                state = json.loads(self.folder.read_text(latest))
+                self.datasets = {d["name"]: _from_json(self.folder, d) for d in state["datasets"]}
+                self.progress = state["progress"]
+                self._version = state["version"]
 
     def dataset(
         self,
@@ -83,53 +99,81 @@ class Warehouse:
 
     def commit(self, *datasets: Dataset, **progress: Any) -> None:
         """Publish new versions of datasets and progress values, all at once."""
-        version = self._version + 1
-        all_datasets = {**self.datasets, **{dataset.name: dataset for dataset in datasets}}
-        all_progress = {**self.progress, **progress}
-        state = {
-            "version": version,
-            "progress": all_progress,
-            "datasets": [_to_json(dataset) for dataset in all_datasets.values()],
-        }
-        try:
-            self.folder.create_text(f"commits/{version:010d}.json", json.dumps(state))
-        except FileExistsError as error:
-            raise DestinationBusy(f"Another run has published to {self.folder.path}.") from error
-        self._version, self.datasets, self.progress = version, all_datasets, all_progress
+        with self._lock:
+            holder = self.progress.get("lease") or {}
+            if self._lease_token not in (None, holder.get("token")):
+                raise DestinationBusy(f"Another run has taken over {self.folder.path}.")
+            version = self._version + 1
+            all_datasets = {**self.datasets, **{dataset.name: dataset for dataset in datasets}}
+            all_progress = {**self.progress, **progress}
+            state = {
+                "version": version,
+                "progress": all_progress,
+                "datasets": [_to_json(dataset) for dataset in all_datasets.values()],
+            }
+            name = f"commits/{version // COMMITS_PER_FOLDER:07d}/{version:010d}.json"
+            try:
+                self.folder.create_text(name, json.dumps(state))
+            except FileExistsError as error:
+                raise DestinationBusy(f"Another run has published {error}.") from error
+            self._version, self.datasets, self.progress = version, all_datasets, all_progress
 
     @contextmanager
     def exclusive(self, run_id: str, lease: timedelta = DEFAULT_LEASE) -> Iterator[None]:
-        """Keep other runs from starting while this one works.
+        """Keep other runs, whatever their ids, from starting for as long as this one works.
 
-        A run that died holds the destination until its lease ends or it is started again under
-        the same id. If it was only slow, it finds the next commit number taken and cannot publish.
+        A run that died holds the destination until its lease ends. One that only stalled for that
+        long, and was overtaken, can no longer publish.
         """
+        token, has_ended = uuid.uuid4().hex, threading.Event()
+        pause = max(lease.total_seconds() / RENEWALS_PER_LEASE, MIN_RENEWAL_SECONDS)
+
+        def hold() -> None:
+            until = time.time() + lease.total_seconds()
+            self.commit(lease={"run_id": run_id, "token": token, "until": until})
+
+        def keep_holding() -> None:
+            while not has_ended.wait(pause):
+                try:
+                    hold()
+                except Exception as error:
+                    logger.warning("Run %s could not renew its lease: %s", run_id, error)
+
         self.refresh()
         holder = self.progress.get("lease")
-        if holder and holder["run_id"] != run_id and holder["until"] > time.time():
+        if holder and holder["until"] > time.time():
             raise DestinationBusy(f"Run {holder['run_id']!r} is working on {self.folder.path}.")
-        self.commit(lease={"run_id": run_id, "until": time.time() + lease.total_seconds()})
+        hold()
+        self._lease_token = token
+        renewer = threading.Thread(target=keep_holding, daemon=True)
+        renewer.start()
         try:
             yield
         finally:
+            has_ended.set()
+            renewer.join()
             with suppress(DestinationBusy):
                 self.commit(lease=None)
+            self._lease_token = None
 
     def compact(self) -> None:
         """Fold the small parts of every dataset together. No row changes."""
         self.commit(*in_parallel(self.spark, Dataset.compacted, self.datasets.values()))
 
     def unused_folders(self) -> list[str]:
-        """The parts that are replaced or were never published, for the owner's retention job."""
+        """Old commits, and parts that are replaced or unpublished, for the owner to remove."""
         used = {
             dataset.part_folder(table, part)
             for dataset in self.datasets.values()
             for part in dataset.parts
             for table in part.tables
         }
-        found = self.folder.matching(f"data/*/*/{PART}=*")
+        found = [*self._commit_folders()[:-2], *self.folder.matching(f"data/*/*/{PART}=*")]
         return [f"{self.folder.path}/{name}" for name in found if name not in used]
 
+    def _commit_folders(self) -> list[str]:
+        return self.folder.matching("commits/*[0-9]")
+
 
 def _to_json(dataset: Dataset) -> dict[str, Any]:
     return {

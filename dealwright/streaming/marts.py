@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.entities import FUNNELS, LEADS, USERS, Entity
-from dealwright.plans.batches import poll_numbers
-from dealwright.plans.scheduled import is_due, run_poll
+from dealwright.plans.scheduled import RunResult, is_due, run_poll
 from dealwright.sinks.catalog import Namespaces
-from dealwright.sinks.warehouse import Warehouse
+from dealwright.sinks.warehouse import DEFAULT_LEASE, Warehouse
 from dealwright.sources.landing import Landing
 from dealwright.streaming import runner
 
@@ -26,18 +26,20 @@ def watch_landing(
     namespaces: Namespaces = Namespaces(),
     entities: Sequence[Entity] = MODEL_ENTITIES,
     every: str | None = None,
+    lease: timedelta = DEFAULT_LEASE,
+    report: Callable[[RunResult], object] = lambda result: None,
 ) -> StreamingQuery:
-    """Start running the scheduled job's steps for every poll that lands.
+    """Start running the scheduled job's steps for every poll that lands, and ``report`` each.
 
-    A batch that holds a backlog runs its polls one by one. Each is read through its own folder,
-    because a batch's rows cannot be pruned to one entity and attempt as files can.
+    A batch only signals that files have come. The polls that are due are then run one by one, each
+    from its own folder, because a batch's rows cannot be pruned to one entity as files can.
     """
 
-    def run_new_polls(responses: DataFrame) -> None:
-        for number in poll_numbers(responses):
+    def run_new_polls(_: DataFrame) -> None:
+        for number in (n for n in landing.poll_numbers() if is_due(warehouse, n)):
             run_id = f"poll_{number}"
-            with warehouse.exclusive(run_id):
+            with warehouse.exclusive(run_id, lease):
                 if is_due(warehouse, number):
-                    run_poll(warehouse, landing.poll(number), run_id, entities, namespaces)
+                    report(run_poll(warehouse, landing.poll(number), run_id, entities, namespaces))
 
     return runner.start(landing.stream().select("poll_no"), run_new_polls, checkpoint, every)

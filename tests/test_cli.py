@@ -94,9 +94,19 @@ def test_build_fails_if_a_model_fails(call, fetcher):
 def test_watch_works_off_a_backlog_poll_by_poll(call, fetcher, warehouse):
     fetcher.land_attempts(users=[[CUT_OFF_BODY]])
     fetcher.land(**CLEAN_POLL)
-    assert call("watch", "--drain")[0] == 0
+    assert call("watch", "--drain")[0] == 1
     assert rows_of(warehouse.read("mart_leads_by_stage")) == CLEAN_STAGE_REPORT
-    assert call("run") == (0, [])
+    assert call("watch", "--drain", "--lease-minutes", "1") == call("run") == (0, [])
+
+    fetcher.land(leads=FAULTY_DEALS)
+    assert call("watch", "--drain")[0] == 1
+
+
+def test_sound_poll_does_not_hide_a_broken_one_before_it(call, fetcher):
+    fetcher.land_attempts(leads=[[CUT_OFF_BODY]])
+    fetcher.land(leads=CLEAN_DEALS[:1])
+    assert call("load-all") == (1, [["poll", "2", "leads", "1"]])
+    assert call("load-all") == (0, [])
 
 
 @pytest.mark.parametrize(

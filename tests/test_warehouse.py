@@ -1,15 +1,18 @@
 import random
+import time
 from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from dealwright.files import Folder
 from dealwright.operators.nested import LayoutError
 from dealwright.plans.batches import append_batch, write_with_children
 from dealwright.session import local_table
 from dealwright.sinks import catalog
 from dealwright.sinks import dataset as dataset_module
+from dealwright.sinks import warehouse as warehouse_module
 from dealwright.sinks.sorted_files import write_sorted
 from dealwright.sinks.warehouse import DestinationBusy, NoSuchTable, Warehouse
 from tests.helpers import rows_of
@@ -116,13 +119,40 @@ def test_runs_do_not_overlap(spark, warehouse):
         other.commit(note="allowed")
 
 
+def test_live_run_keeps_its_lease_even_against_its_own_id(spark, warehouse):
+    with warehouse.exclusive("same", lease=timedelta(seconds=3)):
+        time.sleep(3.5)
+        with pytest.raises(DestinationBusy):
+            with Warehouse(spark, warehouse.folder.path).exclusive("same"):
+                pass
+        warehouse.commit(note="still mine")
+
+
+def test_opening_lists_only_the_newest_commits(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "COMMITS_PER_FOLDER", 3)
+    for number in range(11):
+        warehouse.commit(number=number)
+    (tmp_path / "destination/commits/0000004").mkdir()
+    listed, last_matching = [], Folder.last_matching
+
+    def counting(folder, pattern):
+        listed.extend(folder.matching(pattern))
+        return last_matching(folder, pattern)
+
+    monkeypatch.setattr(Folder, "last_matching", counting)
+    assert Warehouse(spark, warehouse.folder.path).progress == {"number": 10}
+    assert len(listed) == len(warehouse.unused_folders()) == 3
+
+
 def test_run_that_outlives_its_lease_cannot_publish(spark, warehouse):
     other = Warehouse(spark, warehouse.folder.path)
     with warehouse.exclusive("slow", lease=timedelta(0)):
         with other.exclusive("next"):
             other.commit(note="next")
-        with pytest.raises(DestinationBusy):
-            warehouse.commit(note="slow")
+        for _ in range(2):
+            with pytest.raises(DestinationBusy):
+                warehouse.commit(note="slow")
+            warehouse.refresh()
     assert Warehouse(spark, warehouse.folder.path).progress["note"] == "next"
 
 
