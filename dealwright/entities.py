@@ -30,6 +30,7 @@ class Entity:
             exist from the first load on. Everything else is discovered from the records.
         converted: The ``table.column`` names that also take values sent in another JSON type:
             digits in quotes for a bigint column, any scalar for a string column.
+        by_day: Whether appended records are stored in one folder per UTC day of their cursor.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Entity:
     incremental: bool = True
     declared: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     converted: tuple[str, ...] = ()
+    by_day: bool = False
 
     def __post_init__(self):
         if self.key_type not in ("bigint", "string"):
@@ -168,6 +170,7 @@ EVENTS = Entity(
     cursor="created_at",
     key_type="string",
     declared={"events": _columns(string="type entity_type", bigint="entity_id created_by")},
+    by_day=True,
 )
 
 INCREMENTAL_ENTITIES = (LEADS, CONTACTS, COMPANIES, TASKS, EVENTS)

@@ -36,6 +36,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted_text(text: str) -> str:
+    """Text in quotes, for the places where SQL takes no expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text_literal(text: str) -> str:
     """Any text as a SQL literal that no parser setting can reinterpret."""
     if _PLAIN_KEY.fullmatch(text):

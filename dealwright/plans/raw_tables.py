@@ -19,7 +19,7 @@ from dealwright.operators.incremental import Cursor
 from dealwright.operators.nested import Layout, LayoutError
 from dealwright.operators.shapes import Leaf, collect_leaves
 from dealwright.session import cached, local_table, union_all
-from dealwright.sinks.dataset import PART, Dataset
+from dealwright.sinks.dataset import DAY, PART, Dataset
 from dealwright.sinks.warehouse import Warehouse
 
 # Where a root row was delivered; `_list_idx` is its position in that response.
@@ -28,7 +28,7 @@ RESPONSE_ID = "_response_id"
 
 _ROOT_LINEAGE = {POLL_NO: "int", RESPONSE_ID: "bigint"}
 _COMMON_LINEAGE = {nested.LIST_IDX: "int", nested.LOAD_ID: "string", nested.ROW_ID: "string"}
-LINEAGE = (*_ROOT_LINEAGE, *nested.CHILD_LINEAGE, PART)
+LINEAGE = (*_ROOT_LINEAGE, *nested.CHILD_LINEAGE, PART, DAY)
 
 _TYPES = {
     "string": T.StringType(),
@@ -50,7 +50,8 @@ def empty_dataset(warehouse: Warehouse, entity: Entity) -> Dataset:
     """An entity's dataset before its first load: the declared tables, without rows."""
     key = [entity.key] if entity.write_rule is WriteRule.MERGE else []
     schemas = declared_schemas(entity)
-    return Dataset(warehouse.folder, entity.name, key, entity.cursor, schemas=schemas)
+    day = DAY if entity.by_day and entity.write_rule is WriteRule.APPEND else None
+    return Dataset(warehouse.folder, entity.name, key, entity.cursor, day, schemas=schemas)
 
 
 def stored_dataset(warehouse: Warehouse, entity: Entity) -> Dataset:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,7 +17,7 @@ from dealwright.entities import ACCOUNT, ENTITIES, Entity
 from dealwright.plans.build import ModelResult, all_passed, build_models, name_raw_tables
 from dealwright.plans.loading import BrokenDelivery, prepare_load
 from dealwright.sinks.catalog import Namespaces
-from dealwright.sinks.warehouse import DEFAULT_LEASE, NoSuchTable, Warehouse
+from dealwright.sinks.warehouse import DEFAULT_LEASE, Warehouse
 from dealwright.sources.landing import Landing, Poll
 
 logger = logging.getLogger(__name__)
@@ -98,11 +97,11 @@ def run_poll(
             load.publish(warehouse, **progress)
         except BrokenDelivery as error:
             logger.error("Run %s stopped: %s", run_id, error)
-            # The staging views, once there are any, show whatever was loaded before the stop.
-            with suppress(NoSuchTable):
-                name_raw_tables(warehouse, namespaces)
             return RunResult(poll.number, stopped_by=str(error))
-    name_raw_tables(warehouse, namespaces)
+        finally:
+            name_raw_tables(warehouse, namespaces)
+    else:
+        name_raw_tables(warehouse, namespaces)
     models = build_models(warehouse, namespaces, poll.number, unbuilt_poll=None)
     return RunResult(poll.number, models=models)
 

@@ -64,13 +64,6 @@ def write_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_leads(spark, data_dir).read("leads").select(*MERGED_LEAD)
 
 
-def compact_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same deals after the maintenance job has folded their loads together."""
-    warehouse = merged_leads(spark, data_dir)
-    warehouse.compact()
-    return warehouse.read("leads").select(*MERGED_LEAD)
-
-
 def write_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags after upserting every poll's changes to their deals."""
     leads, changes = read_tables(spark, data_dir, "crm_leads", "lead_changes")

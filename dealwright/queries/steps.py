@@ -53,7 +53,7 @@ def raw_leads_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserted deals as SQL reads them from the raw namespace."""
     warehouse, namespace = merged_leads(spark, data_dir), scratch.new_namespaces().raw
     catalog.create_namespaces(warehouse, namespace)
-    catalog.publish_current_rows(warehouse.dataset("leads"), "leads", namespace)
+    catalog.publish_current_rows(warehouse.dataset("leads"), namespace)
     return spark.table(catalog.qualified(namespace, "leads")).select(*MERGED_LEAD)
 
 

@@ -2,7 +2,8 @@
 
 Plain Parquet has no upsert, and rewriting a large table for every small batch would cost more
 than everything else together. So each write adds one *part* with just the batch, and reading a
-keyed dataset drops the rows whose key has come again in a later part.
+keyed dataset drops the rows whose key has come again in a later part. Its first part, the *base*,
+is bucketed by the key, so that only the later parts are shuffled for this.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,18 +24,24 @@ from dealwright.files import Folder
 from dealwright.functions.times import SECONDS_PER_DAY, utc_day
 from dealwright.functions.variant import quoted
 from dealwright.operators.nested import ROOT_ID, LayoutError
-from dealwright.session import in_parallel, is_small, local_table, materialize
+from dealwright.session import in_parallel, is_small, local_table, materialize, union_all
+from dealwright.sinks import buckets
+from dealwright.sinks.buckets import Buckets
 
-# The partition column. A Hive metastore cannot filter on names that start with an underscore.
+# The partition columns. A Hive metastore cannot filter on names that start with an underscore.
 PART = "stored_part"
+DAY = "stored_day"
 
 # A dataset folds its newest parts into one when it has more than this many. Reading a keyed one
 # joins against its parts, while appended parts only lengthen the listing and the commit file.
 MAX_KEYED_PARTS = 16
 MAX_APPENDED_PARTS = 256
 
-# Up to this size, a batch that is laid out by day takes longer to open its files than to fill them.
-SMALL_BATCH_ROWS = 200_000
+# In a batch laid out by day, this many input tasks share one file per day.
+TASKS_PER_DAY_FILE = 16
+
+# A cursor value outside the years 1900 to 9999 goes into the folder of the nearest day inside.
+DATED_SECONDS = (-2_208_988_800, 253_402_300_799)
 
 
 @dataclass(frozen=True)
@@ -41,9 +49,13 @@ class Part:
     """One write: a folder in each of the tables it fed. Ids sort in the order of writing."""
 
     id: str
-    tables: Sequence[str]
+    tables: Sequence[str] = field(hash=False)
     size: int
     high_water: int | None
+    buckets: int = 0
+
+
+type Parts = tuple[Part, ...]
 
 
 @dataclass(frozen=True)
@@ -60,6 +72,8 @@ class Dataset:
             child rows. Only a key of several columns may hold nulls. Without one, writes append.
         cursor: The integer column whose greatest stored value is the `high_water` mark.
         day_column: If set, root rows are laid out in one folder per UTC day of the cursor.
+        version: If set, a key's row that is greatest in these columns counts, whenever it was
+            written. Such a dataset has no child tables.
         origins: For the loader, which source field each joined table or column name stands for.
     """
 
@@ -68,6 +82,7 @@ class Dataset:
     key: Sequence[str] = ()
     cursor: str | None = None
     day_column: str | None = None
+    version: Sequence[str] = ()
     schemas: Mapping[str, StructType] = field(default_factory=dict)
     parts: Sequence[Part] = ()
     origins: Mapping[str, list[str]] = field(default_factory=dict)
@@ -79,14 +94,37 @@ class Dataset:
     def read(self, table: str | None = None) -> DataFrame:
         """The current rows of the root table, or of a child table."""
         table = table or self.name
-        rows = self._scan(table, [self.part_folder(table, p) for p in self.parts_of(table)])
-        if self.key and len(self.parts) > 1:
-            # The oldest part replaces nothing, so only the keys of the small later parts are read.
-            later = self._scan(self.name, [self.part_folder(self.name, p) for p in self.parts[1:]])
-            rows = rows.alias("stored").join(
-                later.alias("later"), F.expr(self.replaced_condition(table)), "left_anti"
-            )
-        return rows.drop(PART)
+        scan = cache(self._scan_parts)
+
+        def current(stored: Parts, rivals: list[Parts]) -> DataFrame:
+            rows, is_replaced = scan(table, stored).alias("stored"), self.replaced_condition(table)
+            for parts in rivals:
+                rival = scan(self.name, parts).alias("rival")
+                rows = rows.join(rival, F.expr(is_replaced), "left_anti")
+            return rows.drop(PART)
+
+        return union_all(current(*layer) for layer in self.layers(table))
+
+    def layers(self, table: str) -> list[tuple[Parts, list[Parts]]]:
+        """The groups of parts that are scanned together, each with those that can replace its rows.
+
+        A bucketed base is a group of its own. Without a `version` it replaces nothing.
+        """
+        base, later = tuple(self.parts[:1]), tuple(self.parts[1:])
+        if not (self.key and later):
+            return [(tuple(self.parts_of(table)), [])]
+        # The base comes first, so that its buckets set the partitioning of both joins.
+        rivals_of_later = [base] * bool(self.version) + [later] * (len(later) > 1)
+        layers = [(base, [later]), (later, rivals_of_later)]
+        own = [(tuple(p for p in parts if table in p.tables), rivals) for parts, rivals in layers]
+        return [layer for layer in own if layer[0]] or [((), [])]
+
+    def rows_with_keys_of(self, batch: DataFrame) -> DataFrame:
+        """The current root rows that share a key with a batch, which is sent to their buckets."""
+        keys = batch.select(*map(quoted, self.key))
+        if layout := self.buckets_of(self.name, self.parts):
+            keys = layout.arranged(keys)
+        return self.read().join(keys, list(self.key), "left_semi")
 
     def boundary_keys(self, key: str) -> DataFrame:
         """The keys on the high-water mark, from only the folders that can hold one.
@@ -97,7 +135,8 @@ class Dataset:
         mark = self.high_water
         folders = [self.part_folder(self.name, p) for p in self.parts if p.high_water == mark]
         if self.day_column:
-            day = date(1970, 1, 1) + timedelta(days=mark // SECONDS_PER_DAY)
+            seconds = sorted([*DATED_SECONDS, mark])[1]
+            day = date(1970, 1, 1) + timedelta(days=seconds // SECONDS_PER_DAY)
             folders = [f"{folder}/{self.day_column}={day}" for folder in folders]
         on_the_mark = self._scan(self.name, folders).where(f"{quoted(self.cursor)} = {mark}")
         keys = on_the_mark.select(quoted(key))
@@ -109,14 +148,14 @@ class Dataset:
         """Add a batch: the root table alone, or it and its child tables by name.
 
         With a key this is an upsert, and the batch must hold each key once. Passing the batch's
-        greatest cursor value, if it is known, saves reading it back.
+        greatest cursor value, if it is known, saves observing it.
         """
         tables = {self.name: tables} if isinstance(tables, DataFrame) else dict(tables)
         written = self._add_part(tables, high_water, after=self.parts)
         # A table laid out by day is an archive, whose files move only when `compacted` is called.
         most_parts = MAX_KEYED_PARTS if self.key else MAX_APPENDED_PARTS
         is_fragmented = len(written.parts) > most_parts and not self.day_column
-        return written.compacted() if is_fragmented else written
+        return written.compacted() if is_fragmented or written._outgrew_buckets() else written
 
     def emptied(self) -> Dataset:
         """The same dataset without rows, tables or cursor."""
@@ -164,50 +203,75 @@ class Dataset:
     def part_folder(self, table: str, part: Part) -> str:
         return f"{self.table_folder(table)}/{PART}={part.id}"
 
+    def buckets_of(self, table: str, parts: Sequence[Part]) -> Buckets | None:
+        """How a table is bucketed in the first of some parts, if it is."""
+        if parts and parts[0].buckets:
+            return Buckets(self.key[0] if table == self.name else ROOT_ID, parts[0].buckets)
+        return None
+
     def replaced_condition(self, table: str) -> str:
-        """SQL that is true if the root row ``later`` replaces the table's row ``stored``."""
+        """SQL that is true if the root row ``rival`` replaces the table's row ``stored``."""
         owner = self.key if table == self.name else [ROOT_ID]
         equals = "=" if len(self.key) == 1 else "<=>"
         same_key = [
-            f"stored.{quoted(ours)} {equals} later.{quoted(theirs)}"
-            for ours, theirs in zip(owner, self.key, strict=True)
+            f"stored.{quoted(ours)} {equals} rival.{quoted(theirs)}"
+            for ours, theirs in zip(owner, self.key)
         ]
-        return " AND ".join([*same_key, f"stored.{PART} < later.{PART}"])
+        older, newer = (
+            ", ".join(f"{side}.{quoted(name)}" for name in (*self.version, PART))
+            for side in ("stored", "rival")
+        )
+        return " AND ".join([*same_key, f"({older}) < ({newer})"])
 
     def _add_part(
         self, tables: dict[str, DataFrame], high_water: int | None, after: Sequence[Part]
     ) -> Dataset:
         if self.day_column:
-            tables[self.name], high_water = self._arranged_by_day(tables[self.name])
+            tables[self.name] = self._arranged_by_day(tables[self.name])
         wider = self.widened({table: rows.schema for table, rows in tables.items()})
         number = int(self.parts[-1].id.partition("-")[0]) + 1 if self.parts else 1
-        part = Part(f"{number:08d}-{uuid.uuid4().hex[:12]}", list(tables), 0, None)
+        count = buckets.bucket_count(tables[self.name]) if len(self.key) == 1 and not after else 0
+        part = Part(f"{number:08d}-{uuid.uuid4().hex[:12]}", list(tables), 0, None, count)
+        observed = Observation() if self.cursor and high_water is None else None
 
         def save(table: str) -> None:
-            by_day = self.day_column if table == self.name else None
-            path = f"{self.folder.path}/{self.part_folder(table, part)}"
-            tables[table].write.parquet(path, partitionBy=by_day)
+            rows, path = tables[table], f"{self.folder.path}/{self.part_folder(table, part)}"
+            layout, is_root = self.buckets_of(table, [part]), table == self.name
+            rows = layout.arranged(rows) if layout else rows
+            if observed and is_root:
+                rows = rows.observe(observed, F.max(quoted(self.cursor)).alias("high_water"))
+            if layout:
+                layout.write(rows, path)
+            else:
+                rows.write.parquet(path, partitionBy=self.day_column if is_root else None)
 
         in_parallel(self.folder.spark, save, tables)
-        root_folder = self.part_folder(self.name, part)
-        if self.cursor and high_water is None:
-            written = wider._scan(self.name, [root_folder])
-            high_water = written.agg(F.max(quoted(self.cursor))).first()[0]
-            if high_water is None:
-                return dataclasses.replace(wider, parts=after)
-        part = dataclasses.replace(part, size=self.folder.size(root_folder), high_water=high_water)
+        if observed and (high_water := observed.get["high_water"]) is None:
+            return dataclasses.replace(wider, parts=after)
+        size = self.folder.size(self.part_folder(self.name, part))
+        part = dataclasses.replace(part, size=size, high_water=high_water)
         return dataclasses.replace(wider, parts=(*after, part))
 
-    def _arranged_by_day(self, rows: DataFrame) -> tuple[DataFrame, int | None]:
-        """The rows with their day, shuffled so that a day gets few files, and their high water."""
-        cursor = F.col(quoted(self.cursor))
-        count, high_water = rows.agg(F.count("*"), F.max(cursor)).first()
-        dated = rows.withColumn(self.day_column, utc_day(cursor))
-        if count <= SMALL_BATCH_ROWS:
-            tasks = self.folder.spark.sparkContext.defaultParallelism
-            return dated.repartition(tasks, self.day_column), high_water
-        # Rebalancing sizes the tasks by bytes, and so spreads a very large day over several.
-        return dated.hint("rebalance", self.day_column), high_water
+    def _arranged_by_day(self, rows: DataFrame) -> DataFrame:
+        """The rows with their day, shuffled so that a day gets few files, and a large one many."""
+        first, last = map(F.lit, DATED_SECONDS)
+        day = utc_day(F.least(F.greatest(quoted(self.cursor), first), last))
+        writer = F.floor(F.spark_partition_id() / TASKS_PER_DAY_FILE)
+        tasks = self.folder.spark.sparkContext.defaultParallelism
+        return rows.withColumn(self.day_column, day).repartition(tasks, self.day_column, writer)
+
+    def _outgrew_buckets(self) -> bool:
+        """Whether the later parts are too large for the tasks that the base's buckets give them."""
+        room = sum(part.buckets for part in self.parts[:1]) * buckets.BUCKET_BYTES
+        return 0 < room < sum(part.size for part in self.parts[1:])
+
+    def _scan_parts(self, table: str, parts: Parts) -> DataFrame:
+        folders = [self.part_folder(table, part) for part in parts]
+        if layout := self.buckets_of(table, parts):
+            path = f"{self.folder.path}/{folders[0]}"
+            rows = layout.read(self.folder.spark, path, self.schemas[table].fields)
+            return rows.withColumn(PART, F.lit(parts[0].id))
+        return self._scan(table, folders)
 
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         spark, root = self.folder.spark, self.folder.path

@@ -82,9 +82,11 @@ class Warehouse:
         key: Sequence[str] = (),
         cursor: str | None = None,
         day_column: str | None = None,
+        version: Sequence[str] = (),
     ) -> Dataset:
         """The published dataset of that name, or an empty one with these settings."""
-        return self.datasets.get(name) or Dataset(self.folder, name, key, cursor, day_column)
+        empty = Dataset(self.folder, name, key, cursor, day_column, version)
+        return self.datasets.get(name, empty)
 
     def dataset_of(self, table: str) -> Dataset:
         """The dataset that a root or child table belongs to."""
@@ -181,6 +183,7 @@ def _to_json(dataset: Dataset) -> dict[str, Any]:
         "key": dataset.key,
         "cursor": dataset.cursor,
         "day_column": dataset.day_column,
+        "version": dataset.version,
         "schemas": {table: schema.jsonValue() for table, schema in dataset.schemas.items()},
         "parts": [dataclasses.asdict(part) for part in dataset.parts],
         "origins": dataset.origins,

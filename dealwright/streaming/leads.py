@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealwright.functions import crm
-from dealwright.operators.incremental import latest_per_key, rows_with_keys_of
+from dealwright.operators.incremental import latest_per_key
 from dealwright.session import cached, local_table, side_by_side, union_all
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.streaming import runner
@@ -22,7 +24,7 @@ _VERSION = ["updated_at", "seq"]
 def store_leads(warehouse: Warehouse, leads: DataFrame) -> None:
     """Store the deals that a stream of changes starts from."""
     unchanged = leads.withColumn("seq", F.lit(None).cast("bigint"))
-    warehouse.commit(warehouse.dataset(LEADS, key=["id"]).replace(unchanged))
+    warehouse.commit(warehouse.dataset(LEADS, key=["id"], version=_VERSION).replace(unchanged))
     if STAGE_COUNTS in warehouse.datasets:
         count_stages(warehouse)
 
@@ -44,30 +46,24 @@ def upsert_changes(
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Upsert the changes that are newer than the stored versions, and adjust the counts by them.
+    """Upsert each deal's newest change, and adjust the counts, if any are kept, by them.
 
-    A streaming aggregate cannot take a deal out of its old group. So the versions that a batch
-    replaces are subtracted, and deals and counts are published together.
+    The greatest version wins on reading, so the upsert alone never looks at the stored deals. A
+    streaming aggregate cannot take a deal out of its old group, though. For the counts, the
+    versions that a batch replaces are looked up and subtracted, and both are published together.
     """
     warehouse.refresh()
-    leads = warehouse.datasets[LEADS]
-    with cached(latest_per_key(changes, ["id"], _VERSION)) as newest:
-        lookup = rows_with_keys_of(leads.read(), newest, "id").select(
-            "id", *_VERSION, "responsible_user_id", *crm.STAGE, "is_deleted"
-        )
-        with cached(lookup) as stored:
-            versions = stored.select("id", F.struct(*_VERSION).alias("stored_version"))
-            newer = (
-                newest.join(versions, "id", "left")
-                .where(F.coalesce(F.struct(*_VERSION) > F.col("stored_version"), F.lit(True)))
-                .drop("stored_version")
-            )
-            writes = [lambda: leads.write(newer)]
-            if counts := warehouse.datasets.get(STAGE_COUNTS):
-                replaced = stored.join(newer.select("id"), "id", "left_semi")
-                terms = [counts.read(), _contributions(newer, 1), _contributions(replaced, -1)]
-                writes.append(lambda: counts.replace(_summed(terms)))
-            warehouse.commit(*side_by_side(warehouse.spark, writes))
+    leads = replace(warehouse.datasets[LEADS], version=_VERSION)
+    counts, newest = warehouse.datasets.get(STAGE_COUNTS), latest_per_key(changes, ["id"], _VERSION)
+    if counts is None:
+        warehouse.commit(leads.write(newest))
+        return
+    counted = ["id", *_VERSION, "responsible_user_id", *crm.STAGE, "is_deleted"]
+    with cached(newest), cached(leads.rows_with_keys_of(newest).select(*counted)) as before:
+        after = latest_per_key(before.union(newest.select(*counted)), ["id"], _VERSION)
+        summed = _summed([counts.read(), _contributions(after, 1), _contributions(before, -1)])
+        writes = [lambda: leads.write(newest), lambda: counts.replace(summed)]
+        warehouse.commit(*side_by_side(warehouse.spark, writes))
 
 
 def _contributions(leads: DataFrame, each: int) -> DataFrame:

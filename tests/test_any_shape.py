@@ -12,6 +12,7 @@ from dealwright.entities import Entity, WriteRule
 from dealwright.operators import shapes
 from dealwright.operators.evolution import values_of_type
 from dealwright.operators.nested import LayoutError, split_typed
+from dealwright.plans.build import name_raw_tables
 from dealwright.plans.loading import LoadFailed, load_all, load_entity
 from dealwright.plans.raw_tables import LINEAGE
 from dealwright.session import in_parallel
@@ -152,3 +153,14 @@ def test_two_paths_of_one_name_are_refused_across_loads(spark, warehouse, fetche
     reopened = Warehouse(spark, warehouse.folder.path)
     with pytest.raises(LoadFailed, match="a__b"):
         load_entity(reopened, fetcher.land(things=[{"id": 2, "a__b": value}]), THINGS)
+
+
+def test_later_tables_and_columns_get_sql_names(spark, warehouse, fetcher, namespaces):
+    for number, fields in enumerate([{"${x}": 0}, {}, {"new one": 2, "a.b": [7]}]):
+        load_entity(warehouse, fetcher.land(things=[{"id": number, **fields}]), THINGS)
+        name_raw_tables(warehouse, namespaces)
+    things, listed, log = (
+        spark.table(f"{namespaces.raw}.{name}") for name in ("things", "things__a_x2e_b", "etl_run_log")
+    )
+    assert rows_of(things, "id", "${x}", "new one") == [(0, 0, None), (1, None, None), (2, None, 2)]
+    assert (rows_of(listed, "_root_id", "value"), log.count()) == ([(2, 7)], 3)

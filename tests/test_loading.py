@@ -232,3 +232,10 @@ def test_body_cannot_close_the_list_that_it_is_parsed_in(warehouse, fetcher):
     body = page("leads", lead(1, 1)) + ',"end of document"]<html>'
     with pytest.raises(BrokenDelivery, match="malformed"):
         load_entity(warehouse, fetcher.land_attempts(leads=[[body]]), LEADS)
+
+
+def test_events_are_stored_by_day_whatever_their_times(warehouse, fetcher, tmp_path):
+    events = [{"id": str(at), "created_at": at} for at in (-(2**62), 86_400, 2**62)]
+    assert [load_entity(warehouse, fetcher.land(events=events), EVENTS) for _ in "12"] == [3, 0]
+    days = sorted(folder.name.partition("=")[2] for folder in tmp_path.rglob("stored_day=*"))
+    assert days == ["1900-01-01", "1970-01-02", "9999-12-31"]

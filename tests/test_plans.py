@@ -7,7 +7,8 @@ from dealwright import session
 from dealwright.operators.incremental import latest_per_key
 from dealwright.plans.batches import cursor_of
 from dealwright.queries import changes, models, pages, quality, reports
-from dealwright.session import materialize, scratch_folder
+from dealwright.session import cached, materialize, scratch_folder
+from dealwright.sinks import buckets, catalog
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.sources.tables import read_table
 from tests.helpers import physical_plan, rows_of
@@ -91,6 +92,36 @@ def test_boundary_keys_of_a_large_table_are_broadcast_only_if_few(
     assert accepted.count() == 50_000 - on_the_mark
 
 
+def shuffled_scans(node, is_shuffled=False):
+    """For each bucketed scan below a physical plan node, whether an exchange lies above it."""
+    if node.nodeName().startswith("Scan") and node.relation().bucketSpec().isDefined():
+        yield is_shuffled
+    for at in range(node.children().size()):
+        below = node.children().apply(at)
+        yield from shuffled_scans(below, is_shuffled or "Exchange" in node.nodeName())
+
+
+@pytest.mark.parametrize("version", [(), ("at",)])
+def test_base_of_an_upserted_table_is_never_shuffled(
+    unshrunk, tmp_path, namespaces, monkeypatch, version
+):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 30_000)
+    warehouse = Warehouse(unshrunk, str(tmp_path))
+    stored = warehouse.dataset("t", ["id"], version=version)
+    for at, step in enumerate((1, 500, 700)):
+        stored = stored.write(unshrunk.range(0, 5000, step, 1).withColumn("at", F.lit(at)))
+    catalog.create_namespaces(warehouse, namespaces.raw)
+    catalog.publish_current_rows(stored, namespaces.raw)
+
+    assert [part.buckets > 1 for part in stored.parts] == [True, False, False]
+    with cached(unshrunk.range(3495, 3505).repartition("id")) as batch:
+        reads = stored.read(), unshrunk.table(f"{namespaces.raw}.t"), stored.rows_with_keys_of(batch)
+        for rows, count in zip(reads, (5000, 5000, 10)):
+            plan = rows._jdf.queryExecution().executedPlan().executedPlan()
+            assert set(shuffled_scans(plan)) == {False}
+            assert (rows.count(), rows_of(rows.where("id = 3500"))) == (count, [(3500, 2)])
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
     other = spark.newSession()
     other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -66,7 +66,6 @@ STATEMENTS = {
     changes.write_append: changes_sql.APPENDED_EVENTS,
     changes.sort_by_cursor: changes_sql.CHANGES_IN_CURSOR_ORDER,
     changes.lead_history: changes_sql.LEAD_PERIODS,
-    changes.compact_raw_tables: changes_sql.MERGED_LEADS,
     pages.scan_paged_json: pages_sql.PAGE_RECORDS,
     pages.validate_responses: pages_sql.RESPONSE_VERDICTS,
     pages.page_chain_gaps: pages_sql.MISSING_NEXT_PAGES,

@@ -38,7 +38,7 @@ def test_upserts_and_compactions_agree_with_a_dictionary(spark, warehouse, names
     assert rows_of(reopened.read("t__items"), "_root_id", "value") == children
 
     catalog.create_namespaces(reopened, namespaces.raw)
-    catalog.publish_current_rows(reopened.dataset("t"), "t__items", namespaces.raw)
+    catalog.publish_current_rows(reopened.dataset("t"), namespaces.raw)
     assert rows_of(spark.table(f"{namespaces.raw}.t__items"), "_root_id", "value") == children
 
 
@@ -88,9 +88,7 @@ def test_unknown_table_is_reported(warehouse):
         warehouse.read("leads")
 
 
-@pytest.mark.parametrize("small_batch_rows", [0, 100])
-def test_appends_are_laid_out_by_day(spark, warehouse, tmp_path, monkeypatch, small_batch_rows):
-    monkeypatch.setattr(dataset_module, "SMALL_BATCH_ROWS", small_batch_rows)
+def test_appends_are_laid_out_by_day(spark, warehouse, tmp_path):
     events = warehouse.dataset("events", cursor="at", day_column="day")
     for batch in ([("a", -1), ("b", 86_399)], [("b", 86_399), ("c", 86_399), ("d", 86_400)], []):
         events = append_batch(events, local_table(spark, batch, "id string, at bigint"), "id")
