@@ -12,9 +12,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.entities import ENTITIES, Entity, WriteRule
-from dealwright.plans import build, loading, scheduled
+from dealwright.plans import build, delivery, loading, scheduled
 from dealwright.plans.dashboard import Dashboard, StatementRefused
-from dealwright.plans.export import export
+from dealwright.plans.export import export, parsed_tables
 from dealwright.plans.loading import BrokenDelivery, LoadFailed
 from dealwright.session import build_session
 from dealwright.sinks.catalog import Namespaces
@@ -100,6 +100,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     with warehouse.exclusive(args.run_id, args.lease):
         build.name_raw_tables(warehouse, args.namespaces)
         results = build.build_models(warehouse, args.namespaces)
+        if args.events:
+            build.build_event_fact(warehouse, parsed_tables(warehouse)["crm_events"], args.namespaces)
     _print_models(results)
     return build.all_passed(results)
 
@@ -141,11 +143,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Copy the star schema and the marts to the configured relational database."""
+    """Bring tables up to date in the configured database; by default the star schema and marts."""
     database = Database.from_settings(spark)
     if database is None:
         raise UsageError(f"Name the database with --conf {JDBC_SETTINGS}url=...")
-    print(*build.deliver(Warehouse(spark, args.destination), database), sep="\n")
+    warehouse = Warehouse(spark, args.destination)
+    tables = [*args.tables, *(delivery.raw_table_names(warehouse) if args.raw else ())]
+    print(*delivery.deliver(warehouse, database, tables), sep="\n")
     return True
 
 
@@ -299,7 +303,8 @@ def _parser() -> argparse.ArgumentParser:
     declaring.add_argument("--key-type", default="bigint", choices=["bigint", "string"])
     declaring.add_argument("--cursor", help="an integer field that rises as records change")
 
-    add("build", _build, *writing, "--namespace-suffix")
+    rebuild = add("build", _build, *writing, "--namespace-suffix")
+    rebuild.add_argument("--events", action="store_true", help="also rebuild fct_events")
 
     streaming = ("--destination", "--every", "--drain")
     add("watch", _watch, "--landing", *streaming, "--lease-minutes", "--namespace-suffix")
@@ -311,7 +316,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, "--destination", "--namespace-suffix", "--output", "--show")
     sql.add_argument("statement")
 
-    add("deliver", _deliver, "--destination")
+    deliver = add("deliver", _deliver, "--destination")
+    deliver.add_argument("tables", nargs="*", help="any models, raw tables or etl_run_log")
+    deliver.add_argument("--raw", action="store_true", help="every raw table and the run log")
+
     add("compact", _compact, *writing, "--namespace-suffix")
     add("export", _export, "--destination").add_argument("folder", help="where to write")
 

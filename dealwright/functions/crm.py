@@ -32,11 +32,10 @@ def is_open() -> Column:
     return ~F.coalesce(is_won() | is_lost(), F.lit(False))
 
 
-def stage_key() -> Column:
+def stage_key(prefix: str = "") -> Column:
     """The funnel and stage ids joined by a hyphen; null if either is, so that checks notice."""
-    return F.concat(
-        F.col("pipeline_id").cast("string"), F.lit("-"), F.col("status_id").cast("string")
-    )
+    funnel, stage = (F.col(prefix + name).cast("string") for name in STAGE)
+    return F.concat(funnel, F.lit("-"), stage)
 
 
 def manager_label() -> Column:

@@ -1,6 +1,6 @@
 """Analysts' own SQL over the staging views and marts.
 
-Statements name the eight models without a namespace. Spark parses and resolves them; this module
+Statements name the models without a namespace. Spark parses and resolves them; this module
 only looks at what the resolved query would read. It guards a shared session against mistakes
 and prying, and does not replace the access rules of the storage underneath.
 """
@@ -14,7 +14,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from dealwright.plans.models import STAGING_VIEWS, TABLE_MODELS
+from dealwright.plans.models import MART_NAMES, STAGING_VIEWS
 from dealwright.sinks.catalog import Namespaces, qualified
 
 # Plan leaves that read no stored data: literal rows, ranges and uses of a WITH clause.
@@ -39,7 +39,7 @@ class Dashboard:
     def __init__(self, spark: SparkSession, namespaces: Namespaces = Namespaces()):
         self._spark = spark
         models = [(namespaces.staging, view.name) for view in STAGING_VIEWS]
-        models += [(namespaces.marts, model.name) for model in TABLE_MODELS]
+        models += [(namespaces.marts, name) for name in MART_NAMES]
         self._models = [(namespace.lower(), name) for namespace, name in models]
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dealwright.functions import crm
 from dealwright.functions.times import utc_midnight, utc_month
 from dealwright.session import broadcast_if_small
+from dealwright.sources.events import distinct_events
 
 
 @dataclass(frozen=True)
@@ -161,6 +162,20 @@ def mart_leads_monthly(fact: DataFrame) -> DataFrame:
     )
 
 
+def fct_events(deliveries: DataFrame) -> DataFrame:
+    """Each event once, with the stages, managers or call length that its JSON values name."""
+    plain = ["type", "entity_type", "entity_id", "created_by"]
+    return distinct_events(deliveries, plain).select(
+        "event_id",
+        *plain,
+        F.timestamp_seconds("created_at").alias("created_at"),
+        *(crm.stage_key(side).alias(f"{side}stage_key") for side in ("from_", "to_")),
+        "from_manager_id",
+        "to_manager_id",
+        "call_seconds",
+    )
+
+
 STAGING_VIEWS = (STG_LEADS, STG_USERS, STG_STATUSES)
 
 STAR_SCHEMA = (
@@ -179,6 +194,10 @@ REPORTS = (
 TABLE_MODELS = STAR_SCHEMA + REPORTS
 MODEL_NAMES = tuple(model.name for model in STAGING_VIEWS + TABLE_MODELS)
 
+# The event fact is far larger than the others and feeds none, so it is built on its own.
+EVENT_FACT = "fct_events"
+MART_NAMES = (*(model.name for model in TABLE_MODELS), EVENT_FACT)
+
 
 def with_inputs(names: Iterable[str]) -> set[str]:
     """The named models and all models that they are built from."""

@@ -26,6 +26,9 @@ from dealwright.sinks.warehouse import Warehouse
 POLL_NO = "_poll_no"
 RESPONSE_ID = "_response_id"
 
+# SQL for the id of a row's root row: its load, response and position, with which every id begins.
+ROOT_ROW_ID = f"substring_index({nested.ROW_ID}, '/', 3)"
+
 _ROOT_LINEAGE = {POLL_NO: "int", RESPONSE_ID: "bigint"}
 _COMMON_LINEAGE = {nested.LIST_IDX: "int", nested.LOAD_ID: "string", nested.ROW_ID: "string"}
 LINEAGE = (*_ROOT_LINEAGE, *nested.CHILD_LINEAGE, PART, DAY)

@@ -122,7 +122,7 @@ def nodes_of(records: str) -> str:
     """``nodes``: every value inside the records, with the table and column it belongs to."""
     return rf"""
     nodes AS (
-        SELECT poll_no, tree.type AS json_kind, tree.value AS json_value,
+        SELECT poll_no, record_id, cursor_value, tree.type AS json_kind, tree.value AS json_value,
                tree.fullkey = '$' OR tree.fullkey LIKE '%]' AS is_row,
                replace(replace(replace(tree.fullkey[2:], '][', '].value['), '"', ''), '.', '__')
                    AS path,
@@ -145,13 +145,16 @@ def _stage(value: str) -> str:
 EVENTS = f"""
     first_deliveries AS (
         FROM crm_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY poll_no) = 1),
-    lead_events AS MATERIALIZED (
-        SELECT id AS event_id, type, entity_id AS lead_id, created_at,
+    typed_events AS (
+        SELECT id AS event_id, type, entity_type, entity_id AS lead_id, created_by, created_at,
                {_stage("value_before")} AS source, {_stage("value_after")} AS target,
                {_named("value_before", "responsible_user.id")} AS old_manager,
                {_named("value_after", "responsible_user.id")} AS new_manager,
                {_named("value_after", "call.duration")} AS duration
-        FROM first_deliveries WHERE entity_type = 'lead' AND entity_id IS NOT NULL),
+        FROM first_deliveries),
+    lead_events AS MATERIALIZED (
+        SELECT * EXCLUDE (entity_type, created_by)
+        FROM typed_events WHERE entity_type = 'lead' AND lead_id IS NOT NULL),
     moves AS (SELECT *, unnest(target) FROM lead_events WHERE target IS NOT NULL)"""
 
 EVENTS_WITH_CURSOR = """

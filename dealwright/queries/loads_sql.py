@@ -1,4 +1,4 @@
-"""DuckDB statements of the results in `dealwright.queries.loads`."""
+"""DuckDB statements of the results in `dealwright.queries.loads` and `.raw_layer`."""
 
 from dealwright.queries.common_sql import (
     ALL_RESPONSES,
@@ -129,3 +129,39 @@ DRIFTED_LEADS = f"""
            s.updated_at AS stored_updated_at, l.updated_at AS listed_updated_at
     FROM ({STORED_LEADS}) s FULL JOIN listing l USING (id)
     WHERE s.updated_at IS DISTINCT FROM l.updated_at"""
+
+# The records that are stored after each poll, under that poll's number, and the log's rows.
+_RAW_LAYER = f"""
+    {_UNTIL_THE_STOP},
+    stored AS MATERIALIZED (
+        SELECT after AS poll_no, entity, record_id, cursor_value, r
+        FROM (SELECT poll_no AS after FROM polls) JOIN accepted ON accepted.poll_no <= after
+        QUALIFY CASE entity WHEN 'events' THEN true
+            WHEN 'account' THEN accepted.poll_no = max(accepted.poll_no) OVER (
+                PARTITION BY after, entity)
+            ELSE 1 = row_number() OVER (PARTITION BY after, entity, record_id
+                ORDER BY cursor_value DESC, accepted.poll_no DESC, response_id DESC, list_idx DESC)
+            END),
+    {nodes_of("stored")},
+    log AS (
+        SELECT row_number() OVER (ORDER BY id) AS id, CAST(dag_run_id[6:] AS int) AS run, status
+        FROM ({LOGGED_ATTEMPTS}))"""
+
+RAW_TABLE_FIGURES_AFTER_EACH_POLL = f"""
+    WITH {_RAW_LAYER}
+    SELECT poll_no, table_name, count(*) AS row_count, count(DISTINCT record_id) AS record_count,
+           max(cursor_value) AS max_cursor
+    FROM nodes WHERE is_row GROUP BY ALL
+    UNION ALL
+    SELECT poll_no, 'etl_run_log', count(*), count(*), NULL
+    FROM polls JOIN log ON run <= poll_no GROUP BY poll_no"""
+
+ROWS_AND_VALUES_PER_RECORD = f"""
+    WITH {_RAW_LAYER}
+    SELECT table_name, record_id, count(*) FILTER (is_row) AS row_count,
+           count(*) FILTER (json_kind NOT IN ('OBJECT', 'ARRAY', 'NULL')) AS value_count,
+           max(max(cursor_value)) OVER (PARTITION BY split_part(table_name, '__', 1), record_id)
+               AS cursor_value
+    FROM nodes WHERE poll_no = (SELECT max(poll_no) FROM polls) GROUP BY table_name, record_id
+    UNION ALL
+    SELECT 'etl_run_log', CAST(id AS varchar), 1, if(status = 'failed', 7, 8), NULL FROM log"""

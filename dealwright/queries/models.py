@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dealwright.plans import build, models
+from dealwright.plans import build, delivery, models
 from dealwright.plans.dashboard import Dashboard
 from dealwright.queries import scratch
-from dealwright.session import local_table, materialize, runs_in_one_process, union_all
+from dealwright.session import local_table, materialize, union_all
 from dealwright.sinks import catalog
 from dealwright.sinks.catalog import Namespaces
-from dealwright.sinks.jdbc import JDBC_SETTINGS, Database
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.sources.tables import SCHEMAS, read_table, table_path
 
@@ -22,6 +19,7 @@ _RAW_EXPORTS = {
     "leads": "crm_leads",
     "users": "crm_users",
     "pipelines___embedded__statuses": "crm_statuses",
+    "events": "crm_events",
 }
 
 # A question as an analyst would put it: the managers' shares of each funnel's won amount.
@@ -56,6 +54,14 @@ def fct_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, "fct_leads")
 
 
+def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published fact of the events, typed so that dashboards can chart them."""
+    warehouse, namespaces = scratch.new_warehouse(spark), scratch.new_namespaces()
+    catalog.create_namespaces(warehouse, namespaces.raw)
+    raw_events = _name_export(spark, data_dir, namespaces, "events")
+    return build.build_event_fact(warehouse, spark.table(raw_events), namespaces)
+
+
 def dim_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published manager dimension."""
     return _published(spark, data_dir, "dim_managers")
@@ -97,12 +103,12 @@ def dashboard_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the five tables to a database twice, and measure what it then holds."""
-    database = _database(spark)
+    """Build the five tables and deliver them to a database, twice, and measure what it then holds."""
+    database = scratch.database(spark)
     warehouse, namespaces = _with_raw_tables(spark, data_dir)
-    build.build_unchecked(warehouse, namespaces)
     for _ in range(2):
-        delivered = build.deliver(warehouse, database)
+        build.build_unchecked(warehouse, namespaces)
+        delivered = delivery.deliver(warehouse, database)
 
     def measured(table: str) -> DataFrame:
         rows = database.read(spark, table, split_by="lead_id" if table == "fct_leads" else None)
@@ -126,22 +132,16 @@ def _with_raw_tables(
     catalog.create_namespaces(warehouse, namespaces.raw)
     for view in models.STAGING_VIEWS:
         if needed_for is None or view.name in models.with_inputs([needed_for]):
-            export = _RAW_EXPORTS[view.raw_table]
-            name = catalog.qualified(namespaces.raw, view.raw_table)
-            columns = StructType.fromDDL(SCHEMAS[export]).fields
-            catalog.publish_folder(spark, name, table_path(spark, data_dir, export), columns)
+            _name_export(spark, data_dir, namespaces, view.raw_table)
     return warehouse, namespaces
 
 
-def _published(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    return build.build_unchecked(*_with_raw_tables(spark, data_dir, model), [model])[model]
+def _name_export(spark: SparkSession, data_dir: str, namespaces: Namespaces, raw_table: str) -> str:
+    export, name = _RAW_EXPORTS[raw_table], catalog.qualified(namespaces.raw, raw_table)
+    columns = StructType.fromDDL(SCHEMAS[export]).fields
+    catalog.publish_folder(spark, name, table_path(spark, data_dir, export), columns)
+    return name
 
 
-def _database(spark: SparkSession) -> Database:
-    """The configured database or else, in local mode, one that lives inside this process."""
-    if database := Database.from_settings(spark):
-        return database
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
-    return Database("jdbc:derby:memory:dealwright;create=true", scratch.new_namespaces().marts)
+def _published(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    return build.build_unchecked(*_with_raw_tables(spark, data_dir, model), [model])[model]

@@ -1,6 +1,6 @@
 """DuckDB statements of the results in `dealwright.queries.models`."""
 
-from dealwright.queries.common_sql import instant
+from dealwright.queries.common_sql import EVENTS, instant
 from dealwright.queries.models import WON_AMOUNT_SHARES
 
 MODELS = f"""
@@ -121,3 +121,14 @@ DELIVERED_TABLE_FIGURES = f"WITH {MODELS} " + " UNION ALL ".join(
     FROM {table} t"""
     for table, texts in _DELIVERED_TEXT.items()
 )
+
+EVENT_FACT = f"""
+    WITH {EVENTS}
+    SELECT event_id, type, entity_type, lead_id AS entity_id, created_by,
+           {instant("created_at")} AS created_at,
+           source.pipeline_id || '-' || source.status_id AS from_stage_key,
+           target.pipeline_id || '-' || target.status_id AS to_stage_key,
+           if(type = 'entity_responsible_changed', old_manager, NULL) AS from_manager_id,
+           if(type = 'entity_responsible_changed', new_manager, NULL) AS to_manager_id,
+           if(type IN ('incoming_call', 'outgoing_call'), duration, NULL) AS call_seconds
+    FROM typed_events"""

@@ -23,6 +23,11 @@ def monthly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_series(read_table(spark, data_dir, "crm_leads"))
 
 
+def lead_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new deals in a funnel were won and lost as the months passed."""
+    return sales.cohort_outcomes(read_table(spark, data_dir, "crm_leads"))
+
+
 def leads_custom_fields_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals' custom fields as typed columns."""
     return sales.custom_fields_wide(read_table(spark, data_dir, "crm_leads"))

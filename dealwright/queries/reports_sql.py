@@ -200,3 +200,20 @@ EXACT_ACTIVE_LEADS = f"""
     SELECT {month("created_at")} AS event_month, type, count(DISTINCT entity_id) AS active_leads
     FROM crm_events WHERE entity_type = 'lead' AND entity_id IS NOT NULL AND type IS NOT NULL
     GROUP BY event_month, ROLLUP (type)"""
+
+COHORT_OUTCOMES = f"""
+    WITH {LIVE_LEADS},
+    dated AS (
+        SELECT pipeline_id, status_id, {month("created_at")} AS cohort_month,
+               CASE WHEN status_id IN (142, 143) AND closed_at >= created_at
+                    THEN {month("closed_at")} END AS closed
+        FROM live WHERE created_at IS NOT NULL),
+    aged AS (
+        SELECT *, CAST(unnest(range(1 + datediff('month', cohort_month,
+                   (SELECT max(greatest(cohort_month, closed)) FROM dated)))) AS int) AS age_months
+        FROM dated)
+    SELECT pipeline_id, cohort_month, age_months, count(*) AS cohort_size, {_OUTCOMES},
+           won_count / cohort_size AS won_share
+    FROM (SELECT * REPLACE (CASE WHEN datediff('month', cohort_month, closed) <= age_months
+                                 THEN status_id END AS status_id) FROM aged)
+    GROUP BY pipeline_id, cohort_month, age_months"""

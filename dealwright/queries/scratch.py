@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealwright.session import scratch_folder, union_all
+from dealwright.session import runs_in_one_process, scratch_folder, union_all
 from dealwright.sinks.catalog import Namespaces
+from dealwright.sinks.jdbc import JDBC_SETTINGS, Database
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.sources.landing import Landing, Poll
 from dealwright.sources.tables import read_tables
@@ -26,6 +28,16 @@ def new_namespaces() -> Namespaces:
     return Namespaces.ending_in(f"_{uuid.uuid4().hex[:12]}")
 
 
+def database(spark: SparkSession) -> Database:
+    """The configured database or else, in local mode, one that lives inside this process."""
+    if configured := Database.from_settings(spark):
+        return configured
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "dealwright")
+
+
 def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(read_tables(spark, data_dir, "api_snapshots", "api_pages"))
 

@@ -9,6 +9,7 @@ from dealwright.functions import crm
 from dealwright.functions.times import months_from_to, utc_midnight, utc_month
 from dealwright.functions.variant import digits_as_bigint
 from dealwright.plans import models
+from dealwright.session import materialize
 
 # Spark's quantile sketch misses the wanted rank by at most this fraction of the rows.
 CYCLE_RANK_ERROR = 0.001
@@ -71,6 +72,38 @@ def monthly_series(leads: DataFrame) -> DataFrame:
     )
 
 
+def cohort_outcomes(leads: DataFrame) -> DataFrame:
+    """For each funnel's new deals of a month: how many were won and lost by each later month.
+
+    A deal counts as closed only with a closing time at or after its creation. Deals are counted by
+    month first, so everything after that sees one row per funnel and pair of months.
+    """
+    is_closed = ~crm.is_open() & (F.col("closed_at") >= F.col("created_at"))
+    cohort = ["pipeline_id", "cohort_month"]
+    counts = materialize(
+        leads.where(crm.is_live() & F.col("created_at").isNotNull())
+        .withColumn("cohort_month", utc_month(F.col("created_at")))
+        .groupBy(*cohort, F.when(is_closed, utc_month(F.col("closed_at"))).alias("closed"))
+        .agg(F.count("*").alias("leads"), *_outcome_counts())
+    )
+    last_month = counts.agg(F.max(F.greatest("cohort_month", "closed")))
+
+    def so_far(name: str) -> Column:
+        due = F.filter("closings", lambda closing: closing["closed"] <= F.col("month"))
+        return F.aggregate(due[name], F.lit(0).cast("bigint"), lambda a, b: a + b).alias(name)
+
+    months = F.posexplode(months_from_to(F.col("cohort_month"), F.col("last_month")))
+    closings = F.collect_list(F.struct("closed", "won_count", "lost_count"))
+    return (
+        counts.groupBy(*cohort)
+        .agg(F.sum("leads").alias("cohort_size"), closings.alias("closings"))
+        .withColumn("last_month", last_month.scalar())
+        .select("*", months.alias("age_months", "month"))
+        .select(*cohort, "age_months", "cohort_size", so_far("won_count"), so_far("lost_count"))
+        .withColumn("won_share", F.col("won_count") / F.col("cohort_size"))
+    )
+
+
 def custom_fields_wide(leads: DataFrame) -> DataFrame:
     """Each deal's source, region, products and quantity as typed columns."""
     fields = leads.where(crm.is_live()).select(

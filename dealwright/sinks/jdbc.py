@@ -8,6 +8,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwright.files import java_class
@@ -19,11 +20,33 @@ JDBC_SETTINGS = "spark.dealwright.jdbc."
 # How often a table is uploaded before a wrong row count is given up on.
 MAX_UPLOADS = 3
 
+# The table in which a schema remembers what each of its tables has received.
+VERSIONS = "dealwright_deliveries"
+
+# The type of text that is compared. Spark's own choice may be one that cannot be.
+KEY_TEXT = "VARCHAR(32672)"
+
 
 class DeliveryFailed(RuntimeError):
     """The database did not end up with exactly the rows sent; its tables are unchanged."""
 
 
+@dataclass(frozen=True)
+class Shipment:
+    """Rows for one table.
+
+    Attributes:
+        version: What the table then holds, for `Database.versions`.
+        is_whole: Whether the rows replace all others. If not, they are added.
+        keys: One column. The stored rows that have one of its values go before the new ones come.
+    """
+
+    rows: DataFrame
+    version: str = ""
+    is_whole: bool = True
+    keys: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Database:
     """A schema in a database that quotes names the standard way, such as PostgreSQL.
@@ -41,7 +64,7 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
-        """The database given by the settings ``url`` and ``schema`` under `JDBC_SETTINGS`.
+        """The database given by the settings under `JDBC_SETTINGS` that name its attributes.
 
         Any other setting there is a connection property. Without a URL there is none.
         """
@@ -52,37 +75,51 @@ class Database:
         }
         if "url" not in settings:
             return None
-        return cls(settings.pop("url"), settings.pop("schema", "marts"), settings)
+        limits = {n: int(settings.pop(n)) for n in ("connections", "batch_rows") if n in settings}
+        return cls(settings.pop("url"), settings.pop("schema", "marts"), settings, **limits)
 
     def replace_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the content of several tables in one transaction, creating missing ones.
+        """Replace the content of several tables in one transaction."""
+        self.apply(spark, {table: Shipment(rows) for table, rows in tables.items()})
+
+    def apply(self, spark: SparkSession, shipments: Mapping[str, Shipment]) -> None:
+        """Change several tables in one transaction, creating missing tables and columns.
 
-        Executors upload into scratch tables, and the database then copies those over. Readers
-        never see half a delivery, and grants and views on the tables stay in place.
+        Executors upload into scratch tables first, so readers never see half a delivery. A whole
+        table is then swapped in by its name, and only changes pass through the one transaction.
         """
+        loads = {(table, "rows"): shipment.rows for table, shipment in shipments.items()}
+        loads |= {(table, "keys"): s.keys for table, s in shipments.items() if s.keys is not None}
+        uploads: dict[tuple[str, str], str] = {}
+
+        def upload(load: tuple[str, str]) -> None:
+            name = f"upload_{uuid.uuid4().hex}"
+            self._append(loads[load].limit(0), self.qualified(name))
+            uploads[load] = name
+            self._upload(loads[load], self.qualified(name))
+
+        def create(table: str) -> None:
+            self._append(shipments[table].rows.limit(0), self.qualified(table))
+
         with self._connection(spark) as connection:
-            if not _lists(connection.getMetaData().getSchemas(), "TABLE_SCHEM", self.schema):
-                _execute(connection, f"CREATE SCHEMA {_quoted(self.schema)}")
-            uploads = {}
+            in_parallel(spark, create, shipments.keys() - self._prepare_schema(connection))
             try:
-                for table, rows in tables.items():
-                    upload = self.qualified(f"upload_{uuid.uuid4().hex}")
-                    self._append(rows.limit(0), self.qualified(table))
-                    self._append(rows.limit(0), upload)
-                    uploads[table] = upload
-                in_parallel(spark, lambda name: self._upload(tables[name], uploads[name]), tables)
+                in_parallel(spark, upload, loads)
                 with _transaction(connection):
-                    for table, upload in uploads.items():
-                        columns = ", ".join(map(_quoted, tables[table].columns))
-                        target = self.qualified(table)
-                        _execute(connection, f"DELETE FROM {target}")
-                        _execute(
-                            connection,
-                            f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {upload}",
-                        )
+                    for table, shipment in shipments.items():
+                        rows, keys = uploads[table, "rows"], uploads.get((table, "keys"))
+                        self._take_in(connection, table, shipment, rows, keys)
             finally:
-                for upload in uploads.values():
-                    _execute(connection, f"DROP TABLE {upload}")
+                for name in self._tables(connection) & set(uploads.values()):
+                    _execute(connection, f"DROP TABLE {self.qualified(name)}")
+
+    def versions(self, spark: SparkSession) -> dict[str, str]:
+        """The version of the last `Shipment` of each table that still exists."""
+        with self._connection(spark) as connection:
+            tables = self._prepare_schema(connection)
+            query = f"SELECT * FROM {self.qualified(VERSIONS)}"
+            found = _listed(connection.createStatement().executeQuery(query), 1, 2)
+        return {table: version for table, version in found if table in tables}
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, through several connections if an integer column is given to split by."""
@@ -98,6 +135,61 @@ class Database:
     def qualified(self, table: str) -> str:
         return f"{_quoted(self.schema)}.{_quoted(table)}"
 
+    def _prepare_schema(self, connection: JavaObject) -> set[str]:
+        """Create the schema and its table of versions if they are missing; return its tables."""
+        if (self.schema,) not in _listed(connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
+            _execute(connection, f"CREATE SCHEMA {_quoted(self.schema)}")
+        if VERSIONS not in (tables := self._tables(connection)):
+            columns = f"table_name {KEY_TEXT}, delivered {KEY_TEXT}"
+            _execute(connection, f"CREATE TABLE {self.qualified(VERSIONS)} ({columns})")
+        return tables
+
+    def _tables(self, connection: JavaObject) -> set[str]:
+        found = connection.getMetaData().getTables(None, self.schema, "%", None)
+        return {t for s, t in _listed(found, "TABLE_SCHEM", "TABLE_NAME") if s == self.schema}
+
+    def _take_in(
+        self, connection: JavaObject, table: str, shipment: Shipment, rows: str, keys: str | None
+    ) -> None:
+        """Apply a shipment from the scratch tables that hold its rows and keys."""
+        target, versions = self.qualified(table), self.qualified(VERSIONS)
+        _execute(connection, f"DELETE FROM {versions} WHERE table_name = ?", table)
+        _execute(connection, f"INSERT INTO {versions} VALUES (?, ?)", table, shipment.version)
+        if shipment.is_whole:
+            if self._swap_in(connection, table, rows):
+                return
+            _execute(connection, f"DELETE FROM {target}")
+        elif keys:
+            ((name, data_type),) = shipment.keys.dtypes
+            key = f"CAST({_quoted(name)} AS {KEY_TEXT})" if data_type == "string" else _quoted(name)
+            listed = f"SELECT DISTINCT {key} FROM {self.qualified(keys)}"
+            _execute(connection, f"DELETE FROM {target} WHERE {key} IN ({listed})")
+
+        present, sent = (_column_types(connection, self.qualified(name)) for name in (table, rows))
+        for name in (name for name in sent if name not in present):
+            _execute(connection, f"ALTER TABLE {target} ADD COLUMN {_quoted(name)} {sent[name]}")
+        columns, source = ", ".join(map(_quoted, sent)), self.qualified(rows)
+        _execute(connection, f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}")
+
+    def _swap_in(self, connection: JavaObject, table: str, upload: str) -> bool:
+        """Give an upload a table's name and grants, unless the database refuses, as under a view."""
+        about, target = connection.getMetaData(), self.qualified(table)
+        granted = about.getTablePrivileges(None, self.schema, table)
+        grants = _listed(granted, "TABLE_SCHEM", "TABLE_NAME", "PRIVILEGE", "GRANTEE")
+        is_derby = about.getDatabaseProductName() == "Apache Derby"
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        before = connection.setSavepoint()
+        try:
+            _execute(connection, f"DROP TABLE {target}")
+            _execute(connection, rename.format(self.qualified(upload), _quoted(table)))
+            for right, holder in (grant[2:] for grant in grants if grant[:2] == (self.schema, table)):
+                grantee = holder if holder == "PUBLIC" else _quoted(holder)
+                _execute(connection, f"GRANT {right} ON {target} TO {grantee}")
+        except Py4JJavaError:
+            connection.rollback(before)
+            return False
+        return True
+
     def _upload(self, rows: DataFrame, name: str) -> None:
         """A task whose executor is lost just after it committed runs again, so count the rows."""
         spark, expected = rows.sparkSession, rows.count()
@@ -140,14 +232,23 @@ def _transaction(connection: JavaObject) -> Iterator[None]:
         connection.setAutoCommit(True)
 
 
-def _execute(connection: JavaObject, command: str) -> None:
-    with closing(connection.createStatement()) as statement:
-        statement.executeUpdate(command)
+def _execute(connection: JavaObject, command: str, *texts: str) -> None:
+    with closing(connection.prepareStatement(command)) as statement:
+        for position, text in enumerate(texts, 1):
+            statement.setString(position, text)
+        statement.executeUpdate()
 
 
-def _lists(result_set: JavaObject, column: str, value: str) -> bool:
+def _listed(result_set: JavaObject, *columns: str | int) -> list[tuple[str, ...]]:
     with closing(result_set):
-        return any(result_set.getString(column) == value for _ in iter(result_set.next, False))
+        return [tuple(map(result_set.getString, columns)) for _ in iter(result_set.next, False)]
+
+
+def _column_types(connection: JavaObject, table: str) -> dict[str, str]:
+    with closing(connection.prepareStatement(f"SELECT * FROM {table}")) as statement:
+        about = statement.getMetaData()
+        positions = range(1, about.getColumnCount() + 1)
+        return {about.getColumnName(at): about.getColumnTypeName(at) for at in positions}
 
 
 def _quoted(name: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -78,8 +78,8 @@ _COLUMNS = {
 }
 
 
-def distinct_events(deliveries: DataFrame) -> DataFrame:
-    """One row per ``event_id``, as its earliest poll delivered it.
+def distinct_events(deliveries: DataFrame, unchanged: Sequence[str] = ()) -> DataFrame:
+    """One row per ``event_id``, as its earliest poll delivered it, with any ``unchanged`` columns.
 
     Later deliveries of an id can differ, so nothing may be filtered before this step. Text and
     JSON are reduced to flags and integers ahead of the shuffle instead, and Spark prunes the
@@ -87,11 +87,12 @@ def distinct_events(deliveries: DataFrame) -> DataFrame:
     """
     deliveries.sparkSession.conf.set(*variant.ALLOW_REPEATED_KEYS)
     parsed = deliveries.selectExpr("*", *(value.parsed_if_unusual() for value in _VALUES))
+    columns = _COLUMNS | {name: name for name in unchanged}
     typed = parsed.selectExpr(
-        "id AS event_id", "poll_no", *(f"{sql} AS {name}" for name, sql in _COLUMNS.items())
+        "id AS event_id", "poll_no", *(f"{sql} AS {name}" for name, sql in columns.items())
     )
     return typed.groupBy("event_id").agg(
-        *(F.expr(f"min_by({name}, poll_no) AS {name}") for name in _COLUMNS)
+        *(F.expr(f"min_by({name}, poll_no) AS {name}") for name in columns)
     )
 
 

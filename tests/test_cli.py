@@ -81,6 +81,15 @@ def test_run_then_query_and_deliver(spark, call, fetcher, derby_url, tmp_path):
     connected.conf.set("spark.dealwright.jdbc.url", derby_url)
     assert call("deliver", session=connected)[0] == 0
     assert Database(derby_url, "marts").read(spark, "fct_leads").count() == 3
+    assert call("deliver", "users", session=connected) == (0, [["users"]])
+
+
+def test_event_fact_is_built_on_request_and_open_to_dashboards(call, fetcher):
+    value = [{"call": {"duration": 61}}]
+    event = {"id": "a", "type": "incoming_call", "created_at": 5, "value_after": value}
+    fetcher.land(**CLEAN_POLL, events=[event])
+    assert call("load-all")[0] == call("build", "--events")[0] == 0
+    assert ["|61", "|"] in call("sql", "SELECT call_seconds FROM fct_events")[1]
 
 
 def test_build_fails_if_a_model_fails(call, fetcher):

@@ -4,6 +4,9 @@ import uuid
 
 import pytest
 
+from dealwright.entities import Entity, WriteRule
+from dealwright.plans.delivery import deliver, raw_table_names
+from dealwright.plans.loading import load_entity
 from dealwright.session import local_table
 from dealwright.sinks.jdbc import Database, DeliveryFailed
 from tests.helpers import rows_of
@@ -70,6 +73,45 @@ def test_database_comes_from_the_session_settings(spark):
     # Made-up connection details.
     for name, value in {"url": "jdbc:postgresql://db.example/bi", "password": "not-real"}.items():
         session.conf.set(f"spark.dealwright.jdbc.{name}", value)
+    session.conf.set("spark.dealwright.jdbc.connections", "32")
     database = Database.from_settings(session)
+    assert database.connections == 32
     assert (database.schema, database.properties) == ("marts", {"password": "not-real"})
     assert "not-real" not in repr(database)
+
+
+def test_table_under_a_view_is_refilled_instead_of_swapped(spark, database, rows):
+    database.replace_tables(spark, {"t": rows})
+    with database._connection(spark) as connection:
+        view, table = map(database.qualified, "vt")
+        connection.createStatement().execute(f'CREATE VIEW {view} AS SELECT "id" FROM {table}')
+    database.replace_tables(spark, {"t": rows.where("id = 2")})
+    assert rows_of(database.read(spark, "v")) == [(2,)]
+
+
+def test_raw_tables_get_only_what_was_loaded_since(spark, database, warehouse, fetcher, monkeypatch):
+    notes = Entity("notes", ("_embedded", "notes"), WriteRule.MERGE, key_type="string")
+    sent, upload = [], Database._upload
+
+    def counted_upload(self, rows, name):
+        sent.append(rows.count())
+        upload(self, rows, name)
+
+    def delivered():
+        sent.clear()
+        deliver(warehouse, database, raw_table_names(warehouse))
+        return max(sent, default=0)
+
+    monkeypatch.setattr(Database, "_upload", counted_upload)
+    load_entity(warehouse, fetcher.land(notes=[{"id": key, "to": [1]} for key in "abc"]), notes)
+    assert (delivered(), delivered()) == (3, 0)
+    change = fetcher.land(notes=[{"id": "b", "text": "Вера"}])
+    load_entity(warehouse, change, notes)
+    assert delivered() == 1
+    stored = rows_of(database.read(spark, "notes"), "id", "text")
+    assert stored == [("a", None), ("b", "Вера"), ("c", None)]
+    assert rows_of(database.read(spark, "notes__to"), "_root_id") == [("a",), ("c",)]
+
+    load_entity(warehouse, change, notes, full_refresh=True)
+    assert delivered() == 1
+    assert [database.read(spark, table).count() for table in ("notes", "etl_run_log")] == [1, 3]

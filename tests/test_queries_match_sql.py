@@ -20,6 +20,7 @@ from dealwright.queries import (
     pages_sql,
     quality,
     quality_sql,
+    raw_layer,
     reports,
     reports_sql,
     steps,
@@ -34,6 +35,10 @@ from tests.helpers import as_multiset, ask_duckdb
 DATA = ["sample", "awkward", "empty"]
 
 STATEMENTS = {
+    raw_layer.deliver_raw_layer: loads_sql.ROWS_AND_VALUES_PER_RECORD,
+    raw_layer.publish_raw_layer: loads_sql.RAW_TABLE_FIGURES_AFTER_EACH_POLL,
+    models.fct_events: models_sql.EVENT_FACT,
+    reports.lead_cohort_outcomes: reports_sql.COHORT_OUTCOMES,
     loads.scheduled_run: loads_sql.STAGE_REPORT_AFTER_EACH_RUN,
     loads.load_all: loads_sql.ROWS_LOADED_PER_POLL,
     loads.resume_interrupted_load: loads_sql.ROWS_PER_STORED_RECORD,
