@@ -149,7 +149,8 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 
 def _balanced_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     drawn = labelled.withColumn("draw", F.xxhash64("text", "lang"))
-    distinct = materialize(drawn.select("lang", "draw", F.octet_length("text").alias("bytes")).distinct())
+    measured = drawn.select("lang", "draw", F.octet_length("text").alias("bytes"))
+    distinct = materialize(measured.distinct())
     sizes = materialize(
         distinct.groupBy("lang").agg(F.count("*").alias("rows"), F.sum("bytes").alias("total"))
     )

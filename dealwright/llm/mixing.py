@@ -34,7 +34,7 @@ STRIDES = np.array([1_000_000_007, 2_147_483_647, 2_654_435_761, 4_294_967_291])
 
 @dataclass(frozen=True)
 class MixSettings:
-    """``budget`` is the size of the mix, and ``max_epochs`` the most of one source, as multiples."""
+    """The mix is ``budget`` times the corpus, and takes no source over ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: float = 2.0
@@ -207,15 +207,17 @@ def _block_draws(sources: DataFrame, settings: MixSettings) -> tuple[DataFrame,
     targets = np.ceil(figures["target"].to_numpy()).astype(np.int64)
     block_words = max(settings.block_words, math.ceil(targets.sum() / MAX_BLOCKS))
     shards = math.ceil(targets.sum() / settings.shard_words)
-    per_epoch = -(-sizes // block_words)
-    quotas = targets // sizes * per_epoch - (-(targets % sizes) // block_words)
+    whole_epochs, last_epoch_words = np.divmod(targets, sizes)
+    per_epoch = (sizes + block_words - 1) // block_words
+    quotas = whole_epochs * per_epoch + (last_epoch_words + block_words - 1) // block_words
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = range(batch["id"][0].as_py(), batch["id"][-1].as_py() + 1)
             for shard, first, counts in split_quotas(quotas, shards, wanted, settings.seed):
                 source = np.repeat(np.arange(len(counts)), counts)
-                epoch, turn = np.divmod(first[source] + positions_in_rows(counts), per_epoch[source])
+                draw_no = first[source] + positions_in_rows(counts)
+                epoch, turn = np.divmod(draw_no, per_epoch[source])
                 blocks = np.minimum(per_epoch[source], quotas[source] - epoch * per_epoch[source])
                 block = (turn + 1) * STRIDES[epoch % len(STRIDES)] % blocks
                 columns = [source, block, epoch, np.full(len(source), shard)]

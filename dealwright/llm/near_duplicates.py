@@ -125,7 +125,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The documents that share a band with another, with sketch, text and sorted ``hubs``."""
     size = BAND_REGISTERS * REGISTER_TYPE.itemsize
-    bands = (F.xxhash64(F.lit(i), F.substring("registers", 1 + i * size, size)) for i in range(BANDS))
+    starts = range(1, BANDS * size, size)
+    bands = (F.xxhash64(F.lit(start), F.substring("registers", start, size)) for start in starts)
     buckets = sketches.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
     hub = F.nullif(F.min("doc_id"), F.max("doc_id")).alias("hub")
     hubs = materialize(
@@ -162,9 +163,10 @@ def _compared_with_anchors(members: DataFrame, rule: Similarity) -> DataFrame:
         sketch.alias("anchor_sketch"),
     )
     pairs = salted_join(members.where("anchor < doc_id"), anchors, "anchor", "doc_id")
-    verdict = batch_function(compare, "linked boolean")("text", "anchor_text", sketch, "anchor_sketch")
+    verdict = batch_function(compare, "linked boolean")
+    compared = with_fields(pairs, verdict("text", "anchor_text", sketch, "anchor_sketch"))
     columns = ("doc_id", "hubs", "anchor", "weight")
-    followers = with_fields(pairs, verdict).selectExpr(*columns, "if(linked, anchor, doc_id) AS root")
+    followers = compared.selectExpr(*columns, "if(linked, anchor, doc_id) AS root")
     return followers.union(members.where("anchor = doc_id").select(*columns, "doc_id"))
 
 
@@ -195,7 +197,8 @@ def _tiles(anchored: DataFrame, rule: Similarity) -> DataFrame:
     )
     lot = F.xxhash64("doc_id")
     is_settled = (F.col("settled") > 0) & (F.col("circle") == F.col("largest"))
-    block = F.when(is_settled, F.col("open") + F.pmod(lot, "settled")).otherwise(F.pmod(lot, "open"))
+    settled_block = F.col("open") + F.pmod(lot, "settled")
+    block = F.when(is_settled, settled_block).otherwise(F.pmod(lot, "open"))
     partners = F.col("open") + F.when(is_settled, 0).otherwise(F.col("settled"))
     return (
         salted_join(seats, layouts, "hub", "doc_id")

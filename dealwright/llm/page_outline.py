@@ -76,7 +76,7 @@ class Element:
         self.content = [name]
 
     def _read_attributes(self, source: str) -> None:
-        values = {name.lower(): "".join(value).lower() for name, *value in ATTRIBUTE.findall(source)}
+        values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(source.lower())}
         names = f"{values.get('class', '')} {values.get('id', '')}".split()
         self.is_article |= values.get("role") == "main"
         self.is_furniture |= self.name not in ("html", "body") and (

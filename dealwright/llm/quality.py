@@ -95,7 +95,9 @@ def assess_quality(
     return with_fields(docs, _dissected(text_or_empty(), judge))
 
 
-def keep_good_documents(docs: DataFrame, limits: DivergenceLimits = DivergenceLimits()) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, limits: DivergenceLimits = DivergenceLimits()
+) -> DataFrame:
     """The rows, unchanged, that `assess_quality` keeps under references fitted on all of them."""
     wrapped = docs.select("text", F.struct("*").alias("row"))
     return assess_quality(wrapped, fit_references(docs), limits).where("kept").select("row.*")
@@ -107,7 +109,8 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> list[LanguageRefe
     Class shares are medians and every text weighs the same, so some junk does little harm. A table
     without such texts has no references. Over `MAX_REFERENCES` languages is a ``ValueError``.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"))
+    lang = F.coalesce("lang", F.lit("und"))
+    texts = docs.select(lang.alias("lang"), text_or_empty().alias("text"))
     texts = texts.where(F.col("text").rlike(rf"\A(?:\s*+{WORD}+){{{MIN_WORDS}}}"))
     found = (
         _median_class_shares(texts)
@@ -129,10 +132,12 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> list[LanguageRefe
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
-    """The distance, from 0 to 1, between two histograms with the same bins; null if one is empty."""
+    """The distance, from 0 to 1, between histograms with the same bins; null if one is empty."""
 
     def shares(counts: Column) -> Column:
-        return let(_sum(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
+        return let(
+            _sum(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total))
+        )
 
     def bits(own: Column, other: Column) -> Column:
         return F.when(own == 0, 0.0).otherwise(own * F.log2(2 * own / (own + other)))
@@ -235,7 +240,9 @@ def _nearest_language(
         return let(guarded, lambda both: ranked(reference["lang"], both[0], both[1]))
 
     def ranked(lang: Column, by_chars: Column, by_words: Column) -> Column:
-        strain = F.greatest(by_chars / limits.max_char_distance, by_words / limits.max_word_distance)
+        strain = F.greatest(
+            by_chars / limits.max_char_distance, by_words / limits.max_word_distance
+        )
         return F.struct(
             strain.alias("strain"),
             F.when(strain.isNotNull(), lang).alias("nearest_lang"),

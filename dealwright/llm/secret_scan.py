@@ -90,7 +90,8 @@ def redact_secrets(
     All rows and other columns stay as they are, and so does a null text.
     """
     spans = secret_spans(text_or_empty(), classes, allow_list)
-    return docs.withColumn("text", redact(F.make_valid_utf8("text"), spans, lambda _: F.lit(MARKER)))
+    redacted = redact(F.make_valid_utf8("text"), spans, lambda _: F.lit(MARKER))
+    return docs.withColumn("text", redacted)
 
 
 def secret_spans(
@@ -177,14 +178,17 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 def _looks_random(candidate: Column, kind: CharacterClass) -> Column:
     runs = F.regexp_extract_all(candidate, F.lit(f"{_one_of(kind.alphabet)}{{{kind.window},}}"), 0)
-    return F.exists(runs, lambda run: peak_entropy(run, kind.alphabet, kind.window) >= kind.min_bits)
+    return F.exists(
+        runs, lambda run: peak_entropy(run, kind.alphabet, kind.window) >= kind.min_bits
+    )
 
 
 def _with_rank(matches: Column, rank: int) -> Column:
-    return F.transform(
-        matches,
-        lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end")),
-    )
+    def ranked(match: Column) -> Column:
+        start, end = match["start"].alias("start"), match["end"].alias("end")
+        return F.struct(start, F.lit(rank).alias("rank"), end)
+
+    return F.transform(matches, ranked)
 
 
 def _named_without_covered(ranked: Column) -> Column:

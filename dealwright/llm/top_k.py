@@ -169,7 +169,8 @@ def _cell_bounds(
     cells, distances = nearest["cell"].to_numpy(), nearest["distance"].to_numpy()
     between = sphere.distances_to_pivots(sphere.pivots)
     sizes, reach = np.zeros(len(between), np.int64), np.full(len(between), -np.inf)
-    for cell, size, radius in queries.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+    query_cells = queries.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    for cell, size, radius in query_cells.collect():
         at_most = np.append(between[cell, cells] + distances, np.full(k + 1, np.inf))
         sizes[cell], reach[cell] = size, 2 * radius + np.partition(at_most, k)[k] + DISTANCE_SLACK
     return sizes, reach

@@ -85,7 +85,8 @@ class Tokens:
         lines = len(self.line_lengths)
         places = np.arange(len(self.starts)) + gap * np.repeat(np.arange(lines), self.line_lengths)
         first = 0
-        for values, count, reach in ((self.shapes, SHAPES, SHAPE_REACH), (self.cues, CUES, CUE_REACH)):
+        traits = (self.shapes, SHAPES, SHAPE_REACH), (self.cues, CUES, CUE_REACH)
+        for values, count, reach in traits:
             spaced = np.full(len(places) + gap * (lines + 1), count, np.int16)
             spaced[gap:][places] = values
             for distance in reach:

@@ -20,7 +20,8 @@ LABELLED = "lang string, text string"
 def labelled(spark):
     sizes = {"en": 200, "de": 20, "ru": 6}
     rows = [(lang, prose(seed, 40, lang)) for lang, size in sizes.items() for seed in range(size)]
-    return table(spark, [*rows, *rows[:1] * 100, (None, "words"), ("xx", None), ("yy", "12")], LABELLED)
+    useless = [(None, "words"), ("xx", None), ("yy", "12")]
+    return table(spark, [*rows, *rows[:1] * 100, *useless], LABELLED)
 
 
 @pytest.fixture(scope="module")

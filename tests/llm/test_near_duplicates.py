@@ -43,7 +43,8 @@ def test_shingles_are_exact_sets(width):
     texts = [text or "" for text in ODD_TEXTS] + ["A b É", "a B é", prose(1, 3000), prose(1, 2000)]
     shingles, sets = Shingles(pa.array(texts), width), [shingle_set(t, width) for t in texts]
     for at, own in enumerate(sets):
-        assert shingles.shared_with(at, np.arange(len(sets))).tolist() == [len(own & s) for s in sets]
+        shared = shingles.shared_with(at, np.arange(len(sets)))
+        assert shared.tolist() == [len(own & other) for other in sets]
 
 
 def test_sketches_merge_and_do_not_depend_on_their_batch():
@@ -55,8 +56,8 @@ def test_sketches_merge_and_do_not_depend_on_their_batch():
 
 @pytest.mark.parametrize(("shared", "passing"), [(800, 1.0), (400, 0.0)])
 def test_joint_estimate_finds_the_similarity(shared, passing):
-    own = (1000 - shared) // 4
-    pairs = [(numbered(n, n + own + shared), numbered(n + own, n + 1000)) for n in range(0, 10**5, 1000)]
+    own, starts = (1000 - shared) // 4, range(0, 10**5, 1000)
+    pairs = [(numbered(n, n + own + shared), numbered(n + own, n + 1000)) for n in starts]
     first, second = (Shingles(pa.array(side), 1) for side in zip(*pairs))
     estimate = JointEstimate(first.registers(), second.registers(), first.sizes, second.sizes)
     assert estimate.likeliest().mean() == pytest.approx(shared / 1000, abs=0.015)

@@ -76,7 +76,7 @@ def test_viterbi_and_marginals_are_those_of_trying_every_path():
 def test_tagger_is_accurate_on_lines_it_has_not_seen(spark, tagger):
     rows = find_personal_data(starter_examples(spark, 600, seed=1), tagger).collect()
     wanted = {(at, *span[1:]) for at, row in enumerate(rows) for span in row.spans}
-    found = {(at, *span[1:]): span.kind for at, row in enumerate(rows) for span in row.personal_data}
+    found = {(at, *s[1:]): s.kind for at, row in enumerate(rows) for s in row.personal_data}
     tagged = {span for span, kind in found.items() if kind not in FORMAT_KINDS}
     assert len(wanted & found.keys()) >= 0.93 * len(wanted)
     assert len(wanted & tagged) >= 0.93 * len(tagged)
@@ -84,7 +84,7 @@ def test_tagger_is_accurate_on_lines_it_has_not_seen(spark, tagger):
 
 def test_redaction_takes_formats_and_tagged_spans_but_no_plain_text(spark, tagger):
     redactions = {
-        "😀 Ask Dr. Ada Quill or write to a.q@example.org.": "😀 Ask Dr. [PERSON] or write to [EMAIL].",
+        "😀 Ask Dr. Ada Quill or mail a.q@example.org.": "😀 Ask Dr. [PERSON] or mail [EMAIL].",
         "We live at 12 Larch Road, call (555) 010-2233": "We live at [ADDRESS], call [TELEPHONE]",
         "paid by 4111 1111 1111 1111 from 10.0.0.1": "paid by [CARD] from [IP]",
         "write to ada [at] example [dot] org today": "write to [MAILBOX] today",

@@ -35,7 +35,8 @@ def counted_by_hand(text):
 def references(spark):
     rows = [(lang, prose(seed, 300, lang)) for lang in ("en", "de", "ru") for seed in range(20)]
     rows += [("twin", text) for lang, text in rows if lang == "en"]
-    return fit_references(table(spark, [*rows, ("xx", None), (None, "")], "lang string, text string"))
+    rows += [("xx", None), (None, "")]
+    return fit_references(table(spark, rows, "lang string, text string"))
 
 
 def test_counts_are_those_made_by_hand(spark, references):
@@ -45,7 +46,8 @@ def test_counts_are_those_made_by_hand(spark, references):
     on_the_limits = [" ".join(map(str, [*range(25), *range(n)])) for n in (24, 25, 74, 75)]
     texts += [*ODD_TEXTS, *on_the_limits, prose(1, 200_000), "x " * 50_000]
     assessed = assess_quality(documents(spark, texts), references)
-    assert [row[1:] for row in rows_of(assessed, "doc_id", *COUNTS)] == [*map(counted_by_hand, texts)]
+    counted = [row[1:] for row in rows_of(assessed, "doc_id", *COUNTS)]
+    assert counted == [counted_by_hand(text) for text in texts]
 
 
 def test_prose_is_kept_and_each_histogram_catches_its_own_junk(spark, references):
@@ -58,8 +60,9 @@ def test_prose_is_kept_and_each_histogram_catches_its_own_junk(spark, references
         "symbols": "### ".join(words[:80]),
         "keywords": " ".join(word for word in words if len(word) > 4),
     }
-    rows = dict(zip(texts, sorted(assess_quality(documents(spark, texts.values()), references).collect())))
-    assert [name for name, row in rows.items() if row.kept] == ["english", "russian", "with numbers"]
+    assessed = assess_quality(documents(spark, texts.values()), references)
+    rows = dict(zip(texts, sorted(assessed.collect())))
+    assert [name for name in rows if rows[name].kept] == ["english", "russian", "with numbers"]
     assert not any(row.base_failed for row in rows.values())
     assert (rows["english"].nearest_lang, rows["russian"].word_distance) == ("en", None)
     assert rows["keywords"].char_distance < 0.15 < rows["symbols"].char_distance

@@ -33,7 +33,7 @@ def unmarked_page(article: str) -> str:
         ("<header>site</header>x<article><header><h1>T</h1></header>a</article>y", "T\n\na"),
         ("<main>a<aside><article>teaser</article></aside><form>f</form>b</main>", "a\n\nb"),
         ('<article>a<div id="comments"><article>c</article></div></article>', "a"),
-        ('<form><div class="has-sidebar"><main>a<span class="ad">b</span></main></div></form>', "a"),
+        ('<form><div class="has-sidebar"><main>a<i class="ad">b</i></main></div></form>', "a"),
         ('<div class="cookie-bar">c</div><p hidden>h</p><pre><i class="comment">#</i></pre>', "#"),
         ("</div></p>a<style>never closed", "a"),
         ("&#" + "9" * 5000 + ";", "�"),

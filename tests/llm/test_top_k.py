@@ -54,9 +54,9 @@ def test_unusable_repeated_and_huge_rows(spark):
     assert rows_of(top_k_inner_products(frame, frame, 5)) == by_brute_force(usable, usable, 5)
 
 
-@pytest.mark.parametrize(("queries", "data"), [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1])],) * 2])
-def test_nothing_to_find(spark, queries, data):
-    assert searched(spark, queries, data, 5) == []
+@pytest.mark.parametrize(("queries", "rows"), [(0, 1), (1, 0), (1, 1)])
+def test_nothing_to_find(spark, queries, rows):
+    assert searched(spark, [(1, [1])] * queries, [(1, [1])] * rows, 5) == []
 
 
 def test_quantizing_rounds_down_and_blanks_what_is_not_finite(spark):
