@@ -101,7 +101,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
         build.name_raw_tables(warehouse, args.namespaces)
         results = build.build_models(warehouse, args.namespaces)
         if args.events:
-            build.build_event_fact(warehouse, parsed_tables(warehouse)["crm_events"], args.namespaces)
+            events = parsed_tables(warehouse)["crm_events"]
+            build.build_event_fact(warehouse, events, args.namespaces)
     _print_models(results)
     return build.all_passed(results)
 

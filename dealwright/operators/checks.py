@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.operators.salted import salted_join
 
+# In a *tally*, a table that is already counted by some columns, how many rows each stands for.
+TALLIED = "tallied_rows"
+
+
+def row_count(rows: DataFrame) -> Column:
+    """The aggregate that counts a table's rows, or those that a tally stands for."""
+    return F.sum(TALLIED) if TALLIED in rows.columns else F.count("*")
+
 
 def null_values(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
     """A row's key and a ``column_name`` for each required value that it lacks."""
@@ -34,7 +42,7 @@ def orphans(rows: DataFrame, key: str, column: str, parent_keys: DataFrame) -> D
 
 def missing_parents(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """The foreign keys of the `orphans`, with their ``occurrences``; cheaper than listing those."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(row_count(rows))
     return counts.toDF(column, "occurrences").join(parent_keys.toDF(column), column, "left_anti")
 
 

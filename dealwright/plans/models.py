@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealwright.functions import crm
 from dealwright.functions.times import utc_midnight, utc_month
+from dealwright.operators.checks import TALLIED, row_count
 from dealwright.session import broadcast_if_small
 from dealwright.sources.events import distinct_events
 
@@ -121,9 +122,15 @@ def leads_enriched(fact: DataFrame, managers: DataFrame, stages: DataFrame) -> D
     )
 
 
+def lead_tally(fact: DataFrame) -> DataFrame:
+    """The fact counted by manager, stage and month. Both reports accept this in its place."""
+    month = created_month().alias("created_at")
+    return fact.groupBy("manager_id", *crm.STAGE, month).agg(F.count("*").alias(TALLIED))
+
+
 def lead_counts_by_key(fact: DataFrame) -> DataFrame:
     """Deals per manager and stage id: the one pass over the fact that the stage reports need."""
-    return fact.groupBy("manager_id", *crm.STAGE).agg(F.count("*").alias("lead_count"))
+    return fact.groupBy("manager_id", *crm.STAGE).agg(row_count(fact).alias("lead_count"))
 
 
 def mart_leads_by_stage(fact: DataFrame, managers: DataFrame, stages: DataFrame) -> DataFrame:
@@ -148,7 +155,7 @@ def created_month() -> Column:
 
 def monthly_counts(fact: DataFrame) -> DataFrame:
     """Deals per month of creation. A month without deals has no row."""
-    return fact.groupBy(created_month()).agg(F.count("*").alias("lead_count"))
+    return fact.groupBy(created_month()).agg(row_count(fact).alias("lead_count"))
 
 
 def mart_leads_monthly(fact: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.operators import checks
-from dealwright.session import union_all
+from dealwright.session import materialize, union_all
+
+FACT = "fct_leads"
 
 
 @dataclass(frozen=True)
@@ -21,14 +23,14 @@ class Expectations:
         key_within: Columns within whose values the key is unique.
         required: Further columns that are never null.
         parent: A foreign key column, and the model in which it must exist under that name.
-        adds_up_to: A count column, and the model whose number of rows it must sum to.
+        counts_deals: A column whose sum must be the fact's number of rows.
     """
 
     key: str | None = None
     key_within: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     parent: tuple[str, str] | None = None
-    adds_up_to: tuple[str, str] | None = None
+    counts_deals: str | None = None
 
 
 EXPECTATIONS = {
@@ -49,33 +51,45 @@ EXPECTATIONS = {
     ),
     "mart_leads_by_stage": Expectations(
         required=("manager_name", "stage_name", "stage_sort", "lead_count"),
-        adds_up_to=("lead_count", "fct_leads"),
+        counts_deals="lead_count",
     ),
 }
 
 
-def check_results(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check of the given models, with its number of ``failures``."""
-    results = union_all(measurements(models, name) for name in models)
-    return results.select("model", "column_name", "check_name", "failures")
+def check_results(models: Mapping[str, DataFrame], tally: DataFrame | None = None) -> DataFrame:
+    """One row per check of the eight models, with its number of ``failures``."""
+    of_fact = materialize(measurements(models, FACT, tally=tally))
+    fact_rows = of_fact.first().row_count
+    others = [measurements(models, name, fact_rows) for name in EXPECTATIONS if name != FACT]
+    return union_all([of_fact, *others]).drop("row_count")
 
 
-def measurements(models: Mapping[str, DataFrame], name: str) -> DataFrame:
+def measurements(
+    models: Mapping[str, DataFrame],
+    name: str,
+    fact_rows: int | None = None,
+    tally: DataFrame | None = None,
+) -> DataFrame:
     """One model's `check_results`, each beside the model's ``row_count``.
 
-    The null and uniqueness checks share one scan: rows are counted per key, and those counts are
-    summed up. The checks that involve a second model are subqueries.
+    The checks share one scan: rows are counted per key, and those counts are summed up. A report's
+    total is compared with ``fact_rows``, which the fact's own checks counted. Only foreign keys
+    need a second scan, of the model or of a ``tally`` of it.
     """
     expected, rows = EXPECTATIONS[name], models[name]
     required = [column for column in (expected.key, *expected.required) if column]
     per_key = rows.groupBy(*filter(None, [expected.key, *expected.key_within])).agg(
         F.count("*").alias("copies"),
+        F.sum(expected.counts_deals or F.lit(0)).alias("deals"),
         *(F.expr(f"count_if({column} IS NULL) AS null_{column}") for column in required),
     )
     failures = {(c, "not_null"): F.expr(f"coalesce(sum(null_{c}), 0)") for c in required}
     if expected.key:
         repeated = f"count_if(copies > 1 AND {expected.key} IS NOT NULL)"
         failures[expected.key, "unique"] = F.expr(repeated)
+    if expected.counts_deals:
+        differs = F.zeroifnull(F.sum("deals")) != fact_rows
+        failures[expected.counts_deals, "count_preserved"] = differs.cast("bigint")
     summed = per_key.agg(
         F.expr("coalesce(sum(copies), 0) AS row_count"),
         *(count.alias(f"{column}_{check}") for (column, check), count in failures.items()),
@@ -84,15 +98,10 @@ def measurements(models: Mapping[str, DataFrame], name: str) -> DataFrame:
 
     if expected.parent:
         column, parent = expected.parent
-        missing = checks.missing_parents(rows, column, models[parent].select(column))
+        missing = checks.missing_parents(tally or rows, column, models[parent].select(column))
         orphaned_rows = missing.selectExpr("coalesce(sum(occurrences), 0)").scalar()
         summed = summed.withColumn(f"{column}_relationships", orphaned_rows)
         evaluated.append((column, "relationships"))
-    if expected.adds_up_to:
-        column, fact = expected.adds_up_to
-        mismatches = checks.count_mismatch(rows, column, models[fact]).selectExpr("count(*)")
-        summed = summed.withColumn(f"{column}_count_preserved", mismatches.scalar())
-        evaluated.append((column, "count_preserved"))
 
     cells = ", ".join(f"'{column}', '{check}', {column}_{check}" for column, check in evaluated)
     return summed.selectExpr(

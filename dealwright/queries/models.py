@@ -103,7 +103,7 @@ def dashboard_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the five tables and deliver them to a database, twice, and measure what it then holds."""
+    """Build and deliver the five tables twice, and measure what the database then holds."""
     database = scratch.database(spark)
     warehouse, namespaces = _with_raw_tables(spark, data_dir)
     for _ in range(2):

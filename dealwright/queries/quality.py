@@ -10,13 +10,16 @@ from dealwright.operators import checks, sketches
 from dealwright.plans import models, quality
 from dealwright.queries.models import lazy_models
 from dealwright.reports import monitoring, movement
-from dealwright.session import union_all
+from dealwright.session import materialize, union_all
 from dealwright.sources.tables import read_table, read_tables
 
 
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the 32 checks, with no model skipped."""
-    return quality.check_results(lazy_models(spark, data_dir, *models.MODEL_NAMES))
+    built = lazy_models(spark, data_dir, *(model.name for model in models.STAR_SCHEMA))
+    tally = materialize(models.lead_tally(built[quality.FACT]))
+    built |= {report.name: report.over(built | {quality.FACT: tally}) for report in models.REPORTS}
+    return quality.check_results(built, tally)
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,17 +172,18 @@ class Database:
         _execute(connection, f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}")
 
     def _swap_in(self, connection: JavaObject, table: str, upload: str) -> bool:
-        """Give an upload a table's name and grants, unless the database refuses, as under a view."""
+        """Give an upload a table's name and grants; false if something depends on the table."""
         about, target = connection.getMetaData(), self.qualified(table)
         granted = about.getTablePrivileges(None, self.schema, table)
-        grants = _listed(granted, "TABLE_SCHEM", "TABLE_NAME", "PRIVILEGE", "GRANTEE")
+        found = _listed(granted, "TABLE_SCHEM", "TABLE_NAME", "PRIVILEGE", "GRANTEE")
+        grants = [grant[2:] for grant in found if grant[:2] == (self.schema, table)]
         is_derby = about.getDatabaseProductName() == "Apache Derby"
         rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
         before = connection.setSavepoint()
         try:
             _execute(connection, f"DROP TABLE {target}")
             _execute(connection, rename.format(self.qualified(upload), _quoted(table)))
-            for right, holder in (grant[2:] for grant in grants if grant[:2] == (self.schema, table)):
+            for right, holder in grants:
                 grantee = holder if holder == "PUBLIC" else _quoted(holder)
                 _execute(connection, f"GRANT {right} ON {target} TO {grantee}")
         except Py4JJavaError:

@@ -159,8 +159,7 @@ def test_later_tables_and_columns_get_sql_names(spark, warehouse, fetcher, names
     for number, fields in enumerate([{"${x}": 0}, {}, {"new one": 2, "a.b": [7]}]):
         load_entity(warehouse, fetcher.land(things=[{"id": number, **fields}]), THINGS)
         name_raw_tables(warehouse, namespaces)
-    things, listed, log = (
-        spark.table(f"{namespaces.raw}.{name}") for name in ("things", "things__a_x2e_b", "etl_run_log")
-    )
+    names = "things", "things__a_x2e_b", "etl_run_log"
+    things, listed, log = (spark.table(f"{namespaces.raw}.{name}") for name in names)
     assert rows_of(things, "id", "${x}", "new one") == [(0, 0, None), (1, None, None), (2, None, 2)]
     assert (rows_of(listed, "_root_id", "value"), log.count()) == ([(2, 7)], 3)

@@ -89,7 +89,7 @@ def test_table_under_a_view_is_refilled_instead_of_swapped(spark, database, rows
     assert rows_of(database.read(spark, "v")) == [(2,)]
 
 
-def test_raw_tables_get_only_what_was_loaded_since(spark, database, warehouse, fetcher, monkeypatch):
+def test_raw_tables_get_only_the_later_loads(spark, database, warehouse, fetcher, monkeypatch):
     notes = Entity("notes", ("_embedded", "notes"), WriteRule.MERGE, key_type="string")
     sent, upload = [], Database._upload
 

@@ -42,6 +42,19 @@ def test_no_product_python_or_unchecked_broadcast(unshrunk, data, capsys, monkey
         assert operator not in plan
 
 
+def test_check_suite_scans_the_deals_three_times(spark, data, capsys, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows, capsys))
+        return materialize(rows)
+
+    for module in ("queries", "plans"):
+        monkeypatch.setattr(f"dealwright.{module}.quality.materialize", noting_the_plan)
+    noting_the_plan(quality.dq_suite(spark, data))
+    assert "".join(plans).count("crm_leads.parquet") == 3
+
+
 def test_stage_report_reads_four_columns_of_live_deals(spark, data, capsys):
     report = models.lazy_models(spark, data, "mart_leads_by_stage")["mart_leads_by_stage"]
     plan = physical_plan(report, capsys)
@@ -115,7 +128,8 @@ def test_base_of_an_upserted_table_is_never_shuffled(
 
     assert [part.buckets > 1 for part in stored.parts] == [True, False, False]
     with cached(unshrunk.range(3495, 3505).repartition("id")) as batch:
-        reads = stored.read(), unshrunk.table(f"{namespaces.raw}.t"), stored.rows_with_keys_of(batch)
+        by_name = unshrunk.table(f"{namespaces.raw}.t")
+        reads = stored.read(), by_name, stored.rows_with_keys_of(batch)
         for rows, count in zip(reads, (5000, 5000, 10)):
             plan = rows._jdf.queryExecution().executedPlan().executedPlan()
             assert set(shuffled_scans(plan)) == {False}
