@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents, by banded SetSketch registers.
 
 1. Exact copies are linked to the first of them and set aside.
-2. The smallest document in a band's bucket is its *hub*. All documents that share any bucket with
-   a hub are its neighbourhood, so any two candidates meet in one.
-3. Each document is compared with its smallest hub, its *anchor*. That links a group of close
-   copies, however large, with one comparison per member.
+2. A document is the more central, the more others share its bands. The most central one in a band's
+   bucket is its *hub*. All documents in a hub's buckets are its neighbourhood, so any two
+   candidates meet in one.
+3. Each document is compared with its most central hub, its *anchor*. That links a group of copies
+   around one text, however large, with one comparison per member.
 4. The pairs that this leaves open are compared inside tasks, in tiles of bounded size. A tile
    returns only links that join two of its groups, never all pairs.
 
@@ -123,24 +124,34 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
 
 def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents that share a band with another, with sketch, text and sorted ``hubs``."""
-    size = BAND_REGISTERS * REGISTER_TYPE.itemsize
-    starts = range(1, BANDS * size, size)
-    bands = (F.xxhash64(F.lit(start), F.substring("registers", start, size)) for start in starts)
-    buckets = sketches.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
-    hub = F.nullif(F.min("doc_id"), F.max("doc_id")).alias("hub")
-    hubs = materialize(
-        with_group_aggregate(buckets, "bucket", "doc_id", hub)
-        .where(F.col("hub").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
-    )
+    """The documents that share a band with another, with sketch, text, ``hubs`` and ``anchor``."""
+    hubs = materialize(_hubs(sketches))
     key = ["doc_id", "digest"]
     sketched = sketches.join(broadcast_if_small(hubs), "doc_id").dropDuplicates(key)
     needed = texts.join(broadcast_if_small(hubs), "doc_id", "left_semi").dropDuplicates(key)
     return sketched.join(needed, key).drop("digest").withColumn("anchor", F.col("hubs")[0])
 
 
+def _hubs(sketches: DataFrame) -> DataFrame:
+    """The ``hubs`` of each document's shared buckets, the most central first."""
+    width = BAND_REGISTERS * REGISTER_TYPE.itemsize
+    starts = range(1, BANDS * width, width)
+    bands = (F.xxhash64(F.lit(start), F.substring("registers", start, width)) for start in starts)
+    buckets = sketches.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
+    sharing = materialize(
+        with_group_aggregate(buckets, "bucket", "doc_id", (F.count("*") - 1).alias("others"))
+        .where("others > 0")
+        .groupBy("doc_id")
+        .agg(F.sum("others").alias("centrality"), F.collect_set("bucket").alias("bucket"))
+    ).withColumn("bucket", F.explode("bucket"))
+    hub = F.min(F.struct(-F.col("centrality"), "doc_id")).alias("hub")
+    return (
+        with_group_aggregate(sharing, "bucket", "doc_id", hub)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("hub"))["doc_id"].alias("hubs"))
+    )
+
+
 def _compared_with_anchors(members: DataFrame, rule: Similarity) -> DataFrame:
     """Each member's ``root``: its anchor if the two are linked, or else itself."""
 
@@ -162,7 +173,7 @@ def _compared_with_anchors(members: DataFrame, rule: Similarity) -> DataFrame:
         F.col("text").alias("anchor_text"),
         sketch.alias("anchor_sketch"),
     )
-    pairs = salted_join(members.where("anchor < doc_id"), anchors, "anchor", "doc_id")
+    pairs = salted_join(members.where("anchor != doc_id"), anchors, "anchor", "doc_id")
     verdict = batch_function(compare, "linked boolean")
     compared = with_fields(pairs, verdict("text", "anchor_text", sketch, "anchor_sketch"))
     columns = ("doc_id", "hubs", "anchor", "weight")

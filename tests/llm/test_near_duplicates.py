@@ -81,7 +81,7 @@ def test_groups_are_those_of_comparing_every_pair(unshrunk, rule):
     assert rows_of(groups) == groups_by_every_pair(texts, rule)
 
 
-def test_a_large_group_of_close_copies_needs_no_tiles(spark, monkeypatch):
+def test_a_large_group_is_not_compared_in_pairs_even_if_an_outlier_comes_first(spark, monkeypatch):
     made, tiles = [], near_duplicates._tiles
 
     def remembered(*arguments):
@@ -90,9 +90,10 @@ def test_a_large_group_of_close_copies_needs_no_tiles(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_tiles", remembered)
     text = prose(5)
-    groups = near_duplicate_groups(documents(spark, [f"{text} {n % 2000}" for n in range(3000)]))
-    assert rows_of(groups.groupBy("component_id").count()) == [(0, 3000)]
-    assert made[0].isEmpty()
+    texts = [edited(text, 8, random.Random(1)), *(f"{text} {n % 2000}" for n in range(3000))]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(block_bytes=100_000))
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 1), (1, 3000)]
+    assert made[0].count() < 2 * len(texts)
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):
