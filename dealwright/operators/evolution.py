@@ -55,7 +55,7 @@ def evolved_layout(
             child = lay_out(table_names.claim(name + SEPARATOR + path_name(keys)), items)
             layout.origins[child.table] = [name, *keys]
             layout.origins |= child.origins
-            layout.children.append((path_name(keys), variant.items("item", keys), child))
+            layout.children.append((path_name(keys), _list_at(keys), child))
         return layout
 
     return lay_out(table, leaves), row_counts
@@ -95,10 +95,16 @@ def _leaves_by_list(leaves: Sequence[Leaf]) -> dict[Keys, list[Leaf]]:
         if None in leaf.path:
             at = leaf.path.index(None)
             inner = leaf._replace(path=leaf.path[at + 1 :], first_from=leaf.first_from - at - 1)
-            lists[leaf.path[:at]].append(inner)
+            lists[leaf.path[:at] or (SCALAR_ITEM,)].append(inner)
     return lists
 
 
+def _list_at(keys: Keys) -> str:
+    """An item that is a list shares its table with an object item's own list ``value``."""
+    paths = [keys, ()] if keys == (SCALAR_ITEM,) else [keys]
+    return f"coalesce({', '.join(variant.items('item', path) for path in paths)})"
+
+
 def _scalar_columns(
     table: str,
     leaves: Sequence[Leaf],

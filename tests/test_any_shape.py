@@ -4,7 +4,7 @@ import json
 from collections import Counter
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -75,9 +75,12 @@ def cells_stored(dataset):
     deadline=None,
     derandomize=True,
     database=None,
+    # Shrinking a failure would take hundreds of loads.
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 @given(first=BATCHES, second=BATCHES)
+@example(first=[{"a": [[1]]}], second=[{"a": [{"value": [2]}, [3]]}])
 def test_values_survive_two_loads_of_unrelated_shapes(spark, tmp_path_factory, first, second):
     folder = tmp_path_factory.mktemp("shapes")
     fetcher, warehouse = Fetcher(spark, folder / "landing"), Warehouse(spark, str(folder / "out"))
