@@ -204,6 +204,7 @@ def _load_polls(
             except BrokenDelivery as error:
                 logger.error("%s", error)
                 summary, succeeded = {}, False
+            build.name_raw_tables(warehouse, args.namespaces)
             for table, rows in summary.items():
                 print(f"poll {number}  {table:<48} {rows:>12,}")
     return succeeded
@@ -291,8 +292,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command, run_id=f"manual_{uuid.uuid4().hex[:12]}")
         return added
 
-    writing = ("--destination", "--run-id", "--lease-minutes")
-    add("run", _run, "--landing", *writing, "--full-refresh", "--namespace-suffix")
+    writing = ("--destination", "--run-id", "--lease-minutes", "--namespace-suffix")
+    add("run", _run, "--landing", *writing, "--full-refresh")
     add("load-all", _load_all, "--landing", *writing, "--poll", "--full-refresh")
 
     load = add("load", _load, "--landing", *writing, "--poll", "--full-refresh")
@@ -304,7 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     declaring.add_argument("--key-type", default="bigint", choices=["bigint", "string"])
     declaring.add_argument("--cursor", help="an integer field that rises as records change")
 
-    rebuild = add("build", _build, *writing, "--namespace-suffix")
+    rebuild = add("build", _build, *writing)
     rebuild.add_argument("--events", action="store_true", help="also rebuild fct_events")
 
     streaming = ("--destination", "--every", "--drain")
@@ -321,7 +322,7 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("tables", nargs="*", help="any models, raw tables or etl_run_log")
     deliver.add_argument("--raw", action="store_true", help="every raw table and the run log")
 
-    add("compact", _compact, *writing, "--namespace-suffix")
+    add("compact", _compact, *writing)
     add("export", _export, "--destination").add_argument("folder", help="where to write")
 
     query = add("query", _query, "--output", "--show")

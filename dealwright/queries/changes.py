@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def write_append(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "crm_events")
     warehouse = scratch.new_warehouse(spark)
     target = warehouse.dataset("events", cursor="created_at", day_column="event_day")
-    warehouse.commit(target.write(events.limit(0)))
+    warehouse.commit(replace(target, is_archive=True).write(events.limit(0)))
     for _, batch in batches.by_poll(events):
         warehouse.commit(batches.append_batch(warehouse.dataset("events"), batch, "id"))
     return warehouse.read("events").select(

@@ -74,6 +74,7 @@ class Dataset:
         day_column: If set, root rows are laid out in one folder per UTC day of the cursor.
         version: If set, a key's row that is greatest in these columns counts, whenever it was
             written. Such a dataset has no child tables.
+        is_archive: Whether its files move only when `compacted` is called.
         origins: For the loader, which source field each joined table or column name stands for.
     """
 
@@ -83,6 +84,7 @@ class Dataset:
     cursor: str | None = None
     day_column: str | None = None
     version: Sequence[str] = ()
+    is_archive: bool = False
     schemas: Mapping[str, StructType] = field(default_factory=dict)
     parts: Sequence[Part] = ()
     origins: Mapping[str, list[str]] = field(default_factory=dict)
@@ -152,9 +154,8 @@ class Dataset:
         """
         tables = {self.name: tables} if isinstance(tables, DataFrame) else dict(tables)
         written = self._add_part(tables, high_water, after=self.parts)
-        # A table laid out by day is an archive, whose files move only when `compacted` is called.
         most_parts = MAX_KEYED_PARTS if self.key else MAX_APPENDED_PARTS
-        is_fragmented = len(written.parts) > most_parts and not self.day_column
+        is_fragmented = len(written.parts) > most_parts and not self.is_archive
         return written.compacted() if is_fragmented or written._outgrew_buckets() else written
 
     def emptied(self) -> Dataset:

@@ -184,6 +184,7 @@ def _to_json(dataset: Dataset) -> dict[str, Any]:
         "cursor": dataset.cursor,
         "day_column": dataset.day_column,
         "version": dataset.version,
+        "is_archive": dataset.is_archive,
         "schemas": {table: schema.jsonValue() for table, schema in dataset.schemas.items()},
         "parts": [dataclasses.asdict(part) for part in dataset.parts],
         "origins": dataset.origins,

@@ -19,7 +19,7 @@ def call(spark, fetcher, warehouse, capsys):
         arguments = [command, *options, "--destination", warehouse.folder.path]
         if command in ("run", "load", "load-all", "watch"):
             arguments += ["--landing", fetcher.landing.path]
-        if command in ("run", "build", "watch", "sql", "compact"):
+        if command not in ("deliver", "stream"):
             # New namespaces each time, as in a new process without a lasting catalog.
             arguments += ["--namespace-suffix", f"_{uuid.uuid4().hex}"]
         code = main(arguments, session)
