@@ -12,13 +12,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2**20
 
+# A batch and its results are held outside the heap, by both the JVM and Python. Spark's default of
+# 64 MB costs an executor several hundred megabytes per task.
+ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def batch_function(
     compute: Callable[..., Sequence], fields: str, chunk_size: int = CHUNK_BYTES
@@ -28,6 +32,8 @@ def batch_function(
     ``compute`` returns one sequence per field. It gets whole rows in `chunks` of its first
     argument, so its memory depends on the longest row but not on the size of Spark's batches.
     """
+    session, (setting, limit) = SparkSession.active(), ARROW_BATCH_LIMIT
+    session.conf.set(setting, session.conf.get(setting, limit))
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

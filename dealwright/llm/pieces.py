@@ -78,7 +78,7 @@ class Encoder:
         words, text_offsets = self._marked_words(texts)
         order = pc.sort_indices(words.dictionary).to_numpy()
         leaves = words.dictionary.take(order).cast(pa.large_string()).to_pylist()
-        per_word = self._lattice.best_paths(leaves).take(np.argsort(order)[words.indices])
+        per_word = self._walk.best_paths(leaves).take(np.argsort(order)[words.indices])
         return [pa.ListArray.from_arrays(per_word.offsets.take(text_offsets), per_word.values)]
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -99,8 +99,8 @@ class Encoder:
         return SentencePieceProcessor(model_proto=self.model.serialized).normalize
 
     @cached_property
-    def _lattice(self) -> Lattice:
-        return Lattice(self.model)
+    def _walk(self) -> TrieWalk:
+        return TrieWalk(self.model)
 
 
 class Lattice:
@@ -116,8 +116,35 @@ class Lattice:
         self.scores = {spelling: score for _, score, spelling, _ in self.pieces.values()}
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         self.beginnings = {piece[:end] for piece in self.pieces for end in range(len(piece) + 1)}
-        self.advance = lru_cache(CACHED_STEPS)(self._advance)
-        self.may_follow = lru_cache(CACHED_STEPS)(self._may_follow)
+
+    def advance(self, text: str) -> tuple[str, list[Piece]]:
+        """A text's longest end that begins a piece, and the pieces it ends with, longest first."""
+        ends = [text[start:] for start in range(len(text) + 1)]
+        endings = [self.pieces[end] for end in ends if end in self.pieces]
+        if (char := text[-1]) not in self.pieces:
+            ids = [self.model.byte_ids[byte] for byte in char.encode() if self.model.byte_ids]
+            endings.append((1, self.unknown_score, char, ids[::-1] or [self.model.unknown_id]))
+        return next(end for end in ends if end in self.beginnings), endings
+
+    def may_follow(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two pieces by priority gives those pieces."""
+        symbols = list(left + right)
+        while len(symbols) > 1:
+            scores = [self.scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
+            if (best := max(scores)) == -math.inf:
+                break
+            at = scores.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        return symbols == ([left, right] if left else [right])
+
+
+class TrieWalk:
+    """Viterbi search along sorted words, which remembers the lattice's latest answers."""
+
+    def __init__(self, model: PieceModel):
+        self.model, lattice = model, Lattice(model)
+        self.advance = lru_cache(CACHED_STEPS)(lattice.advance)
+        self.may_follow = lru_cache(CACHED_STEPS)(lattice.may_follow)
 
     def best_paths(self, sorted_words: Iterable[str]) -> pa.ListArray:
         """The ids of each word's best path."""
@@ -162,26 +189,6 @@ class Lattice:
         stays = ~(is_unknown & np.roll(is_unknown, 1) & (position > 0))
         return pa.ListArray.from_arrays(offsets_of(stays)[offsets], ids[stays])
 
-    def _advance(self, text: str) -> tuple[str, list[Piece]]:
-        """A text's longest end that begins a piece, and the pieces it ends with, longest first."""
-        ends = [text[start:] for start in range(len(text) + 1)]
-        endings = [self.pieces[end] for end in ends if end in self.pieces]
-        if (char := text[-1]) not in self.pieces:
-            ids = [self.model.byte_ids[byte] for byte in char.encode() if self.model.byte_ids]
-            endings.append((1, self.unknown_score, char, ids[::-1] or [self.model.unknown_id]))
-        return next(end for end in ends if end in self.beginnings), endings
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces by priority gives those pieces."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            scores = [self.scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            if (best := max(scores)) == -math.inf:
-                break
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([left, right] if left else [right])
-
 
 class Decoder:
     def __init__(self, model: PieceModel):

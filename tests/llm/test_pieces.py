@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from dealwright.llm import queries
 from dealwright.llm.piece_model import NORMAL, UNKNOWN, PieceModel
-from dealwright.llm.pieces import Decoder, Encoder, Lattice, decode, encode
+from dealwright.llm.pieces import Decoder, Encoder, TrieWalk, decode, encode
 from dealwright.llm.tables import read_corpus, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table
 
@@ -58,9 +58,9 @@ def test_ids_and_decoded_texts_are_the_librarys(coders, texts):
 
 
 def test_a_shared_prefix_is_scored_once():
-    lattice = Lattice(PieceModel(BPE_MODEL))
-    lattice.best_paths(["▁inter", "▁internal", "▁internet", "▁into"])
-    steps = lattice.advance.cache_info()
+    walk = TrieWalk(PieceModel(BPE_MODEL))
+    walk.best_paths(["▁inter", "▁internal", "▁internet", "▁into"])
+    steps = walk.advance.cache_info()
     assert steps.hits + steps.misses == len("▁internal" + "et" + "o")
 
 
