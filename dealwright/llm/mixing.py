@@ -224,4 +224,5 @@ def _block_draws(sources: DataFrame, settings: MixSettings) -> tuple[DataFrame,
                 yield pa.record_batch(columns, ["drawn_source", "block", "epoch", "shard"])
 
     schema = "drawn_source long, block long, epoch long, shard long"
-    return sources.sparkSession.range(shards).mapInArrow(draw, schema), block_words
+    # Unless they are stored, Spark takes the draws for as few as the shards and broadcasts them.
+    return materialize(sources.sparkSession.range(shards).mapInArrow(draw, schema)), block_words
