@@ -40,7 +40,9 @@ UNKNOWN_TEXT = " ⁇ "
 # The more text shares a trie, the more prefixes are reused.
 BATCH_BYTES = 8 * 2**20
 
+# What a task keeps from one batch for the next.
 CACHED_STEPS = 2**18
+REMEMBERED_WORDS = 2**19
 
 # A piece's length, score, spelling and ids. A fallback to bytes has several ids, the last first.
 type Piece = tuple[int, float, str, list[int]]
@@ -73,14 +75,31 @@ def decode(rows: DataFrame, model_file: str) -> DataFrame:
 class Encoder:
     def __init__(self, model: PieceModel):
         self.model = model
+        self._forget()
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         words, text_offsets = self._marked_words(texts)
-        order = pc.sort_indices(words.dictionary).to_numpy()
-        leaves = words.dictionary.take(order).cast(pa.large_string()).to_pylist()
-        per_word = self._walk.best_paths(leaves).take(np.argsort(order)[words.indices])
+        per_word = self._ids_of(words.dictionary).take(words.indices)
         return [pa.ListArray.from_arrays(per_word.offsets.take(text_offsets), per_word.values)]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those that this task has not yet met form the next trie."""
+        if len(self.known_words) > REMEMBERED_WORDS:
+            self._forget()
+        places = pc.index_in(distinct, self.known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(distinct.take(new))]
+        places[new] = len(self.known_words) + np.arange(len(new))
+        leaves = distinct.take(new)
+        ids = self._walk.best_paths(leaves.cast(pa.large_string()).to_pylist())
+        self.known_words = pa.concat_arrays([self.known_words, leaves])
+        self.known_ids = pa.concat_arrays([self.known_ids, ids])
+        return self.known_ids.take(places)
+
+    def _forget(self) -> None:
+        self.known_words = pa.array([], pa.large_binary())
+        self.known_ids = pa.array([], pa.list_(pa.int32()))
+
     def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The normalised texts as a ragged array of words, each with the marks before it."""
         marked = pa.array(map(self._normalize, texts.to_pylist()), pa.large_string())

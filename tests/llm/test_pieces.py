@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from dealwright.llm import queries
+from dealwright.llm import pieces, queries
 from dealwright.llm.piece_model import NORMAL, UNKNOWN, PieceModel
 from dealwright.llm.pieces import Decoder, Encoder, TrieWalk, decode, encode
 from dealwright.llm.tables import read_corpus, tokenizer_path
@@ -35,9 +35,9 @@ def unigram_model(tmp_path_factory) -> str:
     chance = random.Random(2)
     stems = ["".join(letters) for size in (1, 2, 3) for letters in product("abc", repeat=size)]
     spellings = ["▁", *stems, *(f"▁{stem}" for stem in stems[:12])]
-    pieces = [piece("<unk>", 0, UNKNOWN), *(piece(s, -chance.randint(1, 6)) for s in spellings)]
+    listed = [piece("<unk>", 0, UNKNOWN), *(piece(s, -chance.randint(1, 6)) for s in spellings)]
     path = tmp_path_factory.mktemp("pieces") / "unigram.model"
-    path.write_bytes(b"".join(pieces))
+    path.write_bytes(b"".join(listed))
     return str(path)
 
 
@@ -64,6 +64,14 @@ def test_a_shared_prefix_is_scored_once():
     assert steps.hits + steps.misses == len("▁internal" + "et" + "o")
 
 
+def test_words_of_earlier_batches_are_forgotten_once_there_are_many(coders, monkeypatch):
+    encoder, _, library = coders
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 3)
+    for text in ("a b c ab", "b a", "c b a", "cab a", "ab"):
+        assert encoder.encode(pa.array([text]))[0].to_pylist() == [library.encode(text)]
+    assert len(encoder.known_words) == 1
+
+
 def test_null_empty_and_very_long_texts_come_back(spark):
     texts = [*ODD_TEXTS, "ab" * 100_000, " " * 1001 + "x", prose(1, 100_000)]
     coded = decode(encode(documents(spark, texts), BPE_MODEL), BPE_MODEL)
