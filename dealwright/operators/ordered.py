@@ -1,30 +1,30 @@
 """Window functions along a key's rows, for keys too large for one task.
 
 A plain window sends all rows of a key to one task. Here the rows are first cut into slices of
-about equal size that follow the order, and windows run within a slice. Only a key's first and last
-row in each slice meet in a window over the whole key, to hand values across the cuts.
+about equal size that follow the order, and windows run within a slice. Only a slice's last key can
+go on in later ones, so all that they need from it is one row, of which each gets a copy. That makes
+two shuffles, and a task holds its slice and at most one row per earlier slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+# ``monotonically_increasing_id`` starts each partition at a multiple of this.
+IDS_PER_PARTITION = 2**33
+
 
 def with_previous(rows: DataFrame, key: str, order: Order, value: str, name: str) -> DataFrame:
     """Add the ``value`` of the key's previous row, like ``lag``; null for its first row.
 
     Pass a descending order to get the next row's instead. The order must have no ties in a key.
     """
-    sliced, in_slice = _cut_into_slices(rows, key, order)
-    local = sliced.withColumn(name, F.lag(value).over(in_slice))
-    gathered, across_cuts = _gather_edges(local, key, order)
-    handed_over = F.when(F.col("_first"), F.lag(value).over(across_cuts)).otherwise(F.col(name))
-    return gathered.select(*rows.columns, handed_over.alias(name))
+    return _looking_back(rows, key, order, name, F.lag(value), matters=F.lit(True))
 
 
 def carry_forward(rows: DataFrame, key: str, order: Order, value: str) -> DataFrame:
@@ -32,32 +32,36 @@ def carry_forward(rows: DataFrame, key: str, order: Order, value: str) -> DataFr
 
     Over a union of two tables this is an as-of join. The order must have no ties in a key.
     """
-
-    def filled(partly_filled: DataFrame, window: WindowSpec) -> DataFrame:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return partly_filled.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-
-    # Up to each slice's last row, from there to the first rows of later slices, and on from them.
-    sliced, in_slice = _cut_into_slices(rows, key, order)
-    at_edges = filled(*_gather_edges(filled(sliced, in_slice), key, order))
-    return filled(_sent_to(at_edges, "_slice"), in_slice).select(*rows.columns)
-
-
-def _cut_into_slices(rows: DataFrame, key: str, order: Order) -> tuple[DataFrame, WindowSpec]:
-    numbered = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
-    in_slice = Window.partitionBy("_slice", key).orderBy(*order)
-    is_first, is_last = (shift("_slice").over(in_slice).isNull() for shift in (F.lag, F.lead))
-    marks = {"_first": is_first, "_edge": is_first | is_last}
-    return _sent_to(numbered, "_slice").withColumns(marks), in_slice
-
-
-def _gather_edges(sliced: DataFrame, key: str, order: Order) -> tuple[DataFrame, WindowSpec]:
-    task = F.when(F.col("_edge"), F.hash(key)).otherwise(F.col("_slice"))
-    across_cuts = Window.partitionBy("_task", "_edge", key).orderBy(*order)
-    return _sent_to(sliced.withColumn("_task", task), "_task"), across_cuts
-
-
-def _sent_to(rows: DataFrame, task: str) -> DataFrame:
-    """Partition by a number itself. Hashing it would give some tasks several slices, some none."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(tasks, task)
+    filled = F.last(value, ignorenulls=True)
+    return _looking_back(rows, key, order, value, filled, matters=F.col(value).isNotNull())
+
+
+def _looking_back(
+    rows: DataFrame, key: str, order: Order, name: str, function: Column, matters: Column
+) -> DataFrame:
+    """Set ``name`` by a window function that needs only the last earlier row that ``matters``."""
+    in_slice = Window.partitionBy("_slice", key).orderBy("_position")
+    return (
+        _in_overlapping_slices(rows, key, order, matters)
+        .withColumn(name, function.over(in_slice))
+        .where("_slice = _own_slice")
+        .drop("_slice", "_own_slice", "_position")
+    )
+
+
+def _in_overlapping_slices(rows: DataFrame, key: str, order: Order, matters: Column) -> DataFrame:
+    """Each row in its own slice, and a slice's last row that ``matters`` in all later ones too."""
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reach = F.when(F.col("_is_last"), slices - 1).otherwise(F.col("_own_slice"))
+    return (
+        rows.repartitionByRange(key, *order)
+        .sortWithinPartitions(key, *order)
+        .withColumn("_own_slice", F.spark_partition_id())
+        .withColumn("_position", F.monotonically_increasing_id())
+        .sortWithinPartitions(F.when(matters, F.col("_position")).desc_nulls_last())
+        .withColumn("_is_last", F.monotonically_increasing_id() % IDS_PER_PARTITION == 0)
+        .withColumn("_slice", F.explode(F.sequence("_own_slice", reach)))
+        .drop("_is_last")
+        # Hashing the number would give some tasks several slices, and some none.
+        .repartitionById(slices, "_slice")
+    )

@@ -1,6 +1,7 @@
 """The distributed operators against plain Python, with hot keys and many partitions."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from dealwright.operators.ordered import carry_forward, with_previous
 from dealwright.operators.salted import salted_join, with_group_aggregate
 from dealwright.operators.sketches import heavy_hitters
 from dealwright.session import local_table
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 
 def largest_share(frame):
@@ -47,6 +48,23 @@ def test_previous_and_carried_values_cross_the_slices(unshrunk, timeline, backwa
     assert dict(rows_of(carry_forward(rows, "key", order, "value"), "at", "value")) == carried
 
 
+@pytest.mark.parametrize("size", [0, 1, 3, 200])
+def test_a_value_is_carried_over_empty_and_valueless_slices(unshrunk, size):
+    unshrunk.conf.set("spark.sql.shuffle.partitions", "17")
+    rows = unshrunk.range(size).selectExpr("0 AS key", "id AS at", "if(id = 0, 7, NULL) AS value")
+    carried = carry_forward(rows, "key", ["at"], "value")
+    assert rows_of(carried) == [(0, at, 7) for at in range(size)]
+    lagged = with_previous(rows, "key", ["at"], "value", "before")
+    assert rows_of(lagged, "at", "before") == [(at, 7 if at == 1 else None) for at in range(size)]
+
+
+def test_looking_back_shuffles_the_rows_twice(unshrunk, capsys):
+    rows = unshrunk.range(100).selectExpr("id % 3 AS key", "id AS at", "nullif(id, 5) AS value")
+    lagged = with_previous(rows, "key", ["at"], "value", "before")
+    for result in (lagged, carry_forward(rows, "key", ["at"], "value")):
+        assert len(re.findall(r"\(\d+\) Exchange", physical_plan(result, capsys))) == 2
+
+
 def test_one_key_does_not_end_up_in_one_task(unshrunk):
     unshrunk.conf.set("spark.sql.shuffle.partitions", "32")
     rows = unshrunk.range(20_000).selectExpr("least(id, 0) AS key", "id AS at", "id AS value")
