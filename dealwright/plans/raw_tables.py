@@ -117,7 +117,9 @@ def write_records(
         kept = cursor.accepted(records)
     rows = _with_lineage(kept, target.entity, load_id)
     dataset = replace(target.dataset, origins={**target.dataset.origins, **layout.origins})
-    with cached(rows) if layout.children else nullcontext():
+    # A base is read twice: to choose its number of buckets, and to write them.
+    is_base = bool(dataset.key) and not dataset.parts
+    with cached(rows) if layout.children or is_base else nullcontext():
         return dataset.write(nested.split_tables(rows, layout), high_water)
 
 

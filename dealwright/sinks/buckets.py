@@ -12,13 +12,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from dealwright.functions.variant import quoted, quoted_text
 
+# One task sorts a whole bucket, so this is its size in memory. Its file is many times smaller.
 BUCKET_BYTES = 256 * 2**20
 
+# About what a sort needs for a row and for each of its columns, besides text and nested values.
+ROW_BYTES = 32
+COLUMN_BYTES = 16
+
 
 class Buckets(NamedTuple):
     column: str
@@ -44,11 +50,26 @@ class Buckets(NamedTuple):
         return f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {self.count} BUCKETS"
 
 
+def memory_size(schema: StructType) -> Column:
+    """An aggregate: about how many bytes the rows take in memory. Nested values count as JSON.
+
+    Spark's own estimate starts from the size of compressed files, which says little about this.
+    """
+
+    def columns(*kinds: str) -> list[Column]:
+        return [F.col(quoted(c.name)) for c in schema if c.dataType.typeName() in kinds]
+
+    nested = map(F.to_json, columns("array", "map", "struct", "variant"))
+    content = F.octet_length(F.concat_ws("", *columns("string", "binary"), *nested))
+    total = F.sum(content.cast("bigint") + (ROW_BYTES + COLUMN_BYTES * len(schema)))
+    return F.coalesce(total, F.lit(0)).alias("memory_size")
+
+
 def bucket_count(rows: DataFrame) -> int:
-    """Enough for Spark's estimate of the rows' size, but no more than a shuffle would have."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(min(size, most * BUCKET_BYTES) / BUCKET_BYTES), 1)
+    """Enough buckets of `BUCKET_BYTES` for the rows, which are read once to measure them."""
+    size = rows.agg(memory_size(rows.schema)).first().memory_size
+    most = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(math.ceil(size / BUCKET_BYTES), 1), most)
 
 
 def create_external_table(

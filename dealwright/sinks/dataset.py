@@ -46,13 +46,19 @@ DATED_SECONDS = (-2_208_988_800, 253_402_300_799)
 
 @dataclass(frozen=True)
 class Part:
-    """One write: a folder in each of the tables it fed. Ids sort in the order of writing."""
+    """One write: a folder in each of the tables it fed. Ids sort in the order of writing.
+
+    Attributes:
+        size: The bytes of the root table's files.
+        memory_size: After a bucketed base, the bytes that the part's rows take in memory.
+    """
 
     id: str
     tables: Sequence[str] = field(hash=False)
     size: int
     high_water: int | None
     buckets: int = 0
+    memory_size: int = 0
 
 
 type Parts = tuple[Part, ...]
@@ -154,9 +160,11 @@ class Dataset:
         """
         tables = {self.name: tables} if isinstance(tables, DataFrame) else dict(tables)
         written = self._add_part(tables, high_water, after=self.parts)
+        if written._outgrew_buckets():
+            return written._folded_from(0)
         most_parts = MAX_KEYED_PARTS if self.key else MAX_APPENDED_PARTS
         is_fragmented = len(written.parts) > most_parts and not self.is_archive
-        return written.compacted() if is_fragmented or written._outgrew_buckets() else written
+        return written.compacted() if is_fragmented else written
 
     def emptied(self) -> Dataset:
         """The same dataset without rows, tables or cursor."""
@@ -188,11 +196,7 @@ class Dataset:
             if newer_size and 2 * newer_size >= self.parts[at].size:
                 start = at
             newer_size += self.parts[at].size
-        if start is None:
-            return self
-        folded = dataclasses.replace(self, parts=self.parts[start:])
-        tables = {table: folded.read(table) for table in self.schemas if folded.parts_of(table)}
-        return self._add_part(tables, folded.high_water, after=self.parts[:start])
+        return self if start is None else self._folded_from(start)
 
     def parts_of(self, table: str) -> list[Part]:
         return [part for part in self.parts if table in part.tables]
@@ -224,6 +228,11 @@ class Dataset:
         )
         return " AND ".join([*same_key, f"({older}) < ({newer})"])
 
+    def _folded_from(self, start: int) -> Dataset:
+        folded = dataclasses.replace(self, parts=self.parts[start:])
+        tables = {table: folded.read(table) for table in self.schemas if folded.parts_of(table)}
+        return self._add_part(tables, folded.high_water, after=self.parts[:start])
+
     def _add_part(
         self, tables: dict[str, DataFrame], high_water: int | None, after: Sequence[Part]
     ) -> Dataset:
@@ -234,6 +243,7 @@ class Dataset:
         count = buckets.bucket_count(tables[self.name]) if len(self.key) == 1 and not after else 0
         part = Part(f"{number:08d}-{uuid.uuid4().hex[:12]}", list(tables), 0, None, count)
         observed = Observation() if self.cursor and high_water is None else None
+        measured = Observation() if self.buckets_of(self.name, after) else None
 
         def save(table: str) -> None:
             rows, path = tables[table], f"{self.folder.path}/{self.part_folder(table, part)}"
@@ -241,6 +251,8 @@ class Dataset:
             rows = layout.arranged(rows) if layout else rows
             if observed and is_root:
                 rows = rows.observe(observed, F.max(quoted(self.cursor)).alias("high_water"))
+            if measured and is_root:
+                rows = rows.observe(measured, buckets.memory_size(rows.schema))
             if layout:
                 layout.write(rows, path)
             else:
@@ -250,7 +262,8 @@ class Dataset:
         if observed and (high_water := observed.get["high_water"]) is None:
             return dataclasses.replace(wider, parts=after)
         size = self.folder.size(self.part_folder(self.name, part))
-        part = dataclasses.replace(part, size=size, high_water=high_water)
+        in_memory = measured.get["memory_size"] if measured else 0
+        part = dataclasses.replace(part, size=size, high_water=high_water, memory_size=in_memory)
         return dataclasses.replace(wider, parts=(*after, part))
 
     def _arranged_by_day(self, rows: DataFrame) -> DataFrame:
@@ -264,7 +277,7 @@ class Dataset:
     def _outgrew_buckets(self) -> bool:
         """Whether the later parts are too large for the tasks that the base's buckets give them."""
         room = sum(part.buckets for part in self.parts[:1]) * buckets.BUCKET_BYTES
-        return 0 < room < sum(part.size for part in self.parts[1:])
+        return 0 < room < sum(part.memory_size or part.size for part in self.parts[1:])
 
     def _scan_parts(self, table: str, parts: Parts) -> DataFrame:
         folders = [self.part_folder(table, part) for part in parts]
