@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from dealwright.functions.variant import quoted, quoted_text
+from dealwright.session import union_all
 
 # One task sorts a whole bucket, so this is its size in memory. Its file is many times smaller.
 BUCKET_BYTES = 256 * 2**20
@@ -65,11 +66,12 @@ def memory_size(schema: StructType) -> Column:
     return F.coalesce(total, F.lit(0)).alias("memory_size")
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """Enough buckets of `BUCKET_BYTES` for the rows, which are read once to measure them."""
-    size = rows.agg(memory_size(rows.schema)).first().memory_size
-    most = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(max(math.ceil(size / BUCKET_BYTES), 1), most)
+def bucket_count(tables: Iterable[DataFrame]) -> int:
+    """Enough buckets of `BUCKET_BYTES` for the largest table. Each is read once to measure it."""
+    sizes = union_all(rows.agg(memory_size(rows.schema)) for rows in tables)
+    largest = max(row.memory_size for row in sizes.collect())
+    most = int(sizes.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(math.ceil(largest / BUCKET_BYTES), 1), most)
 
 
 def create_external_table(

@@ -240,7 +240,7 @@ class Dataset:
             tables[self.name] = self._arranged_by_day(tables[self.name])
         wider = self.widened({table: rows.schema for table, rows in tables.items()})
         number = int(self.parts[-1].id.partition("-")[0]) + 1 if self.parts else 1
-        count = buckets.bucket_count(tables[self.name]) if len(self.key) == 1 and not after else 0
+        count = buckets.bucket_count(tables.values()) if len(self.key) == 1 and not after else 0
         part = Part(f"{number:08d}-{uuid.uuid4().hex[:12]}", list(tables), 0, None, count)
         observed = Observation() if self.cursor and high_water is None else None
         measured = Observation() if self.buckets_of(self.name, after) else None

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dealwright.queries import scratch, streams
+from dealwright.queries import changes, scratch, streams
 from dealwright.session import local_table, union_all
 from dealwright.sinks import buckets
 from dealwright.sinks.warehouse import Warehouse
@@ -77,3 +77,14 @@ def test_content_counts_in_any_type_of_column(spark, value):
     rows = spark.range(LEADS).selectExpr(f"if(id % 2 = 0, {value.format(LONG_TEXT)}, NULL) `a.b`")
     size = rows.agg(buckets.memory_size(rows.schema)).first().memory_size
     assert 1_000_000 < size < 1_100_000
+
+
+def test_child_table_far_larger_than_its_root_has_small_buckets(spark, warehouse, exports):
+    item = f"named_struct('value', {LONG_TEXT}, 'enum_code', 'WORK')"
+    field = f"named_struct('field_id', 5L, 'field_code', 'NOTE', 'values', array({item}, {item}))"
+    values = changes.unnest_child_table(spark, exports(f"array({field}) AS custom_fields_values"))
+
+    assert_small_buckets(warehouse, "leads__custom_fields_values__values")
+    assert rows_of(values) == [
+        (n, 0, at, 5, "x" * 2000, "WORK") for n in range(LEADS) for at in range(2)
+    ]
