@@ -50,7 +50,7 @@ class Part:
 
     Attributes:
         size: The bytes of the root table's files.
-        memory_size: After a bucketed base, the bytes that the part's rows take in memory.
+        memory_size: After a bucketed base, the bytes that the part's largest table takes in memory.
     """
 
     id: str
@@ -243,7 +243,7 @@ class Dataset:
         count = buckets.bucket_count(tables.values()) if len(self.key) == 1 and not after else 0
         part = Part(f"{number:08d}-{uuid.uuid4().hex[:12]}", list(tables), 0, None, count)
         observed = Observation() if self.cursor and high_water is None else None
-        measured = Observation() if self.buckets_of(self.name, after) else None
+        measured = {table: Observation() for table in tables if self.buckets_of(table, after)}
 
         def save(table: str) -> None:
             rows, path = tables[table], f"{self.folder.path}/{self.part_folder(table, part)}"
@@ -251,8 +251,8 @@ class Dataset:
             rows = layout.arranged(rows) if layout else rows
             if observed and is_root:
                 rows = rows.observe(observed, F.max(quoted(self.cursor)).alias("high_water"))
-            if measured and is_root:
-                rows = rows.observe(measured, buckets.memory_size(rows.schema))
+            if table in measured:
+                rows = rows.observe(measured[table], buckets.memory_size(rows.schema))
             if layout:
                 layout.write(rows, path)
             else:
@@ -262,7 +262,7 @@ class Dataset:
         if observed and (high_water := observed.get["high_water"]) is None:
             return dataclasses.replace(wider, parts=after)
         size = self.folder.size(self.part_folder(self.name, part))
-        in_memory = measured.get["memory_size"] if measured else 0
+        in_memory = max((each.get["memory_size"] for each in measured.values()), default=0)
         part = dataclasses.replace(part, size=size, high_water=high_water, memory_size=in_memory)
         return dataclasses.replace(wider, parts=(*after, part))
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dealwright.plans.batches import write_with_children
 from dealwright.queries import changes, scratch, streams
 from dealwright.session import local_table, union_all
 from dealwright.sinks import buckets
@@ -88,3 +89,25 @@ def test_child_table_far_larger_than_its_root_has_small_buckets(spark, warehouse
     assert rows_of(values) == [
         (n, 0, at, 5, "x" * 2000, "WORK") for n in range(LEADS) for at in range(2)
     ]
+
+
+def test_merged_tags_come_from_small_buckets(spark, warehouse, exports):
+    tags = f"named_struct('tags', array(named_struct('id', 3L, 'name', {LONG_TEXT}))) AS _embedded"
+    merged = changes.write_merge_children(spark, exports(tags))
+
+    assert_small_buckets(warehouse, "leads___embedded__tags")
+    assert rows_of(merged) == [(n, 0, 3, "x" * 2000) for n in range(1, LEADS)]
+
+
+def test_child_rows_of_small_batches_add_up_to_new_buckets(spark, warehouse):
+    stored = write_with_children(warehouse.dataset("t", ["id"]), spark.range(LEADS), "backfill")
+    for start in range(3):
+        assert len(stored.parts) == start + 1
+        batch = spark.range(start, 120, 3, 1).selectExpr("id", f"array({LONG_TEXT}) AS notes")
+        warehouse.commit(write_with_children(stored, batch, f"load_{start}"))
+        stored = Warehouse(spark, warehouse.folder.path).dataset("t")
+
+    assert len(stored.parts) == 1
+    assert_small_buckets(warehouse, "t__notes")
+    assert rows_of(stored.read("t__notes"), "_root_id") == [(n,) for n in range(120)]
+    assert rows_of(stored.read(), "id") == [(n,) for n in range(LEADS)]
