@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealwright.plans.batches import write_with_children
-from dealwright.queries import changes, scratch, streams
+from dealwright.queries import changes, scratch, steps, streams
 from dealwright.session import local_table, union_all
 from dealwright.sinks import buckets
 from dealwright.sinks.warehouse import Warehouse
@@ -111,3 +111,10 @@ def test_child_rows_of_small_batches_add_up_to_new_buckets(spark, warehouse):
     assert_small_buckets(warehouse, "t__notes")
     assert rows_of(stored.read("t__notes"), "_root_id") == [(n,) for n in range(120)]
     assert rows_of(stored.read(), "id") == [(n,) for n in range(LEADS)]
+
+
+def test_deals_read_by_name_come_from_small_buckets(spark, warehouse, exports):
+    named = steps.raw_leads_by_name(spark, exports(f"{LONG_TEXT} AS name"))
+
+    assert_small_buckets(warehouse, "leads")
+    assert rows_of(named, "id", "seq") == [(0, 7), *((n, None) for n in range(1, LEADS))]
