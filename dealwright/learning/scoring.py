@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwright.functions import crm
-from dealwright.session import materialize
+from dealwright.session import materialize, scratch_folder
 
 TRAIN_BEFORE = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -51,7 +51,11 @@ def score_leads(leads: DataFrame, train_before: datetime = TRAIN_BEFORE) -> Data
     regression = LogisticRegression(
         regParam=1 / (closed * PRIOR_EFFECT**2), standardization=False, tol=1e-5
     )
-    scored = regression.fit(train).transform(featured)
+    # A fitted model's summary holds the session, which cannot be sent to tasks once it has
+    # observed a write. The saved model has no summary.
+    path = f"{scratch_folder(leads.sparkSession, 'model')}/regression"
+    regression.fit(train).save(path)
+    scored = LogisticRegressionModel.load(path).transform(featured)
     chance = vector_to_array(F.col("probability"))[1]
     return scored.select("lead_id", "split", chance.alias("win_probability"))
 
