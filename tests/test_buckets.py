@@ -118,3 +118,12 @@ def test_deals_read_by_name_come_from_small_buckets(spark, warehouse, exports):
 
     assert_small_buckets(warehouse, "leads")
     assert rows_of(named, "id", "seq") == [(0, 7), *((n, None) for n in range(1, LEADS))]
+
+
+def test_merge_target_can_have_more_buckets_than_a_shuffle_has_tasks(spark, warehouse, exports):
+    merged = changes.write_merge(spark, exports(f"{LONG_TEXT} AS name"))
+
+    assert_small_buckets(warehouse, "leads")
+    base, _ = warehouse.dataset("leads").parts
+    assert base.buckets > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(merged, "id", "name") == [(0, None), *((n, "x" * 2000) for n in range(1, LEADS))]
