@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from dealwright.plans.batches import write_with_children
 from dealwright.queries import changes, scratch, steps, streams
 from dealwright.session import local_table, union_all
-from dealwright.sinks import buckets
+from dealwright.sinks import buckets, catalog
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.sources.tables import SCHEMAS
 from dealwright.streaming import leads as lead_stream
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 BUCKET_BYTES = 200_000
 LEADS = 1000
@@ -127,3 +127,20 @@ def test_merge_target_can_have_more_buckets_than_a_shuffle_has_tasks(spark, ware
     base, _ = warehouse.dataset("leads").parts
     assert base.buckets > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows_of(merged, "id", "name") == [(0, None), *((n, "x" * 2000) for n in range(1, LEADS))]
+
+
+@pytest.mark.parametrize(("version", "winner"), [((), 1), (("at",), 2)])
+def test_keys_of_parts_larger_than_a_bucket_are_not_broadcast(
+    spark, warehouse, namespaces, capsys, version, winner
+):
+    stored = warehouse.dataset("t", ["id"], version=version)
+    for at, count in ((0, LEADS), (2, 80), (1, 70)):
+        stored = stored.write(spark.range(count).selectExpr("id", f"{at} at", f"{LONG_TEXT} name"))
+    catalog.create_namespaces(warehouse, namespaces.raw)
+    catalog.publish_current_rows(stored, namespaces.raw)
+
+    assert len(stored.parts) == 3
+    expected = list(enumerate([winner] * 70 + [2] * 10 + [0] * (LEADS - 80)))
+    for rows in stored.read(), spark.table(f"{namespaces.raw}.t"):
+        assert "Broadcast" not in physical_plan(rows, capsys)
+        assert rows_of(rows, "id", "at") == expected
