@@ -11,9 +11,22 @@ from pyspark.sql import functions as F
 from dealwright.session import broadcast_if_small, materialize, union_all
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest version; nulls rank lowest."""
-    return first_per_key(rows, key, [F.desc(name) for name in version])
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str], min_tasks: int = 1
+) -> DataFrame:
+    """Each key's row with the greatest version; nulls rank lowest.
+
+    A task sorts all the rows of its input split, which can be many times their compressed size.
+    With ``min_tasks`` above one they are first dealt out evenly, at the price of one more shuffle.
+    """
+    order = [F.desc(name) for name in version]
+    if min_tasks > 1:
+        tasks = max(min_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+        # A hot key is spread over all tasks, and each passes on only one of its rows.
+        task = F.pmod(F.hash(*key, *version, F.spark_partition_id()), F.lit(tasks))
+        dealt = rows.withColumn("_task", task).repartitionById(tasks, "_task")
+        rows = first_per_key(dealt, [*key, "_task"], order).drop("_task").repartition(tasks, *key)
+    return first_per_key(rows, key, order)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -46,12 +59,15 @@ class Cursor:
     def accepted(self, batch: DataFrame) -> DataFrame:
         return self._unseen(self._not_late(batch))
 
-    def newest_accepted(self, batch: DataFrame, key: str, delivery: Sequence[str]) -> DataFrame:
+    def newest_accepted(
+        self, batch: DataFrame, key: str, delivery: Sequence[str], min_tasks: int = 1
+    ) -> DataFrame:
         """Each key's newest accepted row; the last by ``delivery`` wins a tie.
 
         Reducing before the boundary check gives the same rows, and spares that join a hot key.
         """
-        return self._unseen(latest_per_key(self._not_late(batch), [key], [self.column, *delivery]))
+        version = [self.column, *delivery]
+        return self._unseen(latest_per_key(self._not_late(batch), [key], version, min_tasks))
 
     def _not_late(self, batch: DataFrame) -> DataFrame:
         if self.high_water is None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dealwright.operators.incremental import Cursor
 from dealwright.operators.nested import split_typed
 from dealwright.session import cached
+from dealwright.sinks.buckets import bucket_count
 from dealwright.sinks.dataset import Dataset
 
 
@@ -56,4 +57,4 @@ def write_with_children(dataset: Dataset, records: DataFrame, load_id: str) -> D
 
 def _winners(dataset: Dataset, batch: DataFrame, delivery: Sequence[str]) -> DataFrame:
     (key,) = dataset.key
-    return cursor_of(dataset, key).newest_accepted(batch, key, delivery)
+    return cursor_of(dataset, key).newest_accepted(batch, key, delivery, bucket_count([batch]))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealwright.functions import crm
 from dealwright.operators.incremental import latest_per_key
 from dealwright.session import cached, local_table, side_by_side, union_all
+from dealwright.sinks.buckets import bucket_count
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.streaming import runner
 
@@ -54,7 +55,8 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """
     warehouse.refresh()
     leads = replace(warehouse.datasets[LEADS], version=_VERSION)
-    counts, newest = warehouse.datasets.get(STAGE_COUNTS), latest_per_key(changes, ["id"], _VERSION)
+    counts = warehouse.datasets.get(STAGE_COUNTS)
+    newest = latest_per_key(changes, ["id"], _VERSION, bucket_count([changes]))
     if counts is None:
         warehouse.commit(leads.write(newest))
         return

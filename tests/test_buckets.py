@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dealwright.plans.batches import write_with_children
+from dealwright.plans.batches import merge_batch, write_with_children
 from dealwright.queries import changes, scratch, steps, streams
 from dealwright.session import local_table, union_all
 from dealwright.sinks import buckets, catalog
+from dealwright.sinks.dataset import Dataset
 from dealwright.sinks.warehouse import Warehouse
 from dealwright.sources.tables import SCHEMAS
 from dealwright.streaming import leads as lead_stream
@@ -144,3 +145,40 @@ def test_keys_of_parts_larger_than_a_bucket_are_not_broadcast(
     for rows in stored.read(), spark.table(f"{namespaces.raw}.t"):
         assert "Broadcast" not in physical_plan(rows, capsys)
         assert rows_of(rows, "id", "at") == expected
+
+
+def rows_per_sorting_task(node):
+    """How many rows each task of each sort below a physical plan node gets."""
+    for at in range(node.children().size()):
+        below = node.children().apply(at)
+        if node.nodeName() == "Sort":
+            yield from map(len, below.execute().toJavaRDD().glom().collect())
+        yield from rows_per_sorting_task(below)
+
+
+@pytest.mark.parametrize("deals", [1, LEADS // 2])
+@pytest.mark.parametrize("is_streamed", [False, True])
+def test_no_task_sorts_more_than_a_bucket_of_changes(
+    spark, tmp_path, monkeypatch, is_streamed, deals
+):
+    session, write, sorted_rows = spark.newSession(), Dataset.write, []
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    warehouse = Warehouse(session, str(tmp_path / "large_batch"))
+    version = "if(id < 900, id DIV 800, NULL) AS updated_at", "id AS seq"
+    one_split = session.range(0, LEADS, numPartitions=1)
+    batch = one_split.selectExpr(f"id % {deals} AS id", *version, f"{LONG_TEXT} AS name")
+    lead_stream.store_leads(warehouse, batch.limit(0))
+
+    def noting_the_sorts(dataset, rows):
+        sorted_rows.extend(rows_per_sorting_task(rows._jdf.queryExecution().executedPlan()))
+        return write(dataset, rows)
+
+    monkeypatch.setattr(Dataset, "write", noting_the_sorts)
+    if is_streamed:
+        lead_stream.apply_changes(warehouse, batch)
+        merged = warehouse.read(lead_stream.LEADS)
+    else:
+        merged = merge_batch(warehouse.dataset("t", ["id"], "updated_at"), batch, ["seq"]).read()
+
+    assert 0 < max(sorted_rows) * 2000 < BUCKET_BYTES * 1.5
+    assert rows_of(merged, "id", "seq") == sorted({n % deals: n for n in range(900)}.items())
