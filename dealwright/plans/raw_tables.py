Parse a load's pages once for all of its tables

Symptom: audit_run_log, like every load of several entities, read, parsed and shuffled an entity's pages again for each of its child tables.
Evidence: On the large input it ran 115 JSON scans and only 2 scans of the batch cache. Worker threads have no active session, so the cache was filed under a plan that no write matched; when it did match, parallel writes each filled it.
Fix: Make the session active in the thread that caches the batch, and fill the cache before the tables are written side by side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1135 -> 879 s, shuffle 1.09 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 8.85 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3348 -> 2342 s, shuffle 6.77 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 56.23 -> 53.66 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 1100 -> 969 s, shuffle 1.09 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 8.85 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,7 +18,7 @@ from dealwright.operators.evolution import evolved_layout
 from dealwright.operators.incremental import Cursor
 from dealwright.operators.nested import Layout, LayoutError
 from dealwright.operators.shapes import Leaf, collect_leaves
-from dealwright.session import cached, local_table, union_all
+from dealwright.session import computed_once, local_table, union_all
 from dealwright.sinks.dataset import DAY, PART, Dataset
 from dealwright.sinks.warehouse import Warehouse
 
@@ -119,7 +119,7 @@ def write_records(
     dataset = replace(target.dataset, origins={**target.dataset.origins, **layout.origins})
     # A base is read twice: to choose its number of buckets, and to write them.
     is_base = bool(dataset.key) and not dataset.parts
-    with cached(rows) if layout.children or is_base else nullcontext():
+    with computed_once(rows) if layout.children or is_base else nullcontext():
         return dataset.write(nested.split_tables(rows, layout), high_water)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from dealwright.files import Folder
+from dealwright.files import Folder, java_class
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -101,6 +101,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows `cached` for jobs that run side by side, and would each fill an empty cache."""
+    # Spark looks a cache up by its plan, and a plan that parses JSON holds a setting of the
+    # thread's active session. A new thread has none, so no job would find what it cached.
+    spark = rows.sparkSession
+    java_class(spark, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    with cached(rows):
+        rows.select().write.save(format="noop", mode="append")
+        yield rows
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
