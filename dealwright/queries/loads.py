Read the stored deals back once after the restart drill

Symptom: resume_interrupted_load read and resolved all stored deals twice, once for their own rows and once to give their tags a cursor value.
Evidence: On the large input the read-back had 9 scans and 7 joins, and read both the 29,821 backfilled deals and the 19,289 later ones an extra time.
Fix: Group deals and tags together by deal id and turn the two counts into rows, so the tags need no join with the deals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1122 -> 968 s, shuffle 0.80 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 12.26 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3799 -> 2510 s, shuffle 7.20 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 69.69 -> 73.71 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 1066 -> 884 s, shuffle 0.75 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 12.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -84,20 +84,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return stored_dataset(Warehouse(spark, destination), entity)
 
     leads, events = in_parallel(spark, drill, entities)
-    deals = leads.read().selectExpr("id", "updated_at AS cursor_value")
-    tags = leads.read("leads___embedded__tags").selectExpr(f"{ROOT_ID} AS id")
-    stored = {
-        "leads": deals,
-        "leads___embedded__tags": tags.join(deals, "id", "left"),
-        "events": events.read().selectExpr("id", "created_at AS cursor_value"),
-    }
-    labelled = union_all(
-        rows.selectExpr(f"'{table}' AS table_name", "string(id) AS record_id", "cursor_value")
-        for table, rows in stored.items()
-    )
-    return labelled.groupBy("table_name", "record_id").agg(
-        F.count("*").alias("row_count"), F.max("cursor_value").alias("cursor_value")
-    )
+    return union_all([_rows_per_record(leads, "leads___embedded__tags"), _rows_per_record(events)])
 
 
 def refresh_resource(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +162,24 @@ def _load_if_sound(
         loading.load_entity(warehouse, poll, entity, scratch.run_id(poll.number), full_refresh)
 
 
+def _rows_per_record(dataset: Dataset, *children: str) -> DataFrame:
+    """Each record's number of rows in the root table and some child tables, and its cursor value.
+
+    Child rows are grouped together with their root rows, which a join would read a second time.
+    """
+    tables = [dataset.name, *children]
+    roots = dataset.read().select("id", dataset.cursor, F.lit(True).alias(dataset.name))
+    items = (dataset.read(t).selectExpr(f"{ROOT_ID} AS id", f"true AS {t}") for t in children)
+    return (
+        union_all([roots, *items])
+        .groupBy("id")
+        .agg(F.max(dataset.cursor).alias("cursor_value"), *(F.count(t).alias(t) for t in tables))
+        .unpivot(["id", "cursor_value"], tables, "table_name", "row_count")
+        .where("row_count > 0")
+        .selectExpr("table_name", "string(id) AS record_id", "row_count", "cursor_value")
+    )
+
+
 def _first_and_last_poll(responses: DataFrame, entities: Sequence[Entity]) -> list[Poll]:
     """Land the entities' part of an archive's lowest and highest poll, which may be nothing."""
     numbers = [n or 0 for n in responses.agg(F.min("poll_no"), F.max("poll_no")).first()]
